@@ -1,0 +1,75 @@
+"""Listings and small documents on whichever file system Spark is configured for."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below a folder or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without Spark's hidden bookkeeping; none if it is absent."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files below a folder; 0 if it is absent."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write one JSON document; dates and decimals become text, so no precision is lost."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(json.dumps(document, indent=2, default=str).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """Read one JSON document; ``None`` if it is absent or its writer was cut off."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        content = bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+    try:
+        return json.loads(content)
+    except ValueError:
+        return None

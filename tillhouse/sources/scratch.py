@@ -1,0 +1,63 @@
+"""Intermediate results in the cluster's shared folder, where they outlive lost executors."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillhouse.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="tillhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
+    return chosen or files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for a plan that reads them several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows and take some aggregates of them in the same pass."""
+    observed, observation = observe(rows, **totals)
+    return checkpoint(observed), observation.get
+
+
+def stage_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`checkpoint_with_totals`, but as a Parquet table, for use in loops.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies; a written
+    table has its true size again.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None, "staged")
+    observed, observation = observe(rows, **totals)
+    observed.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
+def observe(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """Attach named aggregates to the rows.
+
+    Write or checkpoint the result as it is: in the last stage of an action Spark counts each
+    partition once, even when tasks are retried.
+    """
+    observation = Observation()
+    metrics = [total.alias(name) for name, total in totals.items()]
+    return rows.observe(observation, *metrics), observation
