@@ -4,35 +4,28 @@
 each have their own header and must be refused when damaged, so they are split by pattern.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def text_lines(content: Column) -> Column:
+def text_lines(content: str) -> str:
     """The non-empty lines of a file, without a leading byte-order mark."""
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    return F.array_remove(F.split(text.otherwise(content), "\r?\n"), "")
-
-
-def is_well_quoted(line: Column) -> Column:
-    """True if each field is either free of quotes or wholly enclosed, inner quotes doubled."""
-    return ~line.contains('"') | line.rlike(_LINE)
-
-
-def line_fields(line: Column) -> Column:
-    """The unquoted fields of a well-quoted line; an empty field is an empty string."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(
-        F.split(line, ",")
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    text = f"if(startswith({content}, '{_BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
+    return rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
+
+
+def line_fields(line: str) -> str:
+    """The unquoted fields of a line, empty ones as empty text; null if its quoting is broken.
+
+    A field is either free of quotes or wholly enclosed in them, with inner ones doubled.
+    """
+    as_written = f"regexp_extract_all(concat(',', {line}), r',({_FIELD})')"
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""transform({as_written}, field -> if(startswith(field, '"'), {inner}, field))"""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'{_LINE}' THEN {unquoted}
+    END"""

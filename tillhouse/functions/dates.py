@@ -2,34 +2,41 @@
 
 import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions import quoted
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def date_literal(day: datetime.date | None) -> Column:
+def date_literal(day: datetime.date | None) -> str:
     """A constant of type date, also for ``None``."""
-    return F.lit(day and day.isoformat()).cast("date")
+    return f"DATE'{day.isoformat()}'" if day else "CAST(NULL AS date)"
+
 
+def month_of(day: str) -> str:
+    """The first day of the month."""
+    return f"trunc({day}, 'month')"
 
-def date_of(time: ColumnOrName) -> Column:
-    """The UTC date of a time."""
-    return as_column(time).cast("date")
 
+def months_apart(later: str, earlier: str) -> str:
+    """The difference in calendar months, whatever the days of the month."""
+    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
 
-def month_of(day: ColumnOrName) -> Column:
-    """The first day of the month."""
-    return F.trunc(day, "month")
 
+def calendar_fields(day: str) -> dict[str, str]:
+    """What follows from a date alone: year, month, ISO week, English day name and weekend."""
+    return {
+        "year": f"year({day})",
+        "month": f"month({day})",
+        "week": f"weekofyear({day})",
+        "day_of_week": f"elt(weekday({day}) + 1, {quoted(DAY_NAMES)})",
+        "is_weekend": f"(weekday({day}) >= {DAY_NAMES.index('Saturday')})",
+    }
 
-def day_name(day: ColumnOrName) -> Column:
-    """The full English name of the day of the week."""
-    return F.elt(F.weekday(day) + 1, *map(F.lit, DAY_NAMES))
 
+def millisecond_text(time: str) -> str:
+    """A time as ``yyyy-MM-dd HH:mm:ss.SSS``, with finer digits cut off.
 
-def is_weekend(day: ColumnOrName) -> Column:
-    """True on Saturdays and Sundays."""
-    return F.weekday(day) >= DAY_NAMES.index("Saturday")
+    ``date_format`` would pass through the session's zone and move times that it skips in spring.
+    """
+    with_point = f"overlay(CAST({time} AS string) PLACING '.' FROM 20)"
+    return f"rpad({with_point}, 23, '0')"

@@ -1,33 +1,28 @@
 """Strict reading of JSON text that is held in a column."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def parse_json_object(text: str, schema: str) -> str:
+    """The declared fields, null where of the wrong type; null unless the text is one whole object."""
+    return f"if({_is_json_object(text)}, from_json({text}, '{schema}', {_STANDARD_JSON}), NULL)"
 
-def is_json_object(text: Column) -> Column:
-    """True if the text is exactly one complete JSON object.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore read inside a
-    list that ends with its own checksum: the checksum comes second only if nothing else does.
-    """
-    checksum = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))
-    second = F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1)
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & (second == checksum), F.lit(False))
+def json_string(value: str) -> str:
+    """The text of a variant that holds a JSON string; null for any other JSON value."""
+    return f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
 
 
-def parse_json_object(text: Column, schema: str) -> Column:
-    """The declared fields of a JSON object; a field of the wrong type is null."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+def is_json_false(value: str) -> str:
+    """True if a variant holds the JSON value ``false``, not text or a number that looks like it."""
+    return f"(schema_of_variant({value}) <=> 'BOOLEAN' AND NOT try_cast({value} AS boolean))"
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for any other JSON value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _is_json_object(text: str) -> str:
+    """``from_json`` ignores whatever follows the first value, so the text is read inside a list.
 
-
-def is_json_false(value: Column) -> Column:
-    """True if a variant holds the JSON value ``false``, not text or a number that looks like it."""
-    return F.to_json(value).eqNullSafe("false")
+    The list ends with the text's own checksum, which comes second only if nothing else does.
+    """
+    wrapped = f"""concat('[', {text}, ',"', md5({text}), '"]')"""
+    second = f"get(from_json({wrapped}, 'array<string>', {_STANDARD_JSON}), 1)"
+    return rf"({text} RLIKE r'\A[ \t\r\n]*\{{' AND {second} = md5({text}))"

@@ -2,67 +2,58 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillhouse.functions import ColumnOrName, as_column
-
 MONEY = "decimal(20,2)"
-
-_OPERAND = "decimal(26,3)"
+PRICE = "decimal(18,2)"
 
 
-def money(amount: ColumnOrName) -> Column:
+def money(amount: str) -> str:
     """The amount in the money type of the Gold tables."""
-    return as_column(amount).cast(MONEY)
+    return f"CAST({amount} AS {MONEY})"
 
 
-def or_zero(value: ColumnOrName) -> Column:
-    """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+def total(value: str, where: str | None = None) -> str:
+    """An aggregate: the sum over the rows that meet the condition; 0 if there is nothing to add."""
+    return f"coalesce(sum(if({where}, {value}, NULL)), 0)" if where else f"coalesce(sum({value}), 0)"
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """The exact sum as money; 0 if there is nothing to add."""
-    return or_zero(F.sum(amount)).cast(MONEY)
+def money_total(amount: str, where: str | None = None) -> str:
+    """Like :func:`total`, as money."""
+    return money(total(amount, where))
 
 
-def count_sum(count: ColumnOrName) -> Column:
-    """The sum of counts; 0 if there is nothing to add."""
-    return or_zero(F.sum(count))
+def ratio(numerator: str, denominator: str) -> str:
+    """The quotient as a double; null if the denominator is 0."""
+    return f"try_divide(double({numerator}), double({denominator}))"
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient as a double; null if the denominator is 0."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+def percent(part: str, whole: str) -> str:
+    """The percentage as a double; null if the whole is 0."""
+    return ratio(f"100 * ({part})", whole)
 
 
-def rounded_ratio(
-    numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2, times: int = 1
-) -> Column:
-    """``times * numerator / denominator`` rounded once, halves away from zero.
+def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> str:
+    """The exact quotient, rounded once, halves away from zero; null unless the divisor is positive.
 
     Spark rounds a decimal quotient to a fixed scale, so rounding it again can tip a value just
-    below a half the wrong way. Integer division has no such step. The result is null unless the
-    denominator is positive.
+    below a half the wrong way. Integer division has no such step.
     """
-    top, bottom = as_column(numerator).cast(_OPERAND), as_column(denominator).cast(_OPERAND)
-    half = F.when(top < 0, -bottom).otherwise(bottom)
-    steps = F.call_function("div", top * (2 * times * 10**places) + half, bottom * 2)
-    value = steps.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
-    return F.when(bottom > 0, value.cast(f"decimal(20,{places})"))
+    top, bottom = (f"CAST({operand} AS decimal(26,2))" for operand in (numerator, denominator))
+    shifted = f"{top} * {2 * 10**places} + if({top} < 0, -1, 1) * {bottom}"
+    steps = f"({shifted}) div if({bottom} > 0, {bottom} * 2, NULL)"
+    return f"CAST(({steps}) * {Decimal(1).scaleb(-places)} AS decimal(20,{places}))"
 
 
-def rounded_mean(value: ColumnOrName) -> Column:
+def rounded_mean(value: str) -> str:
     """An aggregate: the exact mean of the non-null values, rounded to 2 decimals."""
-    return rounded_ratio(F.sum(value), F.count(value))
+    return rounded_ratio(f"sum({value})", f"count({value})")
 
 
-def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def rounded_percent(part: str, whole: str) -> str:
     """The exact percentage, rounded to 2 decimals; null if the whole is 0."""
-    return rounded_ratio(part, whole, times=100)
+    return rounded_ratio(f"100 * ({part})", whole)
 
 
-def fine_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def fine_percent(part: str, whole: str) -> str:
     """The exact percentage, rounded to 4 decimals; 0 if the whole is 0."""
-    return or_zero(rounded_ratio(part, whole, places=4, times=100)).cast("decimal(7,4)")
+    share = rounded_ratio(f"100 * ({part})", whole, places=4)
+    return f"CAST(coalesce({share}, 0) AS decimal(7,4))"

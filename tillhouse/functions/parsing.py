@@ -5,52 +5,52 @@ names), so each reader first matches the one agreed format. Anything else become
 never raises, whether or not ANSI mode is on.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillhouse.functions.numbers import PRICE
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?"
 
-TIME_PATTERN = rf"\A{_YEAR}-\d\d-\d\d[T ]{_CLOCK}{_ZONE}\z"
-DATE_PATTERN = rf"\A\d\d-\d\d-{_YEAR}\z"
-AMOUNT_PATTERN = r"\A-?\d{1,10}(?:\.\d{1,2})?\z"
-INTEGER_PATTERN = r"\A-?\d{1,9}\z"
+TIME_PATTERN = rf"{_YEAR}-\d\d-\d\d[T ]{_CLOCK}{_ZONE}"
+DATE_PATTERN = rf"\d\d-\d\d-{_YEAR}"
+AMOUNT_PATTERN = r"-?\d{1,10}(?:\.\d{1,2})?"
+INTEGER_PATTERN = r"-?\d{1,9}"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> str:
     """An ISO 8601 time as a UTC ``timestamp_ntz``; a time without an offset is UTC already."""
-    sign = F.substring(text, -6, 1)
-    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
-    offset = hours * 60 + minutes
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    wall_clock = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(TIME_PATTERN), wall_clock - F.make_dt_interval(mins=ahead_of_utc))
+    offset = f"(try_cast(substr({text}, -5, 2) AS int) * 60 + try_cast(substr({text}, -2) AS int))"
+    ahead = f"CASE substr({text}, -6, 1) WHEN '+' THEN {offset} WHEN '-' THEN -{offset} ELSE 0 END"
+    in_utc = f"try_cast({text} AS timestamp_ntz) - INTERVAL '1' MINUTE * {ahead}"
+    return _if_matches(text, TIME_PATTERN, in_utc)
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """A date written day first, as ``dd-MM-yyyy``."""
-    year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(DATE_PATTERN), year_first.try_cast("date"))
+    year_first = f"concat(substr({text}, 7, 4), substr({text}, 3, 4), substr({text}, 1, 2))"
+    return _if_matches(text, DATE_PATTERN, f"try_cast({year_first} AS date)")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: str) -> str:
     """An amount of money with at most two decimals."""
-    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(18,2)"))
+    return _if_matches(text, AMOUNT_PATTERN, f"try_cast({text} AS {PRICE})")
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: str) -> str:
     """A whole number of at most nine digits."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return _if_matches(text, INTEGER_PATTERN, f"try_cast({text} AS int)")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> str:
     """A boolean written as true/false in any case, or as 1/0."""
-    word = F.lower(text)
-    return F.when(word.isin("true", "1"), True).when(word.isin("false", "0"), False)
+    word = f"lower({text})"
+    return f"CASE WHEN {word} IN ('true', '1') THEN true WHEN {word} IN ('false', '0') THEN false END"
 
 
-def flag_as_bit(text: Column) -> Column:
+def flag_as_bit(text: str) -> str:
     """'1' for TRUE and '0' for FALSE in any case; a database load accepts nothing else."""
-    word = F.lower(text)
-    return F.when(word == "true", "1").when(word == "false", "0")
+    return f"CASE lower({text}) WHEN 'true' THEN '1' WHEN 'false' THEN '0' END"
+
+
+def _if_matches(text: str, pattern: str, value: str) -> str:
+    return rf"if({text} RLIKE r'\A{pattern}\z', {value}, NULL)"

@@ -1,39 +1,33 @@
 """Cleaning and labelling of text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillhouse.functions import ColumnOrName, as_column
-
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085  "
-    "           "
-    "    　"
+WHITE_SPACE = "".join(
+    map(
+        chr,
+        (
+            *range(0x09, 0x0D + 1), 0x20, 0x85, 0xA0, 0x1680,
+            *range(0x2000, 0x200A + 1), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+        ),
+    )
 )
 
 
-def empty_as_null(text: ColumnOrName) -> Column:
-    """The text, or null if it has no characters."""
-    return F.nullif(text, F.lit(""))
-
-
-def cleaned(text: ColumnOrName) -> Column:
+def cleaned(text: str) -> str:
     """The text without leading and trailing spaces (U+0020 only); null if nothing is left."""
-    return empty_as_null(F.trim(text))
+    return f"nullif(trim({text}), '')"
 
 
-def without_white_space(text: ColumnOrName) -> Column:
+def without_white_space(text: str) -> str:
     """The text without leading and trailing Unicode white space; it may end up empty."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, '{WHITE_SPACE}')"
 
 
-def stripped(text: ColumnOrName) -> Column:
+def stripped(text: str) -> str:
     """The text without leading and trailing Unicode white space; null if nothing is left."""
-    return empty_as_null(without_white_space(text))
+    return f"nullif({without_white_space(text)}, '')"
 
 
-def short_label(text: ColumnOrName, longest: int = 18, head: int = 8, tail: int = 5) -> Column:
+def short_label(text: str, longest: int = 18, head: int = 8, tail: int = 5) -> str:
     """A chart label: short text as it is, long text as its two ends around an ellipsis."""
-    ends = F.concat(F.left(text, F.lit(head)), F.lit("…"), F.right(text, F.lit(tail)))
-    return F.when(F.length(text) > longest, ends).otherwise(as_column(text))
+    ends = f"concat(left({text}, {head}), '\N{HORIZONTAL ELLIPSIS}', right({text}, {tail}))"
+    return f"if(length({text}) > {longest}, {ends}, {text})"

@@ -1,0 +1,39 @@
+"""Daily sales per location, channel, category, loyalty and currency."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions import named
+from tillhouse.functions.numbers import money_total
+from tillhouse.gold.facts import CALENDAR_COLUMNS, read_priced_lines, with_calendar
+from tillhouse.registry import job
+from tillhouse.silver.dates import read_accepted_dates
+
+_GRAIN = ("order_date", "restaurant_id", "app_name", "item_category", "is_loyalty", "currency")
+
+_MEASURES = {
+    "item_revenue": money_total("item_revenue"),
+    "option_revenue": money_total("option_revenue"),
+    "total_revenue": money_total("line_revenue"),
+    "order_count": "count(DISTINCT order_id)",
+    "line_count": "count(*)",
+    "units_sold": "sum(item_quantity)",
+    "identified_customer_count": "count(DISTINCT user_id)",
+    "option_row_count": "sum(option_row_count)",
+    "repeated_option_occurrence_count": "sum(repeated_option_occurrence_count)",
+}
+
+
+def daily_sales(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """The table ``daily_sales``.
+
+    An order with several categories counts in each, so ``order_count`` and
+    ``identified_customer_count`` must not be added up across rows.
+    """
+    sales = priced_lines.groupBy(*_GRAIN).agg(*named(**_MEASURES))
+    return with_calendar(sales, dates).selectExpr(*_GRAIN, *CALENDAR_COLUMNS, *_MEASURES)
+
+
+@job
+def gold_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales by location, channel, category, loyalty and currency."""
+    return daily_sales(read_priced_lines(spark, source_dir), read_accepted_dates(spark, source_dir))

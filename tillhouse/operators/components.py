@@ -6,9 +6,9 @@ is an aggregation and a join, so no node's neighbours are ever collected.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import stage_with_totals
+from tillhouse.functions import named
+from tillhouse.sources.scratch import observe, output_folder, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,33 +16,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least nodes themselves, and nodes linked only to themselves, get no row.
     """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = links.where(F.col("high") != F.col("low")).distinct()
-    links, totals = stage_with_totals(links, moved=F.count("*"))
-    while totals["moved"]:
-        step = _small_star(_large_star(links.select("high", "low")))
-        links, totals = stage_with_totals(step, moved=F.count_if("moved"))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    ends = ", ".join(edges.columns)
+    links = edges.select(*named(high=f"greatest({ends})", low=f"least({ends})", moved="true"))
+    links, moved = _stage(links.where("high <> low").distinct())
+    while moved:
+        links, moved = _stage(_small_star(_large_star(links)))
+    return links.selectExpr("high AS node", "low AS component")
+
+
+def _stage(links: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the lineage with a table: a checkpoint's size estimate would grow with every join."""
+    observed, observation = observe(links, moved="count_if(moved)")
+    folder = output_folder(links.sparkSession, None, "links")
+    return write_and_read(observed, folder).drop("moved"), observation.get["moved"]
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """The rebalance ends the aggregation's stage, which lets a join with it split a hub's links."""
+    return links.groupBy("high").agg(*named(parent="min(low)")).hint("rebalance")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach every link from its low end to the least neighbour of that end."""
-    parents = links.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return links.join(parents, "low", "left").select(
-        "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
-    )
+    joined = links.join(_least_neighbours(links).toDF("low", "parent"), "low", "left")
+    return joined.select("high", *named(low="coalesce(parent, low)", moved="parent IS NOT NULL"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and all its smaller neighbours, to the least of these neighbours."""
-    parents = links.groupBy("high").agg(F.min("low").alias("parent"))
-    stays = F.col("low") == F.col("parent")
-    return (
-        links.join(parents, "high")
-        .groupBy(
-            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("parent").alias("low"),
-        )
-        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
+    attached = links.join(_least_neighbours(links), "high").select(
+        *named(high="if(low = parent, high, low)", low="parent", moved="moved OR low <> parent")
     )
+    return attached.groupBy("high", "low").agg(*named(moved="bool_or(moved)"))

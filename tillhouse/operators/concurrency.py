@@ -1,8 +1,8 @@
 """Submits independent Spark actions together, so that one's tail does not idle the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,10 +11,21 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
+def attempt_each(
+    spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]
+) -> dict[Key, Future[Result]]:
+    """Run the action for all keys at once and wait; each outcome holds a result or an error."""
+    with ThreadPoolExecutor() as pool:
+        return {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+
+
 def for_each(
     spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]
 ) -> dict[Key, Result]:
     """Run the action for all keys at once; wait for all, then raise the first failure, if any."""
-    with ThreadPoolExecutor() as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
-    return {key: future.result() for key, future in futures.items()}
+    return {key: outcome.result() for key, outcome in attempt_each(spark, keys, action).items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions at once and return their results in order."""
+    return list(for_each(spark, range(len(actions)), lambda index: actions[index]()).values())

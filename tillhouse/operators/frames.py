@@ -1,12 +1,20 @@
-"""Small building blocks for report-sized frames."""
+"""Small building blocks for frames."""
 
 import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.functions import named
+
+
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns, given as SQL expressions."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,17 +22,29 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def labelled(rows: DataFrame, /, **labels: Any) -> DataFrame:
+    """The rows with constant columns in front, which tell them apart once they are stacked."""
+    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Put frames of at most one row, with different column names, into a single row."""
     stacked = stack(summaries)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    return stacked.agg(*named(**{name: f"max({name})" for name in stacked.columns}))
+
+
+def with_grand_totals(groups: DataFrame, /, **totals: str) -> DataFrame:
+    """Add aggregates over all rows to each row of a frame with a fixed handful of rows."""
+    packed = groups.agg(*named(_groups="collect_list(struct(*))", **totals))
+    return packed.selectExpr("inline(_groups)", *totals)
+
 
+def sorted_summary(groups: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a result whose rows a fixed list of labels or the calendar bounds, into a single file.
 
-def with_grand_totals(groups: DataFrame, **totals: str) -> DataFrame:
-    """Add the sums of some columns to each row of a frame with a fixed handful of rows."""
-    sums = [F.sum(column).alias(name) for name, column in totals.items()]
-    packed = groups.agg(F.collect_list(F.struct("*")).alias("_groups"), *sums)
-    return packed.select(F.inline("_groups"), *totals)
+    ``orderBy`` would compute the last stage twice, once only to sample these few rows.
+    """
+    return groups.repartition(1).sortWithinPartitions(*order)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -34,6 +54,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return literal_rows(spark, [], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)

@@ -1,11 +1,14 @@
 """Checks that stop a job before it replaces any output."""
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import CheckFailed
 
+_log = logging.getLogger(__name__)
+
 
 def require(condition: bool, complaint: str) -> None:
     """Stop the job unless the condition holds."""
@@ -24,3 +27,14 @@ def require_columns(rows: DataFrame, columns: Iterable[str], subject: str) -> Da
     missing = [name for name in columns if name not in rows.columns]
     require(not missing, f"{subject} lacks the columns {', '.join(missing)}")
     return rows
+
+
+def passes(*steps: Callable[[], object]) -> bool:
+    """Run the steps in order until a check stops one; log that instead of raising it."""
+    try:
+        for step in steps:
+            step()
+    except CheckFailed as refusal:
+        _log.warning("not published: %s", refusal)
+        return False
+    return True

@@ -6,96 +6,90 @@ sorted rows into range slices of even size, work inside each slice, and pass onl
 each slice on to the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions import named
+from tillhouse.operators.frames import derive
 from tillhouse.sources.scratch import checkpoint
 
-_SLICE = "_slice"
-_ROW = "_row_in_slice"
+Order = Sequence[Column | str]
 
-# monotonically_increasing_id keeps the row's number within its partition in this many low bits.
-_ROW_NUMBER_BITS = 33
+# monotonically_increasing_id keeps the row's number within its partition in these low bits.
+_ROW_NUMBER_MASK = 2**33 - 1
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort and number the rows per slice; the checkpoint keeps both fixed if executors are lost."""
-    row_number = F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1)
-    return checkpoint(
-        rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), _ROW: row_number})
+    numbered = derive(
+        rows.orderBy(*order),
+        _slice="spark_partition_id()",
+        _row="monotonically_increasing_id() & " + str(_ROW_NUMBER_MASK),
     )
+    return checkpoint(numbered)
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's exact position, from 1, in the given order over all rows."""
     sliced = _sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts)).cast("array<bigint>")[F.col(_SLICE)]
-    return sliced.withColumn(name, start + F.col(_ROW)).drop(_SLICE, _ROW)
+    start = f"array({', '.join(f'{start}L' for start in starts)})[_slice]"
+    return sliced.selectExpr(*rows.columns, f"{start} + _row AS {name}")
 
 
 @dataclass(frozen=True)
 class Running:
     """An aggregate whose results for two stretches of rows can be combined."""
 
-    value: Column
-    aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[Column, Column], Column]
+    value: str
+    aggregate: str
+    combination: str
 
     @classmethod
-    def sum(cls, value: Column) -> "Running":
+    def sum(cls, value: str) -> "Running":
         """The sum; 0 over no rows."""
-        return cls(value, F.sum, lambda earlier, later: or_zero(earlier) + or_zero(later))
+        return cls(value, "sum", "coalesce({}, 0) + coalesce({}, 0)")
 
     @classmethod
-    def least(cls, value: Column) -> "Running":
+    def least(cls, value: str) -> "Running":
         """The least non-null value; null over no rows."""
-        return cls(value, F.min, F.least)
+        return cls(value, "min", "least({}, {})")
 
     @classmethod
-    def greatest(cls, value: Column) -> "Running":
+    def greatest(cls, value: str) -> "Running":
         """The greatest non-null value; null over no rows."""
-        return cls(value, F.max, F.greatest)
+        return cls(value, "max", "greatest({}, {})")
 
 
 def with_preceding(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **results: Running
+    rows: DataFrame, group: Sequence[str], order: Order, /, **results: Running
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group, however large."""
     sliced = _sorted_slices(rows, [*group, *order])
-    before = (Window.unboundedPreceding, -1)
-
-    in_slice = Window.partitionBy(_SLICE, *group).orderBy(_ROW).rowsBetween(*before)
-    local = sliced.withColumns(
-        {name: spec.aggregate(spec.value).over(in_slice) for name, spec in results.items()}
-    )
-
-    per_slice = sliced.groupBy(_SLICE, *group).agg(
-        *[spec.aggregate(spec.value).alias(name) for name, spec in results.items()]
-    )
-    earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(*before)
+    keys, before = ", ".join(group), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_slice = f"OVER (PARTITION BY _slice, {keys} ORDER BY _row {before})"
+    earlier_slices = f"OVER (PARTITION BY {keys} ORDER BY _slice {before})"
+    aggregates = {name: f"{spec.aggregate}({spec.value})" for name, spec in results.items()}
+
+    local = derive(sliced, **{name: f"{text} {in_slice}" for name, text in aggregates.items()})
+    carried = {
+        f"_carried_{name}": f"{spec.aggregate}({name}) {earlier_slices}"
+        for name, spec in results.items()
+    }
     # Only one group can run across a slice border, so there is at most one carry per slice.
-    carries = per_slice.select(
-        F.struct(_SLICE, *group).alias("_carry_to"),
-        F.count("*").over(earlier_slices).alias("_earlier_slices"),
-        *[
-            spec.aggregate(name).over(earlier_slices).alias(f"_carried_{name}")
-            for name, spec in results.items()
-        ],
-    ).where(F.col("_earlier_slices") > 0)
-
-    joined = local.join(F.broadcast(carries), F.struct(_SLICE, *group) == carries["_carry_to"], "left")
-    return joined.select(
-        *rows.columns,
-        *[
-            spec.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
-            for name, spec in results.items()
-        ],
+    carries = (
+        sliced.groupBy("_slice", *group)
+        .agg(*named(**aggregates))
+        .select(*named(_to=f"struct(_slice, {keys})", _earlier=f"count(*) {earlier_slices}", **carried))
+        .where("_earlier > 0")
     )
+    combined = {
+        name: spec.combination.format(f"_carried_{name}", name) for name, spec in results.items()
+    }
+    joined = local.join(F.broadcast(carries), F.expr(f"struct(_slice, {keys}) = _to"), "left")
+    return joined.select(*rows.columns, *named(**combined))

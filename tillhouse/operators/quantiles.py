@@ -3,14 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import named
+from tillhouse.functions.numbers import MONEY
+from tillhouse.operators.frames import derive
+from tillhouse.operators.keys import lookup_table
 from tillhouse.operators.ordering import Running, with_position, with_preceding
 from tillhouse.sources.scratch import checkpoint_with_totals
 
-_RANKED_TYPE = "decimal(22,2)"
-
 
 def tile_starts(row_count: int, groups: int = 5) -> list[int]:
     """Where groups 2 and up begin, counted from 0, when rows are dealt out as by ``ntile``."""
@@ -30,63 +32,58 @@ def score_starts(row_count: int, groups: int = 5) -> list[int]:
 class Ranking:
     """Rows in ascending order of a count or an amount, and the rule that cuts them into groups."""
 
-    value: Column
+    value: str
     starts: Callable[[int], list[int]]
 
 
-def with_rank_groups(rows: DataFrame, tie_break: str, **rankings: Ranking) -> DataFrame:
+def with_rank_groups(rows: DataFrame, tie_break: str, /, **rankings: Ranking) -> DataFrame:
     """Add, per ranking, the number of the group that the row falls into, counted from 1.
 
     One range sort serves all rankings and finds the few rows at which a group begins. Every row
     is then compared with these, so the wide rows are neither shuffled nor joined. ``tie_break``
-    must be unique. A row whose value is null takes no part in that ranking and gets null.
+    is a column of unique text. A row whose value is null takes no part in that ranking.
     """
-    values = {name: ranking.value.cast(_RANKED_TYPE) for name, ranking in rankings.items()}
-    rows, sizes = checkpoint_with_totals(rows, **{n: F.count(v) for n, v in values.items()})
+    values = {name: f"CAST({ranking.value} AS {MONEY})" for name, ranking in rankings.items()}
+    counts = {name: f"count({value})" for name, value in values.items()}
+    rows, sizes = checkpoint_with_totals(rows, **counts)
 
-    entries = [
-        F.struct(F.lit(index).alias("ranking"), value.alias("value"))
-        for index, value in enumerate(values.values())
-    ]
-    melted = rows.select(F.inline(F.array(*entries)), F.col(tie_break).alias("tie")).dropna()
-    ordered = with_position(melted, ["ranking", "value", "tie"], "position")
+    entries = ", ".join(f"{index}, {value}" for index, value in enumerate(values.values()))
+    melted = rows.selectExpr(f"stack({len(values)}, {entries}) AS (ranking, value)", tie_break)
+    ordered = with_position(melted.where("value IS NOT NULL"), melted.columns, "position")
 
-    borders, first = {}, 1
+    starts, first = {}, 1
     for name, ranking in rankings.items():
-        borders[name] = [first + start for start in ranking.starts(sizes[name])]
+        starts[name] = [first + start for start in ranking.starts(sizes[name])]
         first += sizes[name]
-    wanted = [position for positions in borders.values() for position in positions]
-    found = {row.position: row for row in ordered.where(F.col("position").isin(wanted)).collect()}
+    wanted = F.col("position").isin([start for places in starts.values() for start in places])
+    borders = {row.position: row for row in ordered.where(wanted).collect()}
+
+    def reaches(value: str, position: int) -> str:
+        border = borders[position]
+        tie = f"CAST(X'{border[tie_break].encode().hex()}' AS string)"
+        return f"int(if({value} = {border.value}, {tie_break} >= {tie}, {value} > {border.value}))"
 
-    def group_number(name: str) -> Column:
-        value, tie = values[name], F.col(tie_break)
-        number = F.when(value.isNotNull(), 1)
-        for border in (found[position] for position in borders[name]):
-            reached = (value > border.value) | ((value == border.value) & (tie >= border.tie))
-            number += reached.cast("int")
-        return number
+    def group_number(name: str) -> str:
+        passed = [reaches(values[name], position) for position in starts[name]]
+        return " + ".join([f"if({values[name]} IS NULL, NULL, 1)", *passed])
 
-    return rows.withColumns({name: group_number(name) for name in rankings})
+    return derive(rows, **{name: group_number(name) for name in rankings})
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``row_count`` and the ``minimum``, ``maximum`` and exact ``median`` of an amount.
+    """Per group: ``row_count`` and the ``minimum``, ``maximum`` and exact ``median`` of a price.
 
     Spark's ``median`` holds a group's values in one task and computes in doubles. Here equal
     values are counted first, and running counts over that histogram locate the middle.
     """
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_copies"))
-    steps = with_preceding(histogram, group, [value], _below=Running.sum(F.col("_copies")))
-    summary = histogram.groupBy(*group).agg(
-        F.sum("_copies").alias("row_count"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
+    histogram = rows.groupBy(*group, value).agg(*named(_copies="count(*)"))
+    steps = with_preceding(histogram, group, [value], _below=Running.sum("_copies"))
+    summary = steps.groupBy(*group).agg(
+        *named(row_count="sum(_copies)", minimum=f"min({value})", maximum=f"max({value})")
     )
-    half = F.col("row_count") / 2
-    touches_middle = (F.col("_below") <= half) & (F.col("_below") + F.col("_copies") >= half)
     return (
-        steps.join(summary, list(group))
-        .where(touches_middle)
+        steps.join(lookup_table(summary), list(group))
+        .where("row_count BETWEEN 2 * _below AND 2 * (_below + _copies)")
         .groupBy(*summary.columns)
-        .agg(F.avg(value).cast("decimal(19,3)").alias("median"))
+        .agg(*named(median=f"CAST(avg({value}) AS decimal(19,3))"))
     )

@@ -1,14 +1,15 @@
 """Numbers identical rows without a window over them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tillhouse.functions import named
 
 COPIES_PER_CHUNK = 100_000
 
 
 def count_copies(rows: DataFrame, size: str) -> DataFrame:
     """One row per distinct row, nulls equal, with the number of its copies in ``size``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(size))
+    return rows.groupBy(*rows.columns).agg(*named(**{size: "count(*)"}))
 
 
 def spell_out_copies(
@@ -19,19 +20,17 @@ def spell_out_copies(
     Ordinary groups are expanded where they are. A group beyond ``chunk`` copies is first cut
     into chunks that are spread over the cluster, so no task produces all of it.
     """
-    one, copies = F.lit(1).cast("bigint"), F.col(size)
 
-    def numbered(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        return rows.select(*groups.columns, F.explode(F.sequence(first, last)).alias(number))
+    def numbered(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return rows.selectExpr(*groups.columns, f"explode(sequence({first}, {last})) AS {number}")
 
     # An explicit count keeps adaptive execution from merging the tiny chunk rows into one task.
     tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
-        groups.where(copies > chunk)
-        .withColumn("_first", F.explode(F.sequence(one, copies, F.lit(chunk).cast("bigint"))))
+        groups.where(f"{size} > {chunk}")
+        .selectExpr("*", f"explode(sequence(1L, {size}, {chunk}L)) AS _first")
         .repartition(tasks)
     )
-    first = F.col("_first")
-    return numbered(groups.where(copies <= chunk), one, copies).unionByName(
-        numbered(chunks, first, F.least(first + (chunk - 1), copies))
+    return numbered(groups.where(f"{size} <= {chunk}"), "1L", size).union(
+        numbered(chunks, "_first", f"least(_first + {chunk - 1}, {size})")
     )

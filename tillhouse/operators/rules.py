@@ -4,10 +4,12 @@ A rule set maps a code to a SQL predicate that is true when a row breaks the rul
 a row are reported in the order in which they are declared.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tillhouse.functions import all_labels, first_label, named
+from tillhouse.operators.frames import derive
 
 Rules = Mapping[str, str]
 
@@ -18,68 +20,39 @@ ACCEPTED = "ACCEPTED"
 QUARANTINED = "QUARANTINED"
 
 
-def broken_codes(rules: Rules) -> Column:
-    """The list of codes whose predicate holds; empty, never null, if there are none."""
-    entries = ", ".join(f"if({predicate}, '{code}', '')" for code, predicate in rules.items())
-    # Unlike array_compact, array_remove stays inside whole-stage code generation.
-    return F.expr(f"array_remove(array({entries}), '')")
-
-
-def breaks_none(rules: Rules) -> Column:
-    """A plain filter for the rows that pass, for callers that do not need the codes."""
-    return F.expr(" AND ".join(f"({predicate}) IS NOT TRUE" for predicate in rules.values()))
-
+def without(rules: Rules, *codes: str) -> Rules:
+    """The rule set without some of its rules."""
+    return {code: predicate for code, predicate in rules.items() if code not in codes}
 
-def judge(rows: DataFrame, reasons: Rules, flags: Rules | None = None) -> DataFrame:
-    """Add reason codes, flag codes and a status. Reasons quarantine a row; flags only warn."""
-    codes = {REASON_CODES: broken_codes(reasons)}
-    if flags:
-        codes[FLAG_CODES] = broken_codes(flags)
-    status = F.when(F.size(REASON_CODES) == 0, ACCEPTED).otherwise(QUARANTINED)
-    return rows.withColumns(codes).withColumn(STATUS, status)
-
-
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged rows that broke no rule."""
-    return judged.where(F.col(STATUS) == ACCEPTED)
 
+def breaks_none(rules: Rules) -> str:
+    """A plain condition for the rows that pass, for callers that do not need the codes."""
+    return " AND ".join(f"({predicate}) IS NOT TRUE" for predicate in rules.values())
 
-def quarantined(judged: DataFrame) -> DataFrame:
-    """The judged rows that broke at least one rule."""
-    return judged.where(F.col(STATUS) == QUARANTINED)
 
+def judge(rows: DataFrame, reasons: Rules) -> DataFrame:
+    """Add the codes of all broken rules, and the status: any such reason quarantines the row."""
+    coded = derive(rows, **{REASON_CODES: all_labels(reasons)})
+    return derive(coded, **{STATUS: first_label({ACCEPTED: f"size({REASON_CODES}) = 0"}, QUARANTINED)})
 
-def outcome_counters(reasons: Rules, flags: Rules | None = None) -> dict[str, Column]:
-    """Aggregates that count judged rows per status, reason and flag in a single pass."""
-    counters = {
-        "accepted_count": F.count_if(F.col(STATUS) == ACCEPTED),
-        "quarantined_count": F.count_if(F.col(STATUS) == QUARANTINED),
-        "quality_reason_counts": _rows_per_code(REASON_CODES, reasons),
-    }
-    if flags:
-        counters["quality_flag_counts"] = _rows_per_code(FLAG_CODES, flags)
-    return counters
 
+def flag(rows: DataFrame, flags: Rules) -> DataFrame:
+    """Add the codes of all warnings that apply; they never reject a row."""
+    return derive(rows, **{FLAG_CODES: all_labels(flags)})
 
-def _rows_per_code(codes: str, rules: Rules) -> Column:
-    entries = ", ".join(f"'{code}', count_if(array_contains({codes}, '{code}'))" for code in rules)
-    return F.expr(f"map_filter(map({entries}), (code, row_count) -> row_count > 0)")
 
-
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The complete keys that occur on more than one row.
-
-    Counting by aggregation, unlike a window, combines the copies of a hot key before the
-    shuffle and moves nothing but the key.
-    """
-    complete = rows.select(*key).dropna()
-    return complete.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-
-
-def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add a boolean: whether the row's values of the columns of ``keys`` occur there.
-
-    ``keys`` must hold each combination once.
-    """
-    marked = rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")
-    return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
+def accepted(judged: DataFrame) -> DataFrame:
+    """The judged rows that broke no rule."""
+    return judged.where(f"{STATUS} = '{ACCEPTED}'")
+
+
+def count_codes(judged: DataFrame, *group: str) -> DataFrame:
+    """The ``row_count`` per group, ``kind`` (status, reason or flag) and ``code``, in one pass."""
+    flags = FLAG_CODES if FLAG_CODES in judged.columns else "array()"
+    codes = judged.selectExpr(
+        *group,
+        f"size({REASON_CODES}) AS reasons",
+        f"posexplode(concat(array({STATUS}), {REASON_CODES}, {flags})) AS (place, code)",
+    )
+    kind = first_label({"status": "place = 0", "reason": "place <= reasons"}, "flag")
+    return codes.groupBy(*group, *named(kind=kind), "code").agg(*named(row_count="count(*)"))

@@ -10,14 +10,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.guards import require
 from tillhouse.sources import files
-from tillhouse.sources.lake import Lake, Run, utc_now
+from tillhouse.sources.lake import BRONZE, GOLD, Lake, Run, utc_now
+from tillhouse.sources.schemas import SOURCE_TABLES
 
 SUCCEEDED = "SUCCEEDED"
 INCOMPLETE = "INCOMPLETE"
 FAILED = "FAILED"
 
-STAGES = ("bronze", "silver_date_dim", "silver_order_items", "silver_order_item_options", "gold")
+SILVER_STAGES = {table: f"silver_{table}" for table in SOURCE_TABLES}
+STAGES = (BRONZE, *SILVER_STAGES.values(), GOLD)
 
 Document = dict[str, Any]
 
@@ -28,7 +31,7 @@ class StageRecord:
     """Keeps the control document of one stage of one run; use it around the stage's work."""
 
     def __init__(self, lake: Lake, stage: str, run: Run):
-        self._lake, self._stage, self._run = lake, stage, run
+        self.lake, self.stage, self.run = lake, stage, run
         self._replacing = False
 
     def __enter__(self) -> "StageRecord":
@@ -36,11 +39,7 @@ class StageRecord:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is not None and not self._replacing:
-            self.fail(str(error))
-
-    def fail(self, complaint: str) -> None:
-        """Record that the stage stopped and left its earlier output alone."""
-        self._write(FAILED, error=complaint)
+            self._write(FAILED, error=str(error))
 
     def begin_replacing(self) -> None:
         """Record that the checks have passed and output is about to change."""
@@ -52,18 +51,18 @@ class StageRecord:
         return self._write(SUCCEEDED, **details)
 
     def _write(self, status: str, **details: Any) -> Document:
-        run = self._run
+        run = self.run
         document = {
             "status": status,
-            "job_name": self._stage.replace("_", "-"),
+            "job_name": self.stage.replace("_", "-"),
             "run_id": run.run_id,
             "load_date": run.load_date,
             "completed_at_utc": utc_now(),
             **details,
         }
-        folder = _folder(self._lake, self._stage, run.load_date)
+        folder = _folder(self.lake, self.stage, run.load_date)
         path = files.join(folder, f"run_id={run.run_id}", _FILE_NAME)
-        files.write_json(self._lake.spark, path, document)
+        files.write_json(self.lake.spark, path, document)
         return document
 
 
@@ -88,8 +87,15 @@ def is_half_written(lake: Lake, stage: str, load_date: str) -> bool:
     return touched[-1:] == [INCOMPLETE]
 
 
+def read_finished(lake: Lake, layer: str, table: str, load_date: str) -> DataFrame:
+    """A snapshot as input for further work; refuses one whose stage died while replacing it."""
+    stage = layer if layer in STAGES else SILVER_STAGES[table]
+    require(not is_half_written(lake, stage, load_date), f"{stage} did not finish for {load_date}")
+    return lake.read(layer, table, load_date)
+
+
 def read_control_documents(lake: Lake, load_date: str = "*") -> DataFrame:
-    """The lake's documents, of one date or of all, in the shape of a ``control_documents`` table."""
+    """The lake's documents, of one date or of all, shaped as a ``control_documents`` table."""
     pattern = files.join(_folder(lake, "*", load_date), "run_id=*", _FILE_NAME)
     location = r"/control/(\w+)/load_date=([\d-]+)/run_id=[^/]+/[^/]+$"
     modified_at = F.to_utc_timestamp("modificationTime", F.current_timezone())

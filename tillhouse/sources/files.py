@@ -1,6 +1,9 @@
 """Listings and small documents on whichever file system Spark is configured for."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,6 +52,26 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name below ``parent``, and take that folder away afterwards."""
+    folder = join(parent, uuid.uuid4().hex)
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is still free, on the same file system."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one JSON document; dates and decimals become text, so no precision is lost."""
     system, location = _locate(spark, path)

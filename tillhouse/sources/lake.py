@@ -1,13 +1,19 @@
-"""The lake: full table snapshots at ``<root>/<layer>/<table>/load_date=<date>``."""
+"""The lake: full table snapshots at ``<root>/<layer>/<table>/load_date=<date>``.
+
+Stages write, audit, then publish: output goes to a staging folder, is checked there, and only
+then takes the place of the date's snapshot.
+"""
 
 import datetime
 import re
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.guards import require
 from tillhouse.sources import files
 from tillhouse.sources.scratch import output_folder
@@ -17,6 +23,10 @@ SILVER = "silver"
 QUARANTINE = "quarantine"
 GOLD = "gold"
 
+# A trial run works in a lake of its own under fixed labels, so its result is the same every day.
+TRIAL_LOAD_DATE = "2025-02-19"
+TRIAL_RUN_ID = "run-1"
+
 
 def utc_now() -> str:
     """The current time as ISO 8601 text, which sorts in time order."""
@@ -63,10 +73,6 @@ class Lake:
         """Whether the snapshot exists."""
         return files.exists(self.spark, self.snapshot_path(layer, table, load_date))
 
-    def file_count(self, layer: str, table: str, load_date: str) -> int:
-        """The number of files that replacing the snapshot would remove."""
-        return files.file_count(self.spark, self.snapshot_path(layer, table, load_date))
-
     def read(
         self, layer: str, table: str, load_date: str, schema: StructType | str | None = None
     ) -> DataFrame:
@@ -75,16 +81,42 @@ class Lake:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.snapshot_path(layer, table, load_date))
 
-    def replace(self, layer: str, table: str, load_date: str, rows: DataFrame) -> None:
-        """Replace one snapshot. Writing no rows clears it and keeps its schema readable."""
+    def replace(self, layer: str, table: str, load_date: str, rows: DataFrame) -> DataFrame:
+        """Overwrite one snapshot and return it. No rows clear it, but keep its schema readable."""
         path = self.snapshot_path(layer, table, load_date)
         rows.write.mode("overwrite").parquet(path, compression="snappy")
+        return self.read(layer, table, load_date, rows.schema)
+
+    def staging(self) -> AbstractContextManager[str]:
+        """A new folder for drafts, on the lake's file system, that lasts for one ``with`` block."""
+        return files.temporary_folder(self.spark, files.join(self.root, "staging"))
 
-    def replace_dates(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Replace the snapshots of the dates that occur in the rows' ``load_date`` column.
+    def publish(self, layer: str, table: str, load_date: str, draft: str, schema: StructType) -> int:
+        """Make a staged folder the snapshot, and return the number of files that it replaced.
 
-        Spark swaps the new files in only after all are written, so a source that fails halfway
-        leaves the earlier snapshot in place.
+        A date's first snapshot is renamed into place, so an ordinary run writes its data once. A
+        reload overwrites. A draft that was never written stands for no rows.
         """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.table_path(layer, table), partitionBy="load_date", compression="snappy")
+        target = self.snapshot_path(layer, table, load_date)
+        replaced = files.file_count(self.spark, target)
+        if not files.exists(self.spark, draft):
+            self.replace(layer, table, load_date, no_rows(self.spark, schema))
+        elif files.exists(self.spark, target):
+            self.replace(layer, table, load_date, self.spark.read.schema(schema).parquet(draft))
+        else:
+            files.move(self.spark, draft, target)
+        return replaced
+
+
+def open_run(
+    spark: SparkSession,
+    lake_root: str | None = None,
+    load_date: str | None = None,
+    run_id: str | None = None,
+) -> tuple[Lake, Run]:
+    """Start a run in the lake at ``lake_root``, by default for today (UTC) and with a new id.
+
+    Without ``lake_root`` it is a trial run in a new, empty lake.
+    """
+    defaults = Run() if lake_root else Run(TRIAL_LOAD_DATE, TRIAL_RUN_ID)
+    return Lake(spark, lake_root), Run(load_date or defaults.load_date, run_id or defaults.run_id)

@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tillhouse.functions import named
 from tillhouse.sources import files
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
+    """The folder that the caller chose for a job's output, or a new one in the shared folder."""
     return chosen or files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
@@ -33,31 +34,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and take some aggregates of them in the same pass."""
     observed, observation = observe(rows, **totals)
     return checkpoint(observed), observation.get
 
 
-def stage_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`checkpoint_with_totals`, but as a Parquet table, for use in loops.
-
-    A checkpoint inherits the size estimate of its plan, which every join multiplies; a written
-    table has its true size again.
-    """
-    spark = rows.sparkSession
-    path = output_folder(spark, None, "staged")
-    observed, observation = observe(rows, **totals)
-    observed.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return them as they are stored there."""
+    rows.write.partitionBy(*partition_by).parquet(path, compression="snappy")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def observe(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
     """Attach named aggregates to the rows.
 
-    Write or checkpoint the result as it is: in the last stage of an action Spark counts each
-    partition once, even when tasks are retried.
+    Write or checkpoint the result without another shuffle: in the last stage of an action Spark
+    counts each partition once, even when tasks are retried.
     """
     observation = Observation()
-    metrics = [total.alias(name) for name, total in totals.items()]
-    return rows.observe(observation, *metrics), observation
+    return rows.observe(observation, *named(**totals)), observation

@@ -1,11 +1,13 @@
-"""A Parquet table that jobs update in place, one numbered version at a time."""
+"""A Parquet table that jobs update in place, one version at a time."""
 
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import derive, no_rows, stack
 from tillhouse.sources import files
 from tillhouse.sources.scratch import observe
 
@@ -20,58 +22,73 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+        self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None
     ):
-        """``partition`` maps a row to one of a bounded number of folder names, such as months."""
-        self._spark, self._path, self._schema = spark, path, schema
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
-        self._is_partitioned = partition is not None
+        """``partition`` is an expression with a bounded number of values, such as the month."""
+        self._spark, self._path, self._partition = spark, path, partition
+        self._empty = no_rows(spark, schema)
 
-    def last_commit(self) -> dict[str, Any] | None:
-        """The newest complete commit document: its ``version`` and whatever the writer noted."""
-        folder = files.join(self._path, "commits")
-        names = reversed(files.children(self._spark, folder))
-        commits = (files.read_json(self._spark, files.join(folder, name)) for name in names)
-        return next(filter(None, commits), None)
+    def is_new(self) -> bool:
+        """Whether no version has been committed yet."""
+        return not self._last_commit()["version"]
 
     def has_applied(self, version: str) -> bool:
         """Whether this version, or a later one, is committed."""
-        commit = self.last_commit()
-        return commit is not None and commit["version"] >= version
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong to."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
-
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        paths = [
-            files.join(self._path, "data", f"part={partition}", f"side={side}")
-            for partition, side in self._sides().items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._last_commit()["version"] >= version
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._last_commit()["sides"])
 
     def write(
-        self, rows: DataFrame, version: str, partitions: list[str] | None = None, **notes: Any
+        self, rows: DataFrame, version: str, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Make the rows the whole content of the given partitions, or of the table, and commit."""
-        sides = self._sides()
-        on_side_a = [partition for partition, side in sides.items() if side == "a"]
-        spare = F.when(F.col("part").isin(on_side_a), "b").otherwise("a")
-        placed = rows.to(self.read([]).schema).withColumn("part", self._partition)
-        if self._is_partitioned:
+        """Make the rows the table's content, unless ``audit`` raises on seeing them as written."""
+        written = self._write_spare(rows)
+        if audit:
+            audit(self._read(written))
+        self._commit(version, written)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, version: str) -> None:
+        """Replace all stored rows of the ``keys`` by the given ones; a key without rows is gone.
+
+        Only the partitions of these keys are read and rewritten.
+        """
+        sides = self._last_commit()["sides"]
+        touched = self._partitions_of(keys) if sides else ()
+        stored = self._read({part: side for part, side in sides.items() if part in touched})
+        written = self._write_spare(stack([stored.join(keys, keys.columns, "left_anti"), rows]))
+        untouched = {part: side for part, side in sides.items() if part not in touched}
+        self._commit(version, untouched | written)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, part=f"string({self._partition or 0})")
+
+    def _partitions_of(self, keys: DataFrame) -> Collection[str]:
+        return {row.part for row in self._with_partition(keys).select("part").distinct().collect()}
+
+    def _read(self, sides: Mapping[str, str]) -> DataFrame:
+        paths = [files.join(self._path, "data", f"part={p}", f"side={s}") for p, s in sides.items()]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _write_spare(self, rows: DataFrame) -> dict[str, str]:
+        """Write each partition of the rows to its spare folder; return the sides that were used."""
+        on_side_a = [part for part, side in self._last_commit()["sides"].items() if side == "a"]
+        placed = self._with_partition(rows.to(self._empty.schema))
+        if self._partition:
             placed = placed.hint("rebalance", "part")
-        placed, observation = observe(placed.withColumn("side", spare), parts=F.collect_set("part"))
+        spare = F.when(F.col("part").isin(on_side_a), "b").otherwise("a")
+        placed, observation = observe(placed.withColumn("side", spare), parts="collect_set(part)")
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(files.join(self._path, "data"), partitionBy=["part", "side"])
+        return {part: "b" if part in on_side_a else "a" for part in observation.get["parts"]}
 
-        kept = {} if partitions is None else {p: s for p, s in sides.items() if p not in partitions}
-        written = {part: "b" if part in on_side_a else "a" for part in observation.get["parts"]}
-        commit = {"version": version, "sides": {**kept, **written}, **notes}
-        files.write_json(self._spark, files.join(self._path, "commits", f"{version}.json"), commit)
+    def _commit(self, version: str, sides: Mapping[str, str]) -> None:
+        path = files.join(self._path, "commits", f"{version}.json")
+        files.write_json(self._spark, path, {"version": version, "sides": sides})
 
-    def _sides(self) -> dict[str, str]:
-        return (self.last_commit() or {}).get("sides", {})
+    def _last_commit(self) -> dict[str, Any]:
+        folder = files.join(self._path, "commits")
+        names = reversed(files.children(self._spark, folder))
+        commits = (files.read_json(self._spark, files.join(folder, name)) for name in names)
+        return next(filter(None, commits), {"version": "", "sides": {}})

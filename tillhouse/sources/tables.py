@@ -1,10 +1,13 @@
 """Reads a source folder, which holds each table as a file or folder named ``<table>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.guards import require_columns
 from tillhouse.sources import files
-from tillhouse.sources.schemas import TABLES, ddl
+from tillhouse.sources.schemas import SOURCE_TABLES, TABLES, ddl
 
 FILES_PER_BATCH = 1000
 
@@ -20,6 +23,13 @@ def read_checked_table(spark: SparkSession, source_dir: str, name: str) -> DataF
     return read_table(spark, source_dir, name)
 
 
+def read_sources(
+    spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES
+) -> dict[str, DataFrame]:
+    """Several tables by name, each checked for its columns; by default the three source tables."""
+    return for_each(spark, names, lambda name: read_checked_table(spark, source_dir, name))
+
+
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
