@@ -1,5 +1,6 @@
 """Exact money arithmetic."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 MONEY = "decimal(20,2)"
@@ -21,6 +22,16 @@ def money_total(amount: str, where: str | None = None) -> str:
     return money(total(amount, where))
 
 
+def repeatable_sum(value: str) -> str:
+    """An aggregate: the sum of doubles, added as decimals so that their order cannot change it."""
+    return f"double(sum(CAST(bigint(rint(({value}) * 1e9)) AS decimal(19,0)))) / 1e9"
+
+
+def doubles(values: Iterable[float]) -> str:
+    """A constant list of doubles."""
+    return f"array({', '.join(f'{value!r}D' for value in values)})"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double; null if the denominator is 0."""
     return f"try_divide(double({numerator}), double({denominator}))"

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.gold.customers import ProfileSettings, customer_days, customer_profile, daily_value
+from tillhouse.gold.daily_sales import daily_sales
 from tillhouse.gold.facts import (
     HAS_HEADER_CONFLICT,
     HEADER_CONFLICTS,
@@ -15,7 +16,6 @@ from tillhouse.gold.facts import (
     order_totals,
     read_priced_lines,
 )
-from tillhouse.gold.sales import daily_sales
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates

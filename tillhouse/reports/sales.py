@@ -99,7 +99,7 @@ def loyalty_shares(orders: DataFrame) -> DataFrame:
 
 def discount_evidence(orders: DataFrame) -> DataFrame:
     """One row on whether the order fact could support discount or profit analysis."""
-    conclusion = "Without discount, list price or cost fields, neither discounts nor profit can be measured."
+    conclusion = "The source fields support neither discount nor profit metrics."
     return orders.agg(
         *named(
             order_count="count(*)",

@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, stack
+from tillhouse.functions import named
+from tillhouse.operators.frames import derive, labelled, literal_rows, stack
 from tillhouse.operators.guards import require
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, STATUS
 from tillhouse.sources import files
@@ -85,3 +86,17 @@ def read_judged(lake: Lake, table: str, load_date: str) -> DataFrame:
     """The accepted and the quarantined rows that were published for one date."""
     accepted = lake.read(SILVER, table, load_date)
     return stack([accepted, lake.read(QUARANTINE, table, load_date, accepted.schema)])
+
+
+def describe_areas(lake: Lake, table: str, load_dates: Iterable[str]) -> DataFrame:
+    """The row count of both areas on each date, and the run that wrote the rows."""
+    areas = [{"load_date": day, "area": area} for day in load_dates for area in AREAS]
+    stored = [
+        labelled(lake.read(AREAS[a["area"]], table, a["load_date"], "_silver_run_id string"), **a)
+        for a in areas
+        if lake.has(AREAS[a["area"]], table, a["load_date"])
+    ]
+    expected = literal_rows(lake.spark, areas, "load_date string, area string, _silver_run_id string")
+    figures = named(row_count="count(_silver_run_id)", run_id="max(_silver_run_id)")
+    keys = (*named(load_date="date(load_date)"), "area")
+    return stack([expected, *stored]).groupBy(*keys).agg(*figures)

@@ -29,6 +29,10 @@ class Database:
     )
     split_predicates: Mapping[str, list[str]] = field(default_factory=dict)
 
+    def read_sources(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The three source tables by name."""
+        return {name: self.read_table(spark, name) for name in SOURCE_TABLES}
+
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """One source table in its declared column order and types."""
         table = f"{self.schema}.{name}"
