@@ -1,8 +1,7 @@
 """Formulas made of Spark built-ins.
 
 The helpers take and return Spark SQL expression text, so a formula of any size reaches the JVM
-in one call. Only column names and constants of the code belong in such text; values that come
-from data or from a caller go through ``pyspark.sql.functions.lit``.
+in one call. Text constants enter a formula only through :func:`quoted`.
 """
 
 from collections.abc import Iterable, Mapping
@@ -10,25 +9,28 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark would replace ${name} by the setting of that name, even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Expressions as named columns, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def quoted(words: Iterable[str]) -> str:
-    """Constant words as a comma-separated list of SQL strings."""
-    return ", ".join(f"'{word}'" for word in words)
+def quoted(texts: Iterable[str]) -> str:
+    """Any texts as a comma-separated list of SQL strings."""
+    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition holds."""
-    cases = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
-    return f"CASE {cases} ELSE {quoted([otherwise]) if otherwise else 'NULL'} END"
+    cases = (f"WHEN {condition} THEN {quoted([label])}" for label, condition in conditions.items())
+    return f"CASE {' '.join(cases)} ELSE {quoted([otherwise]) if otherwise else 'NULL'} END"
 
 
 def all_labels(conditions: Mapping[str, str]) -> str:
     """The list of labels whose condition holds, in order; empty, never null, if there are none."""
-    entries = (f"if({condition}, '{label}', '')" for label, condition in conditions.items())
+    entries = (f"if({condition}, {quoted([label])}, '')" for label, condition in conditions.items())
     # Unlike array_compact, array_remove stays inside whole-stage code generation.
     return f"array_remove(array({', '.join(entries)}), '')"

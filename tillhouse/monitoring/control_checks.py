@@ -7,7 +7,13 @@ from tillhouse.functions.json_text import is_json_false, json_string, parse_json
 from tillhouse.operators.frames import derive
 from tillhouse.operators.guards import require, require_all
 from tillhouse.registry import job
-from tillhouse.sources.control import SILVER_STAGES, STAGES, SUCCEEDED, read_control_documents
+from tillhouse.sources.control import (
+    SILVER_STAGES,
+    STAGES,
+    SUCCEEDED,
+    read_control_documents,
+    stage_history,
+)
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import read_table
@@ -106,8 +112,9 @@ def counts_across_layers(documents: DataFrame, source_schema: str = "dbo") -> Da
 
 def audit_run(lake: Lake, load_date: str) -> None:
     """Stop unless the latest document of every stage of the lake reports a clean success."""
+    has_run = any(stage_history(lake, stage, load_date) for stage in STAGES)
+    require(has_run, f"no stage has run for {load_date}")
     verdicts = stage_verdicts(read_control_documents(lake, load_date)).collect()
-    require(bool(verdicts), f"no stage has run for {load_date}")
     require_all({f"{row.stage} {row.verdict}": row.verdict == "OK" for row in verdicts}, "the audit")
 
 

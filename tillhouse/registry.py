@@ -1,6 +1,7 @@
-"""Names the jobs that can be run on a folder of source tables."""
+"""Names the jobs: the functions that take a session and plain arguments and return a frame."""
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -14,7 +15,7 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function of ``(spark, source_dir)`` on the command line under its own name."""
+    """Offer a function on the command line under its own name."""
     _JOBS[function.__name__] = function
     return function
 
@@ -25,3 +26,12 @@ def all_jobs() -> dict[str, Job]:
         if not module.name.endswith("__main__"):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
+
+
+def source_folder_jobs() -> dict[str, Job]:
+    """The jobs that need nothing but a folder of source tables."""
+    return {
+        name: function
+        for name, function in all_jobs().items()
+        if "source_dir" in inspect.signature(function).parameters
+    }

@@ -22,26 +22,39 @@ _LOCATION_HEADLINES = ("total_locations", "average_revenue_per_location")
 _REVENUE_COLUMNS = ("total_revenue", "total_lifetime_revenue", "lifetime_revenue")
 
 
-def dashboard_panels(gold: Snapshot) -> dict[str, DataFrame]:
-    """The rows of each panel."""
-    orders, profile = gold["fact_order"], gold["customer_profile"]
-    headlines = sales.overview(orders)
-    segments = customer_value.segment_summary(profile).selectExpr(
+def monthly_panel(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per month, each month named by its first day."""
+    return sales.sales_by_month(orders).selectExpr(
+        "make_date(order_year, order_month, 1) AS order_month", "order_count", "total_revenue"
+    )
+
+
+def tier_panel(tiers: DataFrame) -> DataFrame:
+    """The part of the tier summary that is charted."""
+    return tiers.drop("average_orders", "identified_revenue_percent")
+
+
+def segment_panel(segments: DataFrame) -> DataFrame:
+    """The part of the segment summary that is charted, largest segment first."""
+    charted = segments.select(
         "customer_segment",
         "customer_count",
         "average_days_since_last_order",
         "total_lifetime_revenue",
     )
+    return sorted_summary(charted, F.desc("customer_count"), "customer_segment")
+
+
+def dashboard_panels(gold: Snapshot) -> dict[str, DataFrame]:
+    """The rows of each panel."""
+    orders, profile = gold["fact_order"], gold["customer_profile"]
+    headlines = sales.overview(orders)
     return {
         "overview": headlines.drop(*_LOCATION_HEADLINES),
         "customer_summary": customer_value.customer_headlines(profile),
-        "monthly": sales.sales_by_month(orders).selectExpr(
-            "make_date(order_year, order_month, 1) AS order_month", "order_count", "total_revenue"
-        ),
-        "clv_tiers": customer_value.tier_summary(profile).selectExpr(
-            "clv_tier", "customer_count", "average_lifetime_revenue", "total_lifetime_revenue"
-        ),
-        "customer_segments": sorted_summary(segments, F.desc("customer_count"), "customer_segment"),
+        "monthly": monthly_panel(orders),
+        "clv_tiers": tier_panel(customer_value.tier_summary(profile)),
+        "customer_segments": segment_panel(customer_value.segment_summary(profile)),
         "top_customers": customer_value.top_customers(profile, 10),
         "loyalty": sales.loyalty_shares(orders),
         "sales_channels": sales.sales_by_channel(orders),
@@ -50,16 +63,17 @@ def dashboard_panels(gold: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-def store_panels(spark: SparkSession, gold: Snapshot, folder: str) -> dict[str, DataFrame]:
-    """Replace ``<folder>/<panel>`` for all panels, and return them as stored."""
-    panels = dashboard_panels(gold)
+def refresh_panels(lake: Lake, folder: str) -> DataFrame:
+    """Replace every ``<folder>/<panel>`` from the latest Gold snapshot; measure them as stored."""
+    panels = dashboard_panels(read_snapshot(lake, tables=DASHBOARD_TABLES))
 
     def store(name: str) -> DataFrame:
         path = files.join(folder, name)
         panels[name].write.mode("overwrite").parquet(path)
-        return spark.read.schema(panels[name].schema).parquet(path)
+        stored = lake.spark.read.schema(panels[name].schema).parquet(path)
+        return labelled(_measure(stored), panel=name)
 
-    return for_each(spark, panels, store)
+    return stack(for_each(lake.spark, panels, store).values())
 
 
 @job
@@ -72,10 +86,25 @@ def dashboard_refresh(
     orders = lake.replace(GOLD, "fact_order", TRIAL_LOAD_DATE, orders)
     profile = customer_profile(orders, observation.get["latest"], ProfileSettings())
     lake.replace(GOLD, "customer_profile", TRIAL_LOAD_DATE, profile)
+    return refresh_panels(lake, output_folder(spark, output_dir, "dashboard"))
+
+
+@job
+def dashboard_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's time series: orders and revenue on the first day of each month."""
+    return monthly_panel(read_orders(spark, source_dir))
 
-    gold = read_snapshot(lake, tables=DASHBOARD_TABLES)
-    panels = store_panels(spark, gold, output_folder(spark, output_dir, "dashboard"))
-    return stack(labelled(_measure(rows), panel=name) for name, rows in panels.items())
+
+@job
+def dashboard_value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's tier chart: customers and their mean and total revenue per value tier."""
+    return tier_panel(customer_value.clv_tier_summary(spark, source_dir))
+
+
+@job
+def dashboard_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's segment chart: size, mean idle days and revenue, largest segment first."""
+    return segment_panel(customer_value.rfm_segment_summary(spark, source_dir))
 
 
 def _measure(panel: DataFrame) -> DataFrame:

@@ -60,13 +60,8 @@ def export_reports(
     return summary
 
 
-@job
-def business_report_export(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store Gold, export the business reports from it, and measure the exported files."""
-    gold = read_snapshot(trial_gold_lake(spark, source_dir))
-    summary = export_reports(spark, gold, output_folder(spark, output_dir, "reports"))
+def describe_export(spark: SparkSession, summary: list[Document]) -> DataFrame:
+    """The rows and columns of each exported report, read back from its files."""
 
     def measure(index: int) -> DataFrame:
         entry = summary[index]
@@ -75,3 +70,13 @@ def business_report_export(
         return labelled(size, query_name=entry["query_name"], status=entry["status"])
 
     return stack(for_each(spark, range(len(summary)), measure).values())
+
+
+@job
+def business_report_export(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store Gold, export the business reports from it, and measure the exported files."""
+    gold = read_snapshot(trial_gold_lake(spark, source_dir))
+    folder = output_folder(spark, output_dir, "reports")
+    return describe_export(spark, export_reports(spark, gold, folder))

@@ -4,62 +4,72 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions import named
+from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.guards import require_columns
 from tillhouse.sources.schemas import SOURCE_TABLES
 
+OPTION_PREFIX = "spark.tillhouse.jdbc."
+
+# How SQL Server can divide the two large tables. Options have no time, so they go by a hash.
+SQL_SERVER_SPLITS = {
+    "order_items": "CAST(creation_time_utc AS DATE)",
+    "order_item_options": "CHECKSUM(lineitem_id, option_name)",
+}
+
 
 @dataclass(frozen=True)
 class Database:
     """Where the source tables live, and how hard they may be read.
 
     ``options`` go to Spark's JDBC source as they are (user, password, JDBC class). ``split_by``
-    names, per table, a numeric, date or time column whose range is divided among ``connections``
-    tasks. ``split_predicates`` serves tables without such a column, or with a lopsided one: its
-    conditions, such as a hash of the line id modulo 32, must cover every row exactly once.
+    gives, per table, a number or date in the database's own SQL; its range is divided among
+    ``connections`` tasks. A table without an entry is read by one task.
     """
 
     url: str
     schema: str = "dbo"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
-    split_by: Mapping[str, str] = field(
-        default_factory=lambda: {"order_items": "creation_time_utc"}
-    )
-    split_predicates: Mapping[str, list[str]] = field(default_factory=dict)
+    split_by: Mapping[str, str] = field(default_factory=SQL_SERVER_SPLITS.copy)
+
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str) -> "Database":
+        """The database with the options that the session holds as ``spark.tillhouse.jdbc.*``."""
+        options = {
+            name.removeprefix(OPTION_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTION_PREFIX)
+        }
+        return cls(url, options=options)
 
     def read_sources(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The three source tables by name."""
-        return {name: self.read_table(spark, name) for name in SOURCE_TABLES}
+        return for_each(spark, SOURCE_TABLES, lambda name: self.read_table(spark, name))
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """One source table in its declared column order and types."""
-        table = f"{self.schema}.{name}"
-        if name in self.split_predicates:
-            rows = self._reader(spark).jdbc(self.url, table, predicates=self.split_predicates[name])
-        else:
-            ranges = self._ranges(spark, table, self.split_by.get(name))
-            rows = self._reader(spark).options(dbtable=table, **ranges).load()
-        columns = SOURCE_TABLES[name]
+        table, columns = f"{self.schema}.{name}", SOURCE_TABLES[name]
+        ranges = self._ranges(spark, table, self.split_by[name]) if name in self.split_by else {}
+        rows = self._reader(spark).options(**{"dbtable": table, **ranges}).load()
         rows = require_columns(rows.toDF(*map(str.lower, rows.columns)), columns, table)
-        return rows.select(*[F.col(column).cast(kind) for column, kind in columns.items()])
+        return rows.select(*named(**{c: f"CAST({c} AS {kind})" for c, kind in columns.items()}))
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
         return spark.read.format("jdbc").options(**{**defaults, **self.options})
 
-    def _ranges(self, spark: SparkSession, table: str, column: str | None) -> dict[str, str]:
+    def _ranges(self, spark: SparkSession, table: str, split: str) -> dict[str, str]:
         """Spark's partitioning options, with bounds that the database works out itself."""
-        if column is None:
-            return {}
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        query = f"SELECT MIN({split}) AS lowest, MAX({split}) AS highest FROM {table}"
         bounds = self._reader(spark).option("query", query).load()
-        lowest, highest = bounds.select([F.col(c).cast("string") for c in bounds.columns]).first()
+        lowest, highest = bounds.selectExpr("string(lowest)", "string(highest)").first()
         if lowest is None:
             return {}
         return {
-            "partitionColumn": column,
+            "dbtable": f"(SELECT whole.*, {split} AS split_key FROM {table} whole) keyed",
+            "partitionColumn": "split_key",
             "lowerBound": lowest,
             "upperBound": highest,
             "numPartitions": str(self.connections),
