@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 from tests.rows import NOON, as_text, day, event, line, option
 from tillhouse.sources.control import STAGES
-from tillhouse.sources.schemas import ORDER_ITEMS, SOURCE_TABLES
+from tillhouse.sources.schemas import ORDER_ITEMS, SOURCE_TABLES, TABLES
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
@@ -86,8 +86,9 @@ def _lines():
         *[line(f"tie-{i}", user_id=name, item_category=name) for i, name in enumerate(names)],
         *[line(f"party-{i}", order_id="party", item_category=f"course {i % 2}") for i in range(3)],
         *[
-            line(f"link-{i}", user_id=f"holder-{i // 2}", printed_card_number=f"card-{(i + 1) // 2}")
-            for i in range(9)
+            line(f"link-{i}-{card}", user_id=f"holder-{i}", printed_card_number=f"card-{card}")
+            for i in range(5)
+            for card in (i, i + 1)
         ],
     ]
 
@@ -253,10 +254,8 @@ def _files():
         ("menu", 0, "dish"),
         ("menu", 2, 'dish\n""\n""'),
     ]
-    return [
-        {"file_name": f'file "{i}",.csv', "source_table": table, "expected_rows": n, "content": text}
-        for i, (table, n, text) in enumerate(files)
-    ]
+    columns = TABLES["extract_files"]
+    return [dict(zip(columns, (f'file "{i}",.csv', *file))) for i, file in enumerate(files)]
 
 
 def _events():
@@ -296,7 +295,8 @@ def _documents():
     }
 
     def body(stage, **changes):
-        return json.dumps({"status": "SUCCEEDED", "run_id": "r"} | shapes.get(stage, counts) | changes)
+        common = {"status": "SUCCEEDED", "run_id": "r"}
+        return json.dumps(common | shapes.get(stage, counts) | changes)
 
     lines = "silver_order_items"
     faults = [

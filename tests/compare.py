@@ -1,6 +1,8 @@
 """Compares Spark results with those that DuckDB computes from the same folder."""
 
 import csv
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,13 @@ def tuples(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame) -> str:
+    """The physical plan of a frame as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def csv_rows(folder: Path) -> list[dict]:
     """The records of a CSV dataset, read without Spark."""
     rows = []

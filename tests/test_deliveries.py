@@ -7,13 +7,20 @@ import json
 
 import pytest
 
-from tests.compare import csv_rows
-from tests.rows import write_source
+from tests.compare import csv_rows, tuples
+from tests.rows import as_text, day, line, option, write_source
 from tillhouse.assessment import dates, keys, prices, profile
+from tillhouse.deliveries.intake import take_in_extracts, take_in_files
 from tillhouse.deliveries.inventory import source_file_inventory
 from tillhouse.deliveries.load_files import load_file_preparation
 from tillhouse.deliveries.reading import csv_extract_read
 
+RECORDS = {
+    "order_items": as_text(line("007")),
+    "order_item_options": as_text(option("007")),
+    "date_dim": as_text(day()),
+}
+
 HEADER = "ITEM_NAME,Is_Loyalty,CREATION_TIME_UTC,Note"
 FILES = {
     "good": f'{HEADER}\n" Café, ""to go""", true ,2024-01-01T00:30:00.9999+01:00,rush',
@@ -35,6 +42,35 @@ def delivery(tmp_path):
     return write_source(tmp_path / "source", extract_files=files)
 
 
+@pytest.fixture
+def csv_dir(tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for table, row in RECORDS.items():
+        record = ",".join(cell or "" for cell in row.values())
+        (folder / f"{table}.csv").write_text(f"{','.join(row).upper()}\n{record}\n")
+    return str(folder)
+
+
+def test_extracts_are_taken_in_cell_for_cell(spark, csv_dir, tmp_path):
+    taken = str(tmp_path / "taken")
+    assert {row.row_count for row in take_in_extracts(spark, csv_dir, taken).collect()} == {1}
+    extracts = {f"extract_{table}": [row] for table, row in RECORDS.items()}
+    expected = profile.table_fingerprint(spark, write_source(tmp_path / "expected", **extracts))
+    assert tuples(profile.table_fingerprint(spark, taken)) == tuples(expected)
+
+
+def test_files_are_taken_in_with_their_table_and_declared_size(spark, csv_dir, tmp_path):
+    manifest, taken = tmp_path / "manifest.csv", str(tmp_path / "taken")
+    manifest.write_text("file_name,expected_rows\norder_items.csv,1\ndate_dim.csv,365\n")
+    take_in_files(spark, csv_dir, taken, str(manifest))
+    assert sorted(tuples(load_file_preparation(spark, taken))) == [
+        ("date_dim.csv", "date_dim", "WRONG_ROW_COUNT", 0),
+        ("order_item_options.csv", "order_item_options", "READY", 1),
+        ("order_items.csv", "order_items", "READY", 1),
+    ]
+
+
 def test_unreadable_files_are_listed_with_their_reason(spark, delivery, tmp_path):
     assert csv_extract_read(spark, delivery, str(tmp_path)).count() == 4
     assert {row["file_name"]: row["reason"] for row in csv_rows(tmp_path / "unreadable_files")} == {

@@ -1,6 +1,7 @@
 """Every estimate stays within its stated error of the exact figure."""
 
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -31,17 +32,19 @@ def about(count):
 
 def shares_below_and_above(value, values):
     assert value in values
-    return sum(v < value for v in values) / len(values), sum(v > value for v in values) / len(values)
+    return fmean(v < value for v in values), fmean(v > value for v in values)
 
 
 def test_column_cardinalities(spark, source):
     rows = exact(source, "SELECT * FROM order_items")
     expected = {}
     for place, name in enumerate(ORDER_ITEMS):
-        cells = [row[place].strip(" ") if isinstance(row[place], str) else row[place] for row in rows]
+        cells = [row[place] for row in rows]
+        cells = [cell.strip(" ") if isinstance(cell, str) else cell for cell in cells]
         filled = [cell for cell in cells if cell not in (None, "")]
         expected[name] = (len(cells), len(cells) - len(filled), about(len(set(filled))))
-    assert {row[0]: row[1:] for row in approx_column_cardinality(spark, source).collect()} == expected
+    found = approx_column_cardinality(spark, source).collect()
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_cardinality_far_beyond_the_size_of_the_sketch(spark):
@@ -50,9 +53,9 @@ def test_cardinality_far_beyond_the_size_of_the_sketch(spark):
 
 
 def test_customer_reach_counts_a_customer_once_per_row(spark, source):
-    sql = "SELECT restaurant_id, year(_order_date), user_id FROM accepted_lines WHERE user_id NOTNULL"
+    sql = "SELECT restaurant_id, year(_order_date), user_id FROM accepted_lines"
     customers = defaultdict(list)
-    for location, year, customer in exact(source, sql):
+    for location, year, customer in exact(source, f"{sql} WHERE user_id IS NOT NULL"):
         customers["location_year", location, year].append(customer)
         customers["location", location, None].append(customer)
         customers["year", None, year].append(customer)

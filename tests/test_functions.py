@@ -25,7 +25,7 @@ from tillhouse.functions.text import WHITE_SPACE, cleaned, short_label, stripped
 
 TEXT_CASES = {
     cleaned: {" a b ": "a b", "  ": None, "\ta": "\ta", None: None},
-    stripped: {"\t a b　\n": "a b", " ": None, "​": "​"},
+    stripped: {"\t\u00a0a b\u3000\n": "a b", "\u2028": None, "\u200b": "\u200b"},
     short_label: {"x" * 18: "x" * 18, "abcdefghijklmnopqrs": "abcdefgh…opqrs"},
     parse_flag: {"TRUE": True, "1": True, "False": False, "0": False, "yes": None},
     parse_integer: {"-007": -7, "1234567890": None, "2.0": None, "+1": None, "1\n": None},
@@ -39,7 +39,7 @@ TEXT_CASES = {
         "2024-02-30T00:00:00Z": None,
         "2024-01-01": None,
     },
-    text_lines: {"﻿a\r\n\n b\rc\n": ["a", " b\rc"], "": []},
+    text_lines: {"\ufeffa\r\n\n b\rc\n": ["a", " b\rc"], "": []},
     line_fields: {'a,"b,""c""",': ["a", 'b,"c"', ""], '"a': None, 'a"b': None, '"a"b': None},
 }
 
@@ -59,7 +59,8 @@ def test_text_formula(spark, settings, formula, ansi):
 
 def test_white_space_is_that_of_unicode():
     separators = set("\x1c\x1d\x1e\x1f")
-    assert set(WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - separators
+    python_spaces = set(filter(str.isspace, map(chr, range(sys.maxunicode))))
+    assert set(WHITE_SPACE) == python_spaces - separators
 
 
 def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
@@ -121,11 +122,12 @@ def test_the_week_is_iso_but_the_year_is_not(spark):
 
 def test_labels_keep_their_declared_order(spark):
     conditions = {"SMALL": "x < 5", "EVEN": "x % 2 = 0"}
-    assert evaluate(spark, all_labels(conditions), [2, 7, None], "int") == [["SMALL", "EVEN"], [], []]
+    assert evaluate(spark, all_labels(conditions), [2, 7, None], "int") == [[*conditions], [], []]
     assert evaluate(spark, first_label(conditions, "OTHER"), [2, 7], "int") == ["SMALL", "OTHER"]
 
 
 def test_only_one_whole_json_object_is_read(spark):
     # The damaged documents are made up for this test.
-    texts = [' {"a": 1}\n', '{"a": "one"}', '{"a": 1', '{"a": 1} x', '{"a": 1},{}', '[{"a": 1}]', ""]
+    damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1},{}', '[{"a": 1}]', ""]
+    texts = [' {"a": 1}\n', '{"a": "one"}', *damaged]
     assert evaluate(spark, parse_json_object("x", "a int"), texts) == [(1,), (None,), *[None] * 5]

@@ -76,8 +76,8 @@ def test_churn_is_ranked_better_than_by_idle_days_and_is_calibrated(spark, sourc
     assert found.days_idle.to_dict() == idle.to_dict()
     assert (found.churned == (orders.groupby("user_id").age.min() >= 45)[found.index]).all()
 
-    learned, naive = (area_under_curve(found[c], found.churned) for c in ("churn_probability", "days_idle"))
-    assert learned > naive
+    naive = area_under_curve(found.days_idle, found.churned)
+    assert area_under_curve(found.churn_probability, found.churned) > naive
     assert found.churn_probability.mean() == pytest.approx(found.churned.mean(), abs=0.05)
 
 
@@ -85,7 +85,8 @@ def test_spend_is_predicted_better_than_by_the_period_before(spark, source, orde
     found = numbers(future_spend_prediction(spark, source), "user_id")
     spent = orders.pivot_table("revenue", "user_id", orders.age // 90, "sum", fill_value=0)
     assert set(found.index) == set(orders[orders.age >= 90].user_id.dropna())
-    assert np.allclose(found[["actual_revenue", "previous_revenue"]], spent.loc[found.index, [0, 1]])
+    assert np.allclose(found.actual_revenue, spent.loc[found.index, 0])
+    assert np.allclose(found.previous_revenue, spent.loc[found.index, 1])
 
     errors = np.sqrt((np.log1p(found).sub(np.log1p(found.actual_revenue), axis=0) ** 2).mean())
     assert errors.predicted_revenue <= 0.95 * errors.previous_revenue
@@ -96,7 +97,8 @@ def test_the_forecast_beats_the_mean_of_recent_weekdays(spark, source, orders):
     sold = orders.pivot_table("revenue", "restaurant_id", "age", "sum", fill_value=0)
     actual, before = (sold[list(range(last, last - 28, -1))].to_numpy() for last in (27, 55))
     assert np.allclose(found.actual_revenue.unstack(), actual)
-    assert np.allclose(found.baseline_revenue.unstack(), np.tile(before.reshape(-1, 4, 7).mean(1), 4))
+    weekday_means = before.reshape(-1, 4, 7).mean(axis=1)
+    assert np.allclose(found.baseline_revenue.unstack(), np.tile(weekday_means, 4))
 
     errors = found.sub(found.actual_revenue, axis=0).abs().sum()
     assert errors.forecast_revenue < 0.95 * errors.baseline_revenue
@@ -129,7 +131,7 @@ def test_an_outlier_and_constant_measures_still_leave_five_clusters(spark):
 def test_neither_later_orders_nor_row_layout_change_a_prediction(spark, data_dir, predict):
     purchases, latest = read_purchases(spark, str(data_dir / "sf0.001"))
     cutoff = latest - timedelta(45)
-    later = derive(purchases.where(purchases.order_date > cutoff), order_revenue="order_revenue * 9")
+    later = derive(purchases, order_date=f"DATE'{latest}'")
     altered = purchases.union(later).repartition(5)
     original, again = (
         sorted(tuples(predict(derive(rows, restaurant_id="right(user_id, 1)").dropna(), cutoff)))
@@ -147,7 +149,9 @@ def test_neither_later_orders_nor_row_layout_change_a_prediction(spark, data_dir
         (rfm_customer_clusters, 5),
     ],
 )
-def test_scant_history_gives_usable_numbers(spark, awkward_dir, empty_dir, tmp_path, model, highest):
+def test_scant_history_gives_usable_numbers(
+    spark, awkward_dir, empty_dir, tmp_path, model, highest
+):
     lone = write_source(tmp_path, order_items=[line("a", days_ago=90), line("guest", user_id=None)])
     assert model(spark, empty_dir).isEmpty()
     for folder in (lone, awkward_dir):

@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, plan_of, tuples
 from tillhouse.errors import CheckFailed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.guards import require
-from tillhouse.operators.keys import find_orphans, lookup_table, sole_rows, with_repeat_mark
+from tillhouse.operators.joins import CROWD, has_crowded_key, left_join_along, lookup_table
+from tillhouse.operators.keys import key_census, sole_rows, with_repeat_mark
 from tillhouse.operators.ordering import Running, with_position, with_preceding
 from tillhouse.operators.quantiles import (
     Ranking,
@@ -96,10 +97,11 @@ def test_medians_are_exact(spark, count):
     assert_same_rows(tuples(exact_medians(frame, ["team"], "amount")), expected)
 
 
-def test_copies_are_numbered_and_a_large_group_is_spread(spark):
+def test_copies_are_numbered_and_a_large_group_is_spread(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.repeats.COPIES_PER_CHUNK", 10)
     counts = {"hot": 95, None: 10, "pair": 2, "single": 1}
     frame = spark.createDataFrame([(name,) for name in Counter(counts).elements()], "name string")
-    numbered = spell_out_copies(count_copies(frame, "size"), "size", "number", chunk=10)
+    numbered = spell_out_copies(count_copies(frame, "size"), "size", "number", at_most=95)
     expected = [(name, size, n + 1) for name, size in counts.items() for n in range(size)]
     assert_same_rows(tuples(numbered), expected)
     assert largest_task_share(numbered) < 0.25
@@ -113,12 +115,30 @@ def test_a_key_is_repeated_even_if_its_twin_is_invalid_but_never_if_it_is_null(s
     assert_same_rows(tuples(marked), [(*row, row[0] == "b") for row in rows])
 
 
-def test_orphans_are_the_complete_keys_without_a_parent(spark):
+def test_a_census_compares_keys_by_column_and_never_matches_a_null(spark):
     schema = "a string, b string"
     children = spark.createDataFrame([("x", "y"), ("xy", ""), ("xy", ""), ("x", None)], schema)
-    parents = spark.createDataFrame([("x", "y"), ("x", "y"), ("z", "z"), (None, "y")], schema)
-    orphans = find_orphans(children, parents, ["a", "b"])
-    assert (tuples(orphans.keys), orphans.parent_key_count) == ([("xy", "")], 2)
+    parents = spark.createDataFrame([("x", "y"), ("x", "y"), ("z", "z"), ("x", None)], schema)
+    assert_same_rows(
+        tuples(key_census(children, parents, ["a", "b"])),
+        [("x", "y", 1, True), ("xy", "", 2, False), ("x", None, 1, False), ("z", "z", 0, True)],
+    )
+
+
+def test_a_join_along_part_of_the_key_has_the_same_rows_and_one_shuffle_less(spark):
+    ids = spark.range(80).selectExpr("id % 40 AS id")
+    left = ids.groupBy("id").agg(F.expr("max(nullif(id % 3, 2)) AS part"))
+    right = spark.range(90).selectExpr("id % 50 AS id", "nullif(id % 4, 3) AS part", "id AS value")
+    plain = left.join(right, ["id", "part"], "left")
+    along = left_join_along(left, right, ["id", "part"], ["id"])
+    assert plan_of(along).count("Exchange") == plan_of(plain).count("Exchange") - 1
+    assert_same_rows(tuples(along), tuples(plain))
+
+
+@pytest.mark.parametrize(("hot_value", "is_crowded"), [("0", True), ("NULL", False), ("id", False)])
+def test_a_crowded_key_is_noticed(spark, hot_value, is_crowded):
+    rows = spark.range(30 * CROWD).selectExpr(f"if(id % 3 = 0, {hot_value}, id div 50) AS id")
+    assert has_crowded_key(rows, ["id"]) == is_crowded
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
@@ -139,15 +159,15 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("1000", False)])
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, capsys, limit, is_broadcast):
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, limit, is_broadcast):
     settings({"spark.tillhouse.broadcastLimitBytes": limit})
     _, frame = lopsided_rows(spark)
-    frame.join(lookup_table(frame.select("id")), "id").explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    joined = frame.join(lookup_table(frame.select("id")), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
-    counts = []
+    rows, counts = spark.range(3), []
     with pytest.raises(CheckFailed, match="first"):
-        together(spark, lambda: require(False, "first"), lambda: counts.append(spark.range(3).count()))
+        together(spark, lambda: require(False, "first"), lambda: counts.append(rows.count()))
     assert counts == [3]

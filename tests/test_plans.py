@@ -1,0 +1,85 @@
+"""The plans that large inputs get: their shape, and that they give the same results."""
+
+import re
+
+import pytest
+
+from tests.compare import assert_same_rows, plan_of, recompute, tuples
+from tests.rows import line, option, write_source
+from tillhouse.cross_checks import cross_check
+from tillhouse.gold import pricing
+from tillhouse.operators.joins import CROWD
+from tillhouse.registry import source_folder_jobs
+
+JOBS = source_folder_jobs()
+
+pytestmark = pytest.mark.usefixtures("cluster_like")
+
+
+@pytest.fixture(autouse=True)
+def large_options(monkeypatch):
+    monkeypatch.setattr(pricing, "SMALL_OPTIONS_BYTES", 0)
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """One line id is on nearly all options: as copies of one row, and under many order ids."""
+    strays = [option("a", order_id=str(number)) for number in range(3 * CROWD)]
+    options = [*strays, *[option("a")] * (CROWD + 7), option("b")]
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_source(folder, order_items=[line("a"), line("b")], order_item_options=options)
+
+
+def shuffle_keys(frame) -> list[str]:
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))
+    return sorted(re.sub(r"#\d+L?|_right_", "", key) for key in keys)
+
+
+def assert_agrees_with_sql(spark, name, source):
+    frame = JOBS[name](spark, source)
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(frame))
+    assert_same_rows(tuples(frame), recompute(source, cross_check(name))[1])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_card_groups",
+        "customer_order_gaps",
+        "discount_effectiveness",
+        "gold_business_metrics",
+        "gold_customer_profile",
+        "gold_fact_order_line",
+        "job_recovery_times",
+        "location_performance",
+        "price_quantity_comparison",
+        "quality_code_counts",
+    ],
+)
+def test_shuffled_plans_give_the_same_results(spark, awkward_dir, name):
+    assert_agrees_with_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["gold_fact_order_line", "silver_order_item_options"])
+def test_a_crowded_line_id_loses_no_row(spark, crowded_dir, name):
+    assert_agrees_with_sql(spark, name, crowded_dir)
+
+
+def test_lines_are_shuffled_once_for_both_the_id_check_and_their_options(spark, awkward_dir):
+    keys = shuffle_keys(pricing.read_priced_lines(spark, awkward_dir))
+    assert keys == ["lineitem_id", "lineitem_id", "lineitem_id, order_id"]
+
+
+def test_options_of_a_crowded_line_id_are_never_shuffled_by_it_alone(spark, crowded_dir):
+    keys = shuffle_keys(pricing.read_priced_lines(spark, crowded_dir))
+    assert keys == ["lineitem_id", "lineitem_id, order_id", "lineitem_id, order_id"]
+
+
+def test_a_report_reads_no_column_that_neither_it_nor_a_rule_needs(spark, awkward_dir):
+    plan = plan_of(JOBS["weekly_sales_trends"](spark, awkward_dir))
+    assert "user_id" not in plan and "printed_card_number" not in plan
+
+
+def test_the_chosen_snapshots_are_filtered_in_the_scan(spark, awkward_dir):
+    plan = plan_of(JOBS["latest_snapshot_sales"](spark, awkward_dir))
+    assert "PushedFilters: [In(load_date" in plan

@@ -15,7 +15,6 @@ from tillhouse.silver.backfill import backfill_lines
 from tillhouse.silver.dates import DATE_REASONS, clean_dates, judge_dates
 from tillhouse.silver.lines import LINE_REASONS, clean_lines, flag_lines, judge_lines
 from tillhouse.silver.options import OPTION_REASONS, check_parents, clean_options, judge_options
-from tillhouse.silver.publish import describe_areas
 from tillhouse.silver.stages import publish_judged, publish_lines, publish_options
 from tillhouse.sources.control import StageRecord, stage_history
 from tillhouse.sources.lake import QUARANTINE, SILVER, Run
@@ -78,9 +77,8 @@ OPTION_FAULTS = [
 
 
 def assert_codes(judged, faults, rules):
-    assert_same_rows(tuples(judged.select("case", REASON_CODES)), [
-        (case, codes) for case, (_, codes) in enumerate(faults)
-    ])
+    expected = [(case, codes) for case, (_, codes) in enumerate(faults)]
+    assert_same_rows(tuples(judged.select("case", REASON_CODES)), expected)
     assert {code for _, codes in faults for code in codes} == set(rules)
 
 
@@ -99,12 +97,13 @@ def publish(spark, lake):
 
 
 def areas(lake, load_date):
-    rows = describe_areas(lake, "order_items", [load_date]).collect()
-    return {row.area: (row.row_count, row.run_id) for row in rows}
+    rows = lake.describe([(layer, "order_items", load_date) for layer in (SILVER, QUARANTINE)])
+    return {row.layer: (row.row_count, row.run_id) for row in rows.collect()}
 
 
 def test_every_date_rule(spark):
-    dates = faulty(spark, "date_dim", DATE_FAULTS, lambda n: day(date(2024, 3, 1) + timedelta(7 * n)))
+    friday = date(2024, 3, 1)
+    dates = faulty(spark, "date_dim", DATE_FAULTS, lambda case: day(friday + timedelta(weeks=case)))
     assert_codes(judge_dates(clean_dates(dates)), DATE_FAULTS, DATE_REASONS)
 
 
@@ -114,7 +113,8 @@ def test_every_line_rule(spark):
 
 
 def test_every_option_rule(spark):
-    options = clean_options(faulty(spark, "order_item_options", OPTION_FAULTS, lambda _: option("a")))
+    raw = faulty(spark, "order_item_options", OPTION_FAULTS, lambda case: option("a"))
+    options = clean_options(raw)
     parents = check_parents(options, frame_of(spark, "order_items", [line("a")]))
     assert_codes(judge_options(options, parents), OPTION_FAULTS, OPTION_REASONS)
 
@@ -124,7 +124,8 @@ def test_flags_are_listed_in_order(spark):
         line("quiet", printed_card_number="card"),
         line("loud", days_ago=1, user_id=None, app_name="Kiosk DEVELOPMENT"),
     ]
-    flagged = flag_lines(frame_of(spark, "order_items", lines), frame_of(spark, "date_dim", [day()]))
+    dates = frame_of(spark, "date_dim", [day()])
+    flagged = flag_lines(frame_of(spark, "order_items", lines), dates)
     assert dict(tuples(flagged.select("lineitem_id", FLAG_CODES))) == {
         "quiet": [],
         "loud": [
@@ -143,8 +144,8 @@ def test_a_reload_replaces_one_date_and_clears_its_quarantine(lake, publish):
     assert document["quality_flag_counts"] == {"MISSING_PRINTED_CARD_NUMBER": 2}
 
     publish(TODAY, "repair", [line("a"), line("b")])
-    assert areas(lake, TODAY) == {"accepted": (2, "repair"), "quarantine": (0, None)}
-    assert areas(lake, YESTERDAY) == {"accepted": (1, "first"), "quarantine": (1, "first")}
+    assert areas(lake, TODAY) == {SILVER: (2, "repair"), QUARANTINE: (0, None)}
+    assert areas(lake, YESTERDAY) == {SILVER: (1, "first"), QUARANTINE: (1, "first")}
 
 
 @pytest.mark.parametrize(
@@ -159,7 +160,7 @@ def test_a_refused_reload_keeps_the_earlier_output(lake, publish, lines, dates,
     publish(TODAY, "first", [line("a"), line("b", "-1.00")])
     with pytest.raises(CheckFailed, match=complaint):
         publish(TODAY, "second", lines, dates)
-    assert areas(lake, TODAY) == {"accepted": (1, "first"), "quarantine": (1, "first")}
+    assert areas(lake, TODAY) == {SILVER: (1, "first"), QUARANTINE: (1, "first")}
     history = stage_history(lake, "silver_order_items", TODAY)
     assert [document["status"] for document in history] == ["SUCCEEDED", "FAILED"]
 

@@ -10,14 +10,13 @@ from py4j.protocol import Py4JJavaError
 from tests.compare import tuples
 from tests.rows import frame_of, line
 from tillhouse.errors import CheckFailed
-from tillhouse.monitoring.events import failure_alerts
 from tillhouse.operators.guards import require
 from tillhouse.sources.csv_files import read_extract
 from tillhouse.sources.database import Database
-from tillhouse.sources.event_files import read_event_files
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import read_checked_table
+from tillhouse.streaming.scheduler_events import watch_event_files
 
 SCHEMA = "id int, label string"
 
@@ -53,9 +52,10 @@ def test_an_update_that_does_not_commit_changes_nothing(spark, table, tmp_path):
 
 def test_an_extract_is_read_as_text_under_clean_names(spark, tmp_path):
     path = tmp_path / "lines.csv"
-    path.write_text('﻿ ORDER_ID ,Note\r\n007," a,""b"""\r\n008,\r\n', newline="")
+    path.write_text('\ufeff ORDER_ID ,Note\r\n007," a,""b"""\r\n008,\r\n', newline="")
     rows = read_extract(spark, str(path))
-    assert (rows.columns, tuples(rows)) == (["order_id", "note"], [("007", ' a,"b"'), ("008", None)])
+    assert rows.columns == ["order_id", "note"]
+    assert tuples(rows) == [("007", ' a,"b"'), ("008", None)]
 
 
 @pytest.mark.parametrize(
@@ -84,9 +84,10 @@ def test_delivered_events_raise_alerts(spark, tmp_path):
         "time": "2025-03-09T02:30:00Z",
         "detail": {"jobName": "orders-bronze-ingest", "state": "TIMEOUT", "jobRunId": "r1"},
     }
-    (tmp_path / "event.json").write_text(json.dumps(event, indent=2))
-    events = read_event_files(spark.read.option("multiLine", "true"), str(tmp_path))
-    (alert,) = failure_alerts(events).collect()
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "events.json").write_text(json.dumps(event) + "\nnot an event\n")
+    (alert,) = watch_event_files(spark, str(inbox), str(tmp_path / "output")).collect()
     assert (alert.resource_name, alert.job_run_id) == ("orders-bronze-ingest", "r1")
     assert alert.event_time == datetime(2025, 3, 9, 2, 30)
 

@@ -10,6 +10,7 @@ from tillhouse.bronze.ingest import bronze_snapshot_ingest
 from tillhouse.cli import main
 from tillhouse.errors import CheckFailed
 from tillhouse.gold import publish as gold_stage
+from tillhouse.gold.pricing import option_totals
 from tillhouse.gold.tables import GOLD_TABLES, finished_dates, read_snapshot
 from tillhouse.plans import operations
 from tillhouse.plans.daily import DailyWorkflow, describe_lake, unfinished_stages
@@ -25,7 +26,8 @@ ODD_LOCATION = 'North, "old"\nside'
 
 
 def source(folder, *lines):
-    return write_source(folder, order_items=lines, order_item_options=[option("a")], date_dim=[day()])
+    options = [option("a")]
+    return write_source(folder, order_items=lines, order_item_options=options, date_dim=[day()])
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,8 @@ def standing(spark, tmp_path_factory):
     """A lake with two days' loads; the tests that share it only read it."""
     folder = tmp_path_factory.mktemp("standing lake's")
     lake = Lake(spark, str(folder / "lake"))
-    loads = {MONDAY: [line("a")], TUESDAY: [line("a"), line("b", "5.00", restaurant_id=ODD_LOCATION)]}
+    newer = line("b", "5.00", restaurant_id=ODD_LOCATION)
+    loads = {MONDAY: [line("a")], TUESDAY: [line("a"), newer]}
     for load_date, lines in loads.items():
         tables = source(folder / load_date, *lines)
         operations.load_lake(spark, lake.root, tables, load_date, database="standing")
@@ -137,9 +140,8 @@ def test_a_crash_in_gold_hides_the_date_until_it_is_resumed(spark, lake, tmp_pat
 def test_gold_that_fails_a_check_leaves_the_earlier_snapshot(spark, lake, tmp_path, monkeypatch):
     operations.load_lake(spark, lake.root, source(tmp_path / "good", line("a")), MONDAY, "good")
 
-    price_lines = gold_stage.price_lines
     with monkeypatch.context() as patch, pytest.raises(CheckFailed, match="equal_joined_options"):
-        patch.setattr(gold_stage, "price_lines", lambda rows, extras: price_lines(rows, extras.limit(0)))
+        patch.setattr(gold_stage, "option_totals", lambda options: option_totals(options.limit(0)))
         gold_stage.publish_gold(lake, Run(MONDAY, "lossy"))
 
     mixed = source(tmp_path / "mixed", line("a"), line("b", order_id="order-a", user_id=None))

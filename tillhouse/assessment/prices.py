@@ -38,6 +38,7 @@ def compare_prices(lines: DataFrame) -> DataFrame:
         "item_name", "row_count AS quantity_one_rows", "median AS quantity_one_median_price"
     )
     expected = "(item_quantity * quantity_one_median_price)"
+    is_close = f"{expected} <> 0 AND 10 * abs(median - {expected}) <= abs({expected})"
     return groups.where("item_quantity > 1").join(singles, "item_name").selectExpr(
         "item_name",
         "item_quantity",
@@ -49,7 +50,7 @@ def compare_prices(lines: DataFrame) -> DataFrame:
         "quantity_one_median_price",
         f"{ratio('median', 'item_quantity')} AS implied_unit_amount",
         f"{ratio('median', expected)} AS unit_ratio",
-        f"{expected} <> 0 AND 10 * abs(median - {expected}) <= abs({expected}) AS within_10_percent",
+        f"{is_close} AS within_10_percent",
     )
 
 
@@ -83,7 +84,8 @@ def price_quantity_comparison(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Test per item whether prices at higher quantities are multiples of the single price."""
-    lines = with_numbers(read_checked_table(spark, source_dir, LINES), "item_price", "item_quantity")
+    cells = read_checked_table(spark, source_dir, LINES)
+    lines = with_numbers(cells, "item_price", "item_quantity")
     comparison = compare_prices(lines).orderBy(F.desc("row_count"), "item_name", "item_quantity")
     return save_report(comparison, output_dir, "item_price_quantity_comparison")
 

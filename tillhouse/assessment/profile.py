@@ -34,9 +34,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         *named(copies="count(*)")
     )
 
-    names = [dict(zip(_COLUMN, (table, name))) for table in tables for name in tables[table].columns]
+    names = [
+        {"table_name": table, "column_name": name}
+        for table in tables
+        for name in tables[table].columns
+    ]
     every_column = literal_rows(spark, names, "table_name string, column_name string")
-    rows, filled, distinct = total("copies"), total("copies", "value <> ''"), "count_if(value <> '')"
+    rows, filled = total("copies"), total("copies", "value <> ''")
+    distinct = "count_if(value <> '')"
     figures = named(
         row_count=rows,
         raw_null_count=total("copies", "value IS NULL"),

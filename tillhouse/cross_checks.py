@@ -14,7 +14,8 @@ _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 @cache
 def statements() -> dict[str, str]:
     """The text of every statement by name."""
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text("utf-8") for path in paths}
 
 
 def cross_check(name: str) -> str:
@@ -33,5 +34,6 @@ def with_definitions(statement: str) -> str:
                 needed[name] = statements()[name]
 
     define(statement)
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in (needed | {"result": statement}).items())
+    needed["result"] = statement
+    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return f"WITH {tables}\nSELECT * FROM result"

@@ -78,16 +78,7 @@ def prepare_load_files(parsed: DataFrame, folder: str) -> DataFrame:
     checked = check_files(parsed)
 
     def copy(table: str) -> DataFrame:
-        known = f"source_table IN ({quoted(SOURCE_TABLES)})"
-        chosen = f"NOT {known}" if table == OTHER_TABLES else f"source_table = '{table}'"
-        columns = f"CAST(array({quoted(SOURCE_TABLES.get(table, ()))}) AS array<string>)"
-        places = "name -> struct(name, int(array_position(header, name)) - 1 AS place)"
-        own = derive(checked.where(chosen), extra=f"transform(array_except(header, {columns}), {places})")
-        fields = "map_from_arrays(extra.name, transform(extra.place, place -> get(fields, place)))"
-        records = derive(
-            load_ready_records(own, table, "extra", "fields"),
-            other_fields=f"if(size(extra) > 0, to_json({fields}), NULL)",
-        ).drop("extra", "fields")
+        records = _load_copy(checked, table)
         path = files.join(folder, table)
         write_csv(records, path)
         return read_csv(spark, path, records.columns).select("file_name")
@@ -127,7 +118,24 @@ def load_ready_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def load_ready_date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records of the calendar files that pass, with ISO dates and 1/0 flags."""
-    return load_ready_records(check_files(read_delivered(spark, source_dir, "date_dim")), "date_dim")
+    checked = check_files(read_delivered(spark, source_dir, "date_dim"))
+    return load_ready_records(checked, "date_dim")
+
+
+def _load_copy(checked: DataFrame, table: str) -> DataFrame:
+    """The load-ready records of one table's files, with their further columns as JSON."""
+    if table == OTHER_TABLES:
+        own = checked.where(f"source_table NOT IN ({quoted(SOURCE_TABLES)})")
+        further = "header"
+    else:
+        own = checked.where(f"source_table = '{table}'")
+        further = f"array_except(header, array({quoted(SOURCE_TABLES[table])}))"
+    places = f"transform({further}, name -> int(array_position(header, name)) - 1)"
+    helpers = ("names", "places", "fields")
+    records = load_ready_records(derive(own, names=further, places=places), table, *helpers)
+    by_name = "map_from_arrays(names, transform(places, place -> get(fields, place)))"
+    other_fields = f"if(size(names) > 0, to_json({by_name}), NULL)"
+    return derive(records, other_fields=other_fields).drop(*helpers)
 
 
 def _offences(table: str, column: str, conversion: Conversion) -> str:
@@ -135,6 +143,6 @@ def _offences(table: str, column: str, conversion: Conversion) -> str:
     field = without_white_space(f"get(fields, {position_of(column)})")
     values = f"array_distinct(transform(records, fields -> {field}))"
     refused = f"filter({values}, value -> {conversion.convert('value')} IS NULL)"
-    offence = f"struct('{conversion.refusal}' AS refusal, '{column}' AS column_name, value AS value)"
+    offence = f"struct('{conversion.refusal}' AS refusal, '{column}' AS column_name, bad AS value)"
     applies = f"source_table = '{table}' AND {IS_READABLE}"
-    return f"if({applies}, transform({refused}, value -> {offence}), array())"
+    return f"if({applies}, transform({refused}, bad -> {offence}), array())"

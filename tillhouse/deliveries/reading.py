@@ -13,7 +13,7 @@ from tillhouse.sources import files
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.schemas import ORDER_ITEMS
 from tillhouse.sources.scratch import output_folder
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_documents
 
 IS_READABLE = "problem IS NULL"
 
@@ -64,7 +64,7 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 
 def read_delivered(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """The parsed files of a source folder: all, or those delivered for one source table."""
-    delivered = read_table(spark, source_dir, "extract_files")
+    delivered = read_documents(spark, source_dir, "extract_files")
     return parse_files(delivered.where(delivered.source_table == table) if table else delivered)
 
 

@@ -17,7 +17,9 @@ RANK_ACCURACY = 2000
 VALUE_PERCENTILES = (20, 40, 50, 60, 80, 90, 99)
 
 
-def value_cutoffs(customers: DataFrame, percentiles: Sequence[int] = VALUE_PERCENTILES) -> DataFrame:
+def value_cutoffs(
+    customers: DataFrame, percentiles: Sequence[int] = VALUE_PERCENTILES
+) -> DataFrame:
     """The lifetime revenue at each percentile of the customers; no rows without customers."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketch = f"percentile_approx(lifetime_revenue, array({shares}), {RANK_ACCURACY})"

@@ -4,7 +4,7 @@ _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
 
 
 def parse_json_object(text: str, schema: str) -> str:
-    """The declared fields, null where of the wrong type; null unless the text is one whole object."""
+    """The declared fields, each null if mistyped; null unless the text is one whole object."""
     return f"if({_is_json_object(text)}, from_json({text}, '{schema}', {_STANDARD_JSON}), NULL)"
 
 

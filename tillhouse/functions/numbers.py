@@ -14,7 +14,8 @@ def money(amount: str) -> str:
 
 def total(value: str, where: str | None = None) -> str:
     """An aggregate: the sum over the rows that meet the condition; 0 if there is nothing to add."""
-    return f"coalesce(sum(if({where}, {value}, NULL)), 0)" if where else f"coalesce(sum({value}), 0)"
+    term = f"if({where}, {value}, NULL)" if where else value
+    return f"coalesce(sum({term}), 0)"
 
 
 def money_total(amount: str, where: str | None = None) -> str:
@@ -22,11 +23,26 @@ def money_total(amount: str, where: str | None = None) -> str:
     return money(total(amount, where))
 
 
+def subtotal(amount: str, where: str | None = None) -> str:
+    """Like :func:`money_total` for the many small groups, such as orders, as a ``PRICE``.
+
+    Spark sums decimals in a type beyond 18 digits, which it handles as byte arrays. Cents and
+    the 18-digit result are plain 64-bit values in memory and in the shuffle.
+    """
+    cents = total(f"bigint(({amount}) * 100)", where)
+    return f"CAST({cents} * 0.01 AS {PRICE})"
+
+
 def repeatable_sum(value: str) -> str:
     """An aggregate: the sum of doubles, added as decimals so that their order cannot change it."""
     return f"double(sum(CAST(bigint(rint(({value}) * 1e9)) AS decimal(19,0)))) / 1e9"
 
 
+def repeatable_mean(value: str) -> str:
+    """An aggregate: the mean that goes with :func:`repeatable_sum`; null over no rows."""
+    return f"try_divide({repeatable_sum(value)}, count(*))"
+
+
 def doubles(values: Iterable[float]) -> str:
     """A constant list of doubles."""
     return f"array({', '.join(f'{value!r}D' for value in values)})"

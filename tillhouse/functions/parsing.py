@@ -43,8 +43,10 @@ def parse_integer(text: str) -> str:
 
 def parse_flag(text: str) -> str:
     """A boolean written as true/false in any case, or as 1/0."""
-    word = f"lower({text})"
-    return f"CASE WHEN {word} IN ('true', '1') THEN true WHEN {word} IN ('false', '0') THEN false END"
+    return f"""CASE
+        WHEN lower({text}) IN ('true', '1') THEN true
+        WHEN lower({text}) IN ('false', '0') THEN false
+    END"""
 
 
 def flag_as_bit(text: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import first_label, named
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.numbers import money, money_total, rounded_percent, rounded_ratio
+from tillhouse.functions.numbers import money, rounded_percent, rounded_ratio, subtotal
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive
 from tillhouse.operators.quantiles import Ranking, score_starts, tile_starts, with_rank_groups
@@ -21,10 +21,8 @@ from tillhouse.sources.scratch import checkpoint_with_totals
 IS_CUSTOMER = "user_id IS NOT NULL"
 
 LIFETIME_TOTALS = {
-    "first_order_timestamp": "min(creation_time_utc)",
-    "last_order_timestamp": "max(creation_time_utc)",
     "lifetime_order_count": "count(*)",
-    "lifetime_revenue": money_total("order_revenue"),
+    "lifetime_revenue": money(subtotal("order_revenue")),
 }
 
 RFM_RANKINGS = {
@@ -64,9 +62,9 @@ def customer_days(orders: DataFrame) -> DataFrame:
     return orders.groupBy("user_id", "order_date").agg(
         *named(
             daily_order_count="count(*)",
-            daily_item_revenue=money_total("item_revenue"),
-            daily_option_revenue=money_total("option_revenue"),
-            daily_revenue=money_total("order_revenue"),
+            daily_item_revenue=money(subtotal("item_revenue")),
+            daily_option_revenue=money(subtotal("option_revenue")),
+            daily_revenue=money(subtotal("order_revenue")),
         )
     )
 
@@ -99,8 +97,10 @@ def lifetime_measures(analysis_date: datetime.date | None) -> dict[str, str]:
     today = date_literal(analysis_date)
     mean_gap = rounded_ratio("datediff(max(order_date), min(order_date))", "count(*) - 1")
     return {
+        "first_order_timestamp": "min(creation_time_utc)",
+        "last_order_timestamp": "max(creation_time_utc)",
         **LIFETIME_TOTALS,
-        "average_order_value": rounded_ratio("sum(order_revenue)", "count(*)"),
+        "average_order_value": rounded_ratio(subtotal("order_revenue"), "count(*)"),
         "average_gap_days": f"double({mean_gap})",
         "analysis_date": today,
         "days_since_last_order": f"datediff({today}, max(order_date))",
@@ -113,8 +113,8 @@ def lifetime_measures(analysis_date: datetime.date | None) -> dict[str, str]:
 def spend_change_measures(analysis_date: datetime.date | None, days: int) -> dict[str, str]:
     """Aggregates that compare a customer's last ``days`` with as many days before them."""
     age = f"datediff({date_literal(analysis_date)}, order_date)"
-    recent = money_total("order_revenue", f"{age} < {days}")
-    prior = money_total("order_revenue", f"{age} >= {days} AND {age} < {2 * days}")
+    recent = money(subtotal("order_revenue", f"{age} < {days}"))
+    prior = money(subtotal("order_revenue", f"{age} >= {days} AND {age} < {2 * days}"))
     return {
         "recent_period_revenue": recent,
         "prior_period_revenue": prior,
@@ -130,7 +130,7 @@ def rfm_measures(analysis_date: datetime.date | None, lookback_days: int) -> dic
     return {
         "days_since_last_order": f"datediff({today}, max(order_date))",
         "rfm_frequency": f"count_if({in_lookback})",
-        "rfm_monetary": money_total("order_revenue", in_lookback),
+        "rfm_monetary": money(subtotal("order_revenue", in_lookback)),
     }
 
 
@@ -242,5 +242,5 @@ def customer_rfm_scores(
 @job
 def customer_clv_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the customers into exact fifths by lifetime revenue and label the tiers."""
-    orders = read_orders(spark, source_dir)
-    return with_value_tier(per_customer(orders, lifetime_revenue=money_total("order_revenue")))
+    customers = per_customer(read_orders(spark, source_dir), **LIFETIME_TOTALS)
+    return with_value_tier(customers.drop("lifetime_order_count"))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
-from tillhouse.functions.numbers import money_total
-from tillhouse.gold.facts import CALENDAR_COLUMNS, read_priced_lines, with_calendar
+from tillhouse.functions.numbers import money, subtotal
+from tillhouse.gold.facts import CALENDAR_COLUMNS, with_calendar
+from tillhouse.gold.pricing import option_totals, read_priced_lines
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
 
 _GRAIN = ("order_date", "restaurant_id", "app_name", "item_category", "is_loyalty", "currency")
 
 _MEASURES = {
-    "item_revenue": money_total("item_revenue"),
-    "option_revenue": money_total("option_revenue"),
-    "total_revenue": money_total("line_revenue"),
+    "item_revenue": money(subtotal("item_revenue")),
+    "option_revenue": money(subtotal("option_revenue")),
+    "total_revenue": money(subtotal("line_revenue")),
     "order_count": "count(DISTINCT order_id)",
     "line_count": "count(*)",
     "units_sold": "sum(item_quantity)",
@@ -36,4 +37,5 @@ def daily_sales(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
 @job
 def gold_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales by location, channel, category, loyalty and currency."""
-    return daily_sales(read_priced_lines(spark, source_dir), read_accepted_dates(spark, source_dir))
+    lines = read_priced_lines(spark, source_dir, option_totals)
+    return daily_sales(lines, read_accepted_dates(spark, source_dir))

@@ -1,20 +1,17 @@
-"""The line and order facts.
-
-A price is already the amount of its whole line or option, so nothing is ever multiplied by a
-quantity. Calendar columns follow from the date and are attached last, after the shuffles.
-"""
+"""The line and order facts. Calendar columns are attached last, after the shuffles."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import all_labels, named
 from tillhouse.functions.dates import calendar_fields
-from tillhouse.functions.numbers import money
+from tillhouse.functions.numbers import money, subtotal
+from tillhouse.gold.pricing import option_totals, read_priced_lines
 from tillhouse.operators.frames import derive
-from tillhouse.operators.rules import FLAG_CODES
+from tillhouse.operators.rules import FLAG_CODES, flag
 from tillhouse.registry import job
 from tillhouse.silver.dates import per_day_lookup, read_accepted_dates
-from tillhouse.silver.lines import ORDER_DATE, flag_lines, read_accepted_lines
-from tillhouse.silver.options import LINE_KEY, OCCURRENCE, read_clean_options, valid_options
+from tillhouse.silver.lines import LINE_FLAGS, ORDER_DATE
+from tillhouse.silver.options import LINE_KEY
 
 # The columns on which all lines of an order are meant to agree.
 HEADER = ("app_name", "restaurant_id", "creation_time_utc", "user_id", "is_loyalty", "currency")
@@ -34,39 +31,6 @@ _HAS_REPEATS = "repeated_option_occurrence_count > 0 AS has_repeated_options"
 CALENDAR_COLUMNS = (*_DATE_PARTS, "date_dimension_match", "is_holiday", "holiday_name")
 
 
-def with_option_totals(lines: DataFrame, options: DataFrame, /, **totals: str) -> DataFrame:
-    """Add aggregates over each line's options, 0 without any; options of other lines drop out.
-
-    The options are summed per line first, so both sides of the join have each key only once.
-    """
-    per_line = options.groupBy(*LINE_KEY).agg(*named(**totals))
-    joined = lines.join(per_line, LINE_KEY, "left")
-    return derive(joined, **{name: f"coalesce({name}, 0)" for name in totals})
-
-
-def price_lines(lines: DataFrame, options: DataFrame) -> DataFrame:
-    """Accepted lines with their date, option totals and revenue."""
-    if OCCURRENCE in options.columns:
-        repeats = f"count_if({OCCURRENCE} > 1)"
-    else:
-        choice = "option_group_name, option_name, option_price, option_quantity"
-        repeats = f"count(*) - count(DISTINCT {choice})"
-    with_options = with_option_totals(
-        lines,
-        options,
-        option_revenue=money("sum(option_price)"),
-        option_quantity="sum(option_quantity)",
-        option_row_count="count(*)",
-        repeated_option_occurrence_count=repeats,
-    )
-    return derive(
-        with_options,
-        order_date=ORDER_DATE,
-        item_revenue=money("item_price"),
-        line_revenue=money("item_price + option_revenue"),
-    )
-
-
 def roll_up_orders(lines: DataFrame, /, **measures: str) -> DataFrame:
     """One row per order: its header, its date and the given aggregates over its lines.
 
@@ -79,14 +43,15 @@ def roll_up_orders(lines: DataFrame, /, **measures: str) -> DataFrame:
 
 
 def order_totals(priced_lines: DataFrame, /, **further: str) -> DataFrame:
-    """Orders with the revenue and counts of their priced lines."""
+    """Orders with the revenue of their priced lines, and with whichever counts these carry."""
+    counts = (name for name in ("item_quantity", *_OPTION_COUNTS) if name in priced_lines.columns)
     return roll_up_orders(
         priced_lines,
-        item_revenue=money("sum(item_revenue)"),
-        option_revenue=money("sum(option_revenue)"),
-        order_revenue=money("sum(line_revenue)"),
+        item_revenue=subtotal("item_revenue"),
+        option_revenue=subtotal("option_revenue"),
+        order_revenue=subtotal("line_revenue"),
         line_count="count(*)",
-        **{name: f"sum({name})" for name in ("item_quantity", *_OPTION_COUNTS)},
+        **{name: f"sum({name})" for name in counts},
         **further,
     )
 
@@ -103,8 +68,12 @@ def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def line_fact(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
-    """The table ``fact_order_line``, from priced lines that carry their Silver flags."""
-    return with_calendar(priced_lines, dates).selectExpr(
+    """The table ``fact_order_line``. Lines that did not pass through Silver get its flags here."""
+    lines = with_calendar(priced_lines, dates)
+    if FLAG_CODES not in lines.columns:
+        silver_names = {f"_{name}": name for name in ("order_date", "date_dimension_match")}
+        lines = flag(derive(lines, **silver_names), LINE_FLAGS)
+    return lines.selectExpr(
         *LINE_KEY,
         "app_name",
         "restaurant_id",
@@ -116,12 +85,12 @@ def line_fact(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
         "currency",
         "item_category",
         "item_name",
-        "item_revenue",
+        _as_money("item_revenue"),
         "bigint(item_quantity) AS item_quantity",
-        "option_revenue",
+        _as_money("option_revenue"),
         *_OPTION_COUNTS,
         _HAS_REPEATS,
-        "line_revenue",
+        _as_money("line_revenue"),
         "date_dimension_match",
         f"{FLAG_CODES} AS silver_quality_flag_codes",
         *_DATE_PARTS,
@@ -136,9 +105,7 @@ def order_fact(orders: DataFrame, dates: DataFrame) -> DataFrame:
         "order_id",
         *_DATED_HEADER,
         *CALENDAR_COLUMNS,
-        "item_revenue",
-        "option_revenue",
-        "order_revenue",
+        *map(_as_money, ("item_revenue", "option_revenue", "order_revenue")),
         "line_count",
         "item_quantity",
         *_OPTION_COUNTS,
@@ -147,25 +114,24 @@ def order_fact(orders: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def read_priced_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The accepted lines of a source folder, priced with their accepted options."""
-    options = valid_options(read_clean_options(spark, source_dir))
-    return price_lines(read_accepted_lines(spark, source_dir), options)
-
-
 def read_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders of a source folder: ``fact_order`` without its calendar columns."""
+    """The orders of a source folder: ``fact_order`` without calendar columns and option counts."""
     return order_totals(read_priced_lines(spark, source_dir))
 
 
 @job
 def gold_fact_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every accepted line with its option totals, revenue, calendar fields and holiday."""
-    dates = read_accepted_dates(spark, source_dir)
-    return line_fact(flag_lines(read_priced_lines(spark, source_dir), dates), dates)
+    lines = read_priced_lines(spark, source_dir, option_totals)
+    return line_fact(lines, read_accepted_dates(spark, source_dir))
 
 
 @job
 def gold_fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order with its header, calendar fields, revenue and counts."""
-    return order_fact(read_orders(spark, source_dir), read_accepted_dates(spark, source_dir))
+    orders = order_totals(read_priced_lines(spark, source_dir, option_totals))
+    return order_fact(orders, read_accepted_dates(spark, source_dir))
+
+
+def _as_money(column: str) -> str:
+    return f"{money(column)} AS {column}"

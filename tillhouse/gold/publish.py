@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions import named
 from tillhouse.functions.numbers import MONEY, money_total
 from tillhouse.gold.customers import ProfileSettings
-from tillhouse.gold.facts import HAS_HEADER_CONFLICT, HEADER_CONFLICTS, price_lines, roll_up_orders
+from tillhouse.gold.facts import HAS_HEADER_CONFLICT, HEADER_CONFLICTS, roll_up_orders
+from tillhouse.gold.pricing import option_totals, price_lines
 from tillhouse.gold.reconciliation import recount, revenue_rows
 from tillhouse.gold.tables import GOLD_TABLES, build_gold, read_snapshot
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.frames import labelled, literal_rows, stack
 from tillhouse.operators.guards import passes, require, require_all, require_columns
-from tillhouse.operators.rules import FLAG_CODES, accepted
+from tillhouse.operators.rules import FLAG_CODES
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import flag_lines, read_accepted_lines
-from tillhouse.silver.options import check_parents, judge_options, read_clean_options
+from tillhouse.silver.options import accepted_options, check_parents, read_clean_options
 from tillhouse.sources import files
 from tillhouse.sources.control import FAILED, SUCCEEDED, Document, StageRecord, read_finished
 from tillhouse.sources.lake import GOLD, SILVER, Lake, Run, open_run
@@ -48,7 +49,7 @@ def publish_gold(lake: Lake, run: Run, settings: ProfileSettings = ProfileSettin
         require(all(input_counts.values()), f"a Silver input has no rows: {input_counts}")
 
         build = build_gold(
-            price_lines(silver["order_items"], silver["order_item_options"]),
+            price_lines(silver["order_items"], option_totals(silver["order_item_options"])),
             silver["date_dim"],
             settings,
             lambda name, rows: write_and_read(rows.withColumns(stamps), files.join(staging, name)),
@@ -109,9 +110,10 @@ def gold_business_metrics(
 
 def _reconcile(input_counts: Mapping[str, int], gold: Row) -> dict[str, bool]:
     """The equalities that prove that no row and no cent was lost or doubled, by recorded name."""
+    lines, options = input_counts["order_items"], input_counts["order_item_options"]
     pairs = {
-        "silver_items_equal_gold_lines": (input_counts["order_items"], gold.fact_order_line_rows),
-        "silver_options_equal_joined_options": (input_counts["order_item_options"], gold.option_rows),
+        "silver_items_equal_gold_lines": (lines, gold.fact_order_line_rows),
+        "silver_options_equal_joined_options": (options, gold.option_rows),
         "line_revenue_equals_item_plus_option": (
             gold.line_revenue,
             gold.item_revenue + gold.option_revenue,
@@ -137,6 +139,6 @@ def _store_accepted_rows(lake: Lake, load_date: str, source_dir: str) -> DataFra
         lambda: lake.replace(SILVER, "date_dim", load_date, dates),
     )
     options = read_clean_options(spark, source_dir)
-    judged = judge_options(options, check_parents(options, lines))
-    lake.replace(SILVER, "order_item_options", load_date, accepted(judged))
+    accepted = accepted_options(options, check_parents(options, lines))
+    lake.replace(SILVER, "order_item_options", load_date, accepted)
     return lines

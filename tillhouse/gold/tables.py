@@ -14,12 +14,11 @@ from tillhouse.gold.facts import (
     line_fact,
     order_fact,
     order_totals,
-    read_priced_lines,
 )
+from tillhouse.gold.pricing import option_totals, read_priced_lines
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates
-from tillhouse.silver.lines import flag_lines
 from tillhouse.sources.control import is_half_written, read_finished
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
 from tillhouse.sources.scratch import observe
@@ -87,7 +86,7 @@ def build_gold(
 def store_unchecked(lake: Lake, load_date: str, priced_lines: DataFrame, dates: DataFrame) -> None:
     """Write a Gold snapshot without the publishing checks, to analyse data that may fail them."""
     build_gold(
-        flag_lines(priced_lines, dates),
+        priced_lines,
         dates,
         ProfileSettings(),
         lambda name, rows: lake.replace(GOLD, name, load_date, rows),
@@ -97,8 +96,8 @@ def store_unchecked(lake: Lake, load_date: str, priced_lines: DataFrame, dates:
 def trial_gold_lake(spark: SparkSession, source_dir: str) -> Lake:
     """A new lake with one unchecked Gold snapshot, built straight from a source folder."""
     lake = Lake(spark)
-    dates = read_accepted_dates(spark, source_dir)
-    store_unchecked(lake, TRIAL_LOAD_DATE, read_priced_lines(spark, source_dir), dates)
+    lines = read_priced_lines(spark, source_dir, option_totals)
+    store_unchecked(lake, TRIAL_LOAD_DATE, lines, read_accepted_dates(spark, source_dir))
     return lake
 
 

@@ -61,7 +61,8 @@ def restated_months(history: History) -> DataFrame:
             {history.neighbour(1)}, load_date, item_price, NULL
         ) AS (later, earlier, old_price, new_price)""",
     )
-    keys = named(load_date="later", order_month=month_of("order_date"), previous_load_date="earlier")
+    month = month_of("order_date")
+    keys = named(load_date="later", order_month=month, previous_load_date="earlier")
     before, after = money_total("old_price"), money_total("new_price")
     figures = named(
         previous_line_count="count(old_price)",

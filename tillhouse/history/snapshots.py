@@ -35,7 +35,9 @@ class History:
     def accepted(self, *load_dates: date) -> DataFrame:
         """The accepted lines of the given load dates, or of all."""
         rows = self.rows.where(F.col("load_date").isin(*load_dates)) if load_dates else self.rows
-        return accepted_lines(clean_lines(rows), "load_date")
+        # A single snapshot is partitioned by line id alone, which a merge on that id then reuses.
+        snapshot = () if len(load_dates) == 1 else ("load_date",)
+        return accepted_lines(clean_lines(rows), *snapshot)
 
     def neighbour(self, step: int) -> str:
         """The load date that lies ``step`` snapshots from a row's own; null beyond the ends."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.numbers import repeatable_sum
+from tillhouse.functions.numbers import repeatable_mean
 from tillhouse.gold.customers import ProfileSettings, per_customer, read_purchases, rfm_measures
 from tillhouse.models.kmeans import fit_centres, nearest_centre
 from tillhouse.operators.frames import derive
@@ -18,12 +18,9 @@ def with_clusters(customers: DataFrame, count: int = 5) -> DataFrame:
     The measures are heavy-tailed and in different units, so distances are taken between their
     standardized logarithms.
     """
-    moments = {
-        f"{name}_{power}": f"coalesce({repeatable_sum(f'pow(log1p({name}), {power})')} / count(*), 0)"
-        for name in _MEASURES
-        for power in (1, 2)
-    }
-    customers, moments = checkpoint_with_totals(customers, **moments)
+    powers = {f"{name}_{n}": f"pow(log1p({name}), {n})" for name in _MEASURES for n in (1, 2)}
+    means = {name: f"coalesce({repeatable_mean(power)}, 0D)" for name, power in powers.items()}
+    customers, moments = checkpoint_with_totals(customers, **means)
 
     def standardized(name: str) -> str:
         mean = moments[f"{name}_1"]

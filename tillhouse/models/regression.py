@@ -1,72 +1,62 @@
 """Linear and logistic regression on the logarithms of counts and amounts."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.functions.numbers import repeatable_sum, total
-from tillhouse.operators.frames import sorted_summary
+from tillhouse.functions.numbers import repeatable_mean, total
 from tillhouse.sources.scratch import checkpoint_with_totals
 
 # Examples are pooled if all their logarithms fall into the same steps of this width.
 GRID_STEP = 0.5
 
-# Just enough to keep the weights finite when features coincide or separate the classes.
-_RIDGE_PENALTY = 1e-4
-
-
-@dataclass(frozen=True)
-class LinearScore:
-    """A fitted weighted sum of ``ln(1 + feature)``."""
-
-    intercept: float
-    weights: Mapping[str, float]
-
-    def __str__(self) -> str:
-        """The sum as an expression, so that scoring stays inside generated code."""
-        terms = (f"{weight!r}D * log1p({feature})" for feature, weight in self.weights.items())
-        return f"({' + '.join([f'{self.intercept!r}D', *terms])})"
+# The penalty is just enough to keep weights finite when features coincide or separate the classes.
+_FITTING = {"weightCol": "weight", "regParam": 1e-4}
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], event: str) -> str:
-    """An expression for the probability of an event; without both outcomes, their smoothed share."""
+    """An expression for an event's probability; its smoothed share if it never varies."""
     cells, seen = _pool(examples.selectExpr(*features, f"int({event}) AS label"), features, "label")
-    if seen["labels"] in (0, seen["examples"]):
-        return f"{(seen['labels'] + 1) / (seen['examples'] + 2)!r}D"
-    model = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY).fit(cells)
-    return f"1 / (1 + exp(-{_score(model, features)}))"
+    if not seen["label_varies"]:
+        return f"{(seen['label_sum'] + 1) / (seen['examples'] + 2)!r}D"
+    model = LogisticRegression(**_FITTING).fit(cells)
+    return f"1 / (1 + exp(-({_weighted_sum(model, features)})))"
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], amount: str) -> str:
     """An expression for the typical amount, at least 0, fitted on its logarithm."""
     cells, seen = _pool(examples.selectExpr(*features, f"log1p({amount}) AS label"), features)
-    if seen["distinct_labels"] < 2:
-        return f"expm1({seen['labels'] / max(seen['examples'], 1)!r}D)"
-    model = LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY, solver="normal").fit(cells)
-    return f"expm1(greatest({_score(model, features)}, 0D))"
+    if not seen["label_varies"]:
+        return f"expm1({seen['label_sum'] / max(seen['examples'], 1)!r}D)"
+    model = LinearRegression(**_FITTING, solver="normal").fit(cells)
+    return f"expm1(greatest({_weighted_sum(model, features)}, 0D))"
 
 
 def _pool(examples: DataFrame, features: Sequence[str], *apart: str) -> tuple[DataFrame, dict]:
-    """One weighted example per grid cell, at the mean of those that it stands for."""
-    steps = named(**{f"{name}_step": f"floor(log1p({name}) / {GRID_STEP}D)" for name in features})
-    classes = named(**{f"{name}_class": name for name in apart})
-    means = {name: f"{repeatable_sum(f'log1p({name})')} / count(*)" for name in features}
-    cells = examples.groupBy(*steps, *classes).agg(
-        *named(**means, label=f"{repeatable_sum('label')} / count(*)", weight="count(*)")
+    """One weighted example per grid cell and value of ``apart``, at the mean of those within."""
+    steps = {f"{name}_step": f"floor(log1p({name}) / {GRID_STEP}D)" for name in features}
+    means = {name: repeatable_mean(f"log1p({name})") for name in features}
+    cells = examples.groupBy(*named(**steps, **{f"{name}_value": name for name in apart})).agg(
+        *named(**means, label=repeatable_mean("label"), weight="count(*)")
     )
+    # The grid bounds the cells; one sorted partition fixes the order in which MLlib adds them up.
     cells, seen = checkpoint_with_totals(
-        sorted_summary(cells, *features, "label"),
+        cells.repartition(1).sortWithinPartitions(*steps, "label"),
         examples=total("weight"),
-        labels=total("label * weight"),
-        distinct_labels="1 + int((min(label) < max(label)) IS TRUE)",
+        label_sum=total("label * weight"),
+        label_varies="min(label) < max(label)",
     )
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(cells), seen
 
 
-def _score(model, features: Sequence[str]) -> LinearScore:
-    return LinearScore(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+def _weighted_sum(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> str:
+    """The fitted sum as an expression, so that scoring stays inside generated code."""
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * log1p({name})" for name, weight in zip(features, weights))
+    return " + ".join([f"{model.intercept!r}D", *terms])

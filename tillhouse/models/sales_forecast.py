@@ -82,5 +82,5 @@ def _aged(days: DataFrame, cutoff: date | None) -> DataFrame:
 
 def _weekly_rhythm(history: DataFrame) -> list[float]:
     """The chain's seven weekday weights, indexed by a day's age modulo 7."""
-    sums = {f"day_{day}": repeatable_sum(f"if(age % 7 = {day}, sqrt(revenue), 0D)") for day in range(7)}
-    return [weight or 0.0 for weight in history.agg(*named(**sums)).first()]
+    sums = [repeatable_sum(f"if(age % 7 = {day}, sqrt(revenue), 0D)") for day in range(7)]
+    return [weight or 0.0 for weight in history.selectExpr(*sums).first()]

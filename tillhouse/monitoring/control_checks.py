@@ -16,7 +16,7 @@ from tillhouse.sources.control import (
 )
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_documents
 
 # The fields that the checks read: those of every document, then those of each of the three shapes.
 _COMMON_FIELDS = "status string, run_id variant, reconciliation_passed variant"
@@ -115,16 +115,17 @@ def audit_run(lake: Lake, load_date: str) -> None:
     has_run = any(stage_history(lake, stage, load_date) for stage in STAGES)
     require(has_run, f"no stage has run for {load_date}")
     verdicts = stage_verdicts(read_control_documents(lake, load_date)).collect()
-    require_all({f"{row.stage} {row.verdict}": row.verdict == "OK" for row in verdicts}, "the audit")
+    checks = {f"{row.stage} {row.verdict}": row.verdict == "OK" for row in verdicts}
+    require_all(checks, "the audit")
 
 
 @job
 def control_document_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that each stage's latest control document reports success and a reconciliation."""
-    return stage_verdicts(read_table(spark, source_dir, "control_documents"))
+    return stage_verdicts(read_documents(spark, source_dir, "control_documents"))
 
 
 @job
 def control_cross_layer_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check from the control documents that row counts carry over from layer to layer."""
-    return counts_across_layers(read_table(spark, source_dir, "control_documents"))
+    return counts_across_layers(read_documents(spark, source_dir, "control_documents"))

@@ -43,7 +43,7 @@ def failure_alerts(events: DataFrame, watched: Watchlist = Watchlist()) -> DataF
     crawler_failed = (
         (kind == CRAWLER_EVENT) & (state == CRAWLER_FAILURE) & crawler_name.isin(*watched.crawlers)
     )
-    failures = events.where(F.col("event_source") == EVENT_SOURCE).where(job_failed | crawler_failed)
+    failures = events.where((events.event_source == EVENT_SOURCE) & (job_failed | crawler_failed))
     is_job = f"detail_type = '{JOB_EVENT}'"
     return failures.selectExpr(
         "event_id",

@@ -5,10 +5,13 @@ grows with the logarithm of a component's size, not with the length of its chain
 is an aggregation and a join, so no node's neighbours are ever collected.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.sources.scratch import observe, output_folder, write_and_read
+from tillhouse.sources import files
+from tillhouse.sources.scratch import checkpoint, observe, shared_folder, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,17 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ", ".join(edges.columns)
     links = edges.select(*named(high=f"greatest({ends})", low=f"least({ends})", moved="true"))
-    links, moved = _stage(links.where("high <> low").distinct())
-    while moved:
-        links, moved = _stage(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+    spark = edges.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        paths = (files.join(folder, str(number)) for number in count())
+        links, moved = _stage(links.where("high <> low").distinct(), next(paths))
+        while moved:
+            links, moved = _stage(_small_star(_large_star(links)), next(paths))
+        return checkpoint(links.selectExpr("high AS node", "low AS component"))
 
 
-def _stage(links: DataFrame) -> tuple[DataFrame, int]:
+def _stage(links: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Cut the lineage with a table: a checkpoint's size estimate would grow with every join."""
     observed, observation = observe(links, moved="count_if(moved)")
-    folder = output_folder(links.sparkSession, None, "links")
-    return write_and_read(observed, folder).drop("moved"), observation.get["moved"]
+    return write_and_read(observed.drop("moved"), path), observation.get["moved"]
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

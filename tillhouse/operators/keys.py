@@ -1,22 +1,15 @@
-"""Repeated keys, unknown keys and lookups that stay balanced when one key dominates.
+"""Finds repeated and unknown keys, and stays balanced when one key dominates.
 
 Keys are always counted by aggregation, never by a window, so the copies of a hot key are
 combined before they are shuffled.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.sources.scratch import checkpoint_with_totals, observe
-
-BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
-
-_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
-_BYTES_PER_CELL = 24
+from tillhouse.operators.joins import lookup_table, with_membership
 
 
 def is_complete(key: Sequence[str]) -> str:
@@ -24,29 +17,6 @@ def is_complete(key: Sequence[str]) -> str:
     return f"({' AND '.join(f'{column} IS NOT NULL' for column in key)})"
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute the lesser side of a join, measure it, and broadcast it only if it is small.
-
-    A larger one is joined by shuffle. Being checkpointed, it is then a plain shuffle input, which
-    adaptive execution needs in order to split the other side's hot keys.
-    """
-    widths = [
-        f"{_BYTES_PER_CELL} + coalesce(octet_length({name}), 0)"
-        if kind == "string"
-        else str(_BYTES_PER_CELL)
-        for name, kind in rows.dtypes
-    ]
-    table, size = checkpoint_with_totals(rows, bytes=f"coalesce(sum({' + '.join(widths)}), 0)")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if size["bytes"] <= limit else table.hint("merge")
-
-
-def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add a boolean: whether the row's values occur in ``keys``, which must hold distinct rows."""
-    marked = rows.join(keys.selectExpr("*", f"true AS {name}"), keys.columns, "left")
-    return marked.selectExpr(*rows.columns, f"{name} IS NOT NULL AS {name}")
-
-
 def with_repeat_mark(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a boolean: whether the row's key is complete and also on another row."""
     counts = rows.where(is_complete(key)).groupBy(*key).count()
@@ -76,18 +46,3 @@ def key_census(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> D
     return sightings.groupBy(*key).agg(
         *named(child_rows="count_if(NOT _is_parent)", has_parent="bool_or(_is_parent)")
     )
-
-
-@dataclass(frozen=True)
-class Orphans:
-    """The complete child keys that no parent has, and the number of distinct parent keys."""
-
-    keys: DataFrame
-    parent_key_count: int
-
-
-def find_orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> Orphans:
-    """Check a foreign key by its exceptions, which are far fewer than the parents."""
-    census, seen = observe(key_census(children, parents, key), parents="count_if(has_parent)")
-    unknown = lookup_table(census.where(f"{is_complete(key)} AND NOT has_parent").select(*key))
-    return Orphans(unknown, seen.get["parents"])

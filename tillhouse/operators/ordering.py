@@ -28,7 +28,7 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     numbered = derive(
         rows.orderBy(*order),
         _slice="spark_partition_id()",
-        _row="monotonically_increasing_id() & " + str(_ROW_NUMBER_MASK),
+        _row=f"monotonically_increasing_id() & {_ROW_NUMBER_MASK}",
     )
     return checkpoint(numbered)
 
@@ -81,15 +81,16 @@ def with_preceding(
         f"_carried_{name}": f"{spec.aggregate}({name}) {earlier_slices}"
         for name, spec in results.items()
     }
+    address = f"struct(_slice, {keys})"
     # Only one group can run across a slice border, so there is at most one carry per slice.
     carries = (
         sliced.groupBy("_slice", *group)
         .agg(*named(**aggregates))
-        .select(*named(_to=f"struct(_slice, {keys})", _earlier=f"count(*) {earlier_slices}", **carried))
+        .select(*named(_to=address, _earlier=f"count(*) {earlier_slices}", **carried))
         .where("_earlier > 0")
     )
     combined = {
         name: spec.combination.format(f"_carried_{name}", name) for name, spec in results.items()
     }
-    joined = local.join(F.broadcast(carries), F.expr(f"struct(_slice, {keys}) = _to"), "left")
+    joined = local.join(F.broadcast(carries), F.expr(f"{address} = _to"), "left")
     return joined.select(*rows.columns, *named(**combined))

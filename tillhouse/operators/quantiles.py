@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
+from tillhouse.functions import named, quoted
 from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.frames import derive
-from tillhouse.operators.keys import lookup_table
+from tillhouse.operators.joins import lookup_table
 from tillhouse.operators.ordering import Running, with_position, with_preceding
 from tillhouse.sources.scratch import checkpoint_with_totals
 
@@ -60,7 +60,7 @@ def with_rank_groups(rows: DataFrame, tie_break: str, /, **rankings: Ranking) ->
 
     def reaches(value: str, position: int) -> str:
         border = borders[position]
-        tie = f"CAST(X'{border[tie_break].encode().hex()}' AS string)"
+        tie = quoted([border[tie_break]])
         return f"int(if({value} = {border.value}, {tie_break} >= {tie}, {value} > {border.value}))"
 
     def group_number(name: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
 
-COPIES_PER_CHUNK = 100_000
+COPIES_PER_CHUNK = 10_000
 
 
 def count_copies(rows: DataFrame, size: str) -> DataFrame:
@@ -12,25 +12,26 @@ def count_copies(rows: DataFrame, size: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(*named(**{size: "count(*)"}))
 
 
-def spell_out_copies(
-    groups: DataFrame, size: str, number: str, chunk: int = COPIES_PER_CHUNK
-) -> DataFrame:
-    """Undo :func:`count_copies`, numbering the copies of each row from 1 in ``number``.
+def spell_out_copies(groups: DataFrame, size: str, number: str, at_most: int) -> DataFrame:
+    """Undo :func:`count_copies` for groups of ``at_most`` copies, numbered from 1 in ``number``.
 
-    Ordinary groups are expanded where they are. A group beyond ``chunk`` copies is first cut
-    into chunks that are spread over the cluster, so no task produces all of it.
+    Ordinary groups are expanded where they are. A very large one is first cut into chunks that
+    are spread over the cluster, so no task produces all of it.
     """
 
     def numbered(rows: DataFrame, first: str, last: str) -> DataFrame:
         return rows.selectExpr(*groups.columns, f"explode(sequence({first}, {last})) AS {number}")
 
+    if at_most <= COPIES_PER_CHUNK:
+        return numbered(groups, "1L", size)
+
     # An explicit count keeps adaptive execution from merging the tiny chunk rows into one task.
     tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
-        groups.where(f"{size} > {chunk}")
-        .selectExpr("*", f"explode(sequence(1L, {size}, {chunk}L)) AS _first")
+        groups.where(f"{size} > {COPIES_PER_CHUNK}")
+        .selectExpr("*", f"explode(sequence(1L, {size}, {COPIES_PER_CHUNK}L)) AS _first")
         .repartition(tasks)
     )
-    return numbered(groups.where(f"{size} <= {chunk}"), "1L", size).union(
-        numbered(chunks, "_first", f"least(_first + {chunk - 1}, {size})")
+    return numbered(groups.where(f"{size} <= {COPIES_PER_CHUNK}"), "1L", size).union(
+        numbered(chunks, "_first", f"least(_first + {COPIES_PER_CHUNK - 1}, {size})")
     )

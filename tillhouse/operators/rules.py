@@ -33,7 +33,8 @@ def breaks_none(rules: Rules) -> str:
 def judge(rows: DataFrame, reasons: Rules) -> DataFrame:
     """Add the codes of all broken rules, and the status: any such reason quarantines the row."""
     coded = derive(rows, **{REASON_CODES: all_labels(reasons)})
-    return derive(coded, **{STATUS: first_label({ACCEPTED: f"size({REASON_CODES}) = 0"}, QUARANTINED)})
+    status = first_label({ACCEPTED: f"size({REASON_CODES}) = 0"}, QUARANTINED)
+    return derive(coded, **{STATUS: status})
 
 
 def flag(rows: DataFrame, flags: Rules) -> DataFrame:

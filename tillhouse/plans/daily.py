@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.ingest import Origin, publish_bronze
-from tillhouse.functions import named
 from tillhouse.gold.catalog import register_gold
 from tillhouse.gold.customers import ProfileSettings
 from tillhouse.gold.publish import publish_gold
 from tillhouse.gold.tables import GOLD_TABLES
 from tillhouse.monitoring.control_checks import audit_run
-from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.concurrency import together
 from tillhouse.operators.guards import passes
 from tillhouse.registry import job
 from tillhouse.silver.stages import publish_dates, publish_lines, publish_options
@@ -21,13 +20,7 @@ from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake, Run,
 from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import read_sources
 
-# Per layer: its tables, and the column that holds the id of the run that wrote a row.
-_LAYERS = {
-    BRONZE: (SOURCE_TABLES, "_run_id"),
-    SILVER: (SOURCE_TABLES, "_silver_run_id"),
-    QUARANTINE: (SOURCE_TABLES, "_silver_run_id"),
-    GOLD: (GOLD_TABLES, "_gold_run_id"),
-}
+_LAYERS = {**dict.fromkeys((BRONZE, SILVER, QUARANTINE), SOURCE_TABLES), GOLD: GOLD_TABLES}
 
 
 @dataclass(frozen=True)
@@ -61,13 +54,18 @@ class DailyWorkflow:
             SILVER_STAGES["order_item_options"]: lambda: publish_options(lake, run),
             GOLD: lambda: publish_gold(lake, run, self.settings),
         }
+        if stage not in actions:
+            raise ValueError(f"the stages are {', '.join(actions)}, not {stage!r}")
         return actions[stage]()
 
     def _finish(self, run: Run, stages: tuple[str, ...]) -> None:
         for stage in stages:
             self.run_stage(stage, run)
-        register_gold(self.lake, self.database)
-        audit_run(self.lake, run.load_date)
+        together(
+            self.lake.spark,
+            lambda: register_gold(self.lake, self.database),
+            lambda: audit_run(self.lake, run.load_date),
+        )
 
 
 def unfinished_stages(lake: Lake, load_date: str) -> tuple[str, ...]:
@@ -83,18 +81,8 @@ def unfinished_stages(lake: Lake, load_date: str) -> tuple[str, ...]:
 
 def describe_lake(lake: Lake, load_date: str) -> DataFrame:
     """The row count of each of a date's fourteen datasets, and the run that wrote its rows."""
-    datasets = [(layer, table) for layer, (tables, _) in _LAYERS.items() for table in tables]
-
-    def stamps(layer: str, table: str) -> DataFrame:
-        column = _LAYERS[layer][1]
-        rows = lake.read(layer, table, load_date, f"{column} string")
-        return rows.select(*named(layer=f"'{layer}'", table_name=f"'{table}'", run_id=column))
-
-    names = [{"layer": layer, "table_name": table} for layer, table in datasets]
-    expected = literal_rows(lake.spark, names, "layer string, table_name string, run_id string")
-    stored = [stamps(*dataset) for dataset in datasets if lake.has(*dataset, load_date)]
-    figures = named(row_count="count(run_id)", run_id="max(run_id)")
-    return stack([expected, *stored]).groupBy("layer", "table_name").agg(*figures)
+    datasets = [(layer, table, load_date) for layer, tables in _LAYERS.items() for table in tables]
+    return lake.describe(datasets).drop("load_date")
 
 
 @job

@@ -23,7 +23,9 @@ class LakeWithOutage(Lake):
         super().__init__(lake.spark, lake.root)
         self._fails_at = (layer, table)
 
-    def publish(self, layer: str, table: str, load_date: str, draft: str, schema: StructType) -> int:
+    def publish(
+        self, layer: str, table: str, load_date: str, draft: str, schema: StructType
+    ) -> int:
         if (layer, table) == self._fails_at:
             raise Outage(f"drill: {layer} {table} cannot be written")
         return super().publish(layer, table, load_date, draft, schema)

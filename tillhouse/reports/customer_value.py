@@ -19,7 +19,7 @@ from tillhouse.gold.customers import (
     with_value_tier,
 )
 from tillhouse.gold.facts import read_orders
-from tillhouse.operators.frames import derive, sorted_summary, with_grand_totals
+from tillhouse.operators.frames import derive, with_grand_totals
 from tillhouse.registry import job
 from tillhouse.sources.scratch import checkpoint
 
@@ -41,7 +41,7 @@ def tier_summary(customers: DataFrame) -> DataFrame:
         identified_revenue_percent=rounded_percent("total_lifetime_revenue", "_all"),
     )
     best_first = F.expr("array_position(array('HIGH', 'MEDIUM', 'LOW'), clv_tier)")
-    return sorted_summary(shares.drop("_all"), best_first)
+    return shares.drop("_all").orderBy(best_first)
 
 
 def most_valuable(customers: DataFrame, count: int) -> DataFrame:
@@ -76,7 +76,7 @@ def top_customer_history(customers: DataFrame, daily_value: DataFrame) -> DataFr
         "cumulative_order_count",
         "customer_lifetime_value",
     )
-    return sorted_summary(history, "order_date")
+    return history.orderBy("order_date")
 
 
 def top_customer_history_from_days(days: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def segment_summary(profile: DataFrame) -> DataFrame:
             average_monetary_score=rounded_mean("rfm_monetary_score"),
         )
     )
-    return sorted_summary(segments, F.desc("total_lifetime_revenue"), "customer_segment")
+    return segments.orderBy(F.desc("total_lifetime_revenue"), "customer_segment")
 
 
 def customer_headlines(customers: DataFrame) -> DataFrame:
@@ -125,8 +125,8 @@ def read_customer_days(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def clv_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, orders, revenue and revenue share of each lifetime-value tier."""
-    totals = {name: LIFETIME_TOTALS[name] for name in ("lifetime_order_count", "lifetime_revenue")}
-    return tier_summary(with_value_tier(per_customer(read_orders(spark, source_dir), **totals)))
+    customers = per_customer(read_orders(spark, source_dir), **LIFETIME_TOTALS)
+    return tier_summary(with_value_tier(customers))
 
 
 @job
@@ -150,9 +150,10 @@ def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def dashboard_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline counts of active and at-risk customers, and their mean value."""
-    buyers = read_orders(spark, source_dir).groupBy("user_id").agg(*named(**LIFETIME_TOTALS))
-    buyers, latest = find_analysis_date(buyers, "date(last_order_timestamp)")
-    idle = f"datediff({date_literal(latest)}, date(last_order_timestamp))"
+    figures = named(**LIFETIME_TOTALS, last_order_date="max(order_date)")
+    buyers = read_orders(spark, source_dir).groupBy("user_id").agg(*figures)
+    buyers, latest = find_analysis_date(buyers, "last_order_date")
+    idle = f"datediff({date_literal(latest)}, last_order_date)"
     customers = derive(buyers.where(IS_CUSTOMER), days_since_last_order=idle)
     status = churn_status(ProfileSettings.churn_threshold_days)
     return customer_headlines(derive(customers, churn_status=status))

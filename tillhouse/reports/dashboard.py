@@ -9,7 +9,7 @@ from tillhouse.gold.customers import ProfileSettings, customer_profile
 from tillhouse.gold.facts import read_orders
 from tillhouse.gold.tables import Snapshot, read_snapshot
 from tillhouse.operators.concurrency import for_each
-from tillhouse.operators.frames import labelled, sorted_summary, stack
+from tillhouse.operators.frames import labelled, stack
 from tillhouse.registry import job
 from tillhouse.reports import customer_value, locations, sales
 from tillhouse.sources import files
@@ -42,7 +42,7 @@ def segment_panel(segments: DataFrame) -> DataFrame:
         "average_days_since_last_order",
         "total_lifetime_revenue",
     )
-    return sorted_summary(charted, F.desc("customer_count"), "customer_segment")
+    return charted.orderBy(F.desc("customer_count"), "customer_segment")
 
 
 def dashboard_panels(gold: Snapshot) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from tillhouse.functions.numbers import money_total, total
 from tillhouse.gold.customers import IS_CUSTOMER
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
-from tillhouse.operators.keys import lookup_table
+from tillhouse.operators.joins import lookup_table
 from tillhouse.registry import job
 from tillhouse.silver.lines import read_accepted_lines
 from tillhouse.sources.scratch import checkpoint

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named, quoted
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import money_total, percent, total
-from tillhouse.gold.facts import read_priced_lines
+from tillhouse.gold.pricing import read_priced_lines
 from tillhouse.operators.frames import derive, literal_rows, stack
 from tillhouse.registry import job
 

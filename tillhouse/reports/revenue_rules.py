@@ -4,32 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import first_label, named
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.numbers import money_total, ratio
-from tillhouse.gold.facts import roll_up_orders, with_option_totals
+from tillhouse.functions.numbers import money_total, ratio, subtotal
+from tillhouse.gold.facts import order_totals
+from tillhouse.gold.pricing import per_line, read_priced_lines
 from tillhouse.operators.repeats import count_copies
 from tillhouse.operators.rules import breaks_none, without
 from tillhouse.registry import job
-from tillhouse.silver.lines import ORDER_DATE, read_accepted_lines
-from tillhouse.silver.options import SINGLE_OPTION_REASONS, read_clean_options, valid_options
+from tillhouse.silver.options import SINGLE_OPTION_REASONS, valid_options
 
 
-def revenue_under_other_rules(lines: DataFrame, options: DataFrame) -> DataFrame:
-    """Monthly revenue as reported, without repeated options, and with prices times quantities.
-
-    Takes accepted lines and cleaned options.
-    """
-    priced = with_option_totals(
-        lines,
+def charges_under_other_rules(options: DataFrame) -> DataFrame:
+    """Per line: its options' revenue as reported, without repeats, and times their quantities."""
+    return per_line(
         count_copies(valid_options(options), "copies"),
-        all_options=money_total("option_price * copies"),
-        distinct_options=money_total("option_price"),
+        option_revenue=subtotal("option_price * copies"),
+        distinct_options=subtotal("option_price"),
         repeats="sum(copies - 1)",
         multiplied_options="CAST(sum(option_price * option_quantity * copies) AS decimal(36,2))",
-    )
+    ).where("option_revenue > 0 OR repeats > 0")
+
+
+def revenue_under_other_rules(lines: DataFrame) -> DataFrame:
+    """Monthly revenue under each rule, from lines priced by :func:`charges_under_other_rules`."""
     multiplied = "sum(item_price * item_quantity + multiplied_options)"
-    return priced.groupBy(*named(order_month=month_of(ORDER_DATE))).agg(
+    return lines.groupBy(*named(order_month=month_of("order_date"))).agg(
         *named(
-            reported_revenue=money_total("item_price + all_options"),
+            reported_revenue=money_total("line_revenue"),
             revenue_without_repeats=money_total("item_price + distinct_options"),
             repeated_option_rows="sum(repeats)",
             revenue_times_quantity=f"CAST({multiplied} AS decimal(38,2))",
@@ -37,29 +37,28 @@ def revenue_under_other_rules(lines: DataFrame, options: DataFrame) -> DataFrame
     )
 
 
-def discounted_against_full_price(lines: DataFrame, options: DataFrame) -> DataFrame:
-    """Monthly orders with and without a discount, from accepted lines and cleaned options.
-
-    A discount is an option that Silver quarantines for nothing but its negative price.
-    """
-    priced = with_option_totals(
-        lines,
-        options.where(breaks_none(without(SINGLE_OPTION_REASONS, "NEGATIVE_OPTION_PRICE"))),
-        extras=money_total("greatest(option_price, 0)"),
-        discount=money_total("greatest(-option_price, 0)"),
-    )
-    orders = roll_up_orders(
-        priced, gross=money_total("item_price + extras"), discount=money_total("discount")
+def charges_and_discounts(options: DataFrame) -> DataFrame:
+    """Per line: its options' revenue, and as ``discount`` those whose only fault is their sign."""
+    sound = options.where(breaks_none(without(SINGLE_OPTION_REASONS, "NEGATIVE_OPTION_PRICE")))
+    return per_line(
+        sound.where("option_price <> 0"),
+        option_revenue=subtotal("option_price", "option_price > 0"),
+        discount=subtotal("-option_price", "option_price < 0"),
     )
+
+
+def discounted_against_full_price(lines: DataFrame) -> DataFrame:
+    """Monthly orders by discount, from lines priced by :func:`charges_and_discounts`."""
+    orders = order_totals(lines, discount=subtotal("discount"))
     order_type = first_label({"DISCOUNTED": "discount > 0"}, "FULL_PRICE")
     return orders.groupBy(*named(order_month=month_of("order_date"), order_type=order_type)).agg(
         *named(
             order_count="count(*)",
             customer_count="count(DISTINCT user_id)",
-            gross_revenue=money_total("gross"),
+            gross_revenue=money_total("order_revenue"),
             discount_amount=money_total("discount"),
-            net_revenue=money_total("gross - discount"),
-            average_net_order_value=ratio("sum(gross - discount)", "count(*)"),
+            net_revenue=money_total("order_revenue - discount"),
+            average_net_order_value=ratio("sum(order_revenue - discount)", "count(*)"),
         )
     )
 
@@ -67,14 +66,12 @@ def discounted_against_full_price(lines: DataFrame, options: DataFrame) -> DataF
 @job
 def revenue_rule_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how monthly revenue would move without repeated options or with prices per unit."""
-    return revenue_under_other_rules(
-        read_accepted_lines(spark, source_dir), read_clean_options(spark, source_dir)
-    )
+    lines = read_priced_lines(spark, source_dir, charges_under_other_rules)
+    return revenue_under_other_rules(lines)
 
 
 @job
 def discount_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare discounted and full-price orders, reading negative option prices as discounts."""
-    return discounted_against_full_price(
-        read_accepted_lines(spark, source_dir), read_clean_options(spark, source_dir)
-    )
+    lines = read_priced_lines(spark, source_dir, charges_and_discounts)
+    return discounted_against_full_price(lines)

@@ -14,7 +14,7 @@ from tillhouse.functions.numbers import (
 )
 from tillhouse.gold.customers import IS_CUSTOMER
 from tillhouse.gold.facts import read_orders
-from tillhouse.operators.frames import derive, sorted_summary, with_grand_totals
+from tillhouse.operators.frames import derive, with_grand_totals
 from tillhouse.registry import job
 
 ORDER_FIGURES = {
@@ -53,7 +53,7 @@ def sales_by_month(orders: DataFrame) -> DataFrame:
         identified_customer_orders="count(user_id)",
         loyalty_orders="count_if(is_loyalty)",
     )
-    return sorted_summary(months.agg(*figures), "order_year", "order_month")
+    return months.agg(*figures).orderBy("order_year", "order_month")
 
 
 def sales_by_channel(orders: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def loyalty_comparison(orders: DataFrame) -> DataFrame:
             average_revenue_per_customer=rounded_mean(f"if({IS_CUSTOMER}, revenue, NULL)"),
         )
     )
-    return sorted_summary(groups, "loyalty_group")
+    return groups.orderBy("loyalty_group")
 
 
 def loyalty_shares(orders: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def loyalty_shares(orders: DataFrame) -> DataFrame:
         order_share_percent=rounded_percent("order_count", "_orders"),
         revenue_share_percent=rounded_percent("total_revenue", "_revenue"),
     )
-    return sorted_summary(shares.drop("_orders", "_revenue"), "order_type")
+    return shares.drop("_orders", "_revenue").orderBy("order_type")
 
 
 def discount_evidence(orders: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.functions import named
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.numbers import money, money_total
 from tillhouse.gold.customers import (
+    LIFETIME_TOTALS,
     RFM_RANKINGS,
     per_customer,
     read_purchases,
@@ -53,7 +54,7 @@ def segments_by_setting(
     thresholds: Sequence[int] = (30, 45, 60, 90),
 ) -> DataFrame:
     """The segments under every lookback and churn threshold, from one aggregation and one sort."""
-    measures = {"lifetime_order_count": "count(*)", "lifetime_revenue": money_total("order_revenue")}
+    measures = dict(LIFETIME_TOTALS)
     rankings = {"rfm_recency_score": RFM_RANKINGS["rfm_recency_score"]}
     for days in lookbacks:
         rfm = rfm_measures(analysis_date, days)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_fields
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import derive
-from tillhouse.operators.keys import sole_rows, with_membership
+from tillhouse.operators.joins import with_membership
+from tillhouse.operators.keys import sole_rows
 from tillhouse.operators.rules import breaks_none, judge, without
 from tillhouse.sources.tables import read_table
 

@@ -13,13 +13,12 @@ from tillhouse.operators.rules import REASON_CODES, STATUS
 from tillhouse.registry import job
 from tillhouse.silver.dates import clean_dates, judge_dates
 from tillhouse.silver.lines import accepted_lines, clean_lines, judge_lines
-from tillhouse.silver.options import LINE_KEY, check_parents, clean_options, judge_options
+from tillhouse.silver.options import check_parents, clean_options, judge_options
 from tillhouse.silver.publish import read_judged
 from tillhouse.silver.stages import publish_judged
 from tillhouse.sources.control import StageRecord
 from tillhouse.sources.lake import open_run
 from tillhouse.sources.schemas import SOURCE_TABLES
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.tables import read_table
 
 _PARSERS = {
@@ -63,7 +62,7 @@ def extract_options_quality(
     """Type and judge options that were delivered as text, against the lines delivered with them."""
     lines = accepted_lines(clean_lines(_read_typed(spark, source_dir, "order_items")))
     options = clean_options(_read_typed(spark, source_dir, "order_item_options"))
-    parents = check_parents(options, checkpoint(lines.select(*LINE_KEY)))
+    parents = check_parents(options, lines)
     return _publish("order_item_options", options, judge_options(options, parents), lake_root)
 
 

@@ -7,16 +7,14 @@ what explains the refusal.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.ingest import publish_bronze
-from tillhouse.operators.concurrency import together
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.operators.guards import passes
-from tillhouse.operators.rules import FLAG_CODES, REASON_CODES, STATUS, count_codes
+from tillhouse.operators.rules import FLAG_CODES, REASON_CODES, STATUS, accepted, count_codes
 from tillhouse.registry import job
 from tillhouse.silver.dates import clean_dates, judge_dates, read_accepted_dates
 from tillhouse.silver.lines import flag_lines, judge_lines, read_accepted_lines, read_clean_lines
 from tillhouse.silver.options import (
     GROUP_SIZE,
-    LINE_KEY,
     OCCURRENCE,
     check_parents,
     judge_option_groups,
@@ -28,7 +26,6 @@ from tillhouse.silver.publish import read_judged
 from tillhouse.silver.stages import publish_dates, publish_lines, publish_options
 from tillhouse.sources.lake import open_run
 from tillhouse.sources.schemas import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.tables import read_sources, read_table
 
 
@@ -67,12 +64,10 @@ def silver_order_item_options(spark: SparkSession, source_dir: str) -> DataFrame
     """Take the options through Bronze and Silver; return each, numbered among its repeats."""
     lake, run = open_run(spark)
     sources = read_sources(spark, source_dir, ["order_item_options"])
-    ingested, lines = together(
-        spark,
-        lambda: passes(lambda: publish_bronze(lake, run, sources)),
-        lambda: _accepted_line_keys(spark, source_dir),
-    )
-    if ingested and passes(lambda: publish_options(lake, run, lines)):
+    lines = read_accepted_lines(spark, source_dir)
+    if passes(
+        lambda: publish_bronze(lake, run, sources), lambda: publish_options(lake, run, lines)
+    ):
         rows = read_judged(lake, "order_item_options", run.load_date)
     else:
         rows = _judged_options(spark, source_dir)
@@ -84,13 +79,11 @@ def silver_order_item_options(spark: SparkSession, source_dir: str) -> DataFrame
 @job
 def quality_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows of the three source tables per status, quarantine reason and warning."""
-    lines, options = together(
-        spark, lambda: _judged_lines(spark, source_dir), lambda: _judged_options(spark, source_dir)
-    )
+    lines, options = _judged_lines(spark, source_dir), read_clean_options(spark, source_dir)
     tables = {
         "date_dim": _judged_dates(spark, source_dir),
         "order_items": lines,
-        "order_item_options": options,
+        "order_item_options": judge_options(options, check_parents(options, accepted(lines))),
     }
     return stack(labelled(count_codes(rows), table_name=name) for name, rows in tables.items())
 
@@ -99,14 +92,10 @@ def quality_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def option_repeat_orphan_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how many options are exact repeats, and how many name no accepted line."""
     options = read_clean_options(spark, source_dir)
-    parents = check_parents(options, _accepted_line_keys(spark, source_dir))
+    parents = check_parents(options, read_accepted_lines(spark, source_dir))
     return repeat_and_orphan_counts(judge_option_groups(options, parents), parents)
 
 
-def _accepted_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checkpoint(read_accepted_lines(spark, source_dir).select(*LINE_KEY))
-
-
 def _judged_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_dates(clean_dates(read_table(spark, source_dir, "date_dim")))
 
@@ -118,4 +107,4 @@ def _judged_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _judged_options(spark: SparkSession, source_dir: str) -> DataFrame:
     options = read_clean_options(spark, source_dir)
-    return judge_options(options, check_parents(options, _accepted_line_keys(spark, source_dir)))
+    return judge_options(options, check_parents(options, read_accepted_lines(spark, source_dir)))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.numbers import PRICE
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import derive
-from tillhouse.operators.keys import sole_rows, with_membership, with_repeat_mark
+from tillhouse.operators.joins import with_membership
+from tillhouse.operators.keys import sole_rows, with_repeat_mark
 from tillhouse.operators.rules import breaks_none, flag, judge, without
 from tillhouse.silver.dates import per_day_lookup
 from tillhouse.sources.schemas import ORDER_ITEMS, text_columns

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.functions.numbers import PRICE, total
 from tillhouse.functions.text import cleaned
-from tillhouse.operators.concurrency import together
 from tillhouse.operators.frames import derive
-from tillhouse.operators.keys import Orphans, find_orphans, with_membership
+from tillhouse.operators.joins import lookup_table, with_membership
+from tillhouse.operators.keys import key_census
 from tillhouse.operators.repeats import count_copies, spell_out_copies
 from tillhouse.operators.rules import REASON_CODES, breaks_none, flag, judge, without
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, text_columns
+from tillhouse.sources.scratch import observe
 from tillhouse.sources.tables import read_table
 
 LINE_KEY = ["lineitem_id", "order_id"]
@@ -44,10 +45,13 @@ OPTION_FLAGS = {"REPEATED_SOURCE_OCCURRENCE": f"{OCCURRENCE} > 1"}
 
 @dataclass(frozen=True)
 class ParentCheck:
-    """The orders and the lines that options name although no accepted line has them."""
+    """The orders and lines that options name in vain, and what was counted on the way."""
 
-    orders: Orphans
-    lines: Orphans
+    unknown_orders: DataFrame
+    unknown_lines: DataFrame
+    order_count: int
+    line_count: int
+    most_options_per_line: int
 
 
 def clean_options(rows: DataFrame) -> DataFrame:
@@ -57,14 +61,23 @@ def clean_options(rows: DataFrame) -> DataFrame:
 
 
 def check_parents(options: DataFrame, accepted_lines: DataFrame) -> ParentCheck:
-    """Look up the orders and lines of all cleaned options; both frames are read twice."""
-    return ParentCheck(
-        *together(
-            options.sparkSession,
-            lambda: find_orphans(options, accepted_lines, ["order_id"]),
-            lambda: find_orphans(options, accepted_lines, LINE_KEY),
-        )
+    """Check both foreign keys of the cleaned options, reading each frame once.
+
+    Only the exceptions are kept, which are far fewer than the parents. A row without a line id
+    stands for the whole order.
+    """
+    pairs = key_census(options, accepted_lines, LINE_KEY).where("order_id IS NOT NULL")
+    subjects = "array_distinct(array(NULL, if(has_parent, NULL, lineitem_id)))"
+    keys = derive(pairs, lineitem_id=f"explode({subjects})").groupBy(*LINE_KEY)
+    counted, observation = observe(
+        keys.agg(*named(lines="count_if(has_parent)", options="max(child_rows)")),
+        order_count="count_if(lines > 0)",
+        line_count=total("lines"),
+        most_options_per_line="coalesce(max(options), 0)",
     )
+    unknown = lookup_table(counted.where("lines = 0").select(*LINE_KEY))
+    orders = unknown.where("lineitem_id IS NULL").select("order_id")
+    return ParentCheck(orders, unknown.where("lineitem_id IS NOT NULL"), **observation.get)
 
 
 def judge_option_groups(options: DataFrame, parents: ParentCheck) -> DataFrame:
@@ -73,14 +86,15 @@ def judge_option_groups(options: DataFrame, parents: ParentCheck) -> DataFrame:
     Columns beyond the six of the source must be constant, as the lineage of one snapshot is.
     """
     groups = count_copies(options, GROUP_SIZE)
-    groups = with_membership(groups, parents.orders.keys, "_order_is_unknown")
-    groups = with_membership(groups, parents.lines.keys, "_line_is_unknown")
+    groups = with_membership(groups, parents.unknown_orders, "_order_is_unknown")
+    groups = with_membership(groups, parents.unknown_lines, "_line_is_unknown")
     return judge(groups, OPTION_REASONS).drop("_order_is_unknown", "_line_is_unknown")
 
 
 def judge_options(options: DataFrame, parents: ParentCheck) -> DataFrame:
     """Every cleaned option with its number among its repeats, its codes and its status."""
-    rows = spell_out_copies(judge_option_groups(options, parents), GROUP_SIZE, OCCURRENCE)
+    groups = judge_option_groups(options, parents)
+    rows = spell_out_copies(groups, GROUP_SIZE, OCCURRENCE, parents.most_options_per_line)
     return flag(derive(rows, **{OCCURRENCE: f"int({OCCURRENCE})"}), OPTION_FLAGS)
 
 
@@ -89,6 +103,11 @@ def valid_options(options: DataFrame) -> DataFrame:
     return options.where(breaks_none(SINGLE_OPTION_REASONS))
 
 
+def accepted_options(options: DataFrame, parents: ParentCheck) -> DataFrame:
+    """The cleaned options that :func:`judge_options` accepts, without codes and numbers."""
+    return valid_options(options).join(parents.unknown_lines, LINE_KEY, "left_anti")
+
+
 def repeat_and_orphan_counts(groups: DataFrame, parents: ParentCheck) -> DataFrame:
     """One row that measures repeats and orphans, from one judged row per group of options."""
     repeated = f"{GROUP_SIZE} > 1"
@@ -102,8 +121,8 @@ def repeat_and_orphan_counts(groups: DataFrame, parents: ParentCheck) -> DataFra
             orphan_rows=total(GROUP_SIZE, orphan),
             distinct_orphan_order_ids=f"count(DISTINCT if({orphan}, order_id, NULL))",
             distinct_orphan_pairs=f"count(DISTINCT if({orphan}, order_id, NULL), lineitem_id)",
-            parent_order_count=f"{parents.orders.parent_key_count}L",
-            parent_pair_count=f"{parents.lines.parent_key_count}L",
+            parent_order_count=f"{parents.order_count}L",
+            parent_pair_count=f"{parents.line_count}L",
         )
     )
 

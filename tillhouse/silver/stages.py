@@ -57,7 +57,7 @@ def publish_options(lake: Lake, run: Run, lines: DataFrame | None = None) -> Doc
             lines = read_finished(lake, SILVER, "order_items", run.load_date)
         options = clean_options(source)
         parents = check_parents(options, lines)
-        require(parents.lines.parent_key_count > 0, "Silver holds no accepted order line")
+        require(parents.line_count > 0, "Silver holds no accepted order line")
 
         def describe(written: DataFrame) -> Document:
             groups = written.where(f"{OCCURRENCE} = 1")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.functions.text import WHITE_SPACE
-from tillhouse.operators.frames import sorted_summary
 from tillhouse.operators.guards import require
 from tillhouse.sources import files
 from tillhouse.sources.scratch import checkpoint, output_folder
@@ -39,11 +38,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -
 def save_report(
     report: DataFrame, output_dir: str | None, name: str, order: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a report to ``<output_dir>/<name>`` as CSV and return its rows, computed once.
-
-    Give an ``order`` only for a report of a fixed handful of rows; it becomes one sorted file.
-    """
-    rows = checkpoint(sorted_summary(report, *order) if order else report)
+    """Write a report to ``<output_dir>/<name>`` as CSV and return its rows, computed once."""
+    rows = checkpoint(report.orderBy(*order) if order else report)
     write_csv(rows, files.join(output_folder(rows.sparkSession, output_dir, "reports"), name))
     return rows
 

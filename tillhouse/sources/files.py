@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIERARCHICAL_SCHEMES = ("file", "hdfs", "viewfs", "abfs", "abfss")
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder or URI."""
@@ -52,6 +54,12 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name below ``parent``, and take that folder away afterwards."""
@@ -64,6 +72,11 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def can_rename_folders(uri: str) -> bool:
+    """Whether the file system has real folders, which it renames without copying their content."""
+    return uri.partition(":")[0] in _HIERARCHICAL_SCHEMES
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free, on the same file system."""
     system, location = _locate(spark, target)

@@ -7,15 +7,19 @@ then takes the place of the date's snapshot.
 import datetime
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.functions import named
+from tillhouse.functions.numbers import total
+from tillhouse.operators.frames import derive, literal_rows, no_rows, stack
 from tillhouse.operators.guards import require
 from tillhouse.sources import files
+from tillhouse.sources.schemas import ddl
 from tillhouse.sources.scratch import output_folder
 
 BRONZE = "bronze"
@@ -27,6 +31,9 @@ GOLD = "gold"
 TRIAL_LOAD_DATE = "2025-02-19"
 TRIAL_RUN_ID = "run-1"
 
+# The columns that name the runs that a row has passed through, latest stage first.
+_RUN_STAMPS = ("_gold_run_id", "_silver_run_id", "_run_id")
+
 
 def utc_now() -> str:
     """The current time as ISO 8601 text, which sorts in time order."""
@@ -87,21 +94,43 @@ class Lake:
         rows.write.mode("overwrite").parquet(path, compression="snappy")
         return self.read(layer, table, load_date, rows.schema)
 
+    def describe(self, datasets: Sequence[tuple[str, str, str]]) -> DataFrame:
+        """The rows that each layer, table and load date holds, and the run that wrote them."""
+        paths = [self.snapshot_path(*dataset) for dataset in datasets if self.has(*dataset)]
+        stamps = self.spark.read.schema(ddl(dict.fromkeys(_RUN_STAMPS, "string"))).parquet(*paths)
+        writer = f"max(coalesce({', '.join(_RUN_STAMPS)}))"
+        per_file = stamps.groupBy(*named(path="_metadata.file_path")).agg(
+            *named(row_count="count(*)", run_id=writer)
+        )
+        stored = derive(
+            per_file,
+            layer="split_part(path, '/', -4)",
+            table_name="split_part(path, '/', -3)",
+            load_date="date(right(split_part(path, '/', -2), 10))",
+        )
+        key = {"layer": "string", "table_name": "string", "load_date": "date"}
+        expected = literal_rows(self.spark, [dict(zip(key, names)) for names in datasets], ddl(key))
+        figures = named(row_count=total("row_count"), run_id="max(run_id)")
+        return stack([expected, stored]).groupBy(*key).agg(*figures)
+
     def staging(self) -> AbstractContextManager[str]:
         """A new folder for drafts, on the lake's file system, that lasts for one ``with`` block."""
         return files.temporary_folder(self.spark, files.join(self.root, "staging"))
 
-    def publish(self, layer: str, table: str, load_date: str, draft: str, schema: StructType) -> int:
+    def publish(
+        self, layer: str, table: str, load_date: str, draft: str, schema: StructType
+    ) -> int:
         """Make a staged folder the snapshot, and return the number of files that it replaced.
 
         A date's first snapshot is renamed into place, so an ordinary run writes its data once. A
-        reload overwrites. A draft that was never written stands for no rows.
+        reload is copied by the executors, and so is everything on an object store, where a rename
+        would be a copy by a single machine. A draft that was never written stands for no rows.
         """
         target = self.snapshot_path(layer, table, load_date)
         replaced = files.file_count(self.spark, target)
         if not files.exists(self.spark, draft):
             self.replace(layer, table, load_date, no_rows(self.spark, schema))
-        elif files.exists(self.spark, target):
+        elif files.exists(self.spark, target) or not files.can_rename_folders(target):
             self.replace(layer, table, load_date, self.spark.read.schema(schema).parquet(draft))
         else:
             files.move(self.spark, draft, target)

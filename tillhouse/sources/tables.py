@@ -11,6 +11,8 @@ from tillhouse.sources.schemas import SOURCE_TABLES, TABLES, ddl
 
 FILES_PER_BATCH = 1000
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table with its declared schema."""
@@ -30,6 +32,21 @@ def read_sources(
     return for_each(spark, names, lambda name: read_checked_table(spark, source_dir, name))
 
 
+def table_bytes(spark: SparkSession, source_dir: str, name: str) -> int:
+    """The size of a table's files."""
+    return files.size_in_bytes(spark, _path(source_dir, name))
+
+
+def read_documents(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of whole documents that are yet to be parsed.
+
+    They compress so well that a table of one split is much work; it is dealt out to all cores.
+    """
+    rows = read_table(spark, source_dir, name)
+    is_small = table_bytes(spark, source_dir, name) < _SPLIT_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
+
+
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -2,4 +2,7 @@
 
 Each keeps its output and its progress below one folder; starting it again with that folder
 carries on where it stopped. No row is ever too late, so none of them uses a watermark.
+
+A job ends after the files that are present. Given an ``interval`` such as "5 minutes", it keeps
+looking for new ones.
 """

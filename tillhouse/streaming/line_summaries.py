@@ -9,20 +9,20 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money_total
-from tillhouse.gold.facts import price_lines
+from tillhouse.gold.pricing import option_charges, price_lines
 from tillhouse.operators.frames import derive, stack
-from tillhouse.operators.keys import is_complete, lookup_table, one_row_per_key
+from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.keys import is_complete, one_row_per_key
 from tillhouse.operators.rules import breaks_none
 from tillhouse.registry import job
 from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
-from tillhouse.silver.options import read_clean_options, valid_options
+from tillhouse.silver.options import read_clean_options
 from tillhouse.sources import files
-from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals, output_folder
+from tillhouse.sources.scratch import checkpoint, output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
 from tillhouse.streaming.running import Ledger, start_batches
@@ -73,7 +73,7 @@ def customer_values(options: DataFrame, buckets: int = 16) -> Summary:
             "last_order_timestamp": "max(creation_time_utc)",
         },
         partition=f"pmod(xxhash64(user_id), {buckets})",
-        prepare=lambda lines: price_lines(lines, valid_options(options)),
+        prepare=lambda lines: price_lines(lines, option_charges(options)),
     )
 
 
@@ -107,12 +107,9 @@ class LiveSummary:
 
         earlier = self._ledger.before(version)
         entries = self._ledger.record(_new_entries(sightings, earlier), version)
-        changes = entries.where(f"weight <> 0 AND {is_complete(key)}")
-        changed = lookup_table(changes.select(*key).distinct())
-        affected = stack([earlier, entries]).join(changed, list(key), "left_semi")
-        taken_back = affected.where("weight = -1").select("lineitem_id")
-        standing = affected.where("weight = 1").join(taken_back, "lineitem_id", "left_anti")
-        self.table.upsert(self._summary.of(standing), changed, version)
+        changed = entries.where(f"weight <> 0 AND {is_complete(key)}").select(*key).distinct()
+        affected = rows_with_keys(stack([earlier, entries]), changed)
+        self.table.upsert(self._summary.of(_still_counted(affected)), changed, version)
 
     def _sightings(self, lines: DataFrame) -> DataFrame:
         """One ledger entry per line id, as if there had been no earlier batch."""
@@ -129,11 +126,12 @@ def daily_sales_stream(
     source_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep daily item sales per location current as lines arrive, late and repeated ones too."""
     lines = stream_table(spark, source_dir, "order_items", files_per_batch)
     sales = LiveSummary(lines, DAILY_SALES, output_folder(spark, output_dir, "live-sales"))
-    sales.start().awaitTermination()
+    sales.start(interval).awaitTermination()
     return sales.table.read()
 
 
@@ -143,25 +141,25 @@ def customer_value_stream(
     source_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep every customer's lifetime value and last order current as lines arrive."""
     lines = stream_table(spark, source_dir, "order_items", files_per_batch)
     summary = customer_values(read_clean_options(spark, source_dir))
     values = LiveSummary(lines, summary, output_folder(spark, output_dir, "live-customers"))
-    values.start().awaitTermination()
+    values.start(interval).awaitTermination()
     return values.table.read()
 
 
 def _new_entries(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The sightings of ids that are new, and a reversal for each counted line that recurs.
+    """The sightings of ids that are new, and a reversal for each counted line that recurs."""
+    sightings = checkpoint(sightings)
+    known = checkpoint(rows_with_keys(earlier, sightings.select("lineitem_id")))
+    reversals = derive(_still_counted(known), weight="-1")
+    entries = stack([sightings.join(known, "lineitem_id", "left_anti"), reversals])
+    return entries.sortWithinPartitions("lineitem_id")
 
-    Entries are sorted by id, so that the batch's id range lets Parquet skip most of the ledger
-    wherever ids grow with time.
-    """
-    sightings, ids = checkpoint_with_totals(sightings, low="min(lineitem_id)", high="max(lineitem_id)")
-    in_range = earlier.where(F.col("lineitem_id").between(ids["low"], ids["high"]))
-    arrived = lookup_table(sightings.select("lineitem_id"))
-    known = checkpoint(in_range.join(arrived, "lineitem_id", "left_semi"))
-    counted = known.where("weight = 1").join(known.where("weight = -1"), "lineitem_id", "left_anti")
-    entries = [sightings.join(known, "lineitem_id", "left_anti"), derive(counted, weight="-1")]
-    return stack(entries).sortWithinPartitions("lineitem_id")
+
+def _still_counted(entries: DataFrame) -> DataFrame:
+    reversals = entries.where("weight = -1")
+    return entries.where("weight = 1").join(reversals, "lineitem_id", "left_anti")

@@ -40,11 +40,12 @@ def order_quality_stream(
     source_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Route the lines that have arrived, then count both outputs per order date and status."""
     folder = output_folder(spark, output_dir, "line-quality")
     routed = route_lines(stream_table(spark, source_dir, "order_items", files_per_batch))
-    start_routing(routed, folder).awaitTermination()
+    start_routing(routed, folder, interval).awaitTermination()
     stored = spark.read.schema(routed.schema).parquet(files.join(folder, "lines"))
     return stored.groupBy(*named(order_date=ORDER_DATE, quality_status=STATUS)).agg(
         *named(

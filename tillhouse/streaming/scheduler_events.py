@@ -9,6 +9,7 @@ from tillhouse.operators.frames import derive, literal_rows, stack
 from tillhouse.registry import job
 from tillhouse.silver.dates import per_day_lookup
 from tillhouse.sources import files
+from tillhouse.sources.event_files import read_event_files
 from tillhouse.sources.scratch import observe, output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
@@ -17,10 +18,12 @@ from tillhouse.streaming.running import Ledger, start, start_batches
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def start_alerts(alerts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of alerts to ``<folder>/alerts`` as JSON records, each exactly once."""
-    writer = alerts.writeStream.format("json").options(**_JSON_TIMES)
-    return start(writer.option("path", files.join(folder, "alerts")), folder, interval)
+def write_alerts(events: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+    """Append a stream's failures to ``<folder>/alerts`` as JSON, each once; return all alerts."""
+    alerts, path = failure_alerts(events), files.join(folder, "alerts")
+    writer = alerts.writeStream.format("json").options(**_JSON_TIMES, path=path)
+    start(writer, folder, interval).awaitTermination()
+    return events.sparkSession.read.options(**_JSON_TIMES).json(path, schema=alerts.schema)
 
 
 class LiveOutcomeCounts:
@@ -59,12 +62,19 @@ def failure_alert_stream(
     source_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Write an alert for every new failure of a workflow job or the crawler; return all alerts."""
-    folder = output_folder(spark, output_dir, "failure-alerts")
-    alerts = failure_alerts(stream_table(spark, source_dir, "job_events", files_per_batch))
-    start_alerts(alerts, folder).awaitTermination()
-    return spark.read.schema(alerts.schema).options(**_JSON_TIMES).json(files.join(folder, "alerts"))
+    events = stream_table(spark, source_dir, "job_events", files_per_batch)
+    return write_alerts(events, output_folder(spark, output_dir, "failure-alerts"), interval)
+
+
+@job
+def watch_event_files(
+    spark: SparkSession, events_dir: str, output_dir: str, interval: str | None = None
+) -> DataFrame:
+    """Write the failure alerts straight from a folder into which the scheduler delivers JSON."""
+    return write_alerts(read_event_files(spark.readStream, events_dir), output_dir, interval)
 
 
 @job
@@ -73,9 +83,10 @@ def job_failure_counts_stream(
     source_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep daily counts of job outcomes current, counting redelivered events once."""
     events = stream_table(spark, source_dir, "job_events", files_per_batch)
     counts = LiveOutcomeCounts(events, output_folder(spark, output_dir, "job-outcomes"))
-    counts.start().awaitTermination()
+    counts.start(interval).awaitTermination()
     return counts.table.read()
