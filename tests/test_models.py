@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import recompute, tuples
-from tests.rows import line, write_source
+from tests.rows import NOON, line, write_source
 from tillhouse.cross_checks import with_definitions
 from tillhouse.gold.customers import read_purchases
 from tillhouse.models.customer_clusters import rfm_customer_clusters, with_clusters
@@ -104,6 +104,19 @@ def test_the_forecast_beats_the_mean_of_recent_weekdays(spark, source, orders):
     assert errors.forecast_revenue < 0.95 * errors.baseline_revenue
 
 
+def test_a_steady_rhythm_is_carried_on_past_an_event_and_for_a_new_location(spark):
+    def usual(day):
+        return 400 if day.weekday() == 4 else 100
+
+    past = [NOON.date() - timedelta(age) for age in range(200)]
+    sales = [("old", day, 10**7 if day == past[9] else usual(day)) for day in past]
+    sales += [("new", day, usual(day)) for day in past[:7]]
+    days = spark.createDataFrame(sales, "restaurant_id string, order_date date, revenue int")
+    rows = forecast(days, NOON.date(), 2).collect()
+    assert len(rows) == 28
+    assert all(revenue == pytest.approx(usual(day), rel=0.01) for _, day, revenue in rows)
+
+
 def test_clusters_are_settled_and_tighter_than_the_monetary_scores(spark, source):
     found = numbers(rfm_customer_clusters(spark, source), "user_id")
     scores = exact(source, "SELECT * FROM customer_rfm_scores").set_index("user_id").sort_index()

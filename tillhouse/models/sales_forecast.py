@@ -6,6 +6,7 @@ a small location's forecast, and aims at the typical day rather than the mean.
 
 from datetime import date, timedelta
 from itertools import accumulate
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,13 @@ from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive, stack
 from tillhouse.registry import job
 
-HISTORY_WEEKS = 26
+HISTORY_DAYS = 26 * 7
 HALF_LIFE_DAYS = 21
 BASELINE_WEEKS = 4
 
+# A day with this many times the chain's usual activity is an event and is not learned from.
+EXCEPTIONAL_ACTIVITY = 3
+
 
 def location_days(orders: DataFrame) -> DataFrame:
     """The ``revenue`` of every location on every date with an order."""
@@ -30,14 +34,13 @@ def location_days(orders: DataFrame) -> DataFrame:
 
 def forecast(days: DataFrame, cutoff: date | None, weeks: int) -> DataFrame:
     """The revenue to expect on each day after the cutoff, for every location known by then."""
-    window = 7 * HISTORY_WEEKS
     history = _aged(days, cutoff).where("age >= 0")
-    rhythm = _weekly_rhythm(history.where(f"age < {window}"))
+    rhythm, weights = _rhythm_and_weights(history)
 
     # Days without orders count as 0, but only from a location's first order on.
-    weights = accumulate(0.5 ** (age / HALF_LIFE_DAYS) * rhythm[age % 7] for age in range(window))
-    weighted = f"if(age < {window}, sqrt(revenue) * pow(0.5D, age / {HALF_LIFE_DAYS}), 0D)"
-    exposure = f"{doubles(weights)}[least(max(age), {window - 1})]"
+    exposures = accumulate(weight * rhythm[age % 7] for age, weight in enumerate(weights))
+    exposure = f"{doubles(exposures)}[least(max(age), {HISTORY_DAYS - 1})]"
+    weighted = f"sqrt(revenue) * get({doubles(weights)}, age)"
     level = f"coalesce(try_divide({repeatable_sum(weighted)}, {exposure}), 0D)"
 
     levels = history.groupBy("restaurant_id").agg(*named(level=level))
@@ -80,7 +83,15 @@ def _aged(days: DataFrame, cutoff: date | None) -> DataFrame:
     return derive(days, age=f"datediff({date_literal(cutoff)}, order_date)")
 
 
-def _weekly_rhythm(history: DataFrame) -> list[float]:
-    """The chain's seven weekday weights, indexed by a day's age modulo 7."""
-    sums = [repeatable_sum(f"if(age % 7 = {day}, sqrt(revenue), 0D)") for day in range(7)]
-    return [weight or 0.0 for weight in history.selectExpr(*sums).first()]
+def _rhythm_and_weights(history: DataFrame) -> tuple[list[float], list[float]]:
+    """The chain's activity by a day's age modulo 7, and how much each age counts for a level."""
+    per_day = history.where(f"age < {HISTORY_DAYS}").groupBy("age")
+    activity = dict(per_day.agg(*named(activity=repeatable_sum("sqrt(revenue)"))).collect())
+    limit = EXCEPTIONAL_ACTIVITY * median(activity.values() or [0])
+    ordinary = [age for age in range(HISTORY_DAYS) if activity.get(age, 0) <= limit]
+    rhythm = [
+        fmean([activity.get(age, 0) for age in ordinary if age % 7 == day] or [limit])
+        for day in range(7)
+    ]
+    weights = [(age in ordinary) * 0.5 ** (age / HALF_LIFE_DAYS) for age in range(HISTORY_DAYS)]
+    return rhythm, weights

@@ -1,10 +1,10 @@
-"""Sales by item category, which only the line grain can tell."""
+"""Sales by item and category, which only the line grain can tell."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named, quoted
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.numbers import money_total, percent, total
+from tillhouse.functions.numbers import money_total, percent, rounded_percent, rounded_ratio, total
 from tillhouse.gold.pricing import read_priced_lines
 from tillhouse.operators.frames import derive, literal_rows, stack
 from tillhouse.registry import job
@@ -47,6 +47,21 @@ def location_category_cube(lines: DataFrame) -> DataFrame:
     )
 
 
+def item_figures(lines: DataFrame) -> DataFrame:
+    """Per menu item: what it earns, how often a paid option goes with it, and its last sale."""
+    return lines.groupBy("item_category", "item_name").agg(
+        *named(
+            line_count="count(*)",
+            units_sold="sum(item_quantity)",
+            total_revenue=money_total("line_revenue"),
+            option_revenue=money_total("option_revenue"),
+            revenue_per_unit=rounded_ratio("sum(line_revenue)", "sum(item_quantity)"),
+            paid_option_percent=rounded_percent("count_if(option_revenue > 0)", "count(*)"),
+            last_sold_date="max(order_date)",
+        )
+    )
+
+
 @job
 def category_platform_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales of each category on each ordering platform, with its share of the month."""
@@ -57,3 +72,9 @@ def category_platform_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by location and category, with subtotals that count orders and customers once."""
     return location_category_cube(read_priced_lines(spark, source_dir))
+
+
+@job
+def menu_item_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and the uptake of paid options for every item on the menu."""
+    return item_figures(read_priced_lines(spark, source_dir))
