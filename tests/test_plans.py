@@ -5,11 +5,13 @@ import re
 import pytest
 
 from tests.compare import assert_same_rows, plan_of, recompute, tuples
-from tests.rows import line, option, write_source
+from tests.rows import frame_of, line, option, write_source
 from tillhouse.cross_checks import cross_check
 from tillhouse.gold import pricing
+from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import CROWD
 from tillhouse.registry import source_folder_jobs
+from tillhouse.silver.lines import judge_lines
 
 JOBS = source_folder_jobs()
 
@@ -83,3 +85,26 @@ def test_a_report_reads_no_column_that_neither_it_nor_a_rule_needs(spark, awkwar
 def test_the_chosen_snapshots_are_filtered_in_the_scan(spark, awkward_dir):
     plan = plan_of(JOBS["latest_snapshot_sales"](spark, awkward_dir))
     assert "PushedFilters: [In(load_date" in plan
+
+
+@pytest.mark.parametrize("hot_id", ["'replayed'", "NULL"])
+def test_the_rows_of_a_hot_line_id_are_split_among_tasks(spark, settings, hot_id):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    copies = frame_of(spark, "order_items", [line("a")] * 8)
+    numbered = copies.selectExpr("*", "explode(sequence(1, 5000)) AS number")
+    lines = derive(numbered, lineitem_id=f"if(number % 20 > 0, {hot_id}, string(number))")
+    judged = judge_lines(lines)
+    assert len(judged.collect()) == 40_000
+    assert "SortMergeJoin(skew=true)" in plan_of(judged)
+
+
+@pytest.mark.parametrize(("limit", "broadcasts"), [("33554432", 1), ("1000", 0)])
+def test_only_a_small_calendar_is_broadcast(spark, settings, awkward_dir, limit, broadcasts):
+    settings({"spark.tillhouse.broadcastLimitBytes": limit})
+    plan = plan_of(JOBS["gold_fact_order_line"](spark, awkward_dir))
+    assert plan.count("BroadcastExchange") == broadcasts

@@ -16,7 +16,7 @@ from tillhouse.plans import operations
 from tillhouse.plans.daily import DailyWorkflow, describe_lake, unfinished_stages
 from tillhouse.plans.recovery_drill import LakeWithOutage, Outage
 from tillhouse.reports.export import BUSINESS_REPORTS, export_reports
-from tillhouse.sources.control import STAGES, stage_history
+from tillhouse.sources.control import STAGES, StageRecord, is_half_written, stage_history
 from tillhouse.sources.lake import BRONZE, GOLD, Lake, Run
 from tillhouse.sources.schemas import ORDER_ITEMS
 from tillhouse.sources.tables import read_sources
@@ -137,6 +137,25 @@ def test_a_crash_in_gold_hides_the_date_until_it_is_resumed(spark, lake, tmp_pat
     assert unfinished_stages(lake, MONDAY) == STAGES[1:]
 
 
+def test_only_a_later_success_clears_a_half_written_stage(lake, tmp_path):
+    with pytest.raises(Outage), StageRecord(lake, GOLD, Run(MONDAY, "same")) as record:
+        record.begin_replacing()
+        raise Outage
+    with pytest.raises(CheckFailed), StageRecord(lake, GOLD, Run(MONDAY, "same")):
+        raise CheckFailed
+    assert is_half_written(lake, GOLD, MONDAY)
+
+    # A document that was cut off, made up for this test.
+    folder = tmp_path / "lake" / "control" / GOLD / f"load_date={TUESDAY}" / "run_id=cut"
+    folder.mkdir(parents=True)
+    (folder / "summary.json").write_text('{"status": "SUCC')
+    assert is_half_written(lake, GOLD, TUESDAY)
+
+    for load_date in (MONDAY, TUESDAY):
+        StageRecord(lake, GOLD, Run(load_date, "again")).succeed()
+        assert not is_half_written(lake, GOLD, load_date)
+
+
 def test_gold_that_fails_a_check_leaves_the_earlier_snapshot(spark, lake, tmp_path, monkeypatch):
     operations.load_lake(spark, lake.root, source(tmp_path / "good", line("a")), MONDAY, "good")
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import tillhouse
 from tillhouse.errors import CheckFailed
 from tillhouse.registry import all_jobs
-from tillhouse.session import cluster_session
+from tillhouse.session import job_session
 
 ROWS_SHOWN = 50
 
@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save_to")
     try:
-        result = all_jobs()[name](cluster_session(f"tillhouse {name}"), **options)
+        result = all_jobs()[name](job_session(f"tillhouse {name}"), **options)
     except CheckFailed as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1

@@ -34,7 +34,8 @@ def take_in_files(
     """Collect a folder's CSV files, each whole, in the table of delivered files.
 
     A file's name begins with that of its table. The ``manifest`` is a CSV file, kept elsewhere,
-    in which the sender gives each ``file_name`` its ``expected_rows``.
+    in which the sender gives each ``file_name`` its ``expected_rows``; one that was announced
+    but not delivered is taken in as empty.
     """
     if manifest:
         listed = read_extract(spark, manifest).groupBy("file_name")
@@ -42,11 +43,10 @@ def take_in_files(
     else:
         declared = no_rows(spark, "file_name string, expected_rows bigint")
     whole = spark.read.text(csv_dir, wholetext=True, pathGlobFilter="*.csv")
-    delivered = derive(
-        whole.select("_metadata.file_name", *named(content="value")),
-        source_table=first_label(
-            {table: f"startswith(file_name, '{table}')" for table in SOURCE_TABLES}, "unknown"
-        ),
-    )
-    rows = delivered.join(declared, "file_name", "left").select(*TABLES["extract_files"])
+    named_after = {table: f"startswith(file_name, '{table}')" for table in SOURCE_TABLES}
+    rows = derive(
+        whole.select("_metadata.file_name", "value").join(declared, "file_name", "full"),
+        source_table=first_label(named_after, "unknown"),
+        content="coalesce(value, '')",
+    ).select(*TABLES["extract_files"])
     return write_and_read(rows, files.join(output_dir, "extract_files.parquet")).drop("content")

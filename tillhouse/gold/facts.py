@@ -7,9 +7,10 @@ from tillhouse.functions.dates import calendar_fields
 from tillhouse.functions.numbers import money, subtotal
 from tillhouse.gold.pricing import option_totals, read_priced_lines
 from tillhouse.operators.frames import derive
+from tillhouse.operators.joins import stored_lookup
 from tillhouse.operators.rules import FLAG_CODES, flag
 from tillhouse.registry import job
-from tillhouse.silver.dates import per_day_lookup, read_accepted_dates
+from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import LINE_FLAGS, ORDER_DATE
 from tillhouse.silver.options import LINE_KEY
 
@@ -60,7 +61,7 @@ def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the calendar columns of ``order_date``; outside the accepted dates it is no holiday."""
     holidays = dates.selectExpr("date_key AS order_date", "is_holiday", "holiday_name")
     return derive(
-        rows.join(per_day_lookup(holidays), "order_date", "left"),
+        rows.join(stored_lookup(holidays), "order_date", "left"),
         **_DATE_PARTS,
         date_dimension_match="is_holiday IS NOT NULL",
         is_holiday="is_holiday IS TRUE",

@@ -22,7 +22,7 @@ HISTORY_DAYS = 26 * 7
 HALF_LIFE_DAYS = 21
 BASELINE_WEEKS = 4
 
-# A day with this many times the chain's usual activity is an event and is not learned from.
+# A day with this many times its weekday's usual activity is an event and is not learned from.
 EXCEPTIONAL_ACTIVITY = 3
 
 
@@ -87,11 +87,12 @@ def _rhythm_and_weights(history: DataFrame) -> tuple[list[float], list[float]]:
     """The chain's activity by a day's age modulo 7, and how much each age counts for a level."""
     per_day = history.where(f"age < {HISTORY_DAYS}").groupBy("age")
     activity = dict(per_day.agg(*named(activity=repeatable_sum("sqrt(revenue)"))).collect())
-    limit = EXCEPTIONAL_ACTIVITY * median(activity.values() or [0])
-    ordinary = [age for age in range(HISTORY_DAYS) if activity.get(age, 0) <= limit]
-    rhythm = [
-        fmean([activity.get(age, 0) for age in ordinary if age % 7 == day] or [limit])
-        for day in range(7)
-    ]
-    weights = [(age in ordinary) * 0.5 ** (age / HALF_LIFE_DAYS) for age in range(HISTORY_DAYS)]
+    rhythm, weights = [], [0.0] * HISTORY_DAYS
+    for weekday in range(7):
+        days = {age: activity.get(age, 0) for age in range(weekday, HISTORY_DAYS, 7)}
+        usual = median(list(filter(None, days.values())) or [0])
+        ordinary = [age for age in days if days[age] <= EXCEPTIONAL_ACTIVITY * usual]
+        rhythm.append(fmean(days[age] for age in ordinary))
+        for age in ordinary:
+            weights[age] = 0.5 ** (age / HALF_LIFE_DAYS)
     return rhythm, weights

@@ -13,8 +13,12 @@ from tillhouse.functions import named
 
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns, given as SQL expressions."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    """Add or replace columns, given as SQL expressions over the present ones."""
+    columns = {name: f"`{name}`" for name in rows.columns}
+    derived = {name: f"{text} AS `{name}`" for name, text in expressions.items()}
+    if columns.keys().isdisjoint(derived):
+        return rows.selectExpr("*", *derived.values())
+    return rows.selectExpr(*(columns | derived).values())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,12 +1,15 @@
 """Joins whose strategy follows from a measurement of the data, not from a guess."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
+from tillhouse.sources import files
 from tillhouse.sources.scratch import checkpoint_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
@@ -16,6 +19,7 @@ CROWD = 10_000
 
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _BYTES_PER_CELL = 24
+_COMPRESSION_ALLOWANCE = 100
 _SIGHTINGS_OF_A_CROWD = 10
 
 
@@ -28,6 +32,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return _measured(rows)[0]
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Like :func:`lookup_table` for part of a stored table, measured by its files without a job."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    sizes = accumulate(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    limit = _broadcast_limit(spark) / _COMPRESSION_ALLOWANCE
+    return F.broadcast(rows) if paths and all(size <= limit for size in sizes) else rows
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values occur in ``keys``, which are far fewer.
 
@@ -74,5 +86,9 @@ def _measured(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, A
     widths = [str(_BYTES_PER_CELL * len(rows.columns))]
     widths += [f"coalesce(octet_length({name}), 0)" for name in texts]
     table, seen = checkpoint_with_totals(rows, bytes=total(" + ".join(widths)), **totals)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if seen["bytes"] <= limit else table.hint("merge"), seen
+    is_small = seen["bytes"] <= _broadcast_limit(rows.sparkSession)
+    return F.broadcast(table) if is_small else table.hint("merge"), seen
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -8,10 +8,11 @@ from tillhouse.functions.numbers import money_total, percent, ratio, rounded_per
 from tillhouse.functions.text import short_label
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive
+from tillhouse.operators.joins import stored_lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.registry import job
 from tillhouse.reports.sales import ORDER_FIGURES
-from tillhouse.silver.dates import per_day_lookup, read_accepted_dates
+from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.sources.scratch import checkpoint
 
 _DAY_TYPES = {"HOLIDAY": "is_holiday", "WEEKEND": "is_weekend", "WEEKDAY": "true"}
@@ -83,12 +84,12 @@ def sales_by_day_type(orders: DataFrame, dates: DataFrame) -> DataFrame:
 
     # One aggregate per type gives a location its rows also for the types on which it sold nothing.
     sales = (
-        orders.join(per_day_lookup(days), "order_date")
+        orders.join(stored_lookup(days), "order_date")
         .groupBy("restaurant_id")
         .agg(*named(types=f"array({', '.join(map(figures, _DAY_TYPES))})"))
         .selectExpr("restaurant_id", "inline(types) AS (day_type, order_count, total_revenue)")
     )
-    return sales.join(F.broadcast(day_counts), "day_type").selectExpr(
+    return sales.join(stored_lookup(day_counts), "day_type").selectExpr(
         "restaurant_id",
         "day_type",
         "calendar_days",

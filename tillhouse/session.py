@@ -1,42 +1,52 @@
 """Builds a Spark session with the settings that suit the library's jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they keep large and skewed runs healthy.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# No result depends on any of these settings. The first group is fixed when Spark starts.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A workflow generates several hundred classes, and every stream would compile its own again.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.driver.host": "127.0.0.1",
+    "spark.driver.bindAddress": "127.0.0.1",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
-def cluster_session(app_name: str = "tillhouse") -> SparkSession:
-    """A session whose master, sizing and shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def job_session(app_name: str) -> SparkSession:
+    """The session that ``spark-submit`` describes, or a local one if Python was run directly."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
+    return _open(SparkSession.builder.appName(app_name))
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A single-machine session for development and tests."""
-    local_settings = {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.driver.host": "127.0.0.1",
-        "spark.driver.bindAddress": "127.0.0.1",
-        "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tillhouse")
-        .config(map={**RECOMMENDED_SETTINGS, **local_settings, **(settings or {})})
-        .getOrCreate()
-    )
+    """A single-machine session for small data, development and tests."""
+    chosen = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores, **(settings or {})}
+    return _open(SparkSession.builder.master(f"local[{cores}]").config(map=chosen))
+
+
+def _open(builder: SparkSession.Builder) -> SparkSession:
+    """Start the session; a default applies only where the user has chosen nothing."""
+    spark = builder.config(map=_STARTUP_SETTINGS).getOrCreate()
+    for name in _DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _DEFAULTS[name])
+    return spark

@@ -1,12 +1,11 @@
 """Cleaning and quality rules for the calendar table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import derive
-from tillhouse.operators.joins import with_membership
+from tillhouse.operators.joins import stored_lookup, with_membership
 from tillhouse.operators.keys import sole_rows
 from tillhouse.operators.rules import breaks_none, judge, without
 from tillhouse.sources.tables import read_table
@@ -32,11 +31,6 @@ DATE_REASONS = {
 }
 
 
-def per_day_lookup(days: DataFrame) -> DataFrame:
-    """Broadcast a frame with at most one row per date: the calendar bounds it, not the orders."""
-    return F.broadcast(days)
-
-
 def clean_dates(rows: DataFrame) -> DataFrame:
     """Trim the two names; only an empty holiday name becomes null."""
     return derive(rows, day_of_week="trim(day_of_week)", holiday_name=cleaned("holiday_name"))
@@ -45,7 +39,7 @@ def clean_dates(rows: DataFrame) -> DataFrame:
 def judge_dates(dates: DataFrame) -> DataFrame:
     """Every cleaned calendar row with its reason codes and status."""
     repeated = dates.groupBy("date_key").count().where("count > 1").drop("count")
-    marked = with_membership(dates, per_day_lookup(repeated), "_is_repeated")
+    marked = with_membership(dates, stored_lookup(repeated), "_is_repeated")
     return judge(marked, DATE_REASONS).drop("_is_repeated")
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.numbers import PRICE
 from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import derive
-from tillhouse.operators.joins import with_membership
+from tillhouse.operators.joins import stored_lookup, with_membership
 from tillhouse.operators.keys import sole_rows, with_repeat_mark
 from tillhouse.operators.rules import breaks_none, flag, judge, without
-from tillhouse.silver.dates import per_day_lookup
 from tillhouse.sources.schemas import ORDER_ITEMS, text_columns
 from tillhouse.sources.tables import read_table
 
@@ -61,7 +60,7 @@ def judge_lines(lines: DataFrame, *snapshot: str) -> DataFrame:
 
 def flag_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the order date, whether the accepted ``dates`` cover it, and the warning flags."""
-    known = per_day_lookup(dates.selectExpr("date_key AS _order_date"))
+    known = stored_lookup(dates.selectExpr("date_key AS _order_date"))
     dated = with_membership(derive(lines, _order_date=ORDER_DATE), known, "_date_dimension_match")
     return flag(dated, LINE_FLAGS)
 

@@ -2,10 +2,10 @@
 
 A stage writes ``INCOMPLETE`` before it touches any output and turns that into ``SUCCEEDED`` as
 its last act, so a crash in between can be told from storage alone. ``FAILED`` means that the
-stage stopped before touching anything.
+stage stopped while its output was whole.
 """
 
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +32,18 @@ class StageRecord:
 
     def __init__(self, lake: Lake, stage: str, run: Run):
         self.lake, self.stage, self.run = lake, stage, run
-        self._replacing = False
 
-    def __enter__(self) -> "StageRecord":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is not None and not self._replacing:
-            self._write(FAILED, error=str(error))
+        if error is not None:
+            is_damaged = is_half_written(self.lake, self.stage, self.run.load_date)
+            self._write(INCOMPLETE if is_damaged else FAILED, error=str(error))
 
     def begin_replacing(self) -> None:
         """Record that the checks have passed and output is about to change."""
         self._write(INCOMPLETE)
-        self._replacing = True
 
     def succeed(self, **details: Any) -> Document:
         """Record that all output is in place, with the figures that describe it."""
@@ -69,14 +68,19 @@ class StageRecord:
 def stage_history(lake: Lake, stage: str, load_date: str) -> list[Document]:
     """The documents of all runs of one stage for one date, oldest first.
 
-    A document that was cut off while being written counts as an incomplete, latest attempt.
+    A document that was cut off while being written counts as an incomplete attempt.
     """
-    folder = _folder(lake, stage, load_date)
-    cut_off = {"status": INCOMPLETE, "run_id": None, "completed_at_utc": utc_now()}
-    documents = [
-        files.read_json(lake.spark, files.join(folder, run, _FILE_NAME)) or cut_off
-        for run in files.children(lake.spark, folder)
-    ]
+    spark, folder = lake.spark, _folder(lake, stage, load_date)
+
+    def read(path: str) -> Document:
+        return files.read_json(spark, path) or {
+            "status": INCOMPLETE,
+            "run_id": None,
+            "completed_at_utc": files.modified_at(spark, path).isoformat(timespec="microseconds"),
+        }
+
+    paths = (files.join(folder, run, _FILE_NAME) for run in files.children(spark, folder))
+    documents = [read(path) for path in paths if files.exists(spark, path)]
     return sorted(documents, key=lambda document: document["completed_at_utc"])
 
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    system, location = _locate(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name below ``parent``, and take that folder away afterwards."""

@@ -1,7 +1,6 @@
 """A Parquet table that jobs update in place, one version at a time."""
 
 from collections.abc import Callable, Collection, Mapping
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +23,25 @@ class StoredTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None
     ):
-        """``partition`` is an expression with a bounded number of values, such as the month."""
+        """Open the table at its latest version.
+
+        ``partition`` is an expression with a bounded number of values, such as the month.
+        """
         self._spark, self._path, self._partition = spark, path, partition
         self._empty = no_rows(spark, schema)
+        self._version, self._sides = self._last_commit()
 
     def is_new(self) -> bool:
         """Whether no version has been committed yet."""
-        return not self._last_commit()["version"]
+        return not self._version
 
     def has_applied(self, version: str) -> bool:
         """Whether this version, or a later one, is committed."""
-        return self._last_commit()["version"] >= version
+        return self._version >= version
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._last_commit()["sides"])
+        return self._read(self._sides)
 
     def write(
         self, rows: DataFrame, version: str, audit: Callable[[DataFrame], None] | None = None
@@ -54,7 +57,7 @@ class StoredTable:
 
         Only the partitions of these keys are read and rewritten.
         """
-        sides = self._last_commit()["sides"]
+        sides = self._sides
         touched = self._partitions_of(keys) if sides else ()
         stored = self._read({part: side for part, side in sides.items() if part in touched})
         written = self._write_spare(stack([stored.join(keys, keys.columns, "left_anti"), rows]))
@@ -73,7 +76,7 @@ class StoredTable:
 
     def _write_spare(self, rows: DataFrame) -> dict[str, str]:
         """Write each partition of the rows to its spare folder; return the sides that were used."""
-        on_side_a = [part for part, side in self._last_commit()["sides"].items() if side == "a"]
+        on_side_a = [part for part, side in self._sides.items() if side == "a"]
         placed = self._with_partition(rows.to(self._empty.schema))
         if self._partition:
             placed = placed.hint("rebalance", "part")
@@ -86,9 +89,11 @@ class StoredTable:
     def _commit(self, version: str, sides: Mapping[str, str]) -> None:
         path = files.join(self._path, "commits", f"{version}.json")
         files.write_json(self._spark, path, {"version": version, "sides": sides})
+        self._version, self._sides = version, sides
 
-    def _last_commit(self) -> dict[str, Any]:
+    def _last_commit(self) -> tuple[str, Mapping[str, str]]:
         folder = files.join(self._path, "commits")
         names = reversed(files.children(self._spark, folder))
         commits = (files.read_json(self._spark, files.join(folder, name)) for name in names)
-        return next(filter(None, commits), {"version": "", "sides": {}})
+        latest = next(filter(None, commits), {"version": "", "sides": {}})
+        return latest["version"], latest["sides"]

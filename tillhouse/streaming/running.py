@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.frames import no_rows
 from tillhouse.sources import files
@@ -38,15 +38,14 @@ class Ledger:
 
     def before(self, version: str) -> DataFrame:
         """The entries of all earlier batches."""
-        return self._read([v for v in files.children(self._spark, self._folder) if v < version])
+        if not files.exists(self._spark, self._folder):
+            return no_rows(self._spark, self._schema)
+        schema = StructType([*self._schema, StructField("batch", LongType())])
+        entries = self._spark.read.schema(schema).parquet(self._folder)
+        return entries.where(entries.batch < int(version)).drop("batch")
 
     def record(self, entries: DataFrame, version: str) -> DataFrame:
         """Write one batch's entries and return them as stored."""
-        entries.write.mode("overwrite").parquet(files.join(self._folder, version))
-        return self._read([version])
-
-    def _read(self, versions: list[str]) -> DataFrame:
-        if not versions:
-            return no_rows(self._spark, self._schema)
-        paths = [files.join(self._folder, version) for version in versions]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        path = files.join(self._folder, f"batch={version}")
+        entries.write.mode("overwrite").parquet(path)
+        return self._spark.read.schema(self._schema).parquet(path)

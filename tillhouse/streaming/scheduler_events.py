@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.monitoring.events import daily_outcomes, failure_alerts, job_outcomes
 from tillhouse.operators.frames import derive, literal_rows, stack
 from tillhouse.registry import job
-from tillhouse.silver.dates import per_day_lookup
 from tillhouse.sources import files
 from tillhouse.sources.event_files import read_event_files
 from tillhouse.sources.scratch import observe, output_folder
@@ -53,7 +52,7 @@ class LiveOutcomeCounts:
         earlier = ledger.before(version).where(F.col("event_date").isin(dates))
         counts = daily_outcomes(stack([earlier, new]).distinct())
         keys = literal_rows(spark, [{"event_date": day} for day in dates], "event_date date")
-        self.table.upsert(counts, per_day_lookup(keys), version)
+        self.table.upsert(counts, keys, version)
 
 
 @job
