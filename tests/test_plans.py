@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, plan_of, recompute, tuples
 from tests.rows import frame_of, line, option, write_source
 from tillhouse.cross_checks import cross_check
+from tillhouse.deliveries import pieces
 from tillhouse.gold import pricing
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import CROWD
@@ -67,6 +68,24 @@ def test_a_crowded_line_id_loses_no_row(spark, crowded_dir, name):
     assert_agrees_with_sql(spark, name, crowded_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_extract_read",
+        "load_file_preparation",
+        "load_ready_order_items",
+        "source_file_inventory",
+    ],
+)
+@pytest.mark.parametrize(("large_bytes", "piece_records"), [(0, 1), (90, 3)])
+def test_files_cut_into_pieces_are_still_judged_whole(
+    spark, monkeypatch, awkward_dir, name, large_bytes, piece_records
+):
+    monkeypatch.setattr(pieces, "LARGE_FILE_BYTES", large_bytes)
+    monkeypatch.setattr(pieces, "RECORDS_PER_PIECE", piece_records)
+    assert_agrees_with_sql(spark, name, awkward_dir)
+
+
 def test_lines_are_shuffled_once_for_both_the_id_check_and_their_options(spark, awkward_dir):
     keys = shuffle_keys(pricing.read_priced_lines(spark, awkward_dir))
     assert keys == ["lineitem_id", "lineitem_id", "lineitem_id, order_id"]

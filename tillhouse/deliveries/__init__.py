@@ -1,5 +1,4 @@
 """Delivered CSV files, each held whole in one row: strict reading, inventory and load copies.
 
-A file is judged as a unit, so it is parsed where it lies and no record is shuffled. For a single
-extract too large for one cell, see :mod:`tillhouse.deliveries.intake`.
+For a single extract too large for one cell, see :mod:`tillhouse.deliveries.intake`.
 """

@@ -2,41 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.deliveries.reading import IS_READABLE, read_delivered
+from tillhouse.deliveries.pieces import IS_FIRST_PIECE, cut_pieces
+from tillhouse.deliveries.reading import IS_READABLE, parse_files
 from tillhouse.functions import first_label, named, quoted
+from tillhouse.functions.numbers import total
 from tillhouse.functions.text import without_white_space
 from tillhouse.operators.frames import derive
+from tillhouse.operators.joins import lookup_table
+from tillhouse.operators.repeats import count_copies
 from tillhouse.registry import job
 from tillhouse.sources.csv_files import save_report
 from tillhouse.sources.schemas import SOURCE_TABLES
+from tillhouse.sources.tables import read_documents
 
 
-def take_inventory(parsed: DataFrame) -> DataFrame:
+def take_inventory(delivered: DataFrame) -> DataFrame:
     """One row per file; of an unreadable one only the size and checksum are known."""
+    identity = {"size_bytes": "bigint(octet_length(content))", "sha256": "sha2(content, 256)"}
+    files = _with_repeats(parse_files(derive(delivered, **identity)))
+
     cases = (f"WHEN '{name}' THEN array({quoted(SOURCE_TABLES[name])})" for name in SOURCE_TABLES)
-    stripped_fields = f"transform(fields, field -> {without_white_space('field')})"
-    compared = derive(
-        parsed,
-        expected=f"CASE source_table {' '.join(cases)} ELSE array() END",
-        texts=f"sort_array(transform(records, fields -> {_record_text('fields')}))",
-        stripped_texts=f"transform(records, fields -> {_record_text(stripped_fields)})",
-    )
-    has_twin = "(text, i) -> text = get(texts, i - 1) OR text = get(texts, i + 1)"
+    expected = f"CASE source_table {' '.join(cases)} ELSE array() END"
     findings = {
-        "actual_row_count": "bigint(size(records))",
+        "actual_row_count": "bigint(record_count)",
         "row_count_matches": first_label(
-            {"not provided": "expected_rows IS NULL", "yes": "expected_rows = size(records)"}, "no"
+            {"not provided": "expected_rows IS NULL", "yes": "expected_rows = record_count"}, "no"
         ),
         "column_count": "size(header)",
-        "missing_columns": "array_except(expected, header)",
-        "unexpected_columns": "array_except(header, expected)",
-        "duplicate_rows_after_first": _repeats("texts"),
-        "rows_in_duplicate_groups": f"bigint(size(filter(texts, {has_twin})))",
-        "normalized_duplicate_rows_after_first": _repeats("stripped_texts"),
+        "missing_columns": f"array_except({expected}, header)",
+        "unexpected_columns": f"array_except(header, {expected})",
+        "duplicate_rows_after_first": "bigint(record_count - distinct_records)",
+        "rows_in_duplicate_groups": "bigint(records_with_twin)",
+        "normalized_duplicate_rows_after_first": "bigint(record_count - distinct_when_stripped)",
     }
-    return compared.select(
+    return files.select(
         "file_name",
-        *named(size_bytes="bigint(octet_length(content))", sha256="sha2(content, 256)"),
+        *identity,
         "expected_rows",
         *named(readable=IS_READABLE),
         *named(**{name: f"if({IS_READABLE}, {value}, NULL)" for name, value in findings.items()}),
@@ -48,14 +49,39 @@ def source_file_inventory(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Inventory every delivered CSV file."""
-    inventory = take_inventory(read_delivered(spark, source_dir))
+    inventory = take_inventory(read_documents(spark, source_dir, "extract_files"))
     return save_report(inventory, output_dir, "source_inventory")
 
 
+def _with_repeats(parsed: DataFrame) -> DataFrame:
+    """One row per file. Records are compared within their piece, or by shuffle if it was cut."""
+    stripped_fields = f"transform(fields, field -> {without_white_space('field')})"
+    pieces = derive(
+        parsed,
+        texts=f"transform(records, fields -> {_record_text('fields')})",
+        stripped=f"transform(records, fields -> {_record_text(stripped_fields)})",
+    )
+    has_twin = "(text, i) -> text = get(texts, i - 1) OR text = get(texts, i + 1)"
+    within = {
+        "distinct_records": "size(array_distinct(texts))",
+        "records_with_twin": f"size(filter(texts, {has_twin}))",
+        "distinct_when_stripped": "size(array_distinct(stripped))",
+    }
+    files, cut = derive(pieces.where(IS_FIRST_PIECE), texts="sort_array(texts)"), cut_pieces(pieces)
+    if cut is None:
+        return derive(files, **within)
+
+    records = cut.selectExpr("file_name", "inline(arrays_zip(texts, stripped))")
+    across = named(
+        distinct_records="count(*)",
+        records_with_twin=total("copies", "copies > 1"),
+        distinct_when_stripped="count(DISTINCT stripped)",
+    )
+    counts = lookup_table(count_copies(records, "copies").groupBy("file_name").agg(*across))
+    either = {name: f"coalesce({name}, {own})" for name, own in within.items()}
+    return derive(files.join(counts, "file_name", "left"), **either)
+
+
 def _record_text(fields: str) -> str:
     """Equal text for equal records: no field holds a line feed, and a missing one is empty."""
     return rf"trim(TRAILING '\n' FROM array_join({fields}, '\n'))"
-
-
-def _repeats(texts: str) -> str:
-    return f"bigint(size(records) - size(array_distinct({texts})))"

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.deliveries.pieces import IS_FIRST_PIECE, with_verdict
 from tillhouse.deliveries.reading import IS_READABLE, position_of, read_delivered, spread_records
-from tillhouse.functions import first_label, named, quoted
+from tillhouse.functions import named, quoted
 from tillhouse.functions.dates import millisecond_text
 from tillhouse.functions.parsing import flag_as_bit, parse_date, parse_time
 from tillhouse.functions.text import without_white_space
@@ -43,7 +44,7 @@ CONVERSIONS = {
 
 
 def check_files(parsed: DataFrame) -> DataFrame:
-    """Add each file's ``status`` and its ``offences``: the values that could not be converted."""
+    """Add the file's ``status`` and the piece's ``offences``: values that cannot be converted."""
     offences = [
         _offences(table, column, conversion)
         for table, conversions in CONVERSIONS.items()
@@ -51,12 +52,12 @@ def check_files(parsed: DataFrame) -> DataFrame:
     ]
     refusals = {
         "UNREADABLE": f"NOT {IS_READABLE}",
-        "WRONG_ROW_COUNT": "expected_rows <> size(records)",
+        "WRONG_ROW_COUNT": "expected_rows <> record_count",
         "BAD_TIME": "array_contains(offences.refusal, 'BAD_TIME')",
         "BAD_FLAG": "array_contains(offences.refusal, 'BAD_FLAG')",
     }
     examined = derive(parsed, offences=f"concat({', '.join(offences)})")
-    return derive(examined, status=first_label(refusals, "READY"))
+    return with_verdict(examined, "status", refusals, "READY")
 
 
 def load_ready_records(checked: DataFrame, table: str, *keep: str) -> DataFrame:
@@ -84,11 +85,12 @@ def prepare_load_files(parsed: DataFrame, folder: str) -> DataFrame:
         return read_csv(spark, path, records.columns).select("file_name")
 
     def report() -> DataFrame:
-        kept = ("file_name", "source_table", "status", "problem", "expected_rows", "offences")
-        verdicts = checkpoint(checked.selectExpr(*kept, "size(records) AS record_count"))
-        refused = verdicts.where("status <> 'READY'").selectExpr("*", "inline_outer(offences)")
-        write_csv(refused.drop("offences", "refusal"), files.join(folder, "refused_files"))
-        return verdicts
+        kept = ("file_name", "source_table", "status", "problem", "expected_rows", "record_count")
+        verdicts = checkpoint(checked.select(*kept, "records_before", "offences"))
+        refused = verdicts.where(f"status <> 'READY' AND ({IS_FIRST_PIECE} OR size(offences) > 0)")
+        listed = refused.selectExpr(*kept, "inline_outer(offences)").drop("refusal")
+        write_csv(listed, files.join(folder, "refused_files"))
+        return verdicts.where(IS_FIRST_PIECE)
 
     verdicts, copies = together(
         spark, report, lambda: for_each(spark, [*SOURCE_TABLES, OTHER_TABLES], copy)

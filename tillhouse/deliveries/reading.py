@@ -4,8 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import first_label, named
-from tillhouse.functions.csv_text import line_fields, text_lines
+from tillhouse.deliveries.pieces import IS_FIRST_PIECE, cut_files, with_verdict
+from tillhouse.functions import named
+from tillhouse.functions.csv_text import line_fields
 from tillhouse.functions.text import without_white_space
 from tillhouse.operators.frames import derive
 from tillhouse.registry import job
@@ -18,22 +19,22 @@ from tillhouse.sources.tables import read_documents
 IS_READABLE = "problem IS NULL"
 
 _PROBLEMS = {
-    "NO_HEADER": "size(_lines) = 0",
-    "BROKEN_QUOTING": "exists(_lines, fields -> fields IS NULL)",
+    "NO_HEADER": "size(lines) = 0",
+    "BROKEN_QUOTING": "exists(lines, fields -> fields IS NULL)",
     "COLUMN_NAMED_TWICE": "size(array_distinct(header)) < size(header)",
-    "TOO_MANY_FIELDS": "exists(_lines, fields -> size(fields) > size(header))",
+    "TOO_MANY_FIELDS": "exists(lines, fields -> size(fields) > size(header))",
 }
 
 
 def parse_files(delivered: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names, its ``records`` of fields, and any ``problem``."""
-    lines = f"transform({text_lines('content')}, line -> {line_fields('line')})"
+    """The pieces of the files, with ``header`` names, ``records`` of fields and any ``problem``."""
+    fields = f"transform(lines, line -> {line_fields('line')})"
     split = derive(
-        derive(delivered, _lines=lines),
-        header=f"transform(get(_lines, 0), name -> lower({without_white_space('name')}))",
-        records="slice(_lines, 2, size(_lines))",
+        derive(cut_files(delivered), lines=fields),
+        header=f"transform(get(lines, 0), name -> lower({without_white_space('name')}))",
+        records="slice(lines, 2, size(lines))",
     )
-    return derive(split, problem=first_label(_PROBLEMS)).drop("_lines")
+    return with_verdict(split, "problem", _PROBLEMS).drop("lines")
 
 
 def position_of(column: str) -> str:
@@ -54,12 +55,14 @@ def spread_records(
         "*", f"posexplode(if({condition}, records, NULL)) AS (_index, fields)"
     )
     values = {name: f"nullif(get(fields, _at_{name}), '')" for name in columns}
-    return records.select("file_name", *named(record_no="_index + 1L", **values), *keep)
+    numbered = named(record_no="records_before + _index + 1L", **values)
+    return records.select("file_name", *numbered, *keep)
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """The files that cannot be read, with the reason."""
-    return parsed.selectExpr("file_name", "explode(array_compact(array(problem))) AS reason")
+    reason = "explode(array_compact(array(problem))) AS reason"
+    return parsed.where(IS_FIRST_PIECE).selectExpr("file_name", reason)
 
 
 def read_delivered(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:

@@ -37,11 +37,10 @@ Snapshot = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class GoldBuild:
-    """The five tables as they were stored, and what was learned while building them."""
+    """The five tables as they were stored, and the date that they are measured from."""
 
     tables: Snapshot
     analysis_date: date | None
-    inconsistent_orders: int
 
 
 def build_gold(
@@ -49,10 +48,12 @@ def build_gold(
     dates: DataFrame,
     settings: ProfileSettings,
     store: Callable[[str, DataFrame], DataFrame],
+    strict: bool = True,
 ) -> GoldBuild:
     """Build each table from the stored one before it, so nothing is cached or computed twice.
 
-    ``store`` writes a table and returns its written rows.
+    ``store`` writes a table and returns its written rows. A ``strict`` build stops at the orders
+    if the lines of any disagree on their header.
     """
     spark = priced_lines.sparkSession
     tables = {}
@@ -61,26 +62,28 @@ def build_gold(
         tables[name] = store(name, rows)
         return tables[name]
 
-    def orders_and_customers() -> dict:
+    def orders_and_customers() -> date | None:
         totals, observation = observe(
             order_totals(lines, **HEADER_CONFLICTS),
-            analysis_date="max(order_date)",
-            inconsistent_orders=f"count_if({HAS_HEADER_CONFLICT})",
+            latest="max(order_date)",
+            conflicts=f"count_if({HAS_HEADER_CONFLICT})",
         )
         orders = keep("fact_order", order_fact(totals, dates))
-        latest = observation.get["analysis_date"]
+        latest, conflicts = observation.get["latest"], observation.get["conflicts"]
+        if strict:
+            require(not conflicts, f"the lines of {conflicts} orders disagree on their header")
         together(
             spark,
             lambda: keep("customer_daily_clv", daily_value(customer_days(orders), latest)),
             lambda: keep("customer_profile", customer_profile(orders, latest, settings)),
         )
-        return observation.get
+        return latest
 
     lines = keep("fact_order_line", line_fact(priced_lines, dates))
-    findings, _ = together(
+    analysis_date, _ = together(
         spark, orders_and_customers, lambda: keep("daily_sales", daily_sales(lines, dates))
     )
-    return GoldBuild({name: tables[name] for name in GOLD_TABLES}, **findings)
+    return GoldBuild({name: tables[name] for name in GOLD_TABLES}, analysis_date)
 
 
 def store_unchecked(lake: Lake, load_date: str, priced_lines: DataFrame, dates: DataFrame) -> None:
@@ -90,6 +93,7 @@ def store_unchecked(lake: Lake, load_date: str, priced_lines: DataFrame, dates:
         dates,
         ProfileSettings(),
         lambda name, rows: lake.replace(GOLD, name, load_date, rows),
+        strict=False,
     )
 
 

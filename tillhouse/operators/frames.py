@@ -26,6 +26,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that each stand for much work, which adaptive execution would keep together."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def labelled(rows: DataFrame, /, **labels: Any) -> DataFrame:
     """The rows with constant columns in front, which tell them apart once they are stacked."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

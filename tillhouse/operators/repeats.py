@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
+from tillhouse.operators.frames import spread
 
 COPIES_PER_CHUNK = 10_000
 
@@ -25,13 +26,8 @@ def spell_out_copies(groups: DataFrame, size: str, number: str, at_most: int) ->
     if at_most <= COPIES_PER_CHUNK:
         return numbered(groups, "1L", size)
 
-    # An explicit count keeps adaptive execution from merging the tiny chunk rows into one task.
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        groups.where(f"{size} > {COPIES_PER_CHUNK}")
-        .selectExpr("*", f"explode(sequence(1L, {size}, {COPIES_PER_CHUNK}L)) AS _first")
-        .repartition(tasks)
-    )
+    starts = f"explode(sequence(1L, {size}, {COPIES_PER_CHUNK}L)) AS _first"
+    chunks = spread(groups.where(f"{size} > {COPIES_PER_CHUNK}").selectExpr("*", starts))
     return numbered(groups.where(f"{size} <= {COPIES_PER_CHUNK}"), "1L", size).union(
         numbered(chunks, "_first", f"least(_first + {COPIES_PER_CHUNK - 1}, {size})")
     )
