@@ -255,7 +255,8 @@ def _files():
         ("menu", 2, 'dish\n""\n""'),
     ]
     columns = TABLES["extract_files"]
-    return [dict(zip(columns, (f'file "{i}",.csv', *file))) for i, file in enumerate(files)]
+    names = [f'file "{number}",.csv' for number in range(1, len(files))] + [""]
+    return [dict(zip(columns, (name, *file))) for name, file in zip(names, files)]
 
 
 def _events():
@@ -317,6 +318,8 @@ def _documents():
         {"bronze": body("bronze", tables=[{**copied[0], "row_count": 6}, *copied])},
         {"bronze": body("bronze", tables=[{**copied[0], "row_count": 6}, copied[1]])},
         {"bronze": body("bronze", tables="none")},
+        {"bronze": json.dumps({"tables": [1, [], None, *copied], "status": "SUCCEEDED"})},
+        {"gold": json.dumps({"output_counts": [{}], "reconciliation": [], "status": "SUCCEEDED"})},
         {lines: body(lines, reconciliation_passed=False)},
         {lines: body(lines, reconciliation_passed="false", quarantined_count=2)},
         {lines: body(lines, accepted_count="many")},

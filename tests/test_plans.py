@@ -12,7 +12,7 @@ from tillhouse.gold import pricing
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import CROWD
 from tillhouse.registry import source_folder_jobs
-from tillhouse.silver.lines import judge_lines
+from tillhouse.silver.lines import validate_lines
 
 JOBS = source_folder_jobs()
 
@@ -78,7 +78,7 @@ def test_a_crowded_line_id_loses_no_row(spark, crowded_dir, name):
     ],
 )
 @pytest.mark.parametrize(("large_bytes", "piece_records"), [(0, 1), (90, 3)])
-def test_files_cut_into_pieces_are_still_judged_whole(
+def test_files_cut_into_pieces_are_still_validated_whole(
     spark, monkeypatch, awkward_dir, name, large_bytes, piece_records
 ):
     monkeypatch.setattr(pieces, "LARGE_FILE_BYTES", large_bytes)
@@ -117,9 +117,9 @@ def test_the_rows_of_a_hot_line_id_are_split_among_tasks(spark, settings, hot_id
     copies = frame_of(spark, "order_items", [line("a")] * 8)
     numbered = copies.selectExpr("*", "explode(sequence(1, 5000)) AS number")
     lines = derive(numbered, lineitem_id=f"if(number % 20 > 0, {hot_id}, string(number))")
-    judged = judge_lines(lines)
-    assert len(judged.collect()) == 40_000
-    assert "SortMergeJoin(skew=true)" in plan_of(judged)
+    validated = validate_lines(lines)
+    assert len(validated.collect()) == 40_000
+    assert "SortMergeJoin(skew=true)" in plan_of(validated)
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [("33554432", 1), ("1000", 0)])

@@ -12,10 +12,10 @@ from tillhouse.errors import CheckFailed
 from tillhouse.operators.rules import FLAG_CODES, REASON_CODES
 from tillhouse.plans.recovery_drill import LakeWithOutage, Outage
 from tillhouse.silver.backfill import backfill_lines
-from tillhouse.silver.dates import DATE_REASONS, clean_dates, judge_dates
-from tillhouse.silver.lines import LINE_REASONS, clean_lines, flag_lines, judge_lines
-from tillhouse.silver.options import OPTION_REASONS, check_parents, clean_options, judge_options
-from tillhouse.silver.stages import publish_judged, publish_lines, publish_options
+from tillhouse.silver.dates import DATE_REASONS, clean_dates, validate_dates
+from tillhouse.silver.lines import LINE_REASONS, clean_lines, flag_lines, validate_lines
+from tillhouse.silver.options import OPTION_REASONS, check_parents, clean_options, validate_options
+from tillhouse.silver.stages import publish_validated, publish_lines, publish_options
 from tillhouse.sources.control import StageRecord, stage_history
 from tillhouse.sources.lake import QUARANTINE, SILVER, Run
 
@@ -76,9 +76,9 @@ OPTION_FAULTS = [
 ]
 
 
-def assert_codes(judged, faults, rules):
+def assert_codes(validated, faults, rules):
     expected = [(case, codes) for case, (_, codes) in enumerate(faults)]
-    assert_same_rows(tuples(judged.select("case", REASON_CODES)), expected)
+    assert_same_rows(tuples(validated.select("case", REASON_CODES)), expected)
     assert {code for _, codes in faults for code in codes} == set(rules)
 
 
@@ -104,19 +104,19 @@ def areas(lake, load_date):
 def test_every_date_rule(spark):
     friday = date(2024, 3, 1)
     dates = faulty(spark, "date_dim", DATE_FAULTS, lambda case: day(friday + timedelta(weeks=case)))
-    assert_codes(judge_dates(clean_dates(dates)), DATE_FAULTS, DATE_REASONS)
+    assert_codes(validate_dates(clean_dates(dates)), DATE_FAULTS, DATE_REASONS)
 
 
 def test_every_line_rule(spark):
     lines = faulty(spark, "order_items", LINE_FAULTS, lambda case: line(str(case)))
-    assert_codes(judge_lines(clean_lines(lines)), LINE_FAULTS, LINE_REASONS)
+    assert_codes(validate_lines(clean_lines(lines)), LINE_FAULTS, LINE_REASONS)
 
 
 def test_every_option_rule(spark):
     raw = faulty(spark, "order_item_options", OPTION_FAULTS, lambda case: option("a"))
     options = clean_options(raw)
     parents = check_parents(options, frame_of(spark, "order_items", [line("a")]))
-    assert_codes(judge_options(options, parents), OPTION_FAULTS, OPTION_REASONS)
+    assert_codes(validate_options(options, parents), OPTION_FAULTS, OPTION_REASONS)
 
 
 def test_flags_are_listed_in_order(spark):
@@ -167,10 +167,10 @@ def test_a_refused_reload_keeps_the_earlier_output(lake, publish, lines, dates,
 
 def test_rows_that_got_lost_stop_the_publishing(spark, lake):
     source = frame_of(spark, "order_items", [line("a"), line("b")])
-    judged = judge_lines(source).where("lineitem_id = 'a'")
+    validated = validate_lines(source).where("lineitem_id = 'a'")
     record = StageRecord(lake, "silver_order_items", Run(TODAY))
     with pytest.raises(CheckFailed, match="2 rows read, but 1 accepted and 0 quarantined"):
-        publish_judged(record, "order_items", source, judged)
+        publish_validated(record, "order_items", source, validated)
     assert not lake.has(SILVER, "order_items", TODAY)
 
 
@@ -185,7 +185,7 @@ def test_options_keep_their_lineage_and_report_repeats_and_orphans(spark, lake):
     options = frame_of(spark, "order_item_options", [*[option("a")] * 3, *[option("gone")] * 2])
     publish_bronze(lake, Run(TODAY, "taken"), {"order_item_options": options})
     parents = frame_of(spark, "order_items", [line("a"), line("b", order_id="order-a")])
-    document = publish_options(lake, Run(TODAY, "judged"), parents)
+    document = publish_options(lake, Run(TODAY, "validated"), parents)
 
     expected = {
         "repeated_groups": 2,
@@ -198,7 +198,7 @@ def test_options_keep_their_lineage_and_report_repeats_and_orphans(spark, lake):
     }
     assert {name: document[name] for name in expected} == expected
     stored = lake.read(QUARANTINE, "order_item_options", TODAY)
-    assert tuples(stored.select("_run_id", "_silver_run_id")) == [("taken", "judged")] * 2
+    assert tuples(stored.select("_run_id", "_silver_run_id")) == [("taken", "validated")] * 2
 
 
 def test_a_backfill_continues_after_a_stop_and_skips_what_is_finished(spark, lake):

@@ -1,13 +1,14 @@
 """A stream ends with the batch result, whatever the order of arrival, batches and restarts."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import awkward_source
+from tests import colliding_source
 from tests.compare import assert_same_rows, recompute, tuples
-from tests.rows import line, option, write_rows
+from tests.rows import NOON, line, option, write_rows
 from tillhouse.cross_checks import cross_check
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.stored_table import StoredTable
@@ -48,7 +49,7 @@ class Feed:
 
 
 def shuffled_feed(spark, folder, stream):
-    tables = awkward_source.tables()
+    tables = colliding_source.tables()
     rows = tables[STREAMS[stream]]
     random.Random(4).shuffle(rows)
     return Feed(spark, folder, stream, **tables), rows
@@ -90,3 +91,11 @@ def test_a_line_and_its_options_stop_counting_when_its_id_recurs(spark, tmp_path
     assert sorted(row[:3] for row in feed.catch_up()) == [("ada", 1, 11), ("bo", 1, 10)]
     feed.deliver([line("a", "-1.00", user_id=None), line("c", order_id="order-b", user_id="bo")])
     assert [row[:3] for row in feed.catch_up()] == [("bo", 1, 20)]
+
+
+def test_a_customer_who_loses_their_latest_line_falls_back_to_the_one_before(spark, tmp_path):
+    feed = Feed(spark, tmp_path, customer_value_stream)
+    feed.deliver([line("old", days_ago=9), line("before", days_ago=2), line("latest")])
+    feed.catch_up()
+    feed.deliver([line("latest")])
+    assert feed.catch_up() == [("ada", 2, 20, NOON - timedelta(9), NOON - timedelta(2))]

@@ -82,7 +82,7 @@ def prepare_load_files(parsed: DataFrame, folder: str) -> DataFrame:
         records = _load_copy(checked, table)
         path = files.join(folder, table)
         write_csv(records, path)
-        return read_csv(spark, path, records.columns).select("file_name")
+        return read_csv(spark, path, records.columns).select("file_name").fillna("")
 
     def report() -> DataFrame:
         kept = ("file_name", "source_table", "status", "problem", "expected_rows", "record_count")

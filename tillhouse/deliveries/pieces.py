@@ -1,4 +1,4 @@
-"""Divides the work on delivered files, which are judged as units but differ greatly in size.
+"""Divides the work on delivered files, which are validated as units but differ greatly in size.
 
 An ordinary file is one piece and is parsed where it lies, so no record is shuffled. A large one
 is cut into pieces that each repeat its header and are spread over the cluster.

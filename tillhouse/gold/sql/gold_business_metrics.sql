@@ -2,8 +2,9 @@ WITH conflicts AS (
     SELECT order_id
     FROM accepted_lines
     GROUP BY order_id
-    HAVING count(DISTINCT (app_name, restaurant_id, creation_time_utc, user_id, is_loyalty, currency))
-        > 1
+    HAVING count(
+        DISTINCT (app_name, restaurant_id, creation_time_utc, user_id, is_loyalty, currency)
+    ) > 1
 ), built AS (
     SELECT 'fact_order_line' AS table_name, count(*) AS size, sum(line_revenue) AS amount
     FROM gold_fact_order_line

@@ -7,7 +7,7 @@ from tillhouse.history.snapshots import History
 from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, REASON_CODES, STATUS
 from tillhouse.registry import job
-from tillhouse.silver.lines import clean_lines, judge_lines
+from tillhouse.silver.lines import clean_lines, validate_lines
 from tillhouse.sources.scratch import checkpoint
 
 _KEY = ["load_date", "lineitem_id"]
@@ -18,15 +18,15 @@ def repair_outcomes(history: History) -> DataFrame:
 
     Lines without an id cannot be followed and are left out.
     """
-    judged = judge_lines(clean_lines(history.rows), "load_date")
-    reasons = judged.selectExpr(
+    validated = validate_lines(clean_lines(history.rows), "load_date")
+    reasons = validated.selectExpr(
         "lineitem_id",
         "load_date AS previous_load_date",
         f"{history.neighbour(1)} AS load_date",
         f"explode({REASON_CODES}) AS reason_code",
     )
     cases = checkpoint(reasons.dropna().distinct())
-    verdicts = rows_with_keys(judged, cases.select(*_KEY)).select(*_KEY, STATUS).distinct()
+    verdicts = rows_with_keys(validated, cases.select(*_KEY)).select(*_KEY, STATUS).distinct()
     followed = cases.join(verdicts, _KEY, "left")
     return followed.groupBy("load_date", "previous_load_date", "reason_code").agg(
         *named(

@@ -1,4 +1,4 @@
-"""Reads the Bronze history. Each load date is a full snapshot and is judged on its own."""
+"""Reads the Bronze history. Each load date is a full snapshot and is validated on its own."""
 
 from dataclasses import dataclass
 from datetime import date

@@ -1,7 +1,7 @@
 WITH cases AS (
     SELECT DISTINCT
         load_date AS previous_load_date, lineitem_id, unnest(_quality_reason_codes) AS reason_code
-    FROM judged_lines
+    FROM validated_lines
     WHERE origin = 'history' AND lineitem_id IS NOT NULL
 )
 SELECT
@@ -14,5 +14,5 @@ SELECT
     quarantined_ids - repaired_ids - still_quarantined_ids AS removed_ids
 FROM cases
 JOIN snapshot_dates USING (previous_load_date)
-LEFT JOIN judged_lines USING (load_date, lineitem_id)
+LEFT JOIN validated_lines USING (load_date, lineitem_id)
 GROUP BY load_date, previous_load_date, reason_code

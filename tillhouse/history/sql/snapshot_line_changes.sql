@@ -12,7 +12,9 @@ SELECT
     lineitem_id,
     previous_load_date,
     CASE
-        WHEN a.order_id IS NULL THEN 'INSERTED' WHEN b.order_id IS NULL THEN 'DELETED' ELSE 'UPDATED'
+        WHEN a.order_id IS NULL THEN 'INSERTED'
+        WHEN b.order_id IS NULL THEN 'DELETED'
+        ELSE 'UPDATED'
     END AS change_type,
     if(change_type <> 'UPDATED', [], list_filter([
         CASE WHEN a.app_name <> b.app_name THEN 'app_name' END,

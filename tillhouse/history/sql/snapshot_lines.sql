@@ -1,4 +1,4 @@
 -- The accepted lines of every stored snapshot.
 SELECT * EXCLUDE (origin, _quality_reason_codes, _quality_status)
-FROM judged_lines
+FROM validated_lines
 WHERE origin = 'history' AND _quality_status = 'ACCEPTED'

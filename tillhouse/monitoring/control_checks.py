@@ -20,13 +20,16 @@ from tillhouse.sources.tables import read_documents
 
 # The fields that the checks read: those of every document, then those of each of the three shapes.
 _COMMON_FIELDS = "status string, run_id variant, reconciliation_passed variant"
-_BRONZE_FIELDS = "tables array<struct<source_table string, row_count bigint>>"
+_BRONZE_FIELDS = "tables array<string>"
 _SILVER_FIELDS = "input_count bigint, accepted_count bigint, quarantined_count bigint"
 _GOLD_FIELDS = (
     f"silver_input_counts struct<{', '.join(f'{table} bigint' for table in SOURCE_TABLES)}>,"
     " output_counts struct<fact_order_line bigint>, reconciliation map<string, variant>"
 )
 
+# Bronze's entries are parsed one by one, so that a malformed one does not hide the others.
+_BRONZE_ENTRY = "source_table string, row_count bigint"
+
 _VERDICTS = {
     "UNREADABLE": "content IS NULL",
     "NOT_SUCCEEDED": f"NOT content.status <=> '{SUCCEEDED}'",
@@ -77,8 +80,9 @@ def counts_across_layers(documents: DataFrame, source_schema: str = "dbo") -> Da
     """
 
     def bronze_count(table: str) -> str:
+        entries = f"transform(content.tables, text -> from_json(text, '{_BRONZE_ENTRY}'))"
         is_for_table = f"entry -> entry.source_table = '{source_schema}.{table}'"
-        return f"get(filter(content.tables, {is_for_table}), 0).row_count"
+        return f"get(filter({entries}, {is_for_table}), 0).row_count"
 
     any_false = f"exists(map_values(content.reconciliation), value -> {is_json_false('value')})"
     runs = latest_documents(
@@ -86,7 +90,7 @@ def counts_across_layers(documents: DataFrame, source_schema: str = "dbo") -> Da
         **{table: bronze_count(table) for table in SOURCE_TABLES},
         read="content.input_count",
         accepted="content.accepted_count",
-        judged="CAST(content.accepted_count AS decimal(20)) + content.quarantined_count",
+        validated="CAST(content.accepted_count AS decimal(20)) + content.quarantined_count",
         taken="content.silver_input_counts",
         lines="content.output_counts.fact_order_line",
         reconciled=f"NOT {any_false}",
@@ -94,7 +98,7 @@ def counts_across_layers(documents: DataFrame, source_schema: str = "dbo") -> Da
     silver = SILVER_STAGES.items()
     comparisons = {
         "bronze_matches_silver": [f"bronze.{table} = {stage}.read" for table, stage in silver],
-        "silver_balances": [f"{stage}.read = {stage}.judged" for _, stage in silver],
+        "silver_balances": [f"{stage}.read = {stage}.validated" for _, stage in silver],
         "silver_matches_gold": [
             *(f"{stage}.accepted = gold.taken.{table}" for table, stage in silver),
             f"{SILVER_STAGES['order_items']}.accepted = gold.lines",

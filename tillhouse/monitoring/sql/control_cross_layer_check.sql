@@ -7,7 +7,7 @@ WITH per_table AS (
             json_extract(bronze.content, '$.tables[*]'),
             lambda entry: (entry ->> 'source_table') = 'dbo.' || silver.stage[8:]
         )[1] ->> 'row_count' AS BIGINT) AS copied,
-        try_cast(silver.content ->> 'input_count' AS BIGINT) AS judged,
+        try_cast(silver.content ->> 'input_count' AS BIGINT) AS total,
         try_cast(silver.content ->> 'accepted_count' AS BIGINT) AS accepted,
         try_cast(silver.content ->> 'quarantined_count' AS BIGINT) AS quarantined,
         try_cast(gold.content -> 'silver_input_counts' ->> name AS BIGINT) AS taken,
@@ -23,8 +23,8 @@ WITH per_table AS (
 SELECT
     deployment,
     load_date,
-    if(count(copied - judged) = 3, bool_and(copied = judged), NULL) AS bronze_matches_silver,
-    if(count(judged - accepted - quarantined) = 3, bool_and(judged = accepted + quarantined), NULL)
+    if(count(copied - total) = 3, bool_and(copied = total), NULL) AS bronze_matches_silver,
+    if(count(total - accepted - quarantined) = 3, bool_and(total = accepted + quarantined), NULL)
         AS silver_balances,
     if(
         count(accepted - taken - lines) = 3,

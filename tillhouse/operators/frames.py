@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions import named
 
@@ -57,4 +57,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    records = f"array<struct<{schema}>>" if isinstance(schema, str) else ArrayType(schema)
+    return spark.range(0).select(F.inline(F.lit(None).cast(records))).where("false")

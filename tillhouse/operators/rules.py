@@ -30,7 +30,7 @@ def breaks_none(rules: Rules) -> str:
     return " AND ".join(f"({predicate}) IS NOT TRUE" for predicate in rules.values())
 
 
-def judge(rows: DataFrame, reasons: Rules) -> DataFrame:
+def validate(rows: DataFrame, reasons: Rules) -> DataFrame:
     """Add the codes of all broken rules, and the status: any such reason quarantines the row."""
     coded = derive(rows, **{REASON_CODES: all_labels(reasons)})
     status = first_label({ACCEPTED: f"size({REASON_CODES}) = 0"}, QUARANTINED)
@@ -42,15 +42,15 @@ def flag(rows: DataFrame, flags: Rules) -> DataFrame:
     return derive(rows, **{FLAG_CODES: all_labels(flags)})
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged rows that broke no rule."""
-    return judged.where(f"{STATUS} = '{ACCEPTED}'")
+def accepted(validated: DataFrame) -> DataFrame:
+    """The validated rows that broke no rule."""
+    return validated.where(f"{STATUS} = '{ACCEPTED}'")
 
 
-def count_codes(judged: DataFrame, *group: str) -> DataFrame:
+def count_codes(validated: DataFrame, *group: str) -> DataFrame:
     """The ``row_count`` per group, ``kind`` (status, reason or flag) and ``code``, in one pass."""
-    flags = FLAG_CODES if FLAG_CODES in judged.columns else "array()"
-    codes = judged.selectExpr(
+    flags = FLAG_CODES if FLAG_CODES in validated.columns else "array()"
+    codes = validated.selectExpr(
         *group,
         f"size({REASON_CODES}) AS reasons",
         f"posexplode(concat(array({STATUS}), {REASON_CODES}, {flags})) AS (place, code)",

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT 1 AS stage, 'date_dim' AS table_name, count(*) AS size,
         count(*) FILTER (_quality_status = 'ACCEPTED') AS accepted
     FROM silver_date_dim
@@ -13,7 +13,7 @@ WITH judged AS (
         *,
         min(size) OVER () > 0 AS is_ingested,
         is_ingested AND min(accepted) OVER (ORDER BY stage) > 0 AS is_published
-    FROM judged
+    FROM validated
 )
 SELECT 'bronze' AS layer, table_name, if(is_ingested, size, 0) AS row_count FROM reached
 UNION ALL SELECT 'silver', table_name, if(is_published, accepted, 0) FROM reached

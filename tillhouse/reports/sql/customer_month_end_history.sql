@@ -2,8 +2,9 @@ WITH months AS (
     SELECT
         user_id,
         analysis_date,
-        unnest(generate_series(date_trunc('month', min(order_date)), analysis_date, INTERVAL 1 MONTH))
-            AS month
+        unnest(generate_series(
+            date_trunc('month', min(order_date)), analysis_date, INTERVAL 1 MONTH
+        )) AS month
     FROM customer_orders
     GROUP BY user_id, analysis_date
 ), ends AS (

@@ -1 +1 @@
-"""Silver: cleaned rows, judged by declared rules and split into accepted and quarantined."""
+"""Silver: cleaned rows, validated by declared rules and split into accepted and quarantined."""

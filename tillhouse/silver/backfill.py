@@ -15,7 +15,7 @@ from tillhouse.operators.guards import passes, require
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, STATUS, count_codes
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
-from tillhouse.silver.lines import clean_lines, flag_lines, judge_lines
+from tillhouse.silver.lines import clean_lines, flag_lines, validate_lines
 from tillhouse.silver.publish import AREAS, Draft, publish_draft, write_draft
 from tillhouse.sources import files
 from tillhouse.sources.control import FAILED, SILVER_STAGES, SUCCEEDED, StageRecord, stage_history
@@ -27,7 +27,7 @@ _STAGE = SILVER_STAGES[_TABLE]
 
 
 def backfill_lines(lake: Lake, run: Run, snapshots: DataFrame, dates: DataFrame) -> DataFrame:
-    """Judge all ``snapshots`` in one pass and publish each load date on its own.
+    """Validate all ``snapshots`` in one pass and publish each load date on its own.
 
     A date that fails its checks does not hold up the others. Dates that this run id has already
     finished are skipped, so a stopped backfill is continued by starting it again with that id.
@@ -41,8 +41,8 @@ def backfill_lines(lake: Lake, run: Run, snapshots: DataFrame, dates: DataFrame)
     lines = clean_lines(snapshots.where(F.col("load_date").isin(pending)))
 
     with lake.staging() as staging:
-        judged = flag_lines(judge_lines(lines, "load_date"), dates)
-        drafts = write_draft(judged, run, staging, "load_date")
+        validated = flag_lines(validate_lines(lines, "load_date"), dates)
+        drafts = write_draft(validated, run, staging, "load_date")
         code_counts = defaultdict(list)
         for row in count_codes(drafts.rows, "load_date").collect():
             code_counts[row.load_date.isoformat()].append(row)

@@ -7,7 +7,7 @@ from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import stored_lookup, with_membership
 from tillhouse.operators.keys import sole_rows
-from tillhouse.operators.rules import breaks_none, judge, without
+from tillhouse.operators.rules import breaks_none, validate, without
 from tillhouse.sources.tables import read_table
 
 _TRUE = calendar_fields("date_key")
@@ -36,15 +36,15 @@ def clean_dates(rows: DataFrame) -> DataFrame:
     return derive(rows, day_of_week="trim(day_of_week)", holiday_name=cleaned("holiday_name"))
 
 
-def judge_dates(dates: DataFrame) -> DataFrame:
+def validate_dates(dates: DataFrame) -> DataFrame:
     """Every cleaned calendar row with its reason codes and status."""
     repeated = dates.groupBy("date_key").count().where("count > 1").drop("count")
     marked = with_membership(dates, stored_lookup(repeated), "_is_repeated")
-    return judge(marked, DATE_REASONS).drop("_is_repeated")
+    return validate(marked, DATE_REASONS).drop("_is_repeated")
 
 
 def accepted_dates(dates: DataFrame) -> DataFrame:
-    """The cleaned rows that :func:`judge_dates` accepts, without the codes."""
+    """The cleaned rows that :func:`validate_dates` accepts, without the codes."""
     return sole_rows(dates, ["date_key"], breaks_none(without(DATE_REASONS, "DUPLICATE_DATE_KEY")))
 
 

@@ -11,11 +11,11 @@ from tillhouse.operators.frames import derive
 from tillhouse.operators.guards import passes
 from tillhouse.operators.rules import REASON_CODES, STATUS
 from tillhouse.registry import job
-from tillhouse.silver.dates import clean_dates, judge_dates
-from tillhouse.silver.lines import accepted_lines, clean_lines, judge_lines
-from tillhouse.silver.options import check_parents, clean_options, judge_options
-from tillhouse.silver.publish import read_judged
-from tillhouse.silver.stages import publish_judged
+from tillhouse.silver.dates import clean_dates, validate_dates
+from tillhouse.silver.lines import accepted_lines, clean_lines, validate_lines
+from tillhouse.silver.options import check_parents, clean_options, validate_options
+from tillhouse.silver.publish import read_validated
+from tillhouse.silver.stages import publish_validated
 from tillhouse.sources.control import StageRecord
 from tillhouse.sources.lake import open_run
 from tillhouse.sources.schemas import SOURCE_TABLES
@@ -41,43 +41,45 @@ def type_cells(cells: DataFrame, table: str) -> DataFrame:
 def extract_date_dim_quality(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Type and judge a calendar that was delivered as text."""
+    """Type and validate a calendar that was delivered as text."""
     dates = clean_dates(_read_typed(spark, source_dir, "date_dim"))
-    return _publish("date_dim", dates, judge_dates(dates), lake_root)
+    return _publish("date_dim", dates, validate_dates(dates), lake_root)
 
 
 @job
 def extract_order_items_quality(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Type and judge order lines that were delivered as text."""
+    """Type and validate order lines that were delivered as text."""
     lines = clean_lines(_read_typed(spark, source_dir, "order_items"))
-    return _publish("order_items", lines, judge_lines(lines), lake_root)
+    return _publish("order_items", lines, validate_lines(lines), lake_root)
 
 
 @job
 def extract_options_quality(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Type and judge options that were delivered as text, against the lines delivered with them."""
+    """Type and validate options that were delivered as text, against the lines that came along."""
     lines = accepted_lines(clean_lines(_read_typed(spark, source_dir, "order_items")))
     options = clean_options(_read_typed(spark, source_dir, "order_item_options"))
     parents = check_parents(options, lines)
-    return _publish("order_item_options", options, judge_options(options, parents), lake_root)
+    return _publish("order_item_options", options, validate_options(options, parents), lake_root)
 
 
 def _read_typed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return type_cells(read_table(spark, source_dir, f"extract_{table}"), table)
 
 
-def _publish(table: str, source: DataFrame, judged: DataFrame, lake_root: str | None) -> DataFrame:
+def _publish(
+    table: str, source: DataFrame, validated: DataFrame, lake_root: str | None
+) -> DataFrame:
     """Publish under a name of its own, apart from the daily workflow's tables."""
-    lake, run = open_run(judged.sparkSession, lake_root)
+    lake, run = open_run(validated.sparkSession, lake_root)
     name = f"extract_{table}"
 
     def publish() -> None:
         with StageRecord(lake, name, run) as record:
-            publish_judged(record, name, source, judged)
+            publish_validated(record, name, source, validated)
 
-    rows = read_judged(lake, name, run.load_date) if passes(publish) else judged
+    rows = read_validated(lake, name, run.load_date) if passes(publish) else validated
     return rows.selectExpr(*SOURCE_TABLES[table], REASON_CODES, STATUS)

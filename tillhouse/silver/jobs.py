@@ -1,6 +1,6 @@
 """Trial runs of the Silver stages on a source folder, and their quality statistics.
 
-A trial returns every judged row even when a check stops the publishing, since the rows are
+A trial returns every validated row even when a check stops the publishing, since the rows are
 what explains the refusal.
 """
 
@@ -11,18 +11,18 @@ from tillhouse.operators.frames import labelled, stack
 from tillhouse.operators.guards import passes
 from tillhouse.operators.rules import FLAG_CODES, REASON_CODES, STATUS, accepted, count_codes
 from tillhouse.registry import job
-from tillhouse.silver.dates import clean_dates, judge_dates, read_accepted_dates
-from tillhouse.silver.lines import flag_lines, judge_lines, read_accepted_lines, read_clean_lines
+from tillhouse.silver.dates import clean_dates, validate_dates, read_accepted_dates
+from tillhouse.silver.lines import flag_lines, validate_lines, read_accepted_lines, read_clean_lines
 from tillhouse.silver.options import (
     GROUP_SIZE,
     OCCURRENCE,
     check_parents,
-    judge_option_groups,
-    judge_options,
+    validate_option_groups,
+    validate_options,
     read_clean_options,
     repeat_and_orphan_counts,
 )
-from tillhouse.silver.publish import read_judged
+from tillhouse.silver.publish import read_validated
 from tillhouse.silver.stages import publish_dates, publish_lines, publish_options
 from tillhouse.sources.lake import open_run
 from tillhouse.sources.schemas import DATE_DIM, ORDER_ITEM_OPTIONS, ORDER_ITEMS
@@ -35,9 +35,9 @@ def silver_date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, run = open_run(spark)
     sources = read_sources(spark, source_dir, ["date_dim"])
     if passes(lambda: publish_bronze(lake, run, sources), lambda: publish_dates(lake, run)):
-        rows = read_judged(lake, "date_dim", run.load_date)
+        rows = read_validated(lake, "date_dim", run.load_date)
     else:
-        rows = _judged_dates(spark, source_dir)
+        rows = _validated_dates(spark, source_dir)
     return rows.selectExpr(*DATE_DIM, REASON_CODES, STATUS)
 
 
@@ -51,9 +51,9 @@ def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: publish_dates(lake, run),
         lambda: publish_lines(lake, run),
     ):
-        rows = read_judged(lake, "order_items", run.load_date)
+        rows = read_validated(lake, "order_items", run.load_date)
     else:
-        rows = _judged_lines(spark, source_dir)
+        rows = _validated_lines(spark, source_dir)
     return rows.selectExpr(
         *ORDER_ITEMS, "_order_date", REASON_CODES, FLAG_CODES, STATUS, "_date_dimension_match"
     )
@@ -68,9 +68,9 @@ def silver_order_item_options(spark: SparkSession, source_dir: str) -> DataFrame
     if passes(
         lambda: publish_bronze(lake, run, sources), lambda: publish_options(lake, run, lines)
     ):
-        rows = read_judged(lake, "order_item_options", run.load_date)
+        rows = read_validated(lake, "order_item_options", run.load_date)
     else:
-        rows = _judged_options(spark, source_dir)
+        rows = _validated_options(spark, source_dir)
     return rows.selectExpr(
         *ORDER_ITEM_OPTIONS, GROUP_SIZE, OCCURRENCE, REASON_CODES, FLAG_CODES, STATUS
     )
@@ -79,11 +79,11 @@ def silver_order_item_options(spark: SparkSession, source_dir: str) -> DataFrame
 @job
 def quality_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows of the three source tables per status, quarantine reason and warning."""
-    lines, options = _judged_lines(spark, source_dir), read_clean_options(spark, source_dir)
+    lines, options = _validated_lines(spark, source_dir), read_clean_options(spark, source_dir)
     tables = {
-        "date_dim": _judged_dates(spark, source_dir),
+        "date_dim": _validated_dates(spark, source_dir),
         "order_items": lines,
-        "order_item_options": judge_options(options, check_parents(options, accepted(lines))),
+        "order_item_options": validate_options(options, check_parents(options, accepted(lines))),
     }
     return stack(labelled(count_codes(rows), table_name=name) for name, rows in tables.items())
 
@@ -93,18 +93,18 @@ def option_repeat_orphan_statistics(spark: SparkSession, source_dir: str) -> Dat
     """Measure how many options are exact repeats, and how many name no accepted line."""
     options = read_clean_options(spark, source_dir)
     parents = check_parents(options, read_accepted_lines(spark, source_dir))
-    return repeat_and_orphan_counts(judge_option_groups(options, parents), parents)
+    return repeat_and_orphan_counts(validate_option_groups(options, parents), parents)
 
 
-def _judged_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return judge_dates(clean_dates(read_table(spark, source_dir, "date_dim")))
+def _validated_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validate_dates(clean_dates(read_table(spark, source_dir, "date_dim")))
 
 
-def _judged_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    judged = judge_lines(read_clean_lines(spark, source_dir))
-    return flag_lines(judged, read_accepted_dates(spark, source_dir))
+def _validated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    validated = validate_lines(read_clean_lines(spark, source_dir))
+    return flag_lines(validated, read_accepted_dates(spark, source_dir))
 
 
-def _judged_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def _validated_options(spark: SparkSession, source_dir: str) -> DataFrame:
     options = read_clean_options(spark, source_dir)
-    return judge_options(options, check_parents(options, read_accepted_lines(spark, source_dir)))
+    return validate_options(options, check_parents(options, read_accepted_lines(spark, source_dir)))

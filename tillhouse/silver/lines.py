@@ -11,7 +11,7 @@ from tillhouse.functions.text import cleaned
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import stored_lookup, with_membership
 from tillhouse.operators.keys import sole_rows, with_repeat_mark
-from tillhouse.operators.rules import breaks_none, flag, judge, without
+from tillhouse.operators.rules import breaks_none, flag, validate, without
 from tillhouse.sources.schemas import ORDER_ITEMS, text_columns
 from tillhouse.sources.tables import read_table
 
@@ -52,10 +52,10 @@ def clean_lines(rows: DataFrame) -> DataFrame:
     return derive(rows, **columns, item_price=f"CAST(item_price AS {PRICE})")
 
 
-def judge_lines(lines: DataFrame, *snapshot: str) -> DataFrame:
+def validate_lines(lines: DataFrame, *snapshot: str) -> DataFrame:
     """Every cleaned line with its reason codes and status. All copies of a repeated id fail."""
     marked = with_repeat_mark(lines, [*snapshot, "lineitem_id"], "_is_repeated")
-    return judge(marked, LINE_REASONS).drop("_is_repeated")
+    return validate(marked, LINE_REASONS).drop("_is_repeated")
 
 
 def flag_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def flag_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame, *snapshot: str) -> DataFrame:
-    """The cleaned lines that :func:`judge_lines` accepts, without the codes and at less cost."""
+    """The cleaned lines that :func:`validate_lines` accepts, without the codes and at less cost."""
     return sole_rows(lines, ["lineitem_id", *snapshot], breaks_none(SINGLE_LINE_REASONS))
 
 

@@ -1,7 +1,7 @@
 """Cleaning and quality rules for the options chosen on order lines.
 
 Options have no key, and a repeated row may be a real second helping. Repeats are therefore
-kept, numbered and flagged. Identical rows are judged once, as a group.
+kept, numbered and flagged. Identical rows are validated once, as a group.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import lookup_table, with_membership
 from tillhouse.operators.keys import key_census
 from tillhouse.operators.repeats import count_copies, spell_out_copies
-from tillhouse.operators.rules import REASON_CODES, breaks_none, flag, judge, without
+from tillhouse.operators.rules import REASON_CODES, breaks_none, flag, validate, without
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, text_columns
 from tillhouse.sources.scratch import observe
 from tillhouse.sources.tables import read_table
@@ -80,7 +80,7 @@ def check_parents(options: DataFrame, accepted_lines: DataFrame) -> ParentCheck:
     return ParentCheck(orders, unknown.where("lineitem_id IS NOT NULL"), **observation.get)
 
 
-def judge_option_groups(options: DataFrame, parents: ParentCheck) -> DataFrame:
+def validate_option_groups(options: DataFrame, parents: ParentCheck) -> DataFrame:
     """One row per group of identical options, with its size, reason codes and status.
 
     Columns beyond the six of the source must be constant, as the lineage of one snapshot is.
@@ -88,12 +88,12 @@ def judge_option_groups(options: DataFrame, parents: ParentCheck) -> DataFrame:
     groups = count_copies(options, GROUP_SIZE)
     groups = with_membership(groups, parents.unknown_orders, "_order_is_unknown")
     groups = with_membership(groups, parents.unknown_lines, "_line_is_unknown")
-    return judge(groups, OPTION_REASONS).drop("_order_is_unknown", "_line_is_unknown")
+    return validate(groups, OPTION_REASONS).drop("_order_is_unknown", "_line_is_unknown")
 
 
-def judge_options(options: DataFrame, parents: ParentCheck) -> DataFrame:
+def validate_options(options: DataFrame, parents: ParentCheck) -> DataFrame:
     """Every cleaned option with its number among its repeats, its codes and its status."""
-    groups = judge_option_groups(options, parents)
+    groups = validate_option_groups(options, parents)
     rows = spell_out_copies(groups, GROUP_SIZE, OCCURRENCE, parents.most_options_per_line)
     return flag(derive(rows, **{OCCURRENCE: f"int({OCCURRENCE})"}), OPTION_FLAGS)
 
@@ -104,12 +104,12 @@ def valid_options(options: DataFrame) -> DataFrame:
 
 
 def accepted_options(options: DataFrame, parents: ParentCheck) -> DataFrame:
-    """The cleaned options that :func:`judge_options` accepts, without codes and numbers."""
+    """The cleaned options that :func:`validate_options` accepts, without codes and numbers."""
     return valid_options(options).join(parents.unknown_lines, LINE_KEY, "left_anti")
 
 
 def repeat_and_orphan_counts(groups: DataFrame, parents: ParentCheck) -> DataFrame:
-    """One row that measures repeats and orphans, from one judged row per group of options."""
+    """One row that measures repeats and orphans, from one validated row per group of options."""
     repeated = f"{GROUP_SIZE} > 1"
     orphan = f"array_contains({REASON_CODES}, 'ORPHAN_ORDER_LINEITEM')"
     return groups.where(f"{repeated} OR {orphan}").agg(

@@ -1,4 +1,4 @@
-"""Writes judged rows once, audits what was written, and publishes Silver and quarantine."""
+"""Writes validated rows once, audits what was written, and publishes Silver and quarantine."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -22,18 +22,18 @@ AREAS = {"accepted": SILVER, "quarantine": QUARANTINE}
 
 @dataclass(frozen=True)
 class Draft:
-    """Judged rows as they are stored in a staging folder, accepted and quarantined apart."""
+    """Validated rows as they are stored in a staging folder, accepted and quarantined apart."""
 
     folder: str
     rows: DataFrame
 
 
-def write_draft(judged: DataFrame, run: Run, staging: str, *snapshot: str) -> Draft:
+def write_draft(validated: DataFrame, run: Run, staging: str, *snapshot: str) -> Draft:
     """Stamp the rows with the run and write both areas, of all snapshots, in a single pass."""
     stamps = {"_silver_run_id": run.run_id, "_silver_processed_at_utc": run.started_at}
-    stamped = judged.withColumns({name: F.lit(value) for name, value in stamps.items()})
+    stamped = validated.withColumns({name: F.lit(value) for name, value in stamps.items()})
     routed = derive(stamped, accepted=f"int({STATUS} = '{ACCEPTED}')")
-    folder = files.join(staging, "judged")
+    folder = files.join(staging, "validated")
     return Draft(folder, write_and_read(routed, folder, *snapshot, "accepted").drop("accepted"))
 
 
@@ -81,7 +81,7 @@ def publish_draft(
     )
 
 
-def read_judged(lake: Lake, table: str, load_date: str) -> DataFrame:
+def read_validated(lake: Lake, table: str, load_date: str) -> DataFrame:
     """The accepted and the quarantined rows that were published for one date."""
     accepted = lake.read(SILVER, table, load_date)
     return stack([accepted, lake.read(QUARANTINE, table, load_date, accepted.schema)])

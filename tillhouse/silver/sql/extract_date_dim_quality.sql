@@ -1 +1 @@
-SELECT * EXCLUDE (origin) FROM judged_dates WHERE origin = 'extract'
+SELECT * EXCLUDE (origin) FROM validated_dates WHERE origin = 'extract'

@@ -1 +1 @@
-SELECT * EXCLUDE (origin) FROM judged_options WHERE origin = 'extract'
+SELECT * EXCLUDE (origin) FROM validated_options WHERE origin = 'extract'

@@ -1 +1 @@
-SELECT * EXCLUDE (origin, load_date) FROM judged_lines WHERE origin = 'extract'
+SELECT * EXCLUDE (origin, load_date) FROM validated_lines WHERE origin = 'extract'

@@ -6,7 +6,7 @@ WITH snapshots AS (
         sum(item_price) FILTER (line._quality_status = 'ACCEPTED') AS revenue,
         count(*) FILTER (date_key IS NULL) AS outside,
         accepted > 0 AND EXISTS (SELECT * FROM accepted_dates) AS succeeds
-    FROM judged_lines AS line
+    FROM validated_lines AS line
     LEFT JOIN accepted_dates ON date_key = creation_time_utc::DATE
     WHERE origin = 'history'
     GROUP BY load_date

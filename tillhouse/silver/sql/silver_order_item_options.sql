@@ -6,7 +6,7 @@ SELECT
     if(_source_repeat_occurrence_number > 1, ['REPEATED_SOURCE_OCCURRENCE'], [])
         AS _quality_flag_codes,
     _quality_status
-FROM judged_options
+FROM validated_options
 WHERE origin = 'source'
 WINDOW copies AS (
     PARTITION BY

@@ -10,6 +10,6 @@ SELECT
     ], lambda code: code IS NOT NULL) AS _quality_flag_codes,
     line._quality_status,
     date_key IS NOT NULL AS _date_dimension_match
-FROM judged_lines AS line
+FROM validated_lines AS line
 LEFT JOIN accepted_dates ON date_key = creation_time_utc::DATE
 WHERE origin = 'source'

@@ -16,7 +16,7 @@ WITH typed AS (
         option_quantity
     FROM typed
 ), parents AS (
-    SELECT origin, order_id, lineitem_id FROM judged_lines WHERE _quality_status = 'ACCEPTED'
+    SELECT origin, order_id, lineitem_id FROM validated_lines WHERE _quality_status = 'ACCEPTED'
 )
 SELECT
     o.*,

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.guards import require, require_columns
 from tillhouse.operators.rules import count_codes
-from tillhouse.silver.dates import clean_dates, judge_dates
-from tillhouse.silver.lines import clean_lines, flag_lines, judge_lines
+from tillhouse.silver.dates import clean_dates, validate_dates
+from tillhouse.silver.lines import clean_lines, flag_lines, validate_lines
 from tillhouse.silver.options import (
     OCCURRENCE,
     check_parents,
     clean_options,
-    judge_options,
+    validate_options,
     repeat_and_orphan_counts,
 )
 from tillhouse.silver.publish import publish_draft, write_draft
@@ -23,16 +23,16 @@ from tillhouse.sources.schemas import SOURCE_TABLES
 
 
 def publish_dates(lake: Lake, run: Run) -> Document:
-    """Judge and publish the calendar."""
+    """Validate and publish the calendar."""
     with StageRecord(lake, SILVER_STAGES["date_dim"], run) as record:
         source = _read_bronze(lake, run, "date_dim")
-        return publish_judged(record, "date_dim", source, judge_dates(clean_dates(source)))
+        return publish_validated(record, "date_dim", source, validate_dates(clean_dates(source)))
 
 
 def publish_lines(
     lake: Lake, run: Run, source: DataFrame | None = None, dates: DataFrame | None = None
 ) -> Document:
-    """Judge and publish the order lines.
+    """Validate and publish the order lines.
 
     Unless they are given, the raw ``source`` lines come from the run's Bronze snapshot and the
     accepted ``dates`` from its Silver calendar.
@@ -42,15 +42,15 @@ def publish_lines(
             source = _read_bronze(lake, run, "order_items")
         if dates is None:
             dates = read_finished(lake, SILVER, "date_dim", run.load_date)
-        no_dates, judged = together(
-            lake.spark, dates.isEmpty, lambda: judge_lines(clean_lines(source))
+        no_dates, validated = together(
+            lake.spark, dates.isEmpty, lambda: validate_lines(clean_lines(source))
         )
         require(not no_dates, "Silver holds no accepted date")
-        return publish_judged(record, "order_items", source, flag_lines(judged, dates))
+        return publish_validated(record, "order_items", source, flag_lines(validated, dates))
 
 
 def publish_options(lake: Lake, run: Run, lines: DataFrame | None = None) -> Document:
-    """Judge and publish the options, against the run's accepted ``lines`` unless given others."""
+    """Validate and publish the options, by default against the run's own accepted ``lines``."""
     with StageRecord(lake, SILVER_STAGES["order_item_options"], run) as record:
         source = _read_bronze(lake, run, "order_item_options")
         if lines is None:
@@ -63,23 +63,23 @@ def publish_options(lake: Lake, run: Run, lines: DataFrame | None = None) -> Doc
             groups = written.where(f"{OCCURRENCE} = 1")
             return repeat_and_orphan_counts(groups, parents).first().asDict()
 
-        judged = judge_options(options, parents)
-        return publish_judged(record, "order_item_options", source, judged, describe)
+        validated = validate_options(options, parents)
+        return publish_validated(record, "order_item_options", source, validated, describe)
 
 
-def publish_judged(
+def publish_validated(
     record: StageRecord,
     table: str,
     source: DataFrame,
-    judged: DataFrame,
+    validated: DataFrame,
     describe: Callable[[DataFrame], Document] = lambda written: {},
 ) -> Document:
-    """Publish the judged rows of one snapshot, provided that they add up to its ``source``.
+    """Publish the validated rows of one snapshot, provided that they add up to its ``source``.
 
     ``describe`` takes further figures for the control document from the written rows.
     """
     with record.lake.staging() as staging:
-        draft = write_draft(judged, record.run, staging)
+        draft = write_draft(validated, record.run, staging)
         input_count, code_counts, details = together(
             record.lake.spark,
             source.count,

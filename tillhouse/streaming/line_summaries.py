@@ -1,123 +1,14 @@
-"""Keeps summaries of the accepted order lines current while lines arrive in any order.
-
-A line counts only while its id is on no other row, so a later arrival can take it back. Distinct
-counts and first and last times cannot be corrected by subtraction; the groups that a batch
-touches are therefore computed anew from a ledger of lines, and upserted.
-"""
-
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+"""Daily sales and customer values that stay current as order lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import named
-from tillhouse.functions.numbers import money_total
-from tillhouse.gold.pricing import option_charges, price_lines
-from tillhouse.operators.frames import derive, stack
-from tillhouse.operators.joins import rows_with_keys
-from tillhouse.operators.keys import is_complete, one_row_per_key
-from tillhouse.operators.rules import breaks_none
 from tillhouse.registry import job
-from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
 from tillhouse.silver.options import read_clean_options
-from tillhouse.sources import files
-from tillhouse.sources.scratch import checkpoint, output_folder
-from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
-from tillhouse.streaming.running import Ledger, start_batches
-
-
-@dataclass(frozen=True)
-class Summary:
-    """Aggregates of accepted lines per key; lines with a null in the key belong to no group.
-
-    ``prepare`` turns cleaned lines into ones that have the key and the ``inputs`` of the
-    ``measures``. ``partition`` is an expression over the key that lays out the stored table.
-    """
-
-    key: tuple[str, ...]
-    inputs: tuple[str, ...]
-    measures: Mapping[str, str]
-    partition: str
-    prepare: Callable[[DataFrame], DataFrame]
-
-    def of(self, lines: DataFrame) -> DataFrame:
-        """The summary of prepared lines."""
-        return lines.where(is_complete(self.key)).groupBy(*self.key).agg(*named(**self.measures))
-
-
-DAILY_SALES = Summary(
-    key=("order_date", "restaurant_id"),
-    inputs=("order_id", "item_quantity", "item_price"),
-    measures={
-        "line_count": "count(*)",
-        "order_count": "count(DISTINCT order_id)",
-        "units_sold": "sum(item_quantity)",
-        "item_revenue": money_total("item_price"),
-    },
-    partition="trunc(order_date, 'quarter')",
-    prepare=lambda lines: derive(lines, order_date=ORDER_DATE),
-)
-
-
-def customer_values(options: DataFrame, buckets: int = 16) -> Summary:
-    """Each customer's orders, revenue and first and last order, priced with standing options."""
-    return Summary(
-        key=("user_id",),
-        inputs=("order_id", "creation_time_utc", "line_revenue"),
-        measures={
-            "lifetime_order_count": "count(DISTINCT order_id)",
-            "lifetime_revenue": money_total("line_revenue"),
-            "first_order_timestamp": "min(creation_time_utc)",
-            "last_order_timestamp": "max(creation_time_utc)",
-        },
-        partition=f"pmod(xxhash64(user_id), {buckets})",
-        prepare=lambda lines: price_lines(lines, option_charges(options)),
-    )
-
-
-class LiveSummary:
-    """Maintains a summary of a stream of raw order lines in a stored table.
+from tillhouse.streaming.live_summary import LiveSummary
 
-    The ledger has at most two entries per line id: its first sighting, with a ``weight`` of 1 if
-    it counted and 0 if not, and one with a weight of -1 once a counted line is taken back.
-    """
-
-    def __init__(self, lines: DataFrame, summary: Summary, folder: str):
-        self._lines, self._summary, self._folder = lines, summary, folder
-        spark, sightings = lines.sparkSession, self._sightings(lines)
-        self._ledger = Ledger(spark, files.join(folder, "ledger"), sightings.schema)
-        schema = summary.of(sightings).schema
-        self.table = StoredTable(spark, files.join(folder, "table"), schema, summary.partition)
-
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start the stream."""
-        return start_batches(self._lines, self._folder, interval, self.apply)
-
-    def apply(self, batch: DataFrame, version: str) -> None:
-        """Enter a batch of raw lines in the ledger and upsert the groups that it changes."""
-        if self.table.has_applied(version):
-            return
-        key, sightings = self._summary.key, self._sightings(batch)
-        if self.table.is_new():
-            entries = self._ledger.record(sightings, version)
-            self.table.write(self._summary.of(entries.where("weight = 1")), version)
-            return
-
-        earlier = self._ledger.before(version)
-        entries = self._ledger.record(_new_entries(sightings, earlier), version)
-        changed = entries.where(f"weight <> 0 AND {is_complete(key)}").select(*key).distinct()
-        affected = rows_with_keys(stack([earlier, entries]), changed)
-        self.table.upsert(self._summary.of(_still_counted(affected)), changed, version)
-
-    def _sightings(self, lines: DataFrame) -> DataFrame:
-        """One ledger entry per line id, as if there had been no earlier batch."""
-        summary, valid = self._summary, breaks_none(SINGLE_LINE_REASONS)
-        per_id = one_row_per_key(clean_lines(lines), ["lineitem_id"], valid, "counts")
-        return summary.prepare(per_id).selectExpr(
-            "lineitem_id", *summary.key, *summary.inputs, "int(counts) AS weight"
-        )
+CUSTOMER_BUCKETS = 16
 
 
 @job
@@ -129,10 +20,21 @@ def daily_sales_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep daily item sales per location current as lines arrive, late and repeated ones too."""
+    sales = LiveSummary(
+        spark,
+        output_folder(spark, output_dir, "live-sales"),
+        key={"order_date": "date", "restaurant_id": "string"},
+        partition="trunc(order_date, 'quarter')",
+    )
     lines = stream_table(spark, source_dir, "order_items", files_per_batch)
-    sales = LiveSummary(lines, DAILY_SALES, output_folder(spark, output_dir, "live-sales"))
-    sales.start(interval).awaitTermination()
-    return sales.table.read()
+    return sales.follow(lines, interval).selectExpr(
+        "order_date",
+        "restaurant_id",
+        "line_count",
+        "order_count",
+        "units_sold",
+        "revenue AS item_revenue",
+    )
 
 
 @job
@@ -144,22 +46,18 @@ def customer_value_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep every customer's lifetime value and last order current as lines arrive."""
+    values = LiveSummary(
+        spark,
+        output_folder(spark, output_dir, "live-customers"),
+        key={"user_id": "string"},
+        partition=f"pmod(xxhash64(user_id), {CUSTOMER_BUCKETS})",
+        options=read_clean_options(spark, source_dir),
+    )
     lines = stream_table(spark, source_dir, "order_items", files_per_batch)
-    summary = customer_values(read_clean_options(spark, source_dir))
-    values = LiveSummary(lines, summary, output_folder(spark, output_dir, "live-customers"))
-    values.start(interval).awaitTermination()
-    return values.table.read()
-
-
-def _new_entries(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The sightings of ids that are new, and a reversal for each counted line that recurs."""
-    sightings = checkpoint(sightings)
-    known = checkpoint(rows_with_keys(earlier, sightings.select("lineitem_id")))
-    reversals = derive(_still_counted(known), weight="-1")
-    entries = stack([sightings.join(known, "lineitem_id", "left_anti"), reversals])
-    return entries.sortWithinPartitions("lineitem_id")
-
-
-def _still_counted(entries: DataFrame) -> DataFrame:
-    reversals = entries.where("weight = -1")
-    return entries.where("weight = 1").join(reversals, "lineitem_id", "left_anti")
+    return values.follow(lines, interval).selectExpr(
+        "user_id",
+        "order_count AS lifetime_order_count",
+        "revenue AS lifetime_revenue",
+        "first_time AS first_order_timestamp",
+        "last_time AS last_order_timestamp",
+    )

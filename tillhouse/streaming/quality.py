@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators.frames import derive
-from tillhouse.operators.rules import ACCEPTED, REASON_CODES, STATUS, judge
+from tillhouse.operators.rules import ACCEPTED, REASON_CODES, STATUS, validate
 from tillhouse.registry import job
 from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
 from tillhouse.sources import files
@@ -16,12 +16,12 @@ from tillhouse.streaming.running import start
 
 
 def route_lines(lines: DataFrame) -> DataFrame:
-    """Clean and judge raw lines one by one, and name the ``area`` that each belongs in.
+    """Clean and validate raw lines one by one, and name the ``area`` that each belongs in.
 
     Repeated ids pass, since only the whole table can tell them.
     """
-    judged = judge(clean_lines(lines), SINGLE_LINE_REASONS)
-    return derive(judged, area=f"if({STATUS} = '{ACCEPTED}', 'accepted', 'quarantine')")
+    validated = validate(clean_lines(lines), SINGLE_LINE_REASONS)
+    return derive(validated, area=f"if({STATUS} = '{ACCEPTED}', 'accepted', 'quarantine')")
 
 
 def start_routing(routed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.frames import no_rows
 from tillhouse.sources import files
@@ -33,15 +32,14 @@ class Ledger:
     that is replayed after a crash overwrites its own folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
 
     def before(self, version: str) -> DataFrame:
         """The entries of all earlier batches."""
         if not files.exists(self._spark, self._folder):
             return no_rows(self._spark, self._schema)
-        schema = StructType([*self._schema, StructField("batch", LongType())])
-        entries = self._spark.read.schema(schema).parquet(self._folder)
+        entries = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._folder)
         return entries.where(entries.batch < int(version)).drop("batch")
 
     def record(self, entries: DataFrame, version: str) -> DataFrame:

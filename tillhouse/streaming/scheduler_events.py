@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.monitoring.events import daily_outcomes, failure_alerts, job_outcomes
 from tillhouse.operators.frames import derive, literal_rows, stack
@@ -32,27 +31,28 @@ class LiveOutcomeCounts:
         self._events, self._folder = events, folder
         schema = daily_outcomes(job_outcomes(events)).schema
         path, month = files.join(folder, "counts"), "trunc(event_date, 'month')"
-        self.table = StoredTable(events.sparkSession, path, schema, month)
+        self._table = StoredTable(events.sparkSession, path, schema, month)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start the stream."""
-        return start_batches(self._events, self._folder, interval, self.apply)
+    def follow(self, interval: str | None = None) -> DataFrame:
+        """Apply the stream until it ends, and return the table."""
+        start_batches(self._events, self._folder, interval, self._apply).awaitTermination()
+        return self._table.read()
 
-    def apply(self, batch: DataFrame, version: str) -> None:
+    def _apply(self, batch: DataFrame, version: str) -> None:
         """Recount the dates of a batch. A redelivered event has the date of its first delivery."""
-        if self.table.has_applied(version):
+        if self._table.has_applied(version):
             return
         spark = batch.sparkSession
         outcomes = derive(job_outcomes(batch), event_date="date(event_time)")
         outcomes, observation = observe(outcomes, dates="collect_set(event_date)")
-        ledger = Ledger(spark, files.join(self._folder, "ledger"), outcomes.schema)
+        ledger = Ledger(spark, files.join(self._folder, "ledger"), outcomes.schema.toDDL())
         new = ledger.record(outcomes, version)
 
         dates = observation.get["dates"]
         earlier = ledger.before(version).where(F.col("event_date").isin(dates))
         counts = daily_outcomes(stack([earlier, new]).distinct())
         keys = literal_rows(spark, [{"event_date": day} for day in dates], "event_date date")
-        self.table.upsert(counts, keys, version)
+        self._table.upsert(counts, keys, version)
 
 
 @job
@@ -87,5 +87,4 @@ def job_failure_counts_stream(
     """Keep daily counts of job outcomes current, counting redelivered events once."""
     events = stream_table(spark, source_dir, "job_events", files_per_batch)
     counts = LiveOutcomeCounts(events, output_folder(spark, output_dir, "job-outcomes"))
-    counts.start(interval).awaitTermination()
-    return counts.table.read()
+    return counts.follow(interval)
