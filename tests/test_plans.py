@@ -63,6 +63,10 @@ def test_shuffled_plans_give_the_same_results(spark, awkward_dir, name):
     assert_agrees_with_sql(spark, name, awkward_dir)
 
 
+def test_gold_is_built_even_if_spark_prunes_its_empty_stages(spark, empty_dir):
+    assert_agrees_with_sql(spark, "gold_reconciliation", empty_dir)
+
+
 @pytest.mark.parametrize("name", ["gold_fact_order_line", "silver_order_item_options"])
 def test_a_crowded_line_id_loses_no_row(spark, crowded_dir, name):
     assert_agrees_with_sql(spark, name, crowded_dir)

@@ -13,9 +13,9 @@ from tillhouse.errors import CheckFailed
 from tillhouse.operators.guards import require
 from tillhouse.sources.csv_files import read_extract
 from tillhouse.sources.database import Database
-from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import read_checked_table
+from tillhouse.storage.scratch import shared_folder
 from tillhouse.streaming.scheduler_events import watch_event_files
 
 SCHEMA = "id int, label string"

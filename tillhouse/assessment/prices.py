@@ -16,8 +16,8 @@ from tillhouse.operators.frames import derive, side_by_side
 from tillhouse.operators.quantiles import exact_medians
 from tillhouse.registry import job
 from tillhouse.sources.csv_files import save_report
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.tables import read_checked_table, read_sources
+from tillhouse.storage.scratch import checkpoint
 
 # A comparison counts as evidence only with this many rows at quantity 1 and at its own quantity.
 LEAST_SINGLE_ROWS = 20

@@ -7,10 +7,10 @@ from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import derive, labelled, no_rows, stack
 from tillhouse.operators.guards import require_columns
 from tillhouse.registry import job
-from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_extract
 from tillhouse.sources.schemas import SOURCE_TABLES, TABLES
-from tillhouse.sources.scratch import write_and_read
+from tillhouse.storage import files
+from tillhouse.storage.scratch import write_and_read
 
 
 @job

@@ -17,10 +17,10 @@ from tillhouse.functions.text import without_white_space
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.frames import derive, stack
 from tillhouse.registry import job
-from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.schemas import SOURCE_TABLES
-from tillhouse.sources.scratch import checkpoint, output_folder
+from tillhouse.storage import files
+from tillhouse.storage.scratch import checkpoint, output_folder
 
 OTHER_TABLES = "other_tables"
 

@@ -12,7 +12,7 @@ from tillhouse.functions import first_label, named
 from tillhouse.functions.csv_text import text_lines
 from tillhouse.operators.frames import derive, spread, stack
 from tillhouse.operators.joins import lookup_table
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint
 
 LARGE_FILE_BYTES = 2**18
 RECORDS_PER_PIECE = 1000

@@ -10,11 +10,11 @@ from tillhouse.functions.csv_text import line_fields
 from tillhouse.functions.text import without_white_space
 from tillhouse.operators.frames import derive
 from tillhouse.registry import job
-from tillhouse.sources import files
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.schemas import ORDER_ITEMS
-from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import read_documents
+from tillhouse.storage import files
+from tillhouse.storage.scratch import output_folder
 
 IS_READABLE = "problem IS NULL"
 

@@ -9,10 +9,10 @@ from tillhouse.gold.customers import IS_CUSTOMER
 from tillhouse.operators.frames import derive
 from tillhouse.registry import job
 from tillhouse.silver.lines import ORDER_DATE, read_accepted_lines
-from tillhouse.sources import files
 from tillhouse.sources.schemas import ORDER_ITEMS, text_columns
-from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import read_table
+from tillhouse.storage import files
+from tillhouse.storage.scratch import output_folder
 
 # 2 ** 15 registers give a standard error of 0.6%, so 5% lies more than eight of them away.
 # Sketches of few values are stored as short lists and are all but exact.

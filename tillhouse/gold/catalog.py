@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.gold.tables import GOLD_TABLES, finished_dates, read_snapshot
 from tillhouse.operators.frames import derive, stack
-from tillhouse.sources import files
 from tillhouse.sources.lake import GOLD, Lake
+from tillhouse.storage import files
 
 
 def register_gold(lake: Lake, database: str | None = None) -> str:

@@ -16,7 +16,7 @@ from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive
 from tillhouse.operators.quantiles import Ranking, score_starts, tile_starts, with_rank_groups
 from tillhouse.registry import job
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.storage.scratch import checkpoint_with_totals
 
 IS_CUSTOMER = "user_id IS NOT NULL"
 

@@ -100,8 +100,8 @@ def line_fact(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(orders: DataFrame, dates: DataFrame) -> DataFrame:
-    """The table ``fact_order``, from the rows of :func:`order_totals`."""
+def order_fact(orders: DataFrame, dates: DataFrame, *further: str) -> DataFrame:
+    """The table ``fact_order``, from :func:`order_totals`, and any ``further`` columns."""
     return with_calendar(orders, dates).selectExpr(
         "order_id",
         *_DATED_HEADER,
@@ -112,6 +112,7 @@ def order_fact(orders: DataFrame, dates: DataFrame) -> DataFrame:
         *_OPTION_COUNTS,
         _HAS_REPEATS,
         "user_id IS NOT NULL AS has_identified_customer",
+        *further,
     )
 
 

@@ -21,11 +21,11 @@ from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import flag_lines, read_accepted_lines
 from tillhouse.silver.options import accepted_options, check_parents, read_clean_options
-from tillhouse.sources import files
 from tillhouse.sources.control import FAILED, SUCCEEDED, Document, StageRecord, read_finished
 from tillhouse.sources.lake import GOLD, SILVER, Lake, Run, open_run
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS
-from tillhouse.sources.scratch import write_and_read
+from tillhouse.storage import files
+from tillhouse.storage.scratch import write_and_read
 
 _REQUIRED_COLUMNS = {
     "date_dim": ("date_key", "is_holiday", "holiday_name"),

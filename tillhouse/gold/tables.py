@@ -21,7 +21,7 @@ from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.sources.control import is_half_written, read_finished
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
-from tillhouse.sources.scratch import observe
+from tillhouse.storage.scratch import observe
 
 # The Gold tables, each with the column that holds its revenue.
 GOLD_TABLES = {
@@ -63,12 +63,12 @@ def build_gold(
         return tables[name]
 
     def orders_and_customers() -> date | None:
-        totals, observation = observe(
-            order_totals(lines, **HEADER_CONFLICTS),
+        facts, observation = observe(
+            order_fact(order_totals(lines, **HEADER_CONFLICTS), dates, *HEADER_CONFLICTS),
             latest="max(order_date)",
             conflicts=f"count_if({HAS_HEADER_CONFLICT})",
         )
-        orders = keep("fact_order", order_fact(totals, dates))
+        orders = keep("fact_order", facts.drop(*HEADER_CONFLICTS))
         latest, conflicts = observation.get["latest"], observation.get["conflicts"]
         if strict:
             require(not conflicts, f"the lines of {conflicts} orders disagree on their header")

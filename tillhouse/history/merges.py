@@ -16,8 +16,8 @@ from tillhouse.operators.guards import require
 from tillhouse.registry import job
 from tillhouse.silver.lines import ORDER_DATE
 from tillhouse.sources.schemas import ORDER_ITEMS, ddl
-from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.stored_table import StoredTable
+from tillhouse.storage.scratch import output_folder
 
 _CURRENT_LINES = {
     **ORDER_ITEMS,

@@ -8,7 +8,7 @@ from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, REASON_CODES, STATUS
 from tillhouse.registry import job
 from tillhouse.silver.lines import clean_lines, validate_lines
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint
 
 _KEY = ["load_date", "lineitem_id"]
 

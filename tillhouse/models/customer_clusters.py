@@ -7,7 +7,7 @@ from tillhouse.gold.customers import ProfileSettings, per_customer, read_purchas
 from tillhouse.models.kmeans import fit_centres, nearest_centre
 from tillhouse.operators.frames import derive
 from tillhouse.registry import job
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.storage.scratch import checkpoint_with_totals
 
 _MEASURES = ("days_since_last_order", "rfm_frequency", "rfm_monetary")
 

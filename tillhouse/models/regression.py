@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import repeatable_mean, total
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.storage.scratch import checkpoint_with_totals
 
 # Examples are pooled if all their logarithms fall into the same steps of this width.
 GRID_STEP = 0.5

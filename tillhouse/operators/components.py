@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.sources import files
-from tillhouse.sources.scratch import checkpoint, observe, shared_folder, write_and_read
+from tillhouse.storage import files
+from tillhouse.storage.scratch import checkpoint, observe, shared_folder, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
-from tillhouse.sources import files
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.storage import files
+from tillhouse.storage.scratch import checkpoint_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 
-# A key counts as crowded from about this many rows on.
+# A key counts as crowded from about this many rows on; a sample then shows it this often.
 CROWD = 10_000
+_SIGHTINGS_OF_A_CROWD = 10
 
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+
+# What a cell takes in memory besides its text, and how far a file may expand when it is read.
 _BYTES_PER_CELL = 24
 _COMPRESSION_ALLOWANCE = 100
-_SIGHTINGS_OF_A_CROWD = 10
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

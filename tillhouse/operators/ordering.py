@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.operators.frames import derive
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

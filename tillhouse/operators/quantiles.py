@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import lookup_table
 from tillhouse.operators.ordering import Running, with_position, with_preceding
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.storage.scratch import checkpoint_with_totals
 
 
 def tile_starts(row_count: int, groups: int = 5) -> list[int]:

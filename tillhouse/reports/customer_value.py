@@ -21,7 +21,7 @@ from tillhouse.gold.customers import (
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive, with_grand_totals
 from tillhouse.registry import job
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint
 
 AT_RISK_COUNT = "count_if(churn_status = 'AT_RISK')"
 

@@ -12,9 +12,9 @@ from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.registry import job
 from tillhouse.reports import customer_value, locations, sales
-from tillhouse.sources import files
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
-from tillhouse.sources.scratch import observe, output_folder
+from tillhouse.storage import files
+from tillhouse.storage.scratch import observe, output_folder
 
 DASHBOARD_TABLES = ("fact_order", "customer_profile")
 

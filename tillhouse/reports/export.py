@@ -11,10 +11,10 @@ from tillhouse.operators.concurrency import attempt_each, for_each
 from tillhouse.operators.frames import labelled, literal_rows, stack
 from tillhouse.registry import job
 from tillhouse.reports import customer_value, locations, sales
-from tillhouse.sources import files
 from tillhouse.sources.control import FAILED, SUCCEEDED, Document
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.scratch import checkpoint, output_folder
+from tillhouse.storage import files
+from tillhouse.storage.scratch import checkpoint, output_folder
 
 Reports = Mapping[str, Callable[[Snapshot], DataFrame]]
 

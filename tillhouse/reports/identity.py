@@ -10,7 +10,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup_table
 from tillhouse.registry import job
 from tillhouse.silver.lines import read_accepted_lines
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint
 
 
 def identifier_combinations(lines: DataFrame) -> DataFrame:

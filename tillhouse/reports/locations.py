@@ -13,7 +13,7 @@ from tillhouse.operators.ordering import with_position
 from tillhouse.registry import job
 from tillhouse.reports.sales import ORDER_FIGURES
 from tillhouse.silver.dates import read_accepted_dates
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint
 
 _DAY_TYPES = {"HOLIDAY": "is_holiday", "WEEKEND": "is_weekend", "WEEKDAY": "true"}
 

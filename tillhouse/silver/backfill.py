@@ -17,10 +17,10 @@ from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import clean_lines, flag_lines, validate_lines
 from tillhouse.silver.publish import AREAS, Draft, publish_draft, write_draft
-from tillhouse.sources import files
 from tillhouse.sources.control import FAILED, SILVER_STAGES, SUCCEEDED, StageRecord, stage_history
 from tillhouse.sources.lake import Lake, Run, open_run
 from tillhouse.sources.tables import read_table
+from tillhouse.storage import files
 
 _TABLE = "order_items"
 _STAGE = SILVER_STAGES[_TABLE]

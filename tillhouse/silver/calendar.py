@@ -9,7 +9,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import ORDER_DATE, read_accepted_lines
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.storage.scratch import checkpoint_with_totals
 
 
 def extend_calendar(lines: DataFrame, dates: DataFrame) -> DataFrame:

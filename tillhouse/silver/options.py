@@ -17,8 +17,8 @@ from tillhouse.operators.keys import key_census
 from tillhouse.operators.repeats import count_copies, spell_out_copies
 from tillhouse.operators.rules import REASON_CODES, breaks_none, flag, validate, without
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, text_columns
-from tillhouse.sources.scratch import observe
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import observe
 
 LINE_KEY = ["lineitem_id", "order_id"]
 GROUP_SIZE = "_source_repeat_group_size"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import derive, stack
 from tillhouse.operators.guards import require
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, STATUS
-from tillhouse.sources import files
 from tillhouse.sources.control import Document, StageRecord
 from tillhouse.sources.lake import QUARANTINE, SILVER, Lake, Run
-from tillhouse.sources.scratch import write_and_read
+from tillhouse.storage import files
+from tillhouse.storage.scratch import write_and_read
 
 # The two outputs of a Silver stage, and the layer of the lake that holds each.
 AREAS = {"accepted": SILVER, "quarantine": QUARANTINE}

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.guards import require
-from tillhouse.sources import files
 from tillhouse.sources.lake import BRONZE, GOLD, Lake, Run, utc_now
 from tillhouse.sources.schemas import SOURCE_TABLES
+from tillhouse.storage import files
 
 SUCCEEDED = "SUCCEEDED"
 INCOMPLETE = "INCOMPLETE"

@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.functions.text import WHITE_SPACE
 from tillhouse.operators.guards import require
-from tillhouse.sources import files
-from tillhouse.sources.scratch import checkpoint, output_folder
+from tillhouse.storage import files
+from tillhouse.storage.scratch import checkpoint, output_folder
 
 # RFC 4180 quoting, with every value kept exactly as it is.
 _DIALECT = {

@@ -18,9 +18,9 @@ from tillhouse.functions import named
 from tillhouse.functions.numbers import total
 from tillhouse.operators.frames import derive, literal_rows, no_rows, stack
 from tillhouse.operators.guards import require
-from tillhouse.sources import files
 from tillhouse.sources.schemas import ddl
-from tillhouse.sources.scratch import output_folder
+from tillhouse.storage import files
+from tillhouse.storage.scratch import output_folder
 
 BRONZE = "bronze"
 SILVER = "silver"

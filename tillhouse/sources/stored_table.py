@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import derive, no_rows, stack
-from tillhouse.sources import files
-from tillhouse.sources.scratch import observe
+from tillhouse.storage import files
+from tillhouse.storage.scratch import observe
 
 
 class StoredTable:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.concurrency import for_each
 from tillhouse.operators.guards import require_columns
-from tillhouse.sources import files
 from tillhouse.sources.schemas import SOURCE_TABLES, TABLES, ddl
+from tillhouse.storage import files
 
 FILES_PER_BATCH = 1000
 

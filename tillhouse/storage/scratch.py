@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.functions import named
-from tillhouse.sources import files
+from tillhouse.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:

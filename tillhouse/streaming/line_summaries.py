@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.registry import job
 from tillhouse.silver.options import read_clean_options
-from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
+from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming.live_summary import LiveSummary
 
 CUSTOMER_BUCKETS = 16

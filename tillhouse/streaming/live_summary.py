@@ -17,10 +17,10 @@ from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.keys import is_complete, one_row_per_key
 from tillhouse.operators.rules import breaks_none
 from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
-from tillhouse.sources import files
 from tillhouse.sources.schemas import Columns, ddl
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.stored_table import StoredTable
+from tillhouse.storage import files
+from tillhouse.storage.scratch import checkpoint
 from tillhouse.streaming.running import Ledger, start_batches
 
 _ENTRY = {

@@ -9,9 +9,9 @@ from tillhouse.operators.frames import derive
 from tillhouse.operators.rules import ACCEPTED, REASON_CODES, STATUS, validate
 from tillhouse.registry import job
 from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
-from tillhouse.sources import files
-from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
+from tillhouse.storage import files
+from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming.running import start
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.frames import no_rows
-from tillhouse.sources import files
+from tillhouse.storage import files
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

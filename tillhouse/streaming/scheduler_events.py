@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.monitoring.events import daily_outcomes, failure_alerts, job_outcomes
 from tillhouse.operators.frames import derive, literal_rows, stack
 from tillhouse.registry import job
-from tillhouse.sources import files
 from tillhouse.sources.event_files import read_event_files
-from tillhouse.sources.scratch import observe, output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
+from tillhouse.storage import files
+from tillhouse.storage.scratch import observe, output_folder
 from tillhouse.streaming.running import Ledger, start, start_batches
 
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
