@@ -13,8 +13,10 @@ from tillhouse.errors import CheckFailed
 from tillhouse.operators.guards import require
 from tillhouse.sources.csv_files import read_extract
 from tillhouse.sources.database import Database
+from tillhouse.sources.lake import QUARANTINE
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import read_checked_table
+from tillhouse.storage import files
 from tillhouse.storage.scratch import shared_folder
 from tillhouse.streaming.scheduler_events import watch_event_files
 
@@ -51,6 +53,25 @@ def test_an_update_that_does_not_commit_changes_nothing(spark, table, tmp_path):
     assert tuples(table.read()) == [(1, "new")]
 
 
+@pytest.mark.parametrize(
+    ("draft_files", "can_rename", "published_files", "is_moved"),
+    [(3, True, 3, True), (3, False, 3, False), (120, True, 1, False)],
+)
+def test_a_draft_is_renamed_copied_or_compacted(
+    spark, lake, monkeypatch, draft_files, can_rename, published_files, is_moved
+):
+    monkeypatch.setattr(files, "can_rename_folders", lambda uri: can_rename)
+    rows = spark.range(240, numPartitions=draft_files)
+    with lake.staging() as staging:
+        draft = files.join(staging, "draft")
+        rows.write.parquet(draft)
+        lake.publish(QUARANTINE, "numbers", "2025-03-01", draft, rows.schema)
+        assert files.exists(spark, draft) != is_moved
+    published = lake.read(QUARANTINE, "numbers", "2025-03-01")
+    assert sorted(tuples(published)) == tuples(rows)
+    assert len(published.inputFiles()) == published_files
+
+
 def test_an_extract_is_read_as_text_under_clean_names(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text('\ufeff ORDER_ID ,Note\r\n007," a,""b"""\r\n008,\r\n', newline="")

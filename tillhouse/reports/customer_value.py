@@ -1,6 +1,6 @@
 """Who the valuable customers are, and how value and churn risk are spread."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
@@ -15,13 +15,13 @@ from tillhouse.gold.customers import (
     find_analysis_date,
     gold_customer_profile,
     per_customer,
+    read_purchases,
     with_running_value,
     with_value_tier,
 )
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive, with_grand_totals
 from tillhouse.registry import job
-from tillhouse.storage.scratch import checkpoint
 
 AT_RISK_COUNT = "count_if(churn_status = 'AT_RISK')"
 
@@ -67,22 +67,13 @@ def top_customers(profile: DataFrame, count: int = 20) -> DataFrame:
 
 def top_customer_history(customers: DataFrame, daily_value: DataFrame) -> DataFrame:
     """The daily and running value of the most valuable customer."""
-    best = F.broadcast(most_valuable(customers, 1).select("user_id"))
-    history = daily_value.join(best, "user_id", "left_semi").selectExpr(
-        "user_id",
-        "order_date",
-        "daily_order_count",
-        "daily_revenue",
-        "cumulative_order_count",
-        "customer_lifetime_value",
-    )
-    return history.orderBy("order_date")
+    return _by_date(daily_value.where(_is_top_customer(customers)))
 
 
-def top_customer_history_from_days(days: DataFrame) -> DataFrame:
-    """Like :func:`top_customer_history`, from customer days alone, which it reads twice."""
-    customers = per_customer(days, lifetime_revenue="sum(daily_revenue)")
-    return top_customer_history(customers, with_running_value(days))
+def top_customer_history_from_orders(orders: DataFrame) -> DataFrame:
+    """Like :func:`top_customer_history`, from the orders alone, which it reads twice."""
+    own = orders.where(_is_top_customer(per_customer(orders, **LIFETIME_TOTALS)))
+    return _by_date(with_running_value(customer_days(own)))
 
 
 def segment_summary(profile: DataFrame) -> DataFrame:
@@ -116,12 +107,6 @@ def customer_headlines(customers: DataFrame) -> DataFrame:
     )
 
 
-def read_customer_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders and revenue per customer and date, the guests' included, computed once."""
-    days = customer_days(read_orders(spark, source_dir))
-    return checkpoint(days.drop("daily_item_revenue", "daily_option_revenue"))
-
-
 @job
 def clv_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, orders, revenue and revenue share of each lifetime-value tier."""
@@ -138,7 +123,8 @@ def top_customers_by_clv(spark: SparkSession, source_dir: str, count: int = 20)
 @job
 def top_customer_clv_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the most valuable customer's orders and value grew from one purchase date to the next."""
-    return top_customer_history_from_days(read_customer_days(spark, source_dir))
+    orders, _ = read_purchases(spark, source_dir, "item_revenue", "option_revenue")
+    return top_customer_history_from_orders(orders)
 
 
 @job
@@ -157,3 +143,19 @@ def dashboard_customer_summary(spark: SparkSession, source_dir: str) -> DataFram
     customers = derive(buyers.where(IS_CUSTOMER), days_since_last_order=idle)
     status = churn_status(ProfileSettings.churn_threshold_days)
     return customer_headlines(derive(customers, churn_status=status))
+
+
+def _is_top_customer(customers: DataFrame) -> Column:
+    """A constant condition, which unlike a join reaches the scan."""
+    return F.col("user_id").isin([row.user_id for row in most_valuable(customers, 1).collect()])
+
+
+def _by_date(daily_value: DataFrame) -> DataFrame:
+    return daily_value.select(
+        "user_id",
+        "order_date",
+        "daily_order_count",
+        "daily_revenue",
+        "cumulative_order_count",
+        "customer_lifetime_value",
+    ).orderBy("order_date")

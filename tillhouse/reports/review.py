@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money_total, total
+from tillhouse.gold.customers import read_purchases
 from tillhouse.operators.frames import side_by_side
 from tillhouse.registry import job
-from tillhouse.reports.customer_value import read_customer_days, top_customer_history_from_days
+from tillhouse.reports.customer_value import top_customer_history_from_orders
+from tillhouse.reports.sales import sales_by_month
 
 
 def digest(top_customer_history: DataFrame, monthly_sales: DataFrame) -> DataFrame:
@@ -37,7 +39,5 @@ def digest(top_customer_history: DataFrame, monthly_sales: DataFrame) -> DataFra
 @job
 def business_results_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum up the top customer's history and the months that sales cover."""
-    days = read_customer_days(spark, source_dir)
-    months = days.groupBy(*named(order_year="year(order_date)", order_month="month(order_date)"))
-    figures = named(order_count="sum(daily_order_count)", total_revenue="sum(daily_revenue)")
-    return digest(top_customer_history_from_days(days), months.agg(*figures))
+    orders, _ = read_purchases(spark, source_dir, "item_revenue", "option_revenue", "is_loyalty")
+    return digest(top_customer_history_from_orders(orders), sales_by_month(orders))

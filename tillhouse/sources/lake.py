@@ -34,6 +34,9 @@ TRIAL_RUN_ID = "run-1"
 # The columns that name the runs that a row has passed through, latest stage first.
 _RUN_STAMPS = ("_gold_run_id", "_silver_run_id", "_run_id")
 
+_MANY_FILES = 100
+_TINY_FILE_BYTES = 4 * 2**20
+
 
 def utc_now() -> str:
     """The current time as ISO 8601 text, which sorts in time order."""
@@ -124,16 +127,21 @@ class Lake:
 
         A date's first snapshot is renamed into place, so an ordinary run writes its data once. A
         reload is copied by the executors, and so is everything on an object store, where a rename
-        would be a copy by a single machine. A draft that was never written stands for no rows.
+        would be a copy by a single machine. A draft in many tiny files, as a quarantine is after
+        a large run, is compacted. One that was never written stands for no rows.
         """
-        target = self.snapshot_path(layer, table, load_date)
-        replaced = files.file_count(self.spark, target)
-        if not files.exists(self.spark, draft):
-            self.replace(layer, table, load_date, no_rows(self.spark, schema))
-        elif files.exists(self.spark, target) or not files.can_rename_folders(target):
-            self.replace(layer, table, load_date, self.spark.read.schema(schema).parquet(draft))
+        spark, target = self.spark, self.snapshot_path(layer, table, load_date)
+        replaced = files.file_count(spark, target)
+        if not files.exists(spark, draft):
+            rows = no_rows(spark, schema)
+        elif _is_fragmented(spark, draft):
+            rows = spark.read.schema(schema).parquet(draft).hint("rebalance")
+        elif files.exists(spark, target) or not files.can_rename_folders(target):
+            rows = spark.read.schema(schema).parquet(draft)
         else:
-            files.move(self.spark, draft, target)
+            files.move(spark, draft, target)
+            return replaced
+        self.replace(layer, table, load_date, rows)
         return replaced
 
 
@@ -149,3 +157,8 @@ def open_run(
     """
     defaults = Run() if lake_root else Run(TRIAL_LOAD_DATE, TRIAL_RUN_ID)
     return Lake(spark, lake_root), Run(load_date or defaults.load_date, run_id or defaults.run_id)
+
+
+def _is_fragmented(spark: SparkSession, folder: str) -> bool:
+    count = files.file_count(spark, folder)
+    return count > _MANY_FILES and files.size_in_bytes(spark, folder) < count * _TINY_FILE_BYTES
