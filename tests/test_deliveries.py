@@ -62,10 +62,11 @@ def test_extracts_are_taken_in_cell_for_cell(spark, csv_dir, tmp_path):
 
 def test_files_are_taken_in_with_their_table_and_declared_size(spark, csv_dir, tmp_path):
     manifest, taken = tmp_path / "manifest.csv", str(tmp_path / "taken")
-    manifest.write_text("file_name,expected_rows\norder_items.csv,1\ndate_dim.csv,365\n")
+    manifest.write_text("file_name,expected_rows\norder_items.csv,1\ndate_dim.csv,365\nlost.csv,9")
     take_in_files(spark, csv_dir, taken, str(manifest))
     assert sorted(tuples(load_file_preparation(spark, taken))) == [
         ("date_dim.csv", "date_dim", "WRONG_ROW_COUNT", 0),
+        ("lost.csv", "unknown", "UNREADABLE", 0),
         ("order_item_options.csv", "order_item_options", "READY", 1),
         ("order_items.csv", "order_items", "READY", 1),
     ]

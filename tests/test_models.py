@@ -167,6 +167,8 @@ def test_scant_history_gives_usable_numbers(
 ):
     lone = write_source(tmp_path, order_items=[line("a", days_ago=90), line("guest", user_id=None)])
     assert model(spark, empty_dir).isEmpty()
+    with pytest.raises(ValueError, match="positive whole number"):
+        model(spark, lone, 0)
     for folder in (lone, awkward_dir):
         estimates = [row[-1] for row in model(spark, folder).collect()]
         assert estimates and all(0 <= estimate <= highest for estimate in estimates)

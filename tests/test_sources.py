@@ -84,6 +84,7 @@ def test_an_extract_is_read_as_text_under_clean_names(spark, tmp_path):
     ("text", "error"), [("id,ID \n1,2\n", CheckFailed), ("id,note\n1,2,3\n", Py4JJavaError)]
 )
 def test_a_damaged_extract_is_refused(spark, tmp_path, text, error):
+    # The damaged files are made up for this test.
     (tmp_path / "lines.csv").write_text(text)
     with pytest.raises(error):
         read_extract(spark, str(tmp_path / "lines.csv")).collect()

@@ -14,6 +14,7 @@ from tillhouse.functions.dates import date_literal
 from tillhouse.functions.numbers import money, rounded_percent, rounded_ratio, subtotal
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive
+from tillhouse.operators.guards import require_positive
 from tillhouse.operators.quantiles import Ranking, score_starts, tile_starts, with_rank_groups
 from tillhouse.registry import job
 from tillhouse.storage.scratch import checkpoint_with_totals
@@ -44,9 +45,7 @@ class ProfileSettings:
     churn_threshold_days: int = 45
 
     def __post_init__(self) -> None:
-        for name, days in asdict(self).items():
-            if isinstance(days, bool) or not isinstance(days, int) or days < 1:
-                raise ValueError(f"{name} must be a positive whole number, not {days!r}")
+        require_positive(**asdict(self))
 
 
 def find_analysis_date(

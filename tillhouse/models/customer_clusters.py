@@ -6,6 +6,7 @@ from tillhouse.functions.numbers import repeatable_mean
 from tillhouse.gold.customers import ProfileSettings, per_customer, read_purchases, rfm_measures
 from tillhouse.models.kmeans import fit_centres, nearest_centre
 from tillhouse.operators.frames import derive
+from tillhouse.operators.guards import require_positive
 from tillhouse.registry import job
 from tillhouse.storage.scratch import checkpoint_with_totals
 
@@ -36,6 +37,7 @@ def with_clusters(customers: DataFrame, count: int = 5) -> DataFrame:
 @job
 def rfm_customer_clusters(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """Learn customer clusters from recency, frequency and spend, beside the rule-based segments."""
+    require_positive(count=count)
     orders, analysis_date = read_purchases(spark, source_dir)
     measures = rfm_measures(analysis_date, ProfileSettings.rfm_lookback_days)
     return with_clusters(per_customer(orders, **measures), count)

@@ -15,6 +15,7 @@ from tillhouse.functions.dates import date_literal
 from tillhouse.functions.numbers import money_total
 from tillhouse.gold.customers import IS_CUSTOMER, ProfileSettings, read_purchases
 from tillhouse.models.regression import fit_amount, fit_probability
+from tillhouse.operators.guards import require_positive
 from tillhouse.registry import job
 
 TRAINING_PERIODS = 2
@@ -76,8 +77,7 @@ def churn_prediction(
     spark: SparkSession, source_dir: str, days: int = ProfileSettings.churn_threshold_days
 ) -> DataFrame:
     """Learn which customers will stay away, and test that on the latest days."""
-    orders, analysis_date = read_purchases(spark, source_dir)
-    return predict_churn(orders, analysis_date and analysis_date - timedelta(days), days)
+    return predict_churn(*_hold_back(spark, source_dir, days), days)
 
 
 @job
@@ -85,8 +85,14 @@ def future_spend_prediction(
     spark: SparkSession, source_dir: str, days: int = ProfileSettings.spend_period_days
 ) -> DataFrame:
     """Learn what each customer will spend in the next period, and test that on the latest one."""
+    return predict_spend(*_hold_back(spark, source_dir, days), days)
+
+
+def _hold_back(spark: SparkSession, source_dir: str, days: int) -> tuple[DataFrame, date | None]:
+    """All orders, and the cutoff that leaves the latest ``days`` for testing."""
+    require_positive(days=days)
     orders, analysis_date = read_purchases(spark, source_dir)
-    return predict_spend(orders, analysis_date and analysis_date - timedelta(days), days)
+    return orders, analysis_date and analysis_date - timedelta(days)
 
 
 def _training(orders: DataFrame, cutoff: date | None, days: int) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.functions.numbers import doubles, money_total, repeatable_sum, to
 from tillhouse.gold.customers import find_analysis_date
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive, stack
+from tillhouse.operators.guards import require_positive
 from tillhouse.registry import job
 
 HISTORY_DAYS = 26 * 7
@@ -75,6 +76,7 @@ def backtest(days: DataFrame, cutoff: date | None, weeks: int) -> DataFrame:
 @job
 def location_sales_forecast(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
     """Forecast each location's daily revenue, and test that on the latest weeks."""
+    require_positive(weeks=weeks)
     days, analysis_date = find_analysis_date(location_days(read_orders(spark, source_dir)))
     return backtest(days, analysis_date and analysis_date - timedelta(weeks=weeks), weeks)
 

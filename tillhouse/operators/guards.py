@@ -29,6 +29,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str], subject: str) -> Da
     return rows
 
 
+def require_positive(**arguments: int) -> None:
+    """Refuse an argument that is not a positive whole number."""
+    for name, value in arguments.items():
+        if isinstance(value, bool) or not isinstance(value, int) or value < 1:
+            raise ValueError(f"{name} must be a positive whole number, not {value!r}")
+
+
 def passes(*steps: Callable[[], object]) -> bool:
     """Run the steps in order until a check stops one; log that instead of raising it."""
     try:

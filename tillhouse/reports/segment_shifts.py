@@ -18,6 +18,7 @@ from tillhouse.gold.customers import (
     value_tier,
     with_segment,
 )
+from tillhouse.operators.guards import require_positive
 from tillhouse.operators.quantiles import Ranking, score_starts, tile_starts, with_rank_groups
 from tillhouse.registry import job
 from tillhouse.reports.customer_value import AT_RISK_COUNT
@@ -86,6 +87,7 @@ def segments_by_setting(
 @job
 def clv_tier_migration(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
     """Count how customers moved between lifetime-value tiers over the last days."""
+    require_positive(days=days)
     return tier_moves(*read_purchases(spark, source_dir), days)
 
 

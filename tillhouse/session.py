@@ -28,6 +28,9 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Short row groups and splits let all cores share a table of a few megabytes.
+    "spark.hadoop.parquet.block.row.count.limit": "25000",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
