@@ -3,22 +3,23 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import tillhouse
 from tillhouse.errors import CheckFailed
-from tillhouse.registry import all_jobs
+from tillhouse.registry import Job, all_jobs
 from tillhouse.session import job_session
 
 ROWS_SHOWN = 50
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 if a data check stopped it, for the scheduler to see."""
-    options = vars(_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save_to")
     try:
-        result = all_jobs()[name](job_session(f"tillhouse {name}"), **options)
+        result = jobs[name](job_session(f"tillhouse {name}"), **options)
     except CheckFailed as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1
@@ -29,10 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=tillhouse.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

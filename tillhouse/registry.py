@@ -7,10 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tillhouse
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "assessment",
+    "bronze",
+    "deliveries",
+    "estimates",
+    "gold",
+    "history",
+    "models",
+    "monitoring",
+    "plans",
+    "reports",
+    "silver",
+    "streaming",
+)
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,9 +34,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, sorted by name."""
-    for module in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        if not module.name.endswith("__main__"):
+    """Every job on the orders and their lake, sorted by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"tillhouse.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 

@@ -92,16 +92,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Write one JSON document; dates and decimals become text, so no precision is lost."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write one JSON document; dates and decimals become text, so no precision is lost."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read one JSON document; ``None`` if it is absent or its writer was cut off."""
     system, location = _locate(spark, path)
