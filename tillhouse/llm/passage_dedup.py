@@ -37,7 +37,7 @@ from tillhouse.llm.corpus import (
     unwrapped,
     with_findings,
 )
-from tillhouse.llm.suffix_array import Repeat, anchored_sections, maximal_repeats
+from tillhouse.llm.suffix_array import Repeat, anchored_sections, maximal_repeats, may_repeat_itself
 from tillhouse.llm.texts import Texts
 from tillhouse.llm.workspace import Store, workspace
 from tillhouse.operators.frames import derive
@@ -150,11 +150,12 @@ class _Search:
         return placed.selectExpr(*KEY, "origin + start AS start", "length", "repeat_id")
 
     def _recurring_sections(self, texts: DataFrame, anchor_length: int) -> DataFrame:
-        schema = f"{KEY_SCHEMA}, origin int, size int, {_SECTION_SCHEMA}, copies bigint"
+        """The sections whose anchor is on another one too, or that may repeat themselves."""
+        schema = f"{KEY_SCHEMA}, origin int, size int, {_SECTION_SCHEMA}, copies bigint, echoes int"
         with workspace(texts.sparkSession) as briefly:
             sections = briefly(map_batches(texts, _cut, schema, self.min_length, anchor_length))
-            anchors = sections.groupBy("anchor").agg(*named(seen="sum(copies)")).where("seen > 1")
-            recurring = briefly(anchors.select("anchor")).hint("shuffle_hash")
+            anchors = sections.groupBy("anchor").agg(*named(seen="sum(copies + echoes)"))
+            recurring = briefly(anchors.where("seen > 1").select("anchor")).hint("shuffle_hash")
             return self.store(sections.join(recurring, "anchor", "left_semi"))
 
     def _scan(self, distinct: DataFrame) -> DataFrame:
@@ -182,12 +183,13 @@ def _digests(strings: list[bytes]) -> np.ndarray:
 def _cut(batch: pa.RecordBatch, min_length: int, anchor_length: int) -> Columns:
     texts = Texts.of(batch["text"])
     starts, ends, anchors = anchored_sections(texts, min_length, anchor_length)
-    owners = texts.owners(starts)
+    owners, sections = texts.owners(starts), texts.slices(starts, ends)
     return taken(batch, owners, *KEY, "copies") | {
         "origin": starts - texts.bounds[owners],
         "size": ends - starts,
         "anchor": anchors,
-        "digest": _digests(texts.slices(starts, ends)),
+        "digest": _digests(sections),
+        "echoes": np.array([may_repeat_itself(own, min_length) for own in sections], np.int32),
     }
 
 
@@ -217,9 +219,9 @@ def _all_occurrences(
     ids = _digests(sections.slices(suffixes[firsts], suffixes[firsts] + lengths))
     for length in np.unique(lengths):
         chosen = lengths == length
-        groups = [suffixes[first:end] for first, end in zip(firsts[chosen], ends[chosen])]
+        groups = [np.unique(suffixes[a:b]) for a, b in zip(firsts[chosen], ends[chosen])]
         starts = np.concatenate(groups)
-        yield starts, np.full(len(starts), length), np.repeat(ids[chosen], (ends - firsts)[chosen])
+        yield starts, np.full(len(starts), length), np.repeat(ids[chosen], list(map(len, groups)))
 
 
 def _covered_spans(

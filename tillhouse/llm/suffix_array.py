@@ -56,12 +56,19 @@ def anchored_sections(
     return starts, ends, anchors[changes.searchsorted(starts, "right") - 1]
 
 
+def may_repeat_itself(section: bytes, window: int) -> bool:
+    """If two windows of a section are equal, the bytes that lie in all its windows occur again."""
+    last_window = len(section) - window
+    return section.find(section[last_window:window], last_window + 1) >= 0
+
+
 def maximal_repeats(
     texts: Texts, has_copies: np.ndarray, min_length: int
 ) -> tuple[np.ndarray, list[Repeat]]:
     """The suffix array, and its intervals that are maximal repeats, inner ones first.
 
-    A text that ``has_copies`` stands for several equal ones, and so is a repeat by itself.
+    A text that ``has_copies`` stands for several equal ones, and so is a repeat by itself; its
+    first suffix is in the array twice.
     """
     starts, before = _promising_suffixes(texts, has_copies, min_length)
     suffixes = texts.slices(starts, texts.bounds[texts.owners(starts) + 1])
