@@ -1,12 +1,15 @@
 """Learns which words and stems speak for toxicity, as log-odds under a Dirichlet prior.
 
-See Monroe, Colaresi and Quinn, "Fightin' Words" (2008). A term counts once per document, and a
-group of near copies counts as one document, so that repetition cannot make a word look toxic.
+Nearly every term is spread over the toxic and the clean texts as all words are. For the rest, the
+two classes' shares have a Dirichlet prior that leans to toxic. A term's score is its log-odds under
+the posterior, so a chance coincidence counts for little, and rare words gain from a common stem.
+
+A word counts once per document, and a group of near copies counts as one document, so that
+repetition cannot make a word look toxic.
 """
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,38 +19,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
+from tillhouse.functions.numbers import total
 from tillhouse.llm.arrays import binary_column, bounds_of, list_column, run_starts
-from tillhouse.llm.batches import Batches, Columns, map_batches, map_partitions
+from tillhouse.llm.batches import Columns, map_batches
 from tillhouse.llm.minhash import shingle_sets, signatures
 from tillhouse.llm.texts import WHITE_SPACE, Spans, Texts
+from tillhouse.llm.workspace import Store
+from tillhouse.operators.frames import derive
 from tillhouse.storage.scratch import checkpoint, observe
 
-MAX_TERMS = 100_000
+MAX_TERMS = 50_000
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _OUTER_MARKS = "«»‹›„“”‚‘’¡¿…–—"
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (3, 4, 5, 6)
 _STEM_MARK = "-"
 _LONGEST_TERM = 64
 
-# The prior: so many imagined documents hold each term, split between the classes by their sizes.
-_PRIOR_DOCUMENTS = 8.0
-
-# A term must be this much likelier in toxic text, and pass a likelihood-ratio test at 0.1%.
-_MIN_LOG_ODDS = 1.0
-_MIN_DEVIANCE = 10.83
+# The prior: so many terms are toxic, with about these odds, as if seen in so many documents.
+_TOXIC_TERM_SHARE = 1e-3
+_TOXIC_TERM_ODDS = 200.0
+_PRIOR_DOCUMENTS = 12.0
 
+_MIN_LOG_ODDS = 0.3
 _WEAKEST_BACKGROUND = -0.005
 _FINGERPRINTS = 7
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The toxic terms, with the number of toxic and of clean documents that hold each."""
+    """The terms that lean to toxic, each with its counts in toxic and in clean documents."""
 
     terms: pa.Array
-    toxic: np.ndarray
-    clean: np.ndarray
+    counts: np.ndarray
     toxic_share: float
     background: float
 
@@ -58,12 +62,16 @@ class Lexicon:
         text is so scored as if it had been left out.
         """
         scores, owners = np.zeros(len(tokens.starts)), tokens.owners
-        for terms, codes in _terms_of(tokens):
+        words, codes = _words_of(tokens)
+        stems = (pc.utf8_replace_slice(words, length, 2**30, _STEM_MARK) for length in _STEM_LENGTHS)
+        for terms in (words, *stems):
             entries = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[codes]
             known = np.flatnonzero(entries >= 0)
-            own = unlearn[owners[known]]
-            toxic = np.maximum(self.toxic[entries[known]] - own[:, 0], 1e-9)
-            clean = np.maximum(self.clean[entries[known]] - own[:, 1], 1e-9)
+            entries, texts = entries[known], owners[known]
+            _, uses = np.unique(texts << 32 | entries, return_inverse=True)
+            _, distinct = np.unique(texts << 32 | codes[known], return_index=True)
+            own = unlearn[texts] * np.bincount(uses[distinct])[uses, None]
+            toxic, clean = np.maximum(self.counts[entries] - own, 0).T
             scores[known] = np.maximum(scores[known], _log_odds(toxic, clean, self.toxic_share))
         return np.flatnonzero(scores), scores[scores > 0]
 
@@ -91,57 +99,62 @@ def with_class_weights(examples: DataFrame) -> DataFrame:
     return weighted.selectExpr("text", "weight * label AS toxic", "weight * (1 - label) AS clean")
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
+def learn_lexicon(examples: DataFrame, store: Store, max_terms: int = MAX_TERMS) -> Lexicon:
     """The at most ``max_terms`` most telling terms of weighted examples.
 
     All other tokens share the ``background`` score: the log-odds of not being one of these words.
     """
-    schema, is_word = "term string, toxic double, clean double", f"term NOT LIKE '%{_STEM_MARK}'"
-    counts = map_partitions(examples, _count_terms, schema).groupBy("term")
-    counts, totals = observe(
-        counts.agg(*named(toxic="sum(toxic)", clean="sum(clean)")),
-        toxic=f"1 + coalesce(sum(if({is_word}, toxic, 0)), 0)",
-        clean=f"1 + coalesce(sum(if({is_word}, clean, 0)), 0)",
+    sums = named(toxic="sum(toxic)", clean="sum(clean)")
+    uses = map_batches(examples, _count_words, "term string, toxic double, clean double")
+    words, totals = observe(
+        uses.groupBy("term").agg(*sums), toxic=f"1 + {total('toxic')}", clean=f"1 + {total('clean')}"
     )
-    seen = checkpoint(counts.where(f"toxic > 1 AND length(term) <= {_LONGEST_TERM}"))
-    all_toxic, all_clean = totals.get["toxic"], totals.get["clean"]
-    share = all_toxic / (all_toxic + all_clean)
+    words = store(words)
+    sizes = np.array([totals.get["toxic"], totals.get["clean"]])
+    share = sizes[0] / sizes.sum()
 
-    # A term is also needed if it passes the test once a clean document is left out.
-    fewer = "greatest(clean - 1, 1e-9)"
-    lift = f"toxic / (toxic + {fewer}) / {share}D"
-    deviance = f"2 * (toxic * ln({lift}) + {fewer} * ln({fewer} / (toxic + {fewer}) / {1 - share}D))"
-    telling = seen.where(f"{lift} > 1 AND {deviance} >= {_MIN_DEVIANCE}")
-    best = telling.orderBy(F.expr(deviance).desc(), "term").limit(max_terms)
-    rows = best.selectExpr("term", "toxic", "clean", is_word).collect()
-    toxic, clean, words = np.array([row[1:] for row in rows], float).reshape(-1, 3).T
+    stems = ", ".join(f"concat(left(term, {length}), '{_STEM_MARK}')" for length in _STEM_LENGTHS)
+    by_stem = derive(words, term=f"explode(array({stems}))").groupBy("term").agg(*sums)
+    # A term is also needed if it only leans to toxic once a clean document is left out.
+    odds = f"(toxic / {share}D) / (greatest(clean - 1, 0.5) / {1 - share}D)"
+    leaning = words.union(by_stem).where(f"toxic > 1 AND {odds} > 3")
+    short = leaning.where(f"length(term) <= {_LONGEST_TERM}")
+    rows = short.orderBy(F.expr(f"-toxic * ln({odds})"), "term").limit(max_terms).collect()
 
-    scoring = words * (_log_odds(toxic, np.maximum(clean, 1e-9), share) > 0)
-    background = math.log((1 - toxic @ scoring / all_toxic) / (1 - clean @ scoring / all_clean))
-    terms = pa.array([row.term for row in rows], pa.string())
-    return Lexicon(terms, toxic, clean, share, min(background, _WEAKEST_BACKGROUND))
+    counts = np.array([row[1:] for row in rows]).reshape(-1, 2)
+    is_word = np.array([not row.term.endswith(_STEM_MARK) for row in rows], bool)
+    others = 1 - counts[is_word & (_log_odds(*counts.T, share) > 1)].sum(axis=0) / sizes
+    background = min(math.log(others[0] / others[1]), _WEAKEST_BACKGROUND)
+    return Lexicon(pa.array([row.term for row in rows], pa.string()), counts, share, background)
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """The log-odds of terms with these counts; 0 where they are weak or could be chance."""
-    odds = np.log((toxic / share + _PRIOR_DOCUMENTS) / (clean / (1 - share) + _PRIOR_DOCUMENTS))
-    both = toxic + clean
-    gain = toxic * np.log(toxic / both / share) + clean * np.log(clean / both / (1 - share))
-    return np.where((odds >= _MIN_LOG_ODDS) & (2 * gain >= _MIN_DEVIANCE), odds, 0.0)
-
-
-def _terms_of(tokens: Spans) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """For lower-case words and each length of stem: the distinct terms, and each token's term."""
-    texts = tokens.texts
-    letters = binary_column(
-        texts.data.translate(None, _SEPARATORS), bounds_of(tokens.ends - tokens.starts)
-    )
-    spellings = letters.dictionary_encode()
-    words = pc.utf8_trim(pc.utf8_lower(_decoded(spellings.dictionary)), _OUTER_MARKS)
-    stems = (pc.utf8_replace_slice(words, length, 2**30, _STEM_MARK) for length in _STEM_LENGTHS)
-    for terms in (words, *stems):
-        coded = terms.dictionary_encode()
-        yield coded.dictionary, coded.indices.to_numpy()[spellings.indices.to_numpy()]
+    """The posterior log-odds of terms with these counts; 0 where they are too weak to matter."""
+    usual = math.log(share / (1 - share))
+    prior_clean = _PRIOR_DOCUMENTS / (1 + _TOXIC_TERM_ODDS * math.exp(usual))
+    prior_toxic = _PRIOR_DOCUMENTS - prior_clean
+    if_toxic = _log_beta(toxic + prior_toxic, clean + prior_clean)
+    if_toxic += math.log(_TOXIC_TERM_SHARE) - _log_beta(prior_toxic, prior_clean)
+    if_neutral = toxic * math.log(share) + clean * math.log(1 - share)
+    is_toxic = np.exp(if_toxic - np.logaddexp(if_toxic, if_neutral))
+    own_share = (toxic + prior_toxic) / (toxic + clean + _PRIOR_DOCUMENTS)
+    expected = share + is_toxic * (own_share - share)
+    odds = np.log(expected / (1 - expected)) - usual
+    return np.where(odds >= _MIN_LOG_ODDS, odds, 0.0)
+
+
+@np.vectorize(otypes=[float])
+def _log_beta(first: float, second: float) -> float:
+    return math.lgamma(first) + math.lgamma(second) - math.lgamma(first + second)
+
+
+def _words_of(tokens: Spans) -> tuple[pa.Array, np.ndarray]:
+    """The distinct lower-case words, and which of them each token is."""
+    letters = tokens.texts.data.translate(None, _SEPARATORS)
+    spellings = binary_column(letters, bounds_of(tokens.ends - tokens.starts)).dictionary_encode()
+    lower_case = pc.utf8_lower(_decoded(spellings.dictionary))
+    words = pc.utf8_trim(lower_case, _OUTER_MARKS).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy()[spellings.indices.to_numpy()]
 
 
 def _decoded(words: pa.Array) -> pa.Array:
@@ -157,14 +170,11 @@ def _fingerprint(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "fingerprints": list_column(values.ravel(), bounds)}
 
 
-def _count_terms(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        tokens = tokens_of(Texts.of(batch["text"]))
-        owners = tokens.owners << 32
-        for terms, codes in _terms_of(tokens):
-            uses = np.sort(owners | codes)
-            uses = uses[run_starts(uses)]
-            yield {"term": terms} | {
-                name: np.bincount(uses & 0xFFFFFFFF, batch[name].to_numpy()[uses >> 32], len(terms))
-                for name in ("toxic", "clean")
-            }
+def _count_words(batch: pa.RecordBatch) -> Columns:
+    tokens = tokens_of(Texts.of(batch["text"]))
+    words, codes = _words_of(tokens)
+    uses = np.sort(tokens.owners << 32 | codes)
+    owners, codes = np.divmod(uses[run_starts(uses)], 2**32)
+    return {"term": words} | {
+        name: np.bincount(codes, batch[name].to_numpy()[owners]) for name in ("toxic", "clean")
+    }

@@ -35,7 +35,7 @@ HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 _PASSAGE_FIELDS = {"start": "bigint", "length": "bigint", "log_odds": "double", "p_value": "double"}
 _RIDGE = 0.05
-_NEWTON_STEPS = 50
+_NEWTON_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def fit_toxicity(
     labelled = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label")
     with workspace(documents.sparkSession) as store:
         examples = with_class_weights(store(labelled.agg(*named(text="min(text)"))))
-        lexicon = learn_lexicon(examples)
+        lexicon = learn_lexicon(examples, store)
         schema = "toxic double, clean double, n_tokens bigint, scores array<double>"
         searched = store(map_batches(examples, _search_left_out, schema, lexicon))
         per_text = ("n_tokens", "size(scores)", "aggregate(scores, 0D, (a, b) -> a + b)")
@@ -140,11 +140,6 @@ def _passages(texts: Texts, lexicon: Lexicon, unlearn: np.ndarray) -> _Passages:
     return _Passages(texts.owners(starts), starts, ends, sums, np.diff(tokens.bounds))
 
 
-def _evidence(owners: np.ndarray, surprises: np.ndarray, texts: int) -> np.ndarray:
-    """Each text's summed surprise, on a scale where extreme texts do not steer the curve."""
-    return np.log1p(np.bincount(owners, surprises, texts))
-
-
 def _probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
@@ -153,12 +148,18 @@ def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray, clean: np.ndarray)
     """The intercept and slope by Newton's method, with one imagined clean text without evidence."""
     inputs = np.column_stack([np.ones(len(evidence) + 1), np.append(evidence, 0)])
     toxic, weights = np.append(toxic, 0), np.append(toxic + clean, 1)
+
+    def loss(curve: np.ndarray) -> float:
+        log_odds = inputs @ curve
+        return weights @ np.logaddexp(0, log_odds) - toxic @ log_odds + _RIDGE / 2 * curve @ curve
+
     curve = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         expected = _probability(inputs @ curve)
         gradient = inputs.T @ (toxic - weights * expected) - _RIDGE * curve
         curvature = (inputs.T * weights * expected * (1 - expected)) @ inputs + _RIDGE * np.eye(2)
-        curve += np.linalg.solve(curvature, gradient)
+        step = np.linalg.solve(curvature, gradient)
+        curve = min((curve + step / 4**shortened for shortened in range(5)), key=loss)
     return [float(curve[0]), max(float(curve[1]), 0.0)]
 
 
@@ -172,7 +173,7 @@ def _search_left_out(batch: pa.RecordBatch, lexicon: Lexicon) -> Columns:
 def _weigh_evidence(batch: pa.RecordBatch, law: ExtremeValueLaw) -> Columns:
     owners = batch["scores"].value_parent_indices().to_numpy()
     scores, lengths = batch["scores"].flatten().to_numpy(), batch["n_tokens"].to_numpy()[owners]
-    evidence = _evidence(owners, law.surprise(scores, lengths), len(batch))
+    evidence = np.bincount(owners, law.surprise(scores, lengths), len(batch))
     return {"evidence": evidence, "toxic": batch["toxic"], "clean": batch["clean"]}
 
 
@@ -186,7 +187,7 @@ def _judge(column: pa.Array, shared: Broadcast, significance: float) -> Columns:
         [field[is_significant] for field in fields], list(_PASSAGE_FIELDS)
     )
     bounds = found.owners[is_significant].searchsorted(np.arange(size + 1))
-    evidence = _evidence(found.owners, surprises, size)
+    evidence = np.bincount(found.owners, surprises, size)
     return {
         "score": _probability(model.intercept + model.slope * evidence),
         "passages": list_column(passages, bounds),
