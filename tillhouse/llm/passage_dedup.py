@@ -75,7 +75,7 @@ def remove_repeated_passages(
 
     All occurrences go, whether they overlap, share a document or stand in repeated rows. Adds
     ``n_bytes`` of the original, ``n_removed``, the maximal ``removed_spans`` and the
-    ``kept_bytes``. ``text`` becomes those bytes, with U+FFFD for a character that was cut in two;
+    ``kept_bytes``. ``text`` becomes those bytes, with U+FFFD where a cut left invalid UTF-8;
     a null text stays null. ``sections_per_anchor`` bounds a task's memory, not the result.
     """
     spark = documents.sparkSession
@@ -112,7 +112,9 @@ def repeat_occurrences(
 
     A group has a row for every occurrence, since it may have any number of them. Its string
     cannot be extended on either side without losing an occurrence or leaving its section, so a
-    repeat longer than a section appears as a chain of overlapping groups.
+    repeat longer than a section appears as a chain of overlapping groups. Only in text that
+    repeats itself within ``min_length`` bytes can an occurrence lie across two sections; it is
+    then listed by its parts.
     """
     ids = keyed_texts(documents, "doc_id").drop("text").distinct()
     with workspace(documents.sparkSession) as store:
