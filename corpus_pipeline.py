@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's documents, each writing a Parquet folder that the next reads."""
+    """Apply the stages to a folder's documents, each writing Parquet that the next reads."""
     folder = output_folder(spark, output_dir, "corpus-pipeline")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:

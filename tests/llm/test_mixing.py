@@ -22,7 +22,7 @@ def plain_targets(sizes):
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         total = sum(weights[source] for source in sizes.keys() - full)
         shares = {source: left * weights[source] / total for source in sizes.keys() - full}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
         if not over:
             return shares | full
         full |= over

@@ -84,7 +84,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
         for (doc_id, _), own, leader in zip(ROWS, sets, components(sets, 85))
     )
     leaders = {row[0]: row[2] for row in found}
-    assert [leaders[doc_id] for doc_id in (7, 13, 14, 16, 18, 19, 54)] == [7, 12, 14, 16, 17, 19, 30]
+    assert {7: 7, 13: 12, 14: 14, 16: 16, 18: 17, 19: 19, 54: 30}.items() <= leaders.items()
 
 
 def test_no_link_is_lost_in_a_bucket_whose_centre_is_unlike_all_members(spark, cluster_like):

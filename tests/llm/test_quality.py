@@ -13,7 +13,7 @@ def base_figures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {n + step for n, run in enumerate(windows) if seen[run] > 1 for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -78,7 +78,7 @@ def test_no_documents_give_no_verdicts(spark):
     assert assess_quality(documents(spark, [])).collect() == []
 
 
-def test_the_job_keeps_what_is_labelled_good_and_rejects_the_rest(spark, corpus_dir, corpus, labels):
+def test_the_job_keeps_only_what_is_labelled_good(spark, corpus_dir, corpus, labels):
     found = {row.doc_id: row for row in document_quality(spark, corpus_dir).collect()}
     assert {doc_id: row[1:7] for doc_id, row in found.items()} == {
         row["doc_id"]: base_figures(row["text"]) for row in corpus

@@ -31,7 +31,7 @@ def test_merged_spans_cover_the_same_and_do_not_touch(spans):
     owners, starts, lengths = np.array(spans, np.int64).reshape(-1, 3).T
     merged = list(zip(*merged_spans(owners, starts, starts + lengths)))
     covered = {(owner, start + n) for owner, start, length in spans for n in range(length)}
-    assert [(owner, n) for owner, start, end in merged for n in range(start, end)] == sorted(covered)
+    assert [(owner, n) for owner, *span in merged for n in range(*span)] == sorted(covered)
     assert not any((owner, end) in covered for owner, _, end in merged)
 
 

@@ -42,7 +42,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES
 
 
 def drop_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Like :func:`remove_repeated_lines` without the counts; a text that lost all its words goes."""
+    """Like :func:`remove_repeated_lines` without the counts; a text that loses all words goes."""
     cleaned = _cleaned(documents, window_lines)
     # Unlike a filter, a generator is not pushed down into the formulas that it depends on.
     survivors = f"explode(filter(array(cleaned), text -> covered IS NULL OR text {_HAS_WORD}))"

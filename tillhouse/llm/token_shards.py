@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import named
 from tillhouse.llm.arrays import binary_column, bounds_of, enumerate_lists, list_column
 from tillhouse.llm.batches import Batches, Columns, map_batches, map_partitions
 from tillhouse.llm.corpus import read_corpus

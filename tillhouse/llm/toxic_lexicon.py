@@ -63,7 +63,7 @@ class Lexicon:
         """
         scores, owners = np.zeros(len(tokens.starts)), tokens.owners
         words, codes = _words_of(tokens)
-        stems = (pc.utf8_replace_slice(words, length, 2**30, _STEM_MARK) for length in _STEM_LENGTHS)
+        stems = (pc.utf8_replace_slice(words, size, 2**30, _STEM_MARK) for size in _STEM_LENGTHS)
         for terms in (words, *stems):
             entries = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[codes]
             known = np.flatnonzero(entries >= 0)
@@ -107,10 +107,10 @@ def learn_lexicon(examples: DataFrame, store: Store, max_terms: int = MAX_TERMS)
     sums = named(toxic="sum(toxic)", clean="sum(clean)")
     uses = map_batches(examples, _count_words, "term string, toxic double, clean double")
     words, totals = observe(
-        uses.groupBy("term").agg(*sums), toxic=f"1 + {total('toxic')}", clean=f"1 + {total('clean')}"
+        uses.groupBy("term").agg(*sums), toxic=total("toxic"), clean=total("clean")
     )
     words = store(words)
-    sizes = np.array([totals.get["toxic"], totals.get["clean"]])
+    sizes = 1 + np.array([totals.get["toxic"], totals.get["clean"]])
     share = sizes[0] / sizes.sum()
 
     stems = ", ".join(f"concat(left(term, {length}), '{_STEM_MARK}')" for length in _STEM_LENGTHS)
