@@ -117,6 +117,31 @@ def test_a_steady_rhythm_is_carried_on_past_an_event_and_for_a_new_location(spar
     assert all(revenue == pytest.approx(usual(day), rel=0.01) for _, day, revenue in rows)
 
 
+def test_the_rhythm_of_a_year_ago_still_counts(spark):
+    def friday_forecast(old_friday_revenue):
+        revenues = dict.fromkeys(range(371, 600, 7), old_friday_revenue)
+        sales = [("a", NOON.date() - timedelta(age), revenues.get(age, 100)) for age in range(600)]
+        days = spark.createDataFrame(sales, "restaurant_id string, order_date date, revenue int")
+        return max(row.forecast_revenue for row in forecast(days, NOON.date(), 1).collect())
+
+    assert friday_forecast(100) == pytest.approx(100) and friday_forecast(400) > 115
+
+
+@pytest.mark.parametrize("predict", [predict_churn, predict_spend])
+def test_what_customers_did_years_ago_is_learned_from(spark, data_dir, predict):
+    purchases, latest = read_purchases(spark, str(data_dir / "sf0.001"))
+    former = derive(purchases, user_id="concat('former-', user_id)")
+
+    def predictions(days_ago):
+        """With former customers who differ only in the date of their middle order."""
+        ages = f"explode(array(1400, {days_ago}, 900))"
+        visits = derive(derive(former, age=ages), order_date=f"DATE'{latest}' - age").drop("age")
+        rows = predict(purchases.union(visits), latest, 45).where("user_id NOT LIKE 'former-%'")
+        return {row[0]: row[-1] for row in rows.collect()}
+
+    assert predictions(1399) != predictions(1100)
+
+
 def test_clusters_are_settled_and_tighter_than_the_monetary_scores(spark, source):
     found = numbers(rfm_customer_clusters(spark, source), "user_id")
     scores = exact(source, "SELECT * FROM customer_rfm_scores").set_index("user_id").sort_index()

@@ -1,6 +1,5 @@
 """Exact money arithmetic."""
 
-from collections.abc import Iterable
 from decimal import Decimal
 
 MONEY = "decimal(20,2)"
@@ -43,11 +42,6 @@ def repeatable_mean(value: str) -> str:
     return f"try_divide({repeatable_sum(value)}, count(*))"
 
 
-def doubles(values: Iterable[float]) -> str:
-    """A constant list of doubles."""
-    return f"array({', '.join(f'{value!r}D' for value in values)})"
-
-
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double; null if the denominator is 0."""
     return f"try_divide(double({numerator}), double({denominator}))"

@@ -1,6 +1,5 @@
 """Learned companions of the rule-based customer and location figures.
 
-Spark reduces the training rows to exact sums over a fixed grid, and the fitting iterates on that
-summary. A model therefore costs a few passes whatever the data's size, and does not depend on
-row order or partitioning.
+Every model learns from the whole history, recent days counting most. The same input gives the same
+result, whatever its row order or partitioning.
 """

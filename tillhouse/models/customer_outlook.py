@@ -5,56 +5,77 @@ with what they did next. The jobs hold back the latest period, so that every pre
 returned beside what really happened.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.numbers import money_total
+from tillhouse.functions.numbers import money, subtotal
 from tillhouse.gold.customers import IS_CUSTOMER, ProfileSettings, read_purchases
 from tillhouse.models.regression import fit_amount, fit_probability
+from tillhouse.operators.frames import derive
 from tillhouse.operators.guards import require_positive
 from tillhouse.registry import job
+from tillhouse.storage.scratch import checkpoint
 
-TRAINING_PERIODS = 2
+# An example counts half as much for every year of its age.
+HALF_LIFE_DAYS = 365
 
 _RHYTHM = ("days_idle", "days_known", "recent_orders", "yearly_orders")
 _SPENDING = ("days_idle", "recent_orders", "yearly_orders", "yearly_revenue")
 
 
-def behaviour(
-    orders: DataFrame, until: date | None, days: int, periods_back: Sequence[int] = (0,)
-) -> DataFrame:
-    """Each customer as they were some periods before ``until``, and what they did in the next one.
+def behaviour(orders: DataFrame, cutoff: date | None, days: int) -> DataFrame:
+    """Each customer at the end of every ``period`` since their first, and what they did next.
 
-    Only the two ``next_`` columns depend on orders after the date of the view.
+    Period 0 ends with the cutoff and earlier ones count upwards. Orders are summed per period
+    first, so even the busiest customer has one row for each. Only the two ``next_`` columns of
+    period 0 depend on orders after the cutoff.
     """
-    today = date_literal(until)
-    views = ", ".join(f"date_sub({today}, {back * days:d})" for back in periods_back)
-    seen = orders.where(IS_CUSTOMER).selectExpr("*", f"explode(array({views})) AS as_of_date")
-
-    age = "datediff(as_of_date, order_date)"
-    recent, yearly = f"{age} BETWEEN 0 AND {days - 1}", f"{age} BETWEEN 0 AND 364"
-    upcoming = f"{age} BETWEEN {-days} AND -1"
+    age = f"datediff({date_literal(cutoff)}, order_date)"
+    sums = (
+        orders.where(f"{IS_CUSTOMER} AND {age} >= {-days}")
+        .groupBy("user_id", *named(active=f"int(floor({age} / {days}))"))
+        .agg(
+            *named(
+                orders="count(*)",
+                revenue=subtotal("order_revenue"),
+                latest=f"min({age})",
+                earliest=f"max({age})",
+            )
+        )
+    )
+    in_order = "OVER (PARTITION BY user_id ORDER BY active DESC)"
+    spans = derive(
+        sums, earliest=f"max(earliest) {in_order}", idle_until=f"lead(active, 1, -2) {in_order} + 1"
+    )
+    periods = derive(
+        derive(spans, period="explode(sequence(active, idle_until))"),
+        orders="if(period = active, orders, 0)",
+        revenue="if(period = active, revenue, 0)",
+    )
+    in_order = "PARTITION BY user_id ORDER BY period DESC"
+    last_year = f"OVER ({in_order} ROWS {max(round(365 / days) - 1, 0)} PRECEDING)"
     figures = named(
-        days_idle=f"min(if({age} >= 0, {age}, NULL))",
-        days_known=f"max({age})",
-        recent_orders=f"count_if({recent})",
-        yearly_orders=f"count_if({yearly})",
-        recent_revenue=money_total("order_revenue", recent),
-        yearly_revenue=money_total("order_revenue", yearly),
-        next_orders=f"count_if({upcoming})",
-        next_revenue=money_total("order_revenue", upcoming),
+        days_idle=f"latest - period * {days}",
+        days_known=f"earliest - period * {days}",
+        recent_orders="orders",
+        yearly_orders=f"sum(orders) {last_year}",
+        recent_revenue=money("revenue"),
+        yearly_revenue=f"sum(double(revenue)) {last_year}",
+        next_orders=f"lead(orders) OVER ({in_order})",
+        next_revenue=money(f"lead(revenue) OVER ({in_order})"),
+        weight=f"pow(0.5, period * {days} / {HALF_LIFE_DAYS})",
     )
-    return seen.groupBy("user_id", "as_of_date").agg(*figures).where("days_known >= 0")
+    return checkpoint(periods.select("user_id", "period", *figures).where("period >= 0"))
 
 
 def predict_churn(orders: DataFrame, cutoff: date | None, days: int) -> DataFrame:
     """The probability that each customer places no order in the ``days`` after the cutoff."""
-    probability = fit_probability(_training(orders, cutoff, days), _RHYTHM, "next_orders = 0")
-    return behaviour(orders, cutoff, days).select(
+    views = behaviour(orders, cutoff, days)
+    probability = fit_probability(views.where("period > 0"), _RHYTHM, "next_orders = 0")
+    return views.where("period = 0").select(
         "user_id", "days_idle", *named(churned="next_orders = 0", churn_probability=probability)
     )
 
@@ -65,11 +86,12 @@ def predict_spend(orders: DataFrame, cutoff: date | None, days: int) -> DataFram
     The estimate is the best one on a logarithmic scale, so it suits ranking customers; summed
     over customers it falls short of their expected total.
     """
-    amount = fit_amount(_training(orders, cutoff, days), _SPENDING, "next_revenue")
+    views = behaviour(orders, cutoff, days)
+    amount = fit_amount(views.where("period > 0"), _SPENDING, "next_revenue")
     figures = named(
         previous_revenue="recent_revenue", actual_revenue="next_revenue", predicted_revenue=amount
     )
-    return behaviour(orders, cutoff, days).select("user_id", *figures)
+    return views.where("period = 0").select("user_id", *figures)
 
 
 @job
@@ -93,8 +115,3 @@ def _hold_back(spark: SparkSession, source_dir: str, days: int) -> tuple[DataFra
     require_positive(days=days)
     orders, analysis_date = read_purchases(spark, source_dir)
     return orders, analysis_date and analysis_date - timedelta(days)
-
-
-def _training(orders: DataFrame, cutoff: date | None, days: int) -> DataFrame:
-    known = orders.where(f"order_date <= {date_literal(cutoff)}")
-    return behaviour(known, cutoff, days, range(1, TRAINING_PERIODS + 1))

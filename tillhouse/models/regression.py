@@ -1,4 +1,7 @@
-"""Linear and logistic regression on the logarithms of counts and amounts."""
+"""Linear and logistic regression on the logarithms of counts and amounts.
+
+MLlib fits on all examples, each with its ``weight``, where they lie.
+"""
 
 from collections.abc import Sequence
 
@@ -8,55 +11,48 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.functions.numbers import repeatable_mean, total
 from tillhouse.storage.scratch import checkpoint_with_totals
 
-# Examples are pooled if all their logarithms fall into the same steps of this width.
-GRID_STEP = 0.5
-
 # The penalty is just enough to keep weights finite when features coincide or separate the classes.
 _FITTING = {"weightCol": "weight", "regParam": 1e-4}
 
+# Later digits of a coefficient depend on the order in which the tasks finish.
+_DECIMALS = 4
+
 
 def fit_probability(examples: DataFrame, features: Sequence[str], event: str) -> str:
     """An expression for an event's probability; its smoothed share if it never varies."""
-    cells, seen = _pool(examples.selectExpr(*features, f"int({event}) AS label"), features, "label")
-    if not seen["label_varies"]:
-        return f"{(seen['label_sum'] + 1) / (seen['examples'] + 2)!r}D"
-    model = LogisticRegression(**_FITTING).fit(cells)
+    prepared, seen = _prepare(examples, features, f"double({event})")
+    if seen["least"] == seen["greatest"]:
+        return f"{(seen['least'] * seen['examples'] + 1) / (seen['examples'] + 2)!r}D"
+    model = LogisticRegression(**_FITTING).fit(prepared)
     return f"1 / (1 + exp(-({_weighted_sum(model, features)})))"
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], amount: str) -> str:
     """An expression for the typical amount, at least 0, fitted on its logarithm."""
-    cells, seen = _pool(examples.selectExpr(*features, f"log1p({amount}) AS label"), features)
-    if not seen["label_varies"]:
-        return f"expm1({seen['label_sum'] / max(seen['examples'], 1)!r}D)"
-    model = LinearRegression(**_FITTING, solver="normal").fit(cells)
+    prepared, seen = _prepare(examples, features, f"log1p({amount})")
+    if seen["least"] == seen["greatest"]:
+        return f"expm1({seen['least']!r}D)"
+    model = LinearRegression(**_FITTING, solver="normal").fit(prepared)
     return f"expm1(greatest({_weighted_sum(model, features)}, 0D))"
 
 
-def _pool(examples: DataFrame, features: Sequence[str], *apart: str) -> tuple[DataFrame, dict]:
-    """One weighted example per grid cell and value of ``apart``, at the mean of those within."""
-    steps = {f"{name}_step": f"floor(log1p({name}) / {GRID_STEP}D)" for name in features}
-    means = {name: repeatable_mean(f"log1p({name})") for name in features}
-    cells = examples.groupBy(*named(**steps, **{f"{name}_value": name for name in apart})).agg(
-        *named(**means, label=repeatable_mean("label"), weight="count(*)")
-    )
-    # The grid bounds the cells; one sorted partition fixes the order in which MLlib adds them up.
-    cells, seen = checkpoint_with_totals(
-        cells.repartition(1).sortWithinPartitions(*steps, "label"),
-        examples=total("weight"),
-        label_sum=total("label * weight"),
-        label_varies="min(label) < max(label)",
+def _prepare(examples: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, dict]:
+    logarithms = {name: f"log1p({name})" for name in features}
+    rows, seen = checkpoint_with_totals(
+        examples.select("weight", *named(**logarithms, label=label)),
+        examples="count(*)",
+        least="coalesce(min(label), 0)",
+        greatest="coalesce(max(label), 0)",
     )
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(cells), seen
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows), seen
 
 
 def _weighted_sum(
     model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
 ) -> str:
     """The fitted sum as an expression, so that scoring stays inside generated code."""
-    weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight!r}D * log1p({name})" for name, weight in zip(features, weights))
-    return " + ".join([f"{model.intercept!r}D", *terms])
+    inputs = ["1", *(f"log1p({name})" for name in features)]
+    weights = [model.intercept, *model.coefficients]
+    return " + ".join(f"{weight:.{_DECIMALS}f}D * {term}" for weight, term in zip(weights, inputs))

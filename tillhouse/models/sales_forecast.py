@@ -5,26 +5,30 @@ a small location's forecast, and aims at the typical day rather than the mean.
 """
 
 from datetime import date, timedelta
-from itertools import accumulate
-from statistics import fmean, median
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.numbers import doubles, money_total, repeatable_sum, total
+from tillhouse.functions.numbers import money_total, repeatable_sum, total
 from tillhouse.gold.customers import find_analysis_date
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive, stack
 from tillhouse.operators.guards import require_positive
+from tillhouse.operators.joins import lookup_table
 from tillhouse.registry import job
 
-HISTORY_DAYS = 26 * 7
-HALF_LIFE_DAYS = 21
+# A day counts half as much for every so many days of its age.
+LEVEL_HALF_LIFE = 21
+RHYTHM_HALF_LIFE = 182
+
 BASELINE_WEEKS = 4
 
-# A day with this many times its weekday's usual activity is an event and is not learned from.
+# Beyond this many times the activity of the same weekday in the weeks around it, a day is an event
+# and counts ever less.
 EXCEPTIONAL_ACTIVITY = 3
+_WEEKS_AROUND = 13
 
 
 def location_days(orders: DataFrame) -> DataFrame:
@@ -36,20 +40,18 @@ def location_days(orders: DataFrame) -> DataFrame:
 def forecast(days: DataFrame, cutoff: date | None, weeks: int) -> DataFrame:
     """The revenue to expect on each day after the cutoff, for every location known by then."""
     history = _aged(days, cutoff).where("age >= 0")
-    rhythm, weights = _rhythm_and_weights(history)
-
-    # Days without orders count as 0, but only from a location's first order on.
-    exposures = accumulate(weight * rhythm[age % 7] for age, weight in enumerate(weights))
-    exposure = f"{doubles(exposures)}[least(max(age), {HISTORY_DAYS - 1})]"
-    weighted = f"sqrt(revenue) * get({doubles(weights)}, age)"
-    level = f"coalesce(try_divide({repeatable_sum(weighted)}, {exposure}), 0D)"
-
-    levels = history.groupBy("restaurant_id").agg(*named(level=level))
-    return levels.selectExpr("*", f"explode(sequence(1, {7 * weeks:d})) AS ahead").select(
+    chain = lookup_table(_chain_days(history))
+    rhythms = lookup_table(chain.select("weekday", "rhythm").distinct())
+
+    # While the chain is open, days without orders count as 0, from a location's first order on.
+    level = f"try_divide({repeatable_sum('sqrt(revenue) * weight')}, max(exposure))"
+    levels = history.join(chain, "age").groupBy("restaurant_id").agg(*named(level=level))
+    future = derive(levels, ahead=f"explode(sequence(1, {7 * weeks:d}))")
+    return future.join(rhythms, F.expr("weekday = pmod(-ahead, 7)"), "left").select(
         "restaurant_id",
         *named(
             sales_date=f"date_add({date_literal(cutoff)}, ahead)",
-            forecast_revenue=f"pow(level * {doubles(rhythm)}[pmod(-ahead, 7)], 2)",
+            forecast_revenue="coalesce(pow(level * rhythm, 2), 0)",
         ),
     )
 
@@ -85,16 +87,21 @@ def _aged(days: DataFrame, cutoff: date | None) -> DataFrame:
     return derive(days, age=f"datediff({date_literal(cutoff)}, order_date)")
 
 
-def _rhythm_and_weights(history: DataFrame) -> tuple[list[float], list[float]]:
-    """The chain's activity by a day's age modulo 7, and how much each age counts for a level."""
-    per_day = history.where(f"age < {HISTORY_DAYS}").groupBy("age")
-    activity = dict(per_day.agg(*named(activity=repeatable_sum("sqrt(revenue)"))).collect())
-    rhythm, weights = [], [0.0] * HISTORY_DAYS
-    for weekday in range(7):
-        days = {age: activity.get(age, 0) for age in range(weekday, HISTORY_DAYS, 7)}
-        usual = median(list(filter(None, days.values())) or [0])
-        ordinary = [age for age in days if days[age] <= EXCEPTIONAL_ACTIVITY * usual]
-        rhythm.append(fmean(days[age] for age in ordinary))
-        for age in ordinary:
-            weights[age] = 0.5 ** (age / HALF_LIFE_DAYS)
-    return rhythm, weights
+def _chain_days(history: DataFrame) -> DataFrame:
+    """One row per date on which the chain sold anything, so the calendar bounds the windows.
+
+    ``rhythm`` is the chain's usual activity on that weekday, ``weight`` how much the day counts
+    for a level, and ``exposure`` the weighted rhythm from that day up to the cutoff.
+    """
+    activity = named(activity=repeatable_sum("sqrt(revenue)"))
+    days = history.groupBy("age", *named(weekday="age % 7")).agg(*activity)
+    alike = "OVER (PARTITION BY weekday ORDER BY age ROWS BETWEEN {0} PRECEDING AND {0} FOLLOWING)"
+    usual = f"percentile(activity, 0.5) {alike.format(_WEEKS_AROUND)}"
+    trust = f"least(1, pow(try_divide({EXCEPTIONAL_ACTIVITY} * {usual}, activity), 4))"
+    slow, always = f"trust * pow(0.5, age / {RHYTHM_HALF_LIFE})", alike.format("UNBOUNDED")
+    weighted = derive(
+        derive(days, trust=trust),
+        rhythm=f"try_divide(sum({slow} * activity) {always}, sum({slow}) {always})",
+        weight=f"trust * pow(0.5, age / {LEVEL_HALF_LIFE})",
+    )
+    return derive(weighted, exposure="sum(weight * rhythm) OVER (ORDER BY age)")
