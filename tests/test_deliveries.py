@@ -3,8 +3,6 @@
 The deliveries, damaged ones included, are made up for these tests.
 """
 
-import json
-
 import pytest
 
 from tests.compare import csv_rows, tuples
@@ -14,6 +12,8 @@ from tillhouse.deliveries.intake import take_in_extracts, take_in_files
 from tillhouse.deliveries.inventory import source_file_inventory
 from tillhouse.deliveries.load_files import load_file_preparation
 from tillhouse.deliveries.reading import csv_extract_read
+from tillhouse.deliveries.table_load import source_table_load
+from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, SOURCE_TABLES
 
 RECORDS = {
     "order_items": as_text(line("007")),
@@ -84,10 +84,12 @@ def test_unreadable_files_are_listed_with_their_reason(spark, delivery, tmp_path
 
 def test_only_whole_files_are_copied_and_offences_are_reported(spark, delivery, tmp_path):
     load_file_preparation(spark, delivery, str(tmp_path))
-    (copy,) = csv_rows(tmp_path / "order_items")
+    (bundle,) = (tmp_path / "order_items").glob("bundle=*")
+    (copy,) = csv_rows(bundle)
+    assert list(copy) == [*ORDER_ITEMS, "note"]
     assert copy["item_name"] == ' Café, "to go"'
     assert (copy["is_loyalty"], copy["creation_time_utc"]) == ("1", "2023-12-31 23:30:00.999")
-    assert json.loads(copy["other_fields"]) == {"note": "rush"}
+    assert (copy["note"], copy["user_id"]) == ("rush", "")
 
     refused = {row["file_name"]: row for row in csv_rows(tmp_path / "refused_files")}
     assert refused.keys() == FILES.keys() - {"good"}
@@ -95,6 +97,61 @@ def test_only_whole_files_are_copied_and_offences_are_reported(spark, delivery,
     assert refused["bad-time"]["value"] == "yesterday"
 
 
+def delivered(name, table, *records):
+    lines = [",".join(records[0]), *(",".join(cell or "" for cell in r.values()) for r in records)]
+    return {"file_name": name, "source_table": table, "content": "\n".join(lines)}
+
+
+def test_load_files_have_real_headers_and_bundle_many_deliveries(spark, tmp_path):
+    options = [delivered(str(n), "order_item_options", as_text(option(str(n)))) for n in range(80)]
+    others = [
+        delivered("regions", "regions", {"ID": "007", "Name": " North"}),
+        delivered("notes", "notes", {"Text": '""'}, {"Text": "#1"}),
+    ]
+    source = write_source(tmp_path / "source", extract_files=options + others)
+    prepared = load_file_preparation(spark, source, str(tmp_path)).collect()
+    assert sum(row.rows_written for row in prepared) == 83
+    assert sorted(map(csv_rows, (tmp_path / "other_tables").glob("bundle=*")), key=len) == [
+        [{"id": "007", "name": " North"}],
+        [{"text": ""}, {"text": "#1"}],
+    ]
+    folder = tmp_path / "order_item_options"
+    assert len(list(folder.rglob("*.csv"))) <= spark.sparkContext.defaultParallelism
+    for entry in csv_rows(tmp_path / "manifest"):
+        if entry["source_table"] == "order_item_options":
+            record = csv_rows(folder / f"bundle={entry['bundle']}")[int(entry["lines_before"])]
+            assert record == as_text(option(entry["file_name"]))
+            assert list(record) == list(ORDER_ITEM_OPTIONS)
+
+
+def test_a_table_load_accounts_for_every_record_and_replaces_the_last_one(spark, tmp_path):
+    faults = [{}, {"currency": None}, {"item_quantity": "two"}, {"currency": "🙂🙂"}]
+    days = [as_text(day(), week="256"), as_text(day(), year=" 1999 "), as_text(day())]
+    files = [
+        delivered("lines", "order_items", *(as_text(line(" a "), **fault) for fault in faults)),
+        delivered("b", "date_dim", as_text(day())),
+        delivered("B", "date_dim", *days),
+    ]
+    source, output = write_source(tmp_path / "source", extract_files=files), tmp_path / "loaded"
+    source_table_load(spark, source, str(output))
+    assert sorted(tuples(source_table_load(spark, source, str(output)))) == [
+        ("date_dim", "DOES_NOT_FIT", 1, None),
+        ("date_dim", "DUPLICATE_KEY", 2, None),
+        ("date_dim", "LOADED", 1, None),
+        ("order_items", "BAD_NUMBER", 1, None),
+        ("order_items", "DOES_NOT_FIT", 1, None),
+        ("order_items", "LOADED", 1, 10),
+        ("order_items", "MISSING_VALUE", 1, None),
+    ]
+    expected = {"order_items": [line(" a ")], "date_dim": [day(year=1999)]}
+    for table, columns in SOURCE_TABLES.items():
+        stored = spark.read.parquet(str(output / f"{table}.parquet"))
+        assert stored.dtypes == list(columns.items())
+        assert [row.asDict() for row in stored.collect()] == expected.get(table, [])
+    refused = csv_rows(output / "refused_records" / "date_dim")
+    assert sorted(row["file_name"] + row["record_no"] for row in refused) == ["B1", "B3", "b1"]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,9 +1,14 @@
 """Merges that are stopped, continued and repeated end where an uninterrupted one does."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, recompute, tuples
+from tests.rows import frame_of, line
 from tillhouse.cross_checks import cross_check
+from tillhouse.errors import CheckFailed
 from tillhouse.history.merges import update_current_lines, update_customer_values
 from tillhouse.history.snapshots import History
 
@@ -15,9 +20,45 @@ from tillhouse.history.snapshots import History
         (update_customer_values, "incremental_clv_update"),
     ],
 )
-def test_a_merge_carries_on_after_its_last_date(spark, awkward_dir, tmp_path, update, name):
+@pytest.mark.parametrize("at_first", ["load_date < '{}'", "load_date <> '{}'"])
+def test_a_merge_takes_in_later_and_late_snapshots(
+    spark, awkward_dir, tmp_path, update, name, at_first
+):
     history = History.read(spark, awkward_dir)
-    update(History(history.rows.where("load_date < DATE'2025-02-01'")), str(tmp_path))
+    update(History(history.rows.where(at_first.format(history.load_dates[-2]))), str(tmp_path))
     merged = update(history, str(tmp_path))
     assert_same_rows(tuples(merged), recompute(awkward_dir, cross_check(name))[1])
     assert update(history, str(tmp_path)).inputFiles() == merged.inputFiles()
+
+
+def history_of(spark, **snapshots):
+    """A history of March 2025, from keywords like ``day1``."""
+    rows = [
+        row | {"load_date": date(2025, 3, int(name[3:]))}
+        for name, lines in snapshots.items()
+        for row in lines
+    ]
+    return History(frame_of(spark, "order_items", rows, load_date="date"))
+
+
+def test_a_late_snapshot_is_refused_if_the_merged_ones_are_gone(spark, tmp_path):
+    update_current_lines(history_of(spark, day2=[line("a")]), str(tmp_path))
+    with pytest.raises(CheckFailed, match="2025-03-02 are needed again"):
+        update_current_lines(history_of(spark, day1=[line("a")]), str(tmp_path))
+
+
+def test_a_late_order_rewrites_the_rows_of_its_customer_alone(spark, tmp_path):
+    others = [line(str(number), user_id=f"user-{number}") for number in range(40)]
+    own, left = [line("first", days_ago=9), line("last")], line("left", user_id="bo")
+    later = [*others, *own, line("late", "5.00", days_ago=4)]
+    history = history_of(spark, day1=[*others, *own, left], day2=later)
+    values = update_customer_values(history, str(tmp_path))
+    changed = values.where("user_id IN ('ada', 'bo')").orderBy("order_date")
+    assert tuples(changed.select("customer_lifetime_value", "change_type")) == [
+        (10, "UNCHANGED"),
+        (15, "INSERTED"),
+        (25, "UPDATED"),
+    ]
+    update = (tmp_path / "_segments").glob(f"{1:012d}-*/*/*.parquet")
+    written = {user for path in update for user in pq.read_table(path)["user_id"].to_pylist()}
+    assert written == {"ada", "bo"}

@@ -9,6 +9,7 @@ from tests.rows import frame_of, line, option, write_source
 from tillhouse.cross_checks import cross_check
 from tillhouse.deliveries import pieces
 from tillhouse.gold import pricing
+from tillhouse.operators import distinct
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import CROWD
 from tillhouse.registry import source_folder_jobs
@@ -19,11 +20,6 @@ JOBS = source_folder_jobs()
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
 
-@pytest.fixture(autouse=True)
-def large_options(monkeypatch):
-    monkeypatch.setattr(pricing, "SMALL_OPTIONS_BYTES", 0)
-
-
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """One line id is on nearly all options: as copies of one row, and under many order ids."""
@@ -79,6 +75,7 @@ def test_a_crowded_line_id_loses_no_row(spark, crowded_dir, name):
         "load_file_preparation",
         "load_ready_order_items",
         "source_file_inventory",
+        "source_table_load",
     ],
 )
 @pytest.mark.parametrize(("large_bytes", "piece_records"), [(0, 1), (90, 3)])
@@ -90,14 +87,30 @@ def test_files_cut_into_pieces_are_still_validated_whole(
     assert_agrees_with_sql(spark, name, awkward_dir)
 
 
-def test_lines_are_shuffled_once_for_both_the_id_check_and_their_options(spark, awkward_dir):
-    keys = shuffle_keys(pricing.read_priced_lines(spark, awkward_dir))
-    assert keys == ["lineitem_id", "lineitem_id", "lineitem_id, order_id"]
+def test_pricing_has_one_plan_that_suits_a_crowded_line_id(spark, awkward_dir, crowded_dir):
+    for source in (awkward_dir, crowded_dir):
+        keys = shuffle_keys(pricing.read_priced_lines(spark, source))
+        assert keys == ["lineitem_id", "lineitem_id, order_id", "lineitem_id, order_id"]
+
+
+@pytest.mark.parametrize(
+    ("name", "own_shuffles"),
+    [
+        ("gold_daily_sales", ["order_date, restaurant_id, app_name, item_category"]),
+        ("sales_rollup", ["restaurant_id, item_category", "subject, kind"]),
+    ],
+)
+def test_distinct_counts_do_not_multiply_the_lines(spark, awkward_dir, name, own_shuffles):
+    frame = JOBS[name](spark, awkward_dir)
+    keys = [key[:50] for key in shuffle_keys(frame) if not re.search("lineitem_id|date_key", key)]
+    assert "Expand" not in plan_of(frame)
+    assert [key for key in keys if key != "order_date"] == own_shuffles
 
 
-def test_options_of_a_crowded_line_id_are_never_shuffled_by_it_alone(spark, crowded_dir):
-    keys = shuffle_keys(pricing.read_priced_lines(spark, crowded_dir))
-    assert keys == ["lineitem_id", "lineitem_id, order_id", "lineitem_id, order_id"]
+def test_a_crowded_day_is_spread_by_order_and_customer(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_SET", 3)
+    assert "Expand" in plan_of(JOBS["gold_daily_sales"](spark, awkward_dir))
+    assert_agrees_with_sql(spark, "gold_daily_sales", awkward_dir)
 
 
 def test_a_report_reads_no_column_that_neither_it_nor_a_rule_needs(spark, awkward_dir):

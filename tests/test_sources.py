@@ -4,52 +4,81 @@ import json
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from tests.compare import tuples
-from tests.rows import frame_of, line
+from tests.rows import line, option, write_source
 from tillhouse.errors import CheckFailed
+from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.guards import require
+from tillhouse.reports.sales import monthly_sales_trends
+from tillhouse.sources import stored_table
 from tillhouse.sources.csv_files import read_extract
 from tillhouse.sources.database import Database
 from tillhouse.sources.lake import QUARANTINE
-from tillhouse.sources.stored_table import StoredTable
-from tillhouse.sources.tables import read_checked_table
+from tillhouse.sources.stored_table import StoredTable, read_stored
 from tillhouse.storage import files
 from tillhouse.storage.scratch import shared_folder
-from tillhouse.streaming.scheduler_events import watch_event_files
+from tillhouse.streaming.event_intake import take_in_events, watch_event_files
+from tillhouse.streaming.line_summaries import customer_value_stream
 
 SCHEMA = "id int, label string"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, partition="id div 10")
-    table.write(spark.createDataFrame([(1, "a"), (2, "b"), (11, "c"), (21, "d")], SCHEMA), "1")
+def table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_BUCKET", 25)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.write(spark.range(100).selectExpr("int(id) AS id", "'first' AS label"), 0)
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table):
-    untouched = [path for path in table.read().inputFiles() if "part=2" in path]
-    keys = spark.createDataFrame([(1,), (11,), (31,)], "id int")
-    table.upsert(spark.createDataFrame([(1, "new"), (31, "added")], SCHEMA), keys, "2")
-    assert sorted(tuples(table.read())) == [(1, "new"), (2, "b"), (21, "d"), (31, "added")]
-    assert untouched and set(untouched) <= set(table.read().inputFiles())
+def rows_of(spark, **labels):
+    rows = [{"id": number, "label": label} for label, number in labels.items()]
+    return literal_rows(spark, rows, SCHEMA)
+
+
+def test_an_upsert_writes_only_its_keys_and_a_lookup_opens_only_their_files(spark, table):
+    earlier = table.read()
+    keys = rows_of(spark, new=1, gone=11, added=131).select("id")
+    table.upsert(rows_of(spark, new=1, added=131), keys, 1)
+    expected = {number: "first" for number in range(100) if number != 11} | {1: "new", 131: "added"}
+    assert sorted(tuples(table.read())) == sorted(expected.items())
+    assert set(earlier.inputFiles()) < set(table.read().inputFiles())
+    assert earlier.where("label = 'first'").count() == 100
+
+    found = table.lookup(rows_of(spark, new=1).select("id"))
+    assert tuples(found) == [(1, "new")]
+    assert len(set(earlier.inputFiles()) - set(found.inputFiles())) == 3
+
+
+def test_small_updates_are_folded_and_their_folders_expire(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEPT_VERSIONS", 2)
+    base = set(table.read().inputFiles())
+    for version in range(1, 7):
+        update = rows_of(spark, **{f"v{version}": 7})
+        table.upsert(update, update.select("id"), version)
+    stored = read_stored(spark, str(tmp_path))
+    assert (stored.count(), tuples(stored.where("id = 7"))) == (100, [(7, "v6")])
+    assert base < set(stored.inputFiles()) and len(stored.inputFiles()) <= len(base) + 2
+    assert len(list((tmp_path / "_segments").iterdir())) <= 5
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
 
 
 def test_an_update_that_does_not_commit_changes_nothing(spark, table, tmp_path):
-    before = sorted(tuples(table.read()))
-    update = spark.createDataFrame([(1, "new")], SCHEMA)
+    update = rows_of(spark, new=1)
     with pytest.raises(CheckFailed):
-        table.write(update, "2", audit=lambda written: require(False, "refused"))
+        table.write(update, 1, audit=lambda written: require(False, "refused"))
     # A commit that was cut off, made up for this test.
-    (tmp_path / "commits" / "2.json").write_text('{"version": "2", "si')
-    table = StoredTable(spark, str(tmp_path), SCHEMA, partition="id div 10")
-    assert sorted(tuples(table.read())) == before
-    assert table.has_applied("1") and not table.has_applied("2")
+    (tmp_path / "_commits" / f"{1:012d}.json").write_text('{"version": 1, "no')
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"])
+    assert (table.version, table.read().count()) == (0, 100)
 
-    table.write(update, "2")
+    table.write(update, 1)
     assert tuples(table.read()) == [(1, "new")]
 
 
@@ -90,29 +119,66 @@ def test_a_damaged_extract_is_refused(spark, tmp_path, text, error):
         read_extract(spark, str(tmp_path / "lines.csv")).collect()
 
 
-def test_a_source_without_a_declared_column_is_refused(spark, tmp_path):
-    lines = frame_of(spark, "order_items", [line("a")]).drop("item_price")
-    lines.write.parquet(str(tmp_path / "order_items.parquet"))
-    with pytest.raises(CheckFailed, match="lacks the columns item_price"):
-        read_checked_table(spark, str(tmp_path), "order_items")
-
-
-def test_delivered_events_raise_alerts(spark, tmp_path):
-    # The event and its account are made up for this test.
-    event = {
-        "id": "e1",
-        "detail-type": "Glue Job State Change",
+@pytest.mark.parametrize("job", [monthly_sales_trends, customer_value_stream])
+@pytest.mark.parametrize(
+    ("table", "column"), [("order_items", "item_price"), ("order_item_options", "option_price")]
+)
+def test_a_source_without_a_declared_column_is_refused(spark, tmp_path, job, table, column):
+    source = write_source(tmp_path, order_items=[line("a")], order_item_options=[option("a")])
+    path = tmp_path / f"{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(CheckFailed, match=f"lacks the columns {column}"):
+        job(spark, source)
+
+
+def delivered(name, kind="Job", **detail):
+    """An event as the scheduler words it, with an account that is made up for these tests."""
+    return {
+        "id": name,
+        "detail-type": f"Glue {kind} State Change",
         "source": "aws.glue",
         "account": "main",
-        "time": "2025-03-09T02:30:00Z",
-        "detail": {"jobName": "orders-bronze-ingest", "state": "TIMEOUT", "jobRunId": "r1"},
+        "time": "2025-03-09T02:30:00.25Z",
+        "detail": {"jobName": "orders-bronze-ingest", "state": "TIMEOUT"} | detail,
     }
-    inbox = tmp_path / "inbox"
+
+
+def test_events_of_both_layouts_raise_alerts_and_broken_ones_are_set_aside(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
-    (inbox / "events.json").write_text(json.dumps(event) + "\nnot an event\n")
-    (alert,) = watch_event_files(spark, str(inbox), str(tmp_path / "output")).collect()
-    assert (alert.resource_name, alert.job_run_id) == ("orders-bronze-ingest", "r1")
-    assert alert.event_time == datetime(2025, 3, 9, 2, 30)
+    crawler = delivered("crawler", "Crawler", crawlerName="orders-gold-crawler", state="Failed")
+    # The broken documents are made up for this test.
+    cut_off = json.dumps(delivered("cut"), indent=2)[:-1]
+    lines = ["{", json.dumps(delivered("first")), "not an event", json.dumps(delivered("last"))]
+    (inbox / "lines.json").write_text("\r\n".join(lines) + "\n\n")
+    (inbox / "job.json").write_text("\ufeff" + json.dumps(delivered("job"), indent=2) + "\n")
+    (inbox / "cut.json").write_text(cut_off)
+    assert take_in_events(spark, str(inbox), str(output)).count() == 6
+
+    (inbox / "crawler.json").write_text(json.dumps(crawler, indent=4))
+    alerts = watch_event_files(spark, str(inbox), str(output)).collect()
+    assert sorted((alert.event_id, alert.alert_kind) for alert in alerts) == [
+        ("crawler", "crawler"),
+        ("first", "job"),
+        ("job", "job"),
+        ("last", "job"),
+    ]
+    assert alerts[0].event_time == datetime(2025, 3, 9, 2, 30, 0, 250_000)
+    rejects = spark.read.json(str(output / "rejects")).collect()
+    assert sorted((row.file_name, row.text.strip()) for row in rejects) == [
+        ("cut.json", cut_off.strip()),
+        ("lines.json", "not an event"),
+        ("lines.json", "{"),
+    ]
+
+
+def test_schema_connections_and_splits_come_from_the_session(spark, settings):
+    chosen = {"schema": "sales", "connections": "3", "splitBy.order_item_options": ""}
+    settings({f"spark.tillhouse.database.{name}": value for name, value in chosen.items()})
+    database = Database.configured(spark, "jdbc:sqlserver://orders.example")
+    assert (database.schema, database.connections) == ("sales", 3)
+    assert list(database.split_by) == ["order_items"]
+    assert Database.configured(spark, "jdbc:postgresql://orders.example").split_by == {}
 
 
 def test_database_options_come_from_the_session_and_are_never_printed(spark, settings):

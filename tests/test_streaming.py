@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,8 +11,9 @@ from tests import colliding_source
 from tests.compare import assert_same_rows, recompute, tuples
 from tests.rows import NOON, line, option, write_rows
 from tillhouse.cross_checks import cross_check
+from tillhouse.sources import stored_table
 from tillhouse.sources.schemas import TABLES
-from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.stored_table import Ledger, StoredTable
 from tillhouse.streaming.line_summaries import customer_value_stream, daily_sales_stream
 from tillhouse.streaming.quality import order_quality_stream
 from tillhouse.streaming.scheduler_events import failure_alert_stream, job_failure_counts_stream
@@ -73,10 +75,10 @@ def test_a_batch_that_crashes_is_applied_once(spark, tmp_path, monkeypatch, stre
     commit = StoredTable._commit
 
     def crash_in_second_batch(table, *arguments):
-        is_first = table.is_new()
-        if is_first or commits_first:
+        survives = table.version < 0 or isinstance(table, Ledger)
+        if survives or commits_first:
             commit(table, *arguments)
-        if not is_first:
+        if not survives:
             raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -99,3 +101,25 @@ def test_a_customer_who_loses_their_latest_line_falls_back_to_the_one_before(spa
     feed.catch_up()
     feed.deliver([line("latest")])
     assert feed.catch_up() == [("ada", 2, 20, NOON - timedelta(9), NOON - timedelta(2))]
+
+
+def test_a_small_batch_opens_few_files_and_rewrites_no_other_customer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_BUCKET", 50)
+    feed = Feed(spark, tmp_path, customer_value_stream)
+    lines = [line(str(number), user_id=f"user-{number}") for number in range(400)]
+    feed.deliver(lines[:200], lines[200:])
+    feed.catch_up()
+    history, opened = set((tmp_path / "output").rglob("*.parquet")), []
+    lookup = StoredTable.lookup
+
+    def watched_lookup(table, keys):
+        rows = lookup(table, keys)
+        opened.append((len(rows.inputFiles()), len(table.read().inputFiles())))
+        return rows
+
+    monkeypatch.setattr(StoredTable, "lookup", watched_lookup)
+    feed.deliver([line("new", user_id="user-7")])
+    feed.assert_catches_up_with_a_batch_run()
+    assert opened and all(used == 1 and stored >= 8 for used, stored in opened)
+    written = set((tmp_path / "output").rglob("*.parquet")) - history
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 5

@@ -1,22 +1,34 @@
 """A standing lake through its life: daily loads, crashes, refusals, SQL access and exports."""
 
+import shutil
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.compare import csv_rows, tuples
 from tests.rows import day, line, option, write_source
-from tillhouse.bronze.ingest import bronze_snapshot_ingest
+from tillhouse.bronze.ingest import bronze_snapshot_ingest, publish_bronze
 from tillhouse.cli import main
 from tillhouse.errors import CheckFailed
 from tillhouse.gold import publish as gold_stage
 from tillhouse.gold.pricing import option_totals
-from tillhouse.gold.tables import GOLD_TABLES, finished_dates, read_snapshot
+from tillhouse.gold.tables import GOLD_TABLES, read_snapshot
 from tillhouse.plans import operations
+from tillhouse.plans.backfill import backfill_lake
 from tillhouse.plans.daily import DailyWorkflow, describe_lake, unfinished_stages
 from tillhouse.plans.recovery_drill import LakeWithOutage, Outage
+from tillhouse.registry import all_jobs
 from tillhouse.reports.export import BUSINESS_REPORTS, export_reports
-from tillhouse.sources.control import STAGES, StageRecord, is_half_written, stage_history
+from tillhouse.silver.backfill import silver_backfill
+from tillhouse.silver.lines import LINE_REASONS
+from tillhouse.sources.control import (
+    STAGES,
+    StageRecord,
+    finished_dates,
+    is_half_written,
+    stage_history,
+)
 from tillhouse.sources.lake import BRONZE, GOLD, Lake, Run
 from tillhouse.sources.schemas import ORDER_ITEMS
 from tillhouse.sources.tables import read_sources
@@ -43,6 +55,13 @@ def standing(spark, tmp_path_factory):
     return lake
 
 
+@pytest.fixture
+def copied(standing, lake):
+    """A copy of the standing lake that a test may change."""
+    shutil.copytree(Path.from_uri(standing.root), Path.from_uri(lake.root))
+    return lake
+
+
 @pytest.mark.parametrize(
     "labels", [{"load_date": "20250303"}, {"load_date": "2025-02-30"}, {"run_id": "../up"}]
 )
@@ -121,7 +140,8 @@ def test_a_crash_in_gold_hides_the_date_until_it_is_resumed(spark, lake, tmp_pat
     failing = LakeWithOutage(lake, GOLD, "daily_sales")
     with pytest.raises(Outage):
         DailyWorkflow(failing, lambda: read_sources(spark, tables)).run(Run(MONDAY, "crashed"))
-    assert (finished_dates(lake), unfinished_stages(lake, MONDAY)) == ([], (GOLD,))
+    assert finished_dates(lake, GOLD, GOLD_TABLES) == []
+    assert unfinished_stages(lake, MONDAY) == (GOLD,)
     with pytest.raises(CheckFailed, match="gold did not finish"):
         read_snapshot(lake, MONDAY, ["fact_order"])
 
@@ -184,3 +204,84 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
 def test_the_command_line_reports_a_refusal(lake, empty_dir, capsys):
     assert main(["load_lake", lake.root, empty_dir]) == 1
     assert "the source has no rows" in capsys.readouterr().err
+
+
+def test_a_refusal_that_a_job_only_reports_still_fails_the_command(lake, empty_dir, tmp_path):
+    result = str(tmp_path / "result")
+    command = ["daily_workflow_run", empty_dir, "--lake-root", lake.root, "--save-to", result]
+    assert main(command) == 1
+    assert lake.spark.read.parquet(result).count() == 14
+
+
+def test_bronze_refuses_a_copy_that_differs_from_the_source_count(spark, lake, tmp_path):
+    tables = read_sources(spark, source(tmp_path, line("a")))
+    entries = publish_bronze(lake, Run(MONDAY, "whole"), tables)["tables"]
+    assert {(entry["row_count"], entry["source_row_count"]) for entry in entries} == {(1, 1)}
+    with pytest.raises(CheckFailed, match="the source counts .*2.*, but .*1.* were copied"):
+        publish_bronze(lake, Run(MONDAY, "lossy"), tables, count_source=lambda table: 2)
+    assert lake.read(BRONZE, "order_items", MONDAY).first()._run_id == "whole"
+
+
+def test_a_database_that_serves_another_lake_is_refused(spark, standing, copied):
+    with pytest.raises(CheckFailed, match="standing.fact_order_line already stands for"):
+        operations.register_lake(spark, copied.root, "standing")
+
+
+def test_an_empty_folder_is_no_snapshot(spark, copied):
+    for table in GOLD_TABLES:
+        Path.from_uri(copied.snapshot_path(GOLD, table, "2025-03-05")).mkdir()
+    assert operations.recount_lake(spark, copied.root).first().line_revenue == 16
+
+
+@pytest.mark.parametrize(
+    ("report", "table", "revenue"),
+    [
+        ("monthly_sales_trends", "fact_order", "total_revenue"),
+        ("menu_item_performance", "fact_order_line", "total_revenue"),
+        ("rfm_segment_summary", "customer_profile", "total_lifetime_revenue"),
+    ],
+)
+@pytest.mark.parametrize(
+    ("pin", "load_date", "total"), [("", TUESDAY, 16), (f"@{MONDAY}", MONDAY, 11)]
+)
+def test_a_report_on_a_lake_reads_one_date_of_gold(
+    spark, standing, report, table, revenue, pin, load_date, total
+):
+    rows = all_jobs()[report](spark, standing.root + pin)
+    folders = {"/".join(path.split("/")[-4:-1]) for path in rows.inputFiles()}
+    assert folders == {f"gold/{table}/load_date={load_date}"}
+    assert rows.first()[revenue] == total
+
+
+def test_history_jobs_and_models_take_a_lake(spark, standing):
+    current = all_jobs()["snapshot_merge_current"](spark, standing.root)
+    assert {row.lineitem_id: str(row.first_load_date) for row in current.collect()} == {
+        "a": MONDAY,
+        "b": TUESDAY,
+    }
+    assert all_jobs()["rfm_customer_clusters"](spark, standing.root).first().rfm_monetary == 16
+
+
+def test_the_recent_months_skip_those_without_orders(spark, lake, tmp_path):
+    lines = [line(str(months), days_ago=30 * months) for months in (0, 1, 5, 6)]
+    orders = all_jobs()["gold_fact_order"](spark, source(tmp_path, *lines))
+    lake.replace(GOLD, "fact_order", MONDAY, orders)
+    recent = operations.recent_lake_months(spark, lake.root, months=3)
+    assert tuples(recent) == [(f"2024-0{month}", 1, 10, 0, 10, 10) for month in (1, 5, 6)]
+
+
+def test_a_silver_backfill_rebuilds_a_lake_in_place(spark, copied):
+    outcomes = silver_backfill(spark, copied.root, run_id="again").orderBy("load_date")
+    assert [row.accepted_count for row in outcomes.collect()] == [1, 2]
+    stored = copied.read("silver", "order_items", MONDAY).first()
+    assert (stored._silver_run_id, stored._source_table) == ("again", "order_items")
+
+
+def test_a_backfill_applies_new_rules_but_spares_a_refused_date(spark, copied, monkeypatch):
+    monkeypatch.setitem(LINE_REASONS, "TAKEN_ON_MONDAY", f"_load_date = '{MONDAY}'")
+    monkeypatch.setitem(LINE_REASONS, "TOO_CHEAP", "item_price < 6")
+    outcomes = backfill_lake(spark, copied.root, "again").orderBy("load_date")
+    revenues = tuples(outcomes.select("status", "order_revenue"))
+    assert revenues == [("FAILED", None), ("SUCCEEDED", 11)]
+    monday, tuesday = (copied.read(GOLD, "fact_order", day).first() for day in (MONDAY, TUESDAY))
+    assert monday._gold_run_id != "again" and tuesday._gold_run_id == "again"

@@ -16,7 +16,7 @@ from tillhouse.operators.frames import derive, side_by_side
 from tillhouse.operators.quantiles import exact_medians
 from tillhouse.registry import job
 from tillhouse.sources.csv_files import save_report
-from tillhouse.sources.tables import read_checked_table, read_sources
+from tillhouse.sources.tables import read_sources, read_table
 from tillhouse.storage.scratch import checkpoint
 
 # A comparison counts as evidence only with this many rows at quantity 1 and at its own quantity.
@@ -84,7 +84,7 @@ def price_quantity_comparison(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Test per item whether prices at higher quantities are multiples of the single price."""
-    cells = read_checked_table(spark, source_dir, LINES)
+    cells = read_table(spark, source_dir, LINES)
     lines = with_numbers(cells, "item_price", "item_quantity")
     comparison = compare_prices(lines).orderBy(F.desc("row_count"), "item_name", "item_quantity")
     return save_report(comparison, output_dir, "item_price_quantity_comparison")

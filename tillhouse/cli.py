@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 import tillhouse
 from tillhouse.errors import CheckFailed
+from tillhouse.operators.guards import noting_refusals
 from tillhouse.registry import Job, all_jobs
 from tillhouse.session import job_session
 
@@ -14,12 +15,13 @@ ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
-    """Run one job. The exit status is 1 if a data check stopped it, for the scheduler to see."""
+    """Run one job. The exit status is 1 if any data check failed, for the scheduler to see."""
     jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save_to")
     try:
-        result = jobs[name](job_session(f"tillhouse {name}"), **options)
+        with noting_refusals() as refusals:
+            result = jobs[name](job_session(f"tillhouse {name}"), **options)
     except CheckFailed as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
         result.write.parquet(save_to)
     else:
         result.show(ROWS_SHOWN, truncate=False)
-    return 0
+    return 1 if refusals else 0
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:

@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.deliveries.pieces import IS_FIRST_PIECE, with_verdict
 from tillhouse.deliveries.reading import IS_READABLE, position_of, read_delivered, spread_records
-from tillhouse.functions import named, quoted
+from tillhouse.functions import first_label, named, quoted
 from tillhouse.functions.dates import millisecond_text
 from tillhouse.functions.parsing import flag_as_bit, parse_date, parse_time
 from tillhouse.functions.text import without_white_space
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.frames import derive, stack
 from tillhouse.registry import job
-from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_files import read_bundles, read_csv, write_bundles, write_csv
 from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.storage import files
-from tillhouse.storage.scratch import checkpoint, output_folder
+from tillhouse.storage.scratch import checkpoint, checkpoint_with_totals, output_folder
 
 OTHER_TABLES = "other_tables"
 
+_MANIFEST = ("file_name", "source_table", "records_before", "bundle", "lines_before", "line_count")
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -60,45 +62,67 @@ def check_files(parsed: DataFrame) -> DataFrame:
     return with_verdict(examined, "status", refusals, "READY")
 
 
-def load_ready_records(checked: DataFrame, table: str, *keep: str) -> DataFrame:
+def load_ready_records(checked: DataFrame, table: str) -> DataFrame:
     """The records of the READY files among those of one table, times and flags converted."""
-    conversions = CONVERSIONS.get(table, {})
-    records = spread_records(checked, SOURCE_TABLES.get(table, ()), "status = 'READY'", *keep)
-    bare = derive(records, **{name: without_white_space(name) for name in conversions})
-    return derive(bare, **{name: rule.convert(name) for name, rule in conversions.items()})
+    return _converted(spread_records(checked, SOURCE_TABLES[table], "status = 'READY'"), table)
 
 
 def prepare_load_files(parsed: DataFrame, folder: str) -> DataFrame:
-    """Write the READY files' records to ``<folder>/<table>``, and the reasons for refusals.
+    """Write the READY files' records below ``<folder>/<table>``, and the reasons for refusals.
 
-    Each table's copy has that table's columns whatever a file's header was, after the file name
-    and record number. Fields of other columns are kept as JSON in ``other_fields``. Returns every
-    file's status and the number of its records that were read back.
+    Deliveries with the same columns are bundled in larger files. Each has a lower-case header: all
+    columns of its table, in their order, and then any further ones. ``manifest`` tells which lines
+    of a bundle came from which delivery. Returns every file's status and the number of its records
+    that were read back.
     """
     spark = parsed.sparkSession
-    checked = check_files(parsed)
+    checked = checkpoint(_with_bundle(check_files(parsed)))
+    earlier = "ORDER BY file_name, records_before ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ready, seen = checkpoint_with_totals(
+        derive(
+            checked.where("status = 'READY' AND size(records) > 0"),
+            lines_before=f"coalesce(sum(size(records)) OVER (PARTITION BY bundle {earlier}), 0)",
+            line_count="size(records)",
+        ),
+        shapes="collect_set(struct(area, size(columns) AS width))",
+    )
 
-    def copy(table: str) -> DataFrame:
-        records = _load_copy(checked, table)
-        path = files.join(folder, table)
-        write_csv(records, path)
-        return read_csv(spark, path, records.columns).select("file_name").fillna("")
+    def copy(area: str) -> DataFrame:
+        widths = sorted(shape.width for shape in seen["shapes"] if shape.area == area)
+        parts = [_lines(ready.where(f"area = '{area}'"), area, width) for width in widths]
+        return write_bundles(spark, parts, files.join(folder, area))
 
-    def report() -> DataFrame:
+    def report() -> None:
         kept = ("file_name", "source_table", "status", "problem", "expected_rows", "record_count")
-        verdicts = checkpoint(checked.select(*kept, "records_before", "offences"))
-        refused = verdicts.where(f"status <> 'READY' AND ({IS_FIRST_PIECE} OR size(offences) > 0)")
+        refused = checked.where(f"status <> 'READY' AND ({IS_FIRST_PIECE} OR size(offences) > 0)")
         listed = refused.selectExpr(*kept, "inline_outer(offences)").drop("refusal")
         write_csv(listed, files.join(folder, "refused_files"))
-        return verdicts.where(IS_FIRST_PIECE)
-
-    verdicts, copies = together(
-        spark, report, lambda: for_each(spark, [*SOURCE_TABLES, OTHER_TABLES], copy)
-    )
-    written = stack(copies.values()).groupBy("file_name").agg(*named(records="count(*)"))
-    return verdicts.join(written, "file_name", "left").selectExpr(
-        "file_name", "source_table", "status", "coalesce(records, 0) AS rows_written"
+        write_csv(ready.select(*_MANIFEST), files.join(folder, "manifest"))
+
+    areas = [*SOURCE_TABLES, OTHER_TABLES]
+    _, sizes = together(spark, report, lambda: for_each(spark, areas, copy))
+    found = "greatest(least(stored_records - lines_before, line_count), 0)"
+    written = ready.join(stack(sizes.values()), "bundle").groupBy("file_name")
+    verdicts = checked.where(IS_FIRST_PIECE).select("file_name", "source_table", "status")
+    counts = written.agg(*named(rows_written=f"sum({found})"))
+    return verdicts.join(counts, "file_name", "left").fillna(0)
+
+
+def read_load_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table's prepared records as text, each with the ``file_name`` and ``record_no`` it had."""
+    records = read_bundles(spark, files.join(folder, table), list(SOURCE_TABLES[table]))
+    manifest = read_csv(spark, files.join(folder, "manifest"), list(_MANIFEST))
+    origins = derive(
+        manifest.where(f"source_table = '{table}'"), place="explode(sequence(1L, int(line_count)))"
+    ).select(
+        "bundle",
+        *named(
+            file_name="coalesce(file_name, '')",
+            record_no="bigint(records_before) + place",
+            line_no="bigint(lines_before) + place",
+        ),
     )
+    return records.join(origins, ["bundle", "line_no"]).drop("bundle", "line_no")
 
 
 @job
@@ -124,20 +148,40 @@ def load_ready_date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_ready_records(checked, "date_dim")
 
 
-def _load_copy(checked: DataFrame, table: str) -> DataFrame:
-    """The load-ready records of one table's files, with their further columns as JSON."""
-    if table == OTHER_TABLES:
-        own = checked.where(f"source_table NOT IN ({quoted(SOURCE_TABLES)})")
-        further = "header"
-    else:
-        own = checked.where(f"source_table = '{table}'")
-        further = f"array_except(header, array({quoted(SOURCE_TABLES[table])}))"
-    places = f"transform({further}, name -> int(array_position(header, name)) - 1)"
-    helpers = ("names", "places", "fields")
-    records = load_ready_records(derive(own, names=further, places=places), table, *helpers)
-    by_name = "map_from_arrays(names, transform(places, place -> get(fields, place)))"
-    other_fields = f"if(size(names) > 0, to_json({by_name}), NULL)"
-    return derive(records, other_fields=other_fields).drop(*helpers)
+def _converted(records: DataFrame, table: str) -> DataFrame:
+    conversions = CONVERSIONS.get(table, {})
+    bare = derive(records, **{name: without_white_space(name) for name in conversions})
+    return derive(bare, **{name: rule.convert(name) for name, rule in conversions.items()})
+
+
+def _with_bundle(checked: DataFrame) -> DataFrame:
+    """Add the ``area``, ``columns`` and ``bundle`` of each piece; no bundle outgrows a task."""
+    tables = {table: f"source_table = '{table}'" for table in SOURCE_TABLES}
+    cases = (f"WHEN {tables[table]} THEN array({quoted(SOURCE_TABLES[table])})" for table in tables)
+    shaped = derive(
+        checked,
+        area=first_label(tables, OTHER_TABLES),
+        columns=f"array_union(CASE {' '.join(cases)} ELSE array() END, header)",
+    )
+    layout = "hex(xxhash64(source_table, columns))"
+    return derive(shaped, bundle=f"concat({layout}, '_', spark_partition_id())")
+
+
+def _lines(pieces: DataFrame, table: str, width: int) -> DataFrame:
+    """The ``bundle``, ``line_no`` and cells of the bundles that have so many columns."""
+    declared = list(SOURCE_TABLES.get(table, ()))
+    names = declared + [f"further_{place}" for place in range(len(declared), width)]
+    own = derive(
+        pieces.where(f"size(columns) = {width}"),
+        places="transform(columns, name -> int(array_position(header, name)) - 1)",
+    )
+    cells = {name: f"get(fields, places[{place}])" for place, name in enumerate(names)}
+    records = own.selectExpr("*", "posexplode(records) AS (number, fields)").select(
+        "bundle", *named(line_no="lines_before + number + 1", **cells)
+    )
+    titles = (f"columns[{place}]" for place in range(width))
+    headers = own.where("lines_before = 0").selectExpr("bundle", "0L", *titles)
+    return _converted(records, table).union(headers)
 
 
 def _offences(table: str, column: str, conversion: Conversion) -> str:

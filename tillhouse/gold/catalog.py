@@ -6,8 +6,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
-from tillhouse.gold.tables import GOLD_TABLES, finished_dates, read_snapshot
+from tillhouse.gold.tables import GOLD_TABLES, read_snapshot
 from tillhouse.operators.frames import derive, stack
+from tillhouse.operators.guards import require
+from tillhouse.sources.control import finished_dates
 from tillhouse.sources.lake import GOLD, Lake
 from tillhouse.storage import files
 
@@ -16,15 +18,19 @@ def register_gold(lake: Lake, database: str | None = None) -> str:
     """Register the five tables, partitioned by ``load_date``, and add snapshots that are new.
 
     Only finished snapshots are added, and no file is touched, so it is safe to call at any time.
-    Returns the database, which unless given is named after the lake's location.
+    Returns the database, which unless given is named after the lake's location. One whose tables
+    belong to another lake is refused.
     """
     spark = lake.spark
     database = database or f"gold_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"a database name has only letters, digits and _, unlike {database!r}")
 
-    latest = read_snapshot(lake)
-    partitions = " ".join(f"PARTITION (load_date = '{day}')" for day in finished_dates(lake))
+    for table in GOLD_TABLES:
+        _require_own_or_free(spark, f"{database}.{table}", lake.table_path(GOLD, table))
+
+    latest, dates = read_snapshot(lake), finished_dates(lake, GOLD, GOLD_TABLES)
+    partitions = " ".join(f"PARTITION (load_date = '{day}')" for day in dates)
     home = files.join(lake.root, GOLD)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{home}}", home=home)
     for table, rows in latest.items():
@@ -46,3 +52,11 @@ def registered_snapshots(spark: SparkSession, database: str) -> DataFrame:
     )
     counts = rows.groupBy("table_name", "load_date").agg(*named(row_count="count(*)"))
     return derive(counts, is_latest="load_date = max(load_date) OVER (PARTITION BY table_name)")
+
+
+def _require_own_or_free(spark: SparkSession, table: str, folder: str) -> None:
+    if spark.catalog.tableExists(table):
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        location = details.get("Location")
+        is_own = location is not None and files.qualified(spark, location) == folder
+        require(is_own, f"{table} already stands for {location or 'a view'}, not for {folder}")

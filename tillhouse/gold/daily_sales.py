@@ -6,8 +6,10 @@ from tillhouse.functions import named
 from tillhouse.functions.numbers import money, subtotal
 from tillhouse.gold.facts import CALENDAR_COLUMNS, with_calendar
 from tillhouse.gold.pricing import option_totals, read_priced_lines
+from tillhouse.operators.distinct import Distinct, aggregate_small_groups
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
+from tillhouse.silver.lines import ORDER_DATE, read_clean_lines
 
 _GRAIN = ("order_date", "restaurant_id", "app_name", "item_category", "is_loyalty", "currency")
 
@@ -15,22 +17,26 @@ _MEASURES = {
     "item_revenue": money(subtotal("item_revenue")),
     "option_revenue": money(subtotal("option_revenue")),
     "total_revenue": money(subtotal("line_revenue")),
-    "order_count": "count(DISTINCT order_id)",
+    "order_count": Distinct("order_id"),
     "line_count": "count(*)",
     "units_sold": "sum(item_quantity)",
-    "identified_customer_count": "count(DISTINCT user_id)",
+    "identified_customer_count": Distinct("user_id"),
     "option_row_count": "sum(option_row_count)",
     "repeated_option_occurrence_count": "sum(repeated_option_occurrence_count)",
 }
 
 
-def daily_sales(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
+def daily_sales(
+    priced_lines: DataFrame, dates: DataFrame, all_lines: DataFrame | None = None
+) -> DataFrame:
     """The table ``daily_sales``.
 
     An order with several categories counts in each, so ``order_count`` and
-    ``identified_customer_count`` must not be added up across rows.
+    ``identified_customer_count`` must not be added up across rows. Crowded days are looked for
+    first: in ``all_lines``, if the priced ones are a part of these that is costly to compute twice.
     """
-    sales = priced_lines.groupBy(*_GRAIN).agg(*named(**_MEASURES))
+    census = (all_lines or priced_lines).select("restaurant_id", *named(order_date=ORDER_DATE))
+    sales = aggregate_small_groups(priced_lines, _GRAIN, census, **_MEASURES)
     return with_calendar(sales, dates).selectExpr(*_GRAIN, *CALENDAR_COLUMNS, *_MEASURES)
 
 
@@ -38,4 +44,5 @@ def daily_sales(priced_lines: DataFrame, dates: DataFrame) -> DataFrame:
 def gold_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales by location, channel, category, loyalty and currency."""
     lines = read_priced_lines(spark, source_dir, option_totals)
-    return daily_sales(lines, read_accepted_dates(spark, source_dir))
+    dates = read_accepted_dates(spark, source_dir)
+    return daily_sales(lines, dates, read_clean_lines(spark, source_dir))

@@ -11,8 +11,9 @@ from tillhouse.operators.joins import stored_lookup
 from tillhouse.operators.rules import FLAG_CODES, flag
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
-from tillhouse.silver.lines import LINE_FLAGS, ORDER_DATE
+from tillhouse.silver.lines import LINE_FLAGS, ORDER_DATE, read_accepted_lines
 from tillhouse.silver.options import LINE_KEY
+from tillhouse.sources.tables import read_gold
 
 # The columns on which all lines of an order are meant to agree.
 HEADER = ("app_name", "restaurant_id", "creation_time_utc", "user_id", "is_loyalty", "currency")
@@ -117,8 +118,19 @@ def order_fact(orders: DataFrame, dates: DataFrame, *further: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders of a source folder: ``fact_order`` without calendar columns and option counts."""
-    return order_totals(read_priced_lines(spark, source_dir))
+    """A lake's ``fact_order``, or a source folder's without calendar columns and option counts."""
+    stored = read_gold(spark, source_dir, "fact_order")
+    return stored or order_totals(read_priced_lines(spark, source_dir))
+
+
+def read_plain_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Like :func:`read_sold_lines`, for reports that need no amounts and so no options."""
+    return read_gold(spark, source_dir, "fact_order_line") or read_accepted_lines(spark, source_dir)
+
+
+def read_sold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Like :func:`read_orders` for ``fact_order_line``."""
+    return read_gold(spark, source_dir, "fact_order_line") or read_priced_lines(spark, source_dir)
 
 
 @job

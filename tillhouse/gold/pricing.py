@@ -4,20 +4,15 @@ A price is already the amount of its whole line or option, so nothing is ever mu
 quantity. Options are summed per line first, so both sides of the join have each key only once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import PRICE, subtotal
 from tillhouse.operators.frames import derive
-from tillhouse.operators.joins import has_crowded_key, left_join_along
 from tillhouse.silver.lines import ORDER_DATE, read_accepted_lines
 from tillhouse.silver.options import LINE_KEY, OCCURRENCE, read_clean_options, valid_options
-from tillhouse.sources.tables import table_bytes
-
-# Up to this size Spark broadcasts the option totals anyway, so the key need not be examined.
-SMALL_OPTIONS_BYTES = 4 * 2**20
 
 
 def per_line(options: DataFrame, /, **totals: str) -> DataFrame:
@@ -47,12 +42,12 @@ def option_totals(options: DataFrame) -> DataFrame:
     )
 
 
-def price_lines(lines: DataFrame, totals: DataFrame, along: Sequence[str] = LINE_KEY) -> DataFrame:
+def price_lines(lines: DataFrame, totals: DataFrame) -> DataFrame:
     """Lines with their date, their option ``totals`` (0 without options) and their revenue.
 
-    Totals that belong to no line drop out. ``along`` is the part of the key to shuffle by.
+    Totals that belong to no line drop out.
     """
-    joined = left_join_along(lines, totals, LINE_KEY, along)
+    joined = lines.join(totals, LINE_KEY, "left")
     filled = {name: f"coalesce({name}, 0)" for name in totals.columns if name not in LINE_KEY}
     return derive(
         derive(joined, **filled),
@@ -67,13 +62,6 @@ def read_priced_lines(
     source_dir: str,
     summarize: Callable[[DataFrame], DataFrame] = option_charges,
 ) -> DataFrame:
-    """The accepted lines of a source folder, priced with a summary of the cleaned options.
-
-    The check for repeated ids leaves the lines partitioned by id. The options follow them there,
-    which saves a shuffle of all lines, unless one id is on too many options for a single task.
-    """
-    options = read_clean_options(spark, source_dir)
-    is_large = table_bytes(spark, source_dir, "order_item_options") > SMALL_OPTIONS_BYTES
-    can_follow = is_large and not has_crowded_key(options, ["lineitem_id"])
-    lines = read_accepted_lines(spark, source_dir)
-    return price_lines(lines, summarize(options), ["lineitem_id"] if can_follow else LINE_KEY)
+    """The accepted lines of a source folder, priced with a summary of the cleaned options."""
+    totals = summarize(read_clean_options(spark, source_dir))
+    return price_lines(read_accepted_lines(spark, source_dir), totals)

@@ -14,7 +14,7 @@ from tillhouse.gold.pricing import option_totals, price_lines
 from tillhouse.gold.reconciliation import recount, revenue_rows
 from tillhouse.gold.tables import GOLD_TABLES, build_gold, read_snapshot
 from tillhouse.operators.concurrency import for_each, together
-from tillhouse.operators.frames import labelled, literal_rows, stack
+from tillhouse.operators.frames import labelled, literal_rows, no_rows, stack
 from tillhouse.operators.guards import passes, require, require_all, require_columns
 from tillhouse.operators.rules import FLAG_CODES
 from tillhouse.registry import job
@@ -23,7 +23,7 @@ from tillhouse.silver.lines import flag_lines, read_accepted_lines
 from tillhouse.silver.options import accepted_options, check_parents, read_clean_options
 from tillhouse.sources.control import FAILED, SUCCEEDED, Document, StageRecord, read_finished
 from tillhouse.sources.lake import GOLD, SILVER, Lake, Run, open_run
-from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS
+from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, ddl
 from tillhouse.storage import files
 from tillhouse.storage.scratch import write_and_read
 
@@ -34,19 +34,27 @@ _REQUIRED_COLUMNS = {
 }
 
 
-def publish_gold(lake: Lake, run: Run, settings: ProfileSettings = ProfileSettings()) -> Document:
-    """Turn the run's Silver snapshot into its Gold snapshot; a failed check changes nothing."""
+def publish_gold(
+    lake: Lake, run: Run, settings: ProfileSettings = ProfileSettings(), has_options: bool = True
+) -> Document:
+    """Turn the run's Silver snapshot into its Gold snapshot; a failed check changes nothing.
+
+    For a source that has no table of options, all option measures are 0.
+    """
     spark = lake.spark
     stamps = {"_gold_run_id": F.lit(run.run_id), "_gold_processed_at_utc": F.lit(run.started_at)}
+    needed = [table for table in _REQUIRED_COLUMNS if has_options or table != "order_item_options"]
 
     def read_silver(table: str) -> DataFrame:
+        if table not in needed:
+            return no_rows(spark, ddl(ORDER_ITEM_OPTIONS))
         rows = read_finished(lake, SILVER, table, run.load_date)
         return require_columns(rows, _REQUIRED_COLUMNS[table], f"Silver {table}")
 
     with StageRecord(lake, GOLD, run) as record, lake.staging() as staging:
         silver = for_each(spark, _REQUIRED_COLUMNS, read_silver)
         input_counts = for_each(spark, silver, lambda table: silver[table].count())
-        require(all(input_counts.values()), f"a Silver input has no rows: {input_counts}")
+        require(all(map(input_counts.get, needed)), f"a Silver input has no rows: {input_counts}")
 
         build = build_gold(
             price_lines(silver["order_items"], option_totals(silver["order_item_options"])),

@@ -19,7 +19,7 @@ from tillhouse.gold.pricing import option_totals, read_priced_lines
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates
-from tillhouse.sources.control import is_half_written, read_finished
+from tillhouse.sources.control import latest_date, read_finished
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
 from tillhouse.storage.scratch import observe
 
@@ -105,12 +105,6 @@ def trial_gold_lake(spark: SparkSession, source_dir: str) -> Lake:
     return lake
 
 
-def finished_dates(lake: Lake, tables: Iterable[str] = GOLD_TABLES) -> list[str]:
-    """The load dates that have all the tables and are not being replaced, oldest first."""
-    common = set.intersection(*(set(lake.load_dates(GOLD, table)) for table in tables))
-    return [day for day in sorted(common) if not is_half_written(lake, GOLD, day)]
-
-
 def read_snapshot(
     lake: Lake, load_date: str | None = None, tables: Iterable[str] = GOLD_TABLES
 ) -> Snapshot:
@@ -118,8 +112,5 @@ def read_snapshot(
 
     Every snapshot holds the whole history, so reading two together would double all figures.
     """
-    if load_date is None:
-        dates = finished_dates(lake, tables)
-        require(bool(dates), f"{lake.root} holds no finished Gold snapshot")
-        load_date = dates[-1]
+    load_date = load_date or latest_date(lake, GOLD, tables)
     return for_each(lake.spark, tables, lambda table: read_finished(lake, GOLD, table, load_date))

@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date one snapshot at a time.
 
-A table's versions are the load dates merged into it, so a merge that has stopped, or that is
-run again, carries on after the last one.
+Each version notes the load dates that are merged into it, so a merge that has stopped, or that is
+run again, carries on after the last one, and a snapshot that arrives late is noticed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,14 @@ from tillhouse.functions.numbers import MONEY, PRICE, money_total
 from tillhouse.gold.customers import IS_CUSTOMER, with_running_value
 from tillhouse.history.changes import LINE_VALUES
 from tillhouse.history.snapshots import History
-from tillhouse.operators.frames import side_by_side
+from tillhouse.operators.frames import derive
 from tillhouse.operators.guards import require
+from tillhouse.operators.joins import lookup_table
 from tillhouse.registry import job
 from tillhouse.silver.lines import ORDER_DATE
 from tillhouse.sources.schemas import ORDER_ITEMS, ddl
 from tillhouse.sources.stored_table import StoredTable
-from tillhouse.storage.scratch import output_folder
+from tillhouse.storage.scratch import checkpoint_with_totals, output_folder
 
 _CURRENT_LINES = {
     **ORDER_ITEMS,
@@ -55,21 +56,29 @@ def merge_lines(current: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def update_current_lines(history: History, folder: str) -> DataFrame:
-    """Merge all snapshots that the table in ``folder`` lacks, oldest first, and return it."""
-    table = StoredTable(history.rows.sparkSession, folder, ddl(_CURRENT_LINES))
-    for day in history.load_dates:
-        if not table.has_applied(day.isoformat()):
-            table.write(merge_lines(table.read(), history.accepted(day)), day.isoformat())
+    """Merge all snapshots that the table in ``folder`` lacks, oldest first, and return it.
+
+    If one is older than a merged one, all are merged again; none of these may be gone by then.
+    """
+    table = StoredTable(history.rows.sparkSession, folder, ddl(_CURRENT_LINES), ["lineitem_id"])
+    dates = {day.isoformat(): day for day in history.load_dates}
+    merged = table.note or []
+    if late := [day for day in dates if day not in merged and day < max(merged, default="")]:
+        gone = sorted(set(merged) - dates.keys())
+        require(not gone, f"to merge {late[0]}, the snapshots {', '.join(gone)} are needed again")
+        merged = []
+    for day in sorted(dates.keys() - merged):
+        current = table.read() if merged else table.read().limit(0)
+        merged = [*merged, day]
+        table.write(merge_lines(current, history.accepted(dates[day])), table.version + 1, merged)
     return table.read()
 
 
-def customer_value_by_day(lines: DataFrame) -> DataFrame:
-    """Daily and running orders and item revenue per customer, by each line's own values."""
+def customer_days_of_lines(lines: DataFrame) -> DataFrame:
+    """Daily orders and item revenue per customer, by each line's own values."""
     days = lines.where(IS_CUSTOMER).groupBy("user_id", *named(order_date=ORDER_DATE))
-    figures = named(
-        daily_order_count="count(DISTINCT order_id)", daily_revenue=money_total("item_price")
-    )
-    return with_running_value(days.agg(*figures))
+    orders = "count(DISTINCT order_id)"
+    return days.agg(*named(daily_order_count=orders, daily_revenue=money_total("item_price")))
 
 
 def merge_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -84,15 +93,22 @@ def merge_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def update_customer_values(history: History, folder: str) -> DataFrame:
     """Bring the value table in ``folder`` to the latest snapshot, by way of the one before.
 
-    A snapshot may correct any past order, so every row is compared. The update is committed only
-    if the customers' final values add up to the snapshot's identified revenue.
+    A snapshot may correct any past order, so all daily figures are compared. Only the customers
+    with a difference get new running totals and are written. The update is committed only if all
+    customers' final values add up to the snapshot's identified revenue.
     """
-    schema = ddl({**_VALUE_KEY, **_VALUE_FIGURES, "change_type": "string"})
-    table = StoredTable(history.rows.sparkSession, folder, schema)
-    for day in history.load_dates[-2:]:
-        if not table.has_applied(day.isoformat()):
-            _merge_and_reconcile(table, history.accepted(day), day.isoformat())
-    return table.read()
+    columns = {**_VALUE_KEY, **_VALUE_FIGURES}
+    schema = ddl({**columns, "change_type": "string", "version": "int"})
+    table = StoredTable(history.rows.sparkSession, folder, schema, ["user_id"])
+    dates = {day.isoformat(): day for day in history.load_dates[-2:]}
+    merged = table.note or []
+    require(merged[-1:] <= list(dates)[-1:], f"{folder} is newer than the latest snapshot")
+    for day in dates if merged != list(dates) else ():
+        if merged[-1:] != [day]:
+            merged = [*merged[-1:], day]
+            _merge_and_reconcile(table, history.accepted(dates[day]), merged)
+    change = f"if(version = {table.version}, change_type, 'UNCHANGED') AS change_type"
+    return table.read().selectExpr(*columns, change)
 
 
 @job
@@ -113,13 +129,20 @@ def incremental_clv_update(
     return update_customer_values(History.read(spark, source_dir), folder)
 
 
-def _merge_and_reconcile(table: StoredTable, lines: DataFrame, version: str) -> None:
+def _merge_and_reconcile(table: StoredTable, lines: DataFrame, merged: list[str]) -> None:
+    days, totals = checkpoint_with_totals(
+        customer_days_of_lines(lines), earned=money_total("daily_revenue")
+    )
+
     def reconcile(written: DataFrame) -> None:
         last = named(value="max_by(customer_lifetime_value, order_date)")
-        totals = side_by_side(
-            written.groupBy("user_id").agg(*last).agg(*named(valued=money_total("value"))),
-            lines.where(IS_CUSTOMER).agg(*named(earned=money_total("item_price"))),
-        ).first()
-        require(totals.valued == totals.earned, f"customer values do not reconcile: {totals}")
-
-    table.write(merge_values(table.read(), customer_value_by_day(lines)), version, audit=reconcile)
+        valued = written.groupBy("user_id").agg(*last).selectExpr(money_total("value")).first()[0]
+        require(valued == totals["earned"], f"customers are valued at {valued}, unlike {totals}")
+
+    stored, version, changed = table.read(), table.version + 1, days.select("user_id")
+    if version:
+        on_one_side = days.union(stored.select(days.columns)).groupBy(days.columns).count()
+        changed = lookup_table(on_one_side.where("count = 1").select("user_id").distinct())
+        stored, days = (rows.join(changed, "user_id", "left_semi") for rows in (stored, days))
+    rows = derive(merge_values(stored, with_running_value(days)), version=str(version))
+    table.upsert(rows, changed, version, merged, reconcile)

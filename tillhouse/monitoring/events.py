@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named, quoted
+from tillhouse.functions import first_label, named, quoted
+from tillhouse.operators.frames import derive
 from tillhouse.operators.ordering import Running, with_preceding
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
@@ -16,6 +17,7 @@ JOB_EVENT = "Glue Job State Change"
 CRAWLER_EVENT = "Glue Crawler State Change"
 JOB_SUCCESS = "SUCCEEDED"
 JOB_FAILURES = ("FAILED", "TIMEOUT", "STOPPED")
+CRAWLER_SUCCESS = "Succeeded"
 CRAWLER_FAILURE = "Failed"
 
 _SUCCEEDED = f"state = '{JOB_SUCCESS}'"
@@ -35,19 +37,18 @@ class Watchlist:
     crawlers: tuple[str, ...] = ("orders-gold-crawler",)
 
 
+def alert_kind(watched: Watchlist = Watchlist()) -> Column:
+    """'job' or 'crawler' if an event tells of the failure of a watched one; otherwise null."""
+    return _watched_kind(watched, JOB_FAILURES, CRAWLER_FAILURE)
+
+
 def failure_alerts(events: DataFrame, watched: Watchlist = Watchlist()) -> DataFrame:
     """One alert per delivery of a failure of a watched job or crawler; for batches and streams."""
-    kind, state = F.col("detail_type"), F.col("detail.state")
-    job_name, crawler_name = F.col("detail.job_name"), F.col("detail.crawler_name")
-    job_failed = (kind == JOB_EVENT) & state.isin(*JOB_FAILURES) & job_name.isin(*watched.jobs)
-    crawler_failed = (
-        (kind == CRAWLER_EVENT) & (state == CRAWLER_FAILURE) & crawler_name.isin(*watched.crawlers)
-    )
-    failures = events.where((events.event_source == EVENT_SOURCE) & (job_failed | crawler_failed))
-    is_job = f"detail_type = '{JOB_EVENT}'"
+    failures = events.withColumn("alert_kind", alert_kind(watched)).where("alert_kind IS NOT NULL")
+    is_job = "alert_kind = 'job'"
     return failures.selectExpr(
         "event_id",
-        f"if({is_job}, 'job', 'crawler') AS alert_kind",
+        "alert_kind",
         f"if({is_job}, detail.job_name, detail.crawler_name) AS resource_name",
         "detail.state",
         f"if({is_job}, detail.job_run_id, NULL) AS job_run_id",
@@ -98,7 +99,57 @@ def recoveries(events: DataFrame, watched: Watchlist = Watchlist()) -> DataFrame
     )
 
 
+def workflow_verdicts(events: DataFrame, watched: Watchlist = Watchlist()) -> DataFrame:
+    """Per account, region and date: whether the workflow finished, and where to resume it.
+
+    Its nodes are the watched jobs and then the crawlers. A node is done if it succeeded strictly
+    after all of its failures of that day.
+    """
+    failed = alert_kind(watched)
+    kind = F.coalesce(failed, _watched_kind(watched, (JOB_SUCCESS,), CRAWLER_SUCCESS))
+    node = F.when(kind == "job", F.col("detail.job_name")).otherwise(F.col("detail.crawler_name"))
+    actions = events.where(kind.isNotNull()).withColumns({"node": node, "ok": failed.isNull()})
+    actions = actions.select("event_id", "account", "region", "event_time", "node", "ok").distinct()
+
+    # Each node's last word, where a failure outranks a success of the same instant.
+    ends = {
+        name: f"max(if(node = {quoted([name])}, struct(event_time, NOT ok AS failed), NULL)).failed"
+        for name in (*watched.jobs, *watched.crawlers)
+    }
+    first_open = {name: f"{failed_last} IS NOT FALSE" for name, failed_last in ends.items()}
+    runs = actions.groupBy("account", "region", *named(run_date="date(event_time)")).agg(
+        *named(
+            succeeded_actions="count_if(ok)",
+            failed_actions="count_if(NOT ok)",
+            resume_node=first_label(first_open),
+            failed_nodes="collect_set(if(ok, NULL, node))",
+        )
+    )
+    verdicts = {
+        "PASSED": "resume_node IS NULL AND failed_actions = 0",
+        "RECOVERED": "resume_node IS NULL",
+        "FAILED": "array_contains(failed_nodes, resume_node)",
+    }
+    return derive(runs, verdict=first_label(verdicts, "INCOMPLETE")).drop("failed_nodes")
+
+
+@job
+def workflow_run_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check from the scheduler's events that each day's workflow finished, or where it stopped."""
+    return workflow_verdicts(read_table(spark, source_dir, "job_events"))
+
+
 @job
 def job_recovery_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each failed workflow job, find when it next succeeded and how long that took."""
     return recoveries(read_table(spark, source_dir, "job_events"))
+
+
+def _watched_kind(watched: Watchlist, job_states: tuple[str, ...], crawler_state: str) -> Column:
+    """'job' or 'crawler' if an event tells that a watched one reached such a state."""
+    kind, state = F.col("detail_type"), F.col("detail.state")
+    is_job = (kind == JOB_EVENT) & F.col("detail.job_name").isin(*watched.jobs)
+    is_crawler = (kind == CRAWLER_EVENT) & F.col("detail.crawler_name").isin(*watched.crawlers)
+    label = F.when(is_job & state.isin(*job_states), "job")
+    label = label.when(is_crawler & (state == crawler_state), "crawler")
+    return F.when(F.col("event_source") == EVENT_SOURCE, label)

@@ -1,13 +1,15 @@
 """Checks that stop a job before it replaces any output."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import CheckFailed
 
 _log = logging.getLogger(__name__)
+_listeners: list[Callable[[CheckFailed], None]] = []
 
 
 def require(condition: bool, complaint: str) -> None:
@@ -43,5 +45,18 @@ def passes(*steps: Callable[[], object]) -> bool:
             step()
     except CheckFailed as refusal:
         _log.warning("not published: %s", refusal)
+        for tell in _listeners:
+            tell(refusal)
         return False
     return True
+
+
+@contextmanager
+def noting_refusals() -> Iterator[list[CheckFailed]]:
+    """Collect the refusals that jobs, in any thread, report in their result instead of raising."""
+    refusals: list[CheckFailed] = []
+    _listeners.append(refusals.append)
+    try:
+        yield refusals
+    finally:
+        _listeners.remove(refusals.append)

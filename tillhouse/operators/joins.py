@@ -1,6 +1,5 @@
 """Joins whose strategy follows from a measurement of the data, not from a guess."""
 
-from collections.abc import Sequence
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -14,9 +13,8 @@ from tillhouse.storage.scratch import checkpoint_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 
-# A key counts as crowded from about this many rows on; a sample then shows it this often.
+# A key counts as crowded from this many rows on.
 CROWD = 10_000
-_SIGHTINGS_OF_A_CROWD = 10
 
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
@@ -31,7 +29,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A larger one is joined by shuffle. Being checkpointed, it is then a plain shuffle input, which
     adaptive execution needs in order to split the other side's hot keys.
     """
-    return _measured(rows)[0]
+    return measured_lookup(rows)[0]
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
@@ -49,7 +47,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     rows wherever that column grows with time.
     """
     first = keys.columns[0]
-    table, seen = _measured(keys, low=f"min({first})", high=f"max({first})")
+    table, seen = measured_lookup(keys, low=f"min({first})", high=f"max({first})")
     in_range = rows.where(F.col(first).between(seen["low"], seen["high"]))
     return in_range.join(table, keys.columns, "left_semi")
 
@@ -60,30 +58,8 @@ def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.selectExpr(*rows.columns, f"{name} IS NOT NULL AS {name}")
 
 
-def has_crowded_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether some complete key is crowded. An estimate, for choosing between equivalent plans."""
-    seen = rows.select(*key).sample(_SIGHTINGS_OF_A_CROWD / CROWD, seed=0).dropna()
-    return not seen.groupBy(*key).count().where(f"count >= {_SIGHTINGS_OF_A_CROWD}").isEmpty()
-
-
-def left_join_along(
-    left: DataFrame, right: DataFrame, key: Sequence[str], along: Sequence[str]
-) -> DataFrame:
-    """A left join on the whole key that shuffles by the columns ``along`` only.
-
-    A side that is already partitioned by these stays where it is. Spark shuffles by every column
-    that is compared with ``=``, so the others are compared as a range of one value.
-    """
-    others = {name: f"_right_{name}" for name in key}
-    conditions = (
-        f"{name} = {other}" if name in along else f"{name} >= {other} AND {name} <= {other}"
-        for name, other in others.items()
-    )
-    joined = left.join(right.withColumnsRenamed(others), F.expr(" AND ".join(conditions)), "left")
-    return joined.drop(*others.values())
-
-
-def _measured(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+def measured_lookup(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`lookup_table`, with some aggregates of the rows from the same pass."""
     texts = (name for name, kind in rows.dtypes if kind == "string")
     widths = [str(_BYTES_PER_CELL * len(rows.columns))]
     widths += [f"coalesce(octet_length({name}), 0)" for name in texts]

@@ -35,6 +35,7 @@ class DailyWorkflow:
     settings: ProfileSettings = ProfileSettings()
     origin: Origin = Origin()
     database: str | None = None
+    count_source: Callable[[str], int] | None = None
 
     def run(self, run: Run) -> None:
         """Run all stages for one load date; the first that fails stops the rest."""
@@ -48,7 +49,9 @@ class DailyWorkflow:
         """Run one stage on what the stages before it have stored; return its control document."""
         lake = self.lake
         actions = {
-            BRONZE: lambda: publish_bronze(lake, run, self.read_sources(), self.origin),
+            BRONZE: lambda: publish_bronze(
+                lake, run, self.read_sources(), self.origin, self.count_source
+            ),
             SILVER_STAGES["date_dim"]: lambda: publish_dates(lake, run),
             SILVER_STAGES["order_items"]: lambda: publish_lines(lake, run),
             SILVER_STAGES["order_item_options"]: lambda: publish_options(lake, run),

@@ -1,7 +1,11 @@
 """What a scheduler or an operator runs on a standing lake. A failed check is an error here."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.ingest import Origin
 from tillhouse.gold.catalog import register_gold, registered_snapshots
 from tillhouse.gold.customers import ProfileSettings
 from tillhouse.gold.reconciliation import recount
@@ -12,9 +16,11 @@ from tillhouse.plans.daily import DailyWorkflow, describe_lake
 from tillhouse.registry import job
 from tillhouse.reports.dashboard import refresh_panels
 from tillhouse.reports.export import describe_export, export_reports
+from tillhouse.reports.review import recent_months
 from tillhouse.sources.control import read_control_documents
 from tillhouse.sources.database import Database
 from tillhouse.sources.lake import Lake, open_run
+from tillhouse.sources.stored_table import read_stored
 from tillhouse.sources.tables import read_sources
 
 
@@ -33,15 +39,18 @@ def load_lake(
     churn_threshold_days: int = ProfileSettings.churn_threshold_days,
 ) -> DataFrame:
     """Run, resume or repeat the daily workflow, or one stage of it, from a folder or a JDBC URL."""
-
-    def sources() -> dict[str, DataFrame]:
-        if source.startswith("jdbc:"):
-            return Database.configured(spark, source).read_sources(spark)
-        return read_sources(spark, source)
-
     lake, run = open_run(spark, lake_root, load_date, run_id)
     settings = ProfileSettings(rfm_lookback_days, spend_period_days, churn_threshold_days)
-    workflow = DailyWorkflow(lake, sources, settings, database=database)
+    from_folder = partial(read_sources, spark, source)
+    workflow = DailyWorkflow(lake, from_folder, settings, database=database)
+    if source.startswith("jdbc:"):
+        live = Database.configured(spark, source)
+        workflow = replace(
+            workflow,
+            read_sources=partial(live.read_sources, spark),
+            count_source=partial(live.count_rows, spark),
+            origin=Origin(schema=live.schema),
+        )
     if only_stage:
         workflow.run_stage(only_stage, run)
     elif resume:
@@ -87,3 +96,18 @@ def export_lake_reports(
 def refresh_lake_dashboard(spark: SparkSession, lake_root: str, output_dir: str) -> DataFrame:
     """Replace the dashboard's datasets from the latest Gold snapshot."""
     return refresh_panels(Lake(spark, lake_root), output_dir)
+
+
+@job
+def recent_lake_months(
+    spark: SparkSession, lake_root: str, load_date: str | None = None, months: int = 12
+) -> DataFrame:
+    """Sales in the most recent months of one Gold snapshot, by default the latest."""
+    gold = read_snapshot(Lake(spark, lake_root), load_date, ["fact_order"])
+    return recent_months(gold["fact_order"], months)
+
+
+@job
+def read_stored_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a table that a merge or a stream keeps up to date."""
+    return read_stored(spark, table_dir)

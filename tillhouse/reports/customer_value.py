@@ -22,6 +22,7 @@ from tillhouse.gold.customers import (
 from tillhouse.gold.facts import read_orders
 from tillhouse.operators.frames import derive, with_grand_totals
 from tillhouse.registry import job
+from tillhouse.sources.tables import read_gold
 
 AT_RISK_COUNT = "count_if(churn_status = 'AT_RISK')"
 
@@ -110,6 +111,8 @@ def customer_headlines(customers: DataFrame) -> DataFrame:
 @job
 def clv_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, orders, revenue and revenue share of each lifetime-value tier."""
+    if profile := read_gold(spark, source_dir, "customer_profile"):
+        return tier_summary(profile)
     customers = per_customer(read_orders(spark, source_dir), **LIFETIME_TOTALS)
     return tier_summary(with_value_tier(customers))
 
@@ -117,7 +120,7 @@ def clv_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def top_customers_by_clv(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
     """The customers with the highest lifetime revenue, with tier, segment and churn status."""
-    return top_customers(gold_customer_profile(spark, source_dir), count)
+    return top_customers(_read_profile(spark, source_dir), count)
 
 
 @job
@@ -130,12 +133,14 @@ def top_customer_clv_evolution(spark: SparkSession, source_dir: str) -> DataFram
 @job
 def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, churn risk, revenue and mean RFM scores of each customer segment."""
-    return segment_summary(gold_customer_profile(spark, source_dir))
+    return segment_summary(_read_profile(spark, source_dir))
 
 
 @job
 def dashboard_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline counts of active and at-risk customers, and their mean value."""
+    if profile := read_gold(spark, source_dir, "customer_profile"):
+        return customer_headlines(profile)
     figures = named(**LIFETIME_TOTALS, last_order_date="max(order_date)")
     buyers = read_orders(spark, source_dir).groupBy("user_id").agg(*figures)
     buyers, latest = find_analysis_date(buyers, "last_order_date")
@@ -145,6 +150,11 @@ def dashboard_customer_summary(spark: SparkSession, source_dir: str) -> DataFram
     return customer_headlines(derive(customers, churn_status=status))
 
 
+def _read_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = read_gold(spark, source_dir, "customer_profile")
+    return stored or gold_customer_profile(spark, source_dir)
+
+
 def _is_top_customer(customers: DataFrame) -> Column:
     """A constant condition, which unlike a join reaches the scan."""
     return F.col("user_id").isin([row.user_id for row in most_valuable(customers, 1).collect()])

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.functions.numbers import money, money_total
+from tillhouse.functions.dates import month_of
+from tillhouse.functions.numbers import MONEY, money
 from tillhouse.gold.customers import ProfileSettings, customer_profile
 from tillhouse.gold.facts import read_orders
 from tillhouse.gold.tables import Snapshot, read_snapshot
 from tillhouse.operators.concurrency import for_each
-from tillhouse.operators.frames import labelled, stack
+from tillhouse.operators.frames import labelled, literal_rows, stack
 from tillhouse.registry import job
 from tillhouse.reports import customer_value, locations, sales
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
 from tillhouse.storage import files
-from tillhouse.storage.scratch import observe, output_folder
+from tillhouse.storage.scratch import checkpoint, observe, output_folder
 
 DASHBOARD_TABLES = ("fact_order", "customer_profile")
 
@@ -24,9 +25,9 @@ _REVENUE_COLUMNS = ("total_revenue", "total_lifetime_revenue", "lifetime_revenue
 
 def monthly_panel(orders: DataFrame) -> DataFrame:
     """Orders and revenue per month, each month named by its first day."""
-    return sales.sales_by_month(orders).selectExpr(
-        "make_date(order_year, order_month, 1) AS order_month", "order_count", "total_revenue"
-    )
+    month = named(order_month=month_of("order_date"))
+    months = sales.counted(orders).where("orders > 0").groupBy(*month)
+    return months.agg(*named(**sales.ORDER_FIGURES)).drop("average_order_value").sort("order_month")
 
 
 def tier_panel(tiers: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def segment_panel(segments: DataFrame) -> DataFrame:
 
 
 def dashboard_panels(gold: Snapshot) -> dict[str, DataFrame]:
-    """The rows of each panel."""
-    orders, profile = gold["fact_order"], gold["customer_profile"]
-    headlines = sales.overview(orders)
+    """The rows of each panel. The orders are read twice, a few columns at a time, for all six."""
+    orders, profile = checkpoint(sales.condensed(gold["fact_order"])), gold["customer_profile"]
+    headlines = checkpoint(sales.overview(orders))
     return {
         "overview": headlines.drop(*_LOCATION_HEADLINES),
         "customer_summary": customer_value.customer_headlines(profile),
@@ -71,9 +72,15 @@ def refresh_panels(lake: Lake, folder: str) -> DataFrame:
         path = files.join(folder, name)
         panels[name].write.mode("overwrite").parquet(path)
         stored = lake.spark.read.schema(panels[name].schema).parquet(path)
-        return labelled(_measure(stored), panel=name)
+        revenue = named(revenue=money(_revenue_column(stored) or "NULL"))
+        return labelled(stored.select(*revenue), panel=name, is_stored=True)
 
-    return stack(for_each(lake.spark, panels, store).values())
+    # These give a panel without rows its line, and a revenue of 0 if it has that column.
+    starts = [{"panel": name, "revenue": _revenue_column(panels[name]) and 0} for name in panels]
+    rows = literal_rows(lake.spark, starts, f"panel string, revenue {MONEY}")
+    figures = named(row_count="count(is_stored)", revenue=money("sum(revenue)"))
+    stored = for_each(lake.spark, panels, store).values()
+    return stack([rows, *stored]).groupBy("panel").agg(*figures)
 
 
 @job
@@ -107,6 +114,5 @@ def dashboard_customer_segments(spark: SparkSession, source_dir: str) -> DataFra
     return segment_panel(customer_value.rfm_segment_summary(spark, source_dir))
 
 
-def _measure(panel: DataFrame) -> DataFrame:
-    sums = (money_total(column) for column in _REVENUE_COLUMNS if column in panel.columns)
-    return panel.agg(*named(row_count="count(*)", revenue=next(sums, money("NULL"))))
+def _revenue_column(panel: DataFrame) -> str | None:
+    return next((column for column in _REVENUE_COLUMNS if column in panel.columns), None)

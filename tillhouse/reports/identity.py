@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.gold.customers import IS_CUSTOMER
+from tillhouse.gold.facts import read_plain_lines
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup_table
 from tillhouse.registry import job
-from tillhouse.silver.lines import read_accepted_lines
 from tillhouse.storage.scratch import checkpoint
 
 
@@ -62,10 +62,10 @@ def card_groups(lines: DataFrame) -> DataFrame:
 @job
 def loyalty_identifier_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how the loyalty flag, the customer id and the printed card occur together."""
-    return identifier_combinations(read_accepted_lines(spark, source_dir))
+    return identifier_combinations(read_plain_lines(spark, source_dir))
 
 
 @job
 def customer_card_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the customer ids that are linked through shared loyalty cards."""
-    return card_groups(read_accepted_lines(spark, source_dir))
+    return card_groups(read_plain_lines(spark, source_dir))

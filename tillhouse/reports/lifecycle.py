@@ -6,11 +6,10 @@ from tillhouse.functions import named
 from tillhouse.functions.dates import date_literal, month_of, months_apart
 from tillhouse.functions.numbers import money, money_total, percent, ratio
 from tillhouse.gold.customers import IS_CUSTOMER, ProfileSettings, churn_status, find_analysis_date
-from tillhouse.gold.facts import read_orders, roll_up_orders
+from tillhouse.gold.facts import read_orders, read_plain_lines, roll_up_orders
 from tillhouse.operators.frames import derive
 from tillhouse.operators.ordering import Running, with_preceding
 from tillhouse.registry import job
-from tillhouse.silver.lines import read_accepted_lines
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
 @job
 def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number each customer's orders and give the days since their previous one."""
-    return order_sequence(roll_up_orders(read_accepted_lines(spark, source_dir)))
+    return order_sequence(roll_up_orders(read_plain_lines(spark, source_dir)))
 
 
 @job

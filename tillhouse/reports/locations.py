@@ -11,7 +11,7 @@ from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import stored_lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.registry import job
-from tillhouse.reports.sales import ORDER_FIGURES
+from tillhouse.reports.sales import LOYALTY_COUNT, ORDER_COUNT, ORDER_FIGURES, counted
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.storage.scratch import checkpoint
 
@@ -20,15 +20,15 @@ _DAY_TYPES = {"HOLIDAY": "is_holiday", "WEEKEND": "is_weekend", "WEEKDAY": "true
 
 def location_figures(orders: DataFrame) -> DataFrame:
     """Orders, active days, revenue, customers and loyalty share per location."""
-    return orders.groupBy("restaurant_id").agg(
+    return counted(orders).groupBy("restaurant_id").agg(
         *named(
-            order_count="count(*)",
+            order_count=ORDER_COUNT,
             active_sales_days="count(DISTINCT order_date)",
             total_revenue=ORDER_FIGURES["total_revenue"],
             average_order_value=ORDER_FIGURES["average_order_value"],
             identified_customer_count="count(DISTINCT user_id)",
-            loyalty_order_count="count_if(is_loyalty)",
-            loyalty_order_percent=rounded_percent("count_if(is_loyalty)", "count(*)"),
+            loyalty_order_count=LOYALTY_COUNT,
+            loyalty_order_percent=rounded_percent(LOYALTY_COUNT, ORDER_COUNT),
         )
     )
 
@@ -55,8 +55,8 @@ def top_locations(orders: DataFrame, count: int = 15) -> DataFrame:
 
 def sales_by_week(orders: DataFrame) -> DataFrame:
     """Each location's ISO weeks with orders, compared with the calendar week before."""
-    monday = "date_sub(order_date, weekday(order_date))"
-    weeks = orders.groupBy("restaurant_id", *named(week_start=monday)).agg(*named(**ORDER_FIGURES))
+    monday = named(week_start="date_sub(order_date, weekday(order_date))")
+    weeks = counted(orders).groupBy("restaurant_id", *monday).agg(*named(**ORDER_FIGURES))
     in_order = "OVER (PARTITION BY restaurant_id ORDER BY week_start)"
     follows_on = f"datediff(week_start, lag(week_start) {in_order}) = 7"
     compared = derive(weeks, before=f"if({follows_on}, lag(total_revenue) {in_order}, 0)")

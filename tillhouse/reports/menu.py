@@ -1,12 +1,14 @@
 """Sales by item and category, which only the line grain can tell."""
 
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import named, quoted
+from tillhouse.functions import first_label, named
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import money_total, percent, rounded_percent, rounded_ratio, total
-from tillhouse.gold.pricing import read_priced_lines
-from tillhouse.operators.frames import derive, literal_rows, stack
+from tillhouse.gold.facts import read_sold_lines
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.registry import job
 
 _LINE_FIGURES = {
@@ -16,8 +18,13 @@ _LINE_FIGURES = {
     "order_count": "count(DISTINCT order_id)",
 }
 
-# The levels of the cube over location and category, in the order of their grouping ids.
-_LEVELS = ("location_category", "location", "category", "total")
+# The levels of the cube over location and category, below its grand total.
+_LEVELS = {
+    "location_category": "restaurant_id IS NOT NULL AND item_category IS NOT NULL",
+    "location": "restaurant_id IS NOT NULL",
+    "category": "item_category IS NOT NULL",
+}
+_CELL_NAME = "concat(length(restaurant_id), ':', restaurant_id, item_category)"
 
 
 def category_mix(lines: DataFrame) -> DataFrame:
@@ -31,20 +38,39 @@ def category_mix(lines: DataFrame) -> DataFrame:
 
 
 def location_category_cube(lines: DataFrame) -> DataFrame:
-    """Sales by location and category with all subtotals; distinct counts are exact at each."""
-    # A blank line counts for nothing, but gives even an empty table its grand total.
-    blank = literal_rows(lines.sparkSession, [{}], "order_id string")
-    figures = {**_LINE_FIGURES, "customer_count": "count(DISTINCT user_id)"}
-    cube = (
-        stack([lines, blank])
-        .cube("restaurant_id", "item_category")
-        .agg(*named(level="grouping_id()", **figures))
-    )
-    return (
-        derive(cube, level=f"elt(int(level) + 1, {quoted(_LEVELS)})")
-        .where("line_count > 0 OR level = 'total'")
-        .selectExpr("level", "restaurant_id", "item_category", *figures)
+    """Sales by location and category with all subtotals; distinct counts are exact at each.
+
+    One shuffle brings together what is known of each order, each customer and each cell of the
+    result. An order or customer then counts once in each cell that it touches, at every level.
+    """
+    cell = "named_struct('restaurant_id', {}, 'item_category', {})".format
+    sums = {"line_count": "1", "units_sold": "item_quantity", "cents": "bigint(line_revenue * 100)"}
+    subjects = f"posexplode(array(order_id, user_id, {_CELL_NAME})) AS (kind, subject)"
+    touched = (
+        lines.selectExpr("*", subjects)
+        .where("subject IS NOT NULL")
+        .groupBy("subject", "kind")
+        .agg(
+            *named(cells=f"collect_set({cell('restaurant_id', 'item_category')})"),
+            *named(**{name: f"sum(if(kind = 2, {value}, NULL))" for name, value in sums.items()}),
+        )
     )
+    levels = product(("c.restaurant_id", "string(NULL)"), ("c.item_category", "string(NULL)"))
+    widened = f"flatten(transform(cells, c -> array({', '.join(starmap(cell, levels))})))"
+    counted = touched.selectExpr("kind", *sums, f"inline(array_distinct({widened}))")
+
+    # A blank row counts for nothing, but gives even an empty table its grand total.
+    blank = literal_rows(lines.sparkSession, [{}], "kind int")
+    figures = {
+        "line_count": total("line_count"),
+        "units_sold": total("units_sold"),
+        "total_revenue": money_total("cents * 0.01"),
+        "order_count": "count_if(kind = 0)",
+        "customer_count": "count_if(kind = 1)",
+    }
+    cube = stack([counted, blank]).groupBy("restaurant_id", "item_category").agg(*named(**figures))
+    level = f"{first_label(_LEVELS, 'total')} AS level"
+    return cube.selectExpr(level, "restaurant_id", "item_category", *figures)
 
 
 def item_figures(lines: DataFrame) -> DataFrame:
@@ -65,16 +91,16 @@ def item_figures(lines: DataFrame) -> DataFrame:
 @job
 def category_platform_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales of each category on each ordering platform, with its share of the month."""
-    return category_mix(read_priced_lines(spark, source_dir))
+    return category_mix(read_sold_lines(spark, source_dir))
 
 
 @job
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by location and category, with subtotals that count orders and customers once."""
-    return location_category_cube(read_priced_lines(spark, source_dir))
+    return location_category_cube(read_sold_lines(spark, source_dir))
 
 
 @job
 def menu_item_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue and the uptake of paid options for every item on the menu."""
-    return item_figures(read_priced_lines(spark, source_dir))
+    return item_figures(read_sold_lines(spark, source_dir))

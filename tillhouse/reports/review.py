@@ -1,4 +1,4 @@
-"""The one-line digest that a reader checks before the full business reports."""
+"""What a reader checks before the full business reports: a digest and the latest months."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,28 @@ from tillhouse.functions import named
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.gold.customers import read_purchases
 from tillhouse.operators.frames import side_by_side
+from tillhouse.operators.guards import require_positive
 from tillhouse.registry import job
 from tillhouse.reports.customer_value import top_customer_history_from_orders
 from tillhouse.reports.sales import sales_by_month
 
+_MONTH_LABEL = "format_string('%04d-%02d', order_year, order_month)"
+
+
+def recent_months(orders: DataFrame, months: int) -> DataFrame:
+    """Sales in the latest months that have orders, an unfinished one too, oldest first."""
+    require_positive(months=months)
+    calendar = ["order_year", "order_month"]
+    latest = sales_by_month(orders).orderBy(calendar, ascending=False).limit(months)
+    return latest.orderBy(calendar).selectExpr(
+        f"{_MONTH_LABEL} AS month",
+        "order_count",
+        "item_revenue",
+        "option_revenue",
+        "total_revenue",
+        "average_order_value",
+    )
+
 
 def digest(top_customer_history: DataFrame, monthly_sales: DataFrame) -> DataFrame:
     """Condense two reports into the span and final figures of each."""
@@ -23,11 +41,10 @@ def digest(top_customer_history: DataFrame, monthly_sales: DataFrame) -> DataFra
             final_customer_lifetime_value="max_by(customer_lifetime_value, order_date)",
         )
     )
-    label = "format_string('%04d-%02d', order_year, order_month)"
     coverage = monthly_sales.agg(
         *named(
-            first_month=f"min({label})",
-            last_month=f"max({label})",
+            first_month=f"min({_MONTH_LABEL})",
+            last_month=f"max({_MONTH_LABEL})",
             months_present="count(*)",
             total_orders=total("order_count"),
             total_revenue=money_total("total_revenue"),

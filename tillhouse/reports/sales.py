@@ -10,27 +10,51 @@ from tillhouse.functions.numbers import (
     rounded_mean,
     rounded_percent,
     rounded_ratio,
+    subtotal,
     total,
 )
 from tillhouse.gold.customers import IS_CUSTOMER
 from tillhouse.gold.facts import read_orders
-from tillhouse.operators.frames import derive, with_grand_totals
+from tillhouse.operators.frames import derive, stack, with_grand_totals
 from tillhouse.registry import job
 
+ORDER_COUNT = total("orders")
+LOYALTY_COUNT = total("orders", "is_loyalty")
+
 ORDER_FIGURES = {
-    "order_count": "count(*)",
+    "order_count": ORDER_COUNT,
     "total_revenue": money_total("order_revenue"),
-    "average_order_value": rounded_ratio("sum(order_revenue)", "count(*)"),
+    "average_order_value": rounded_ratio("sum(order_revenue)", ORDER_COUNT),
 }
 
 
+def counted(orders: DataFrame) -> DataFrame:
+    """Single orders, or the rows of :func:`condensed`, with the number that each stands for."""
+    if "orders" in orders.columns:
+        return orders
+    return derive(orders, orders="1", identified_orders=f"int({IS_CUSTOMER})")
+
+
+def condensed(orders: DataFrame) -> DataFrame:
+    """Far fewer rows that give the same sales reports, for computing several of them.
+
+    They are sums per location, channel, date and loyalty, and rows of no orders that only tell
+    who has bought at which location and through which channel.
+    """
+    outlet = ("restaurant_id", "app_name")
+    sums = {name: f"sum({name})" for name in ("orders", "identified_orders", "item_quantity")}
+    days = counted(orders).groupBy(*outlet, "order_date", "is_loyalty")
+    buyers = orders.select(*outlet, "user_id").distinct()
+    return stack([days.agg(*named(**sums, order_revenue=subtotal("order_revenue"))), buyers])
+
+
 def overview(orders: DataFrame) -> DataFrame:
     """One row of headline figures for the whole business."""
     locations = "count(DISTINCT restaurant_id)"
-    return orders.agg(
+    return counted(orders).agg(
         *named(
             total_revenue=money("sum(order_revenue)"),
-            total_orders="count(*)",
+            total_orders=ORDER_COUNT,
             units_sold="sum(item_quantity)",
             average_order_value=ORDER_FIGURES["average_order_value"],
             first_order_date="min(order_date)",
@@ -43,7 +67,7 @@ def overview(orders: DataFrame) -> DataFrame:
 
 def sales_by_month(orders: DataFrame) -> DataFrame:
     """Orders, revenue and order value per calendar month, oldest first."""
-    months = orders.groupBy(*named(order_year="year(order_date)", order_month="month(order_date)"))
+    month = named(order_year="year(order_date)", order_month="month(order_date)")
     figures = named(
         order_count="count(*)",
         item_revenue=money_total("item_revenue"),
@@ -53,13 +77,14 @@ def sales_by_month(orders: DataFrame) -> DataFrame:
         identified_customer_orders="count(user_id)",
         loyalty_orders="count_if(is_loyalty)",
     )
-    return months.agg(*figures).orderBy("order_year", "order_month")
+    return counted(orders).groupBy(*month).agg(*figures).orderBy("order_year", "order_month")
 
 
 def sales_by_channel(orders: DataFrame) -> DataFrame:
     """Orders, revenue and customers per ordering platform, most revenue first."""
     figures = named(**ORDER_FIGURES, identified_customer_count="count(DISTINCT user_id)")
-    return orders.groupBy("app_name").agg(*figures).orderBy(F.desc("total_revenue"), "app_name")
+    channels = counted(orders).groupBy("app_name").agg(*figures)
+    return channels.orderBy(F.desc("total_revenue"), "app_name")
 
 
 def loyalty_comparison(orders: DataFrame) -> DataFrame:
@@ -86,9 +111,9 @@ def loyalty_comparison(orders: DataFrame) -> DataFrame:
 def loyalty_shares(orders: DataFrame) -> DataFrame:
     """Loyalty and other orders with their shares of all orders and all revenue."""
     order_type = first_label({"Loyalty": "is_loyalty"}, "Non-Loyalty")
-    groups = orders.groupBy(*named(order_type=order_type)).agg(
-        *named(**ORDER_FIGURES, identified_customer_orders="count(user_id)")
-    )
+    figures = named(**ORDER_FIGURES, identified_customer_orders="sum(identified_orders)")
+    sales = counted(orders).where("orders > 0")
+    groups = sales.groupBy(*named(order_type=order_type)).agg(*figures)
     shares = derive(
         with_grand_totals(groups, _orders="sum(order_count)", _revenue="sum(total_revenue)"),
         order_share_percent=rounded_percent("order_count", "_orders"),

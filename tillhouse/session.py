@@ -19,6 +19,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Keeps what streams remember on the executors' disks instead of in their memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _LOCAL_SETTINGS = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import named
 from tillhouse.functions.numbers import PRICE, money_total
 from tillhouse.operators.concurrency import for_each, together
-from tillhouse.operators.frames import literal_rows, no_rows, stack
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.operators.guards import passes, require
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, STATUS, count_codes
 from tillhouse.registry import job
@@ -19,7 +19,7 @@ from tillhouse.silver.lines import clean_lines, flag_lines, validate_lines
 from tillhouse.silver.publish import AREAS, Draft, publish_draft, write_draft
 from tillhouse.sources.control import FAILED, SILVER_STAGES, SUCCEEDED, StageRecord, stage_history
 from tillhouse.sources.lake import Lake, Run, open_run
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import as_lake, read_table
 from tillhouse.storage import files
 
 _TABLE = "order_items"
@@ -73,8 +73,9 @@ def backfill_lines(lake: Lake, run: Run, snapshots: DataFrame, dates: DataFrame)
 def silver_backfill(
     spark: SparkSession, source_dir: str, lake_root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Rebuild the Silver order lines for every load date of the stored Bronze history."""
-    lake, run = open_run(spark, lake_root, run_id=run_id)
+    """Rebuild the Silver order lines of every Bronze load date; those of a lake in that lake."""
+    own, _ = as_lake(spark, source_dir)
+    lake, run = open_run(spark, lake_root or (own and own.root), run_id=run_id)
     snapshots = read_table(spark, source_dir, "bronze_order_items")
     return backfill_lines(lake, run, snapshots, read_accepted_dates(spark, source_dir))
 
@@ -85,13 +86,8 @@ def _is_finished(lake: Lake, run: Run, load_date: str) -> bool:
 
 
 def _describe_published(lake: Lake, load_dates: list[str]) -> DataFrame:
-    schema = f"item_price {PRICE}, {STATUS} string, _date_dimension_match boolean, load_date date"
-
-    def read(layer: str) -> DataFrame:
-        reader = lake.spark.read.schema(schema).option("basePath", lake.table_path(layer, _TABLE))
-        return reader.parquet(*[lake.snapshot_path(layer, _TABLE, day) for day in load_dates])
-
-    rows = stack(map(read, AREAS.values())) if load_dates else no_rows(lake.spark, schema)
+    schema = f"item_price {PRICE}, {STATUS} string, _date_dimension_match boolean"
+    rows = stack(lake.read_dates(layer, _TABLE, load_dates, schema) for layer in AREAS.values())
     return rows.groupBy("load_date").agg(
         *named(
             accepted_count=f"count_if({STATUS} = '{ACCEPTED}')",

@@ -5,6 +5,7 @@ its last act, so a crash in between can be told from storage alone. ``FAILED`` m
 stage stopped while its output was whole.
 """
 
+from collections.abc import Iterable
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -91,6 +92,19 @@ def is_half_written(lake: Lake, stage: str, load_date: str) -> bool:
     return touched[-1:] == [INCOMPLETE]
 
 
+def finished_dates(lake: Lake, layer: str, tables: Iterable[str]) -> list[str]:
+    """The dates at which Bronze or Gold has all the tables, none being replaced; oldest first."""
+    common = set.intersection(*(set(lake.load_dates(layer, table)) for table in tables))
+    return [day for day in sorted(common) if not is_half_written(lake, layer, day)]
+
+
+def latest_date(lake: Lake, layer: str, tables: Iterable[str]) -> str:
+    """The last of the :func:`finished_dates`."""
+    dates = finished_dates(lake, layer, tables)
+    require(bool(dates), f"{lake.root} holds no finished {layer} snapshot")
+    return dates[-1]
+
+
 def read_finished(lake: Lake, layer: str, table: str, load_date: str) -> DataFrame:
     """A snapshot as input for further work; refuses one whose stage died while replacing it."""
     stage = layer if layer in STAGES else SILVER_STAGES[table]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.functions.text import WHITE_SPACE
+from tillhouse.operators.frames import derive, no_rows
 from tillhouse.operators.guards import require
 from tillhouse.storage import files
 from tillhouse.storage.scratch import checkpoint, output_folder
@@ -35,6 +36,32 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -
     return reader.csv(path, schema=_as_text(columns) if columns else None)
 
 
+def write_bundles(spark: SparkSession, parts: Sequence[DataFrame], path: str) -> DataFrame:
+    """Replace a dataset by one CSV file per ``bundle``, and count each one's ``stored_records``.
+
+    A part has the columns ``bundle``, ``line_no`` and then its cells. Line 0 is a bundle's header,
+    so one write serves any number of headers of the same width.
+    """
+    nothing = no_rows(spark, "bundle string, line_no bigint, cell string")
+    for number, part in enumerate(parts or [nothing]):
+        names = part.columns[2:]
+        # A lone empty cell keeps its quotes, or its record would be an empty line.
+        cells = names if len(names) == 1 else [f"nullif({name}, '') AS {name}" for name in names]
+        lines = part.repartition("bundle").sortWithinPartitions("bundle", "line_no")
+        writer = lines.selectExpr("bundle", *cells).write.options(**_DIALECT | {"header": "false"})
+        writer.partitionBy("bundle").csv(path, "append" if number else "overwrite")
+    stored = spark.read.schema("value string, bundle string").text(path, lineSep="\n")
+    return stored.groupBy("bundle").agg((F.count("*") - 1).alias("stored_records"))
+
+
+def read_bundles(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The first columns of what :func:`write_bundles` wrote, with ``bundle`` and ``line_no``."""
+    # No file is split, so the serial numbers follow its lines.
+    records = read_csv(spark, path, [*columns, "bundle"])
+    numbered = records.withColumn("line_no", F.monotonically_increasing_id())
+    return derive(numbered, line_no="row_number() OVER (PARTITION BY bundle ORDER BY line_no)")
+
+
 def save_report(
     report: DataFrame, output_dir: str | None, name: str, order: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.operators.guards import require_columns
 from tillhouse.sources.schemas import SOURCE_TABLES
 
 OPTION_PREFIX = "spark.tillhouse.jdbc."
+SETTING_PREFIX = "spark.tillhouse.database."
 
 # How SQL Server can divide the two large tables. Options have no time, so they go by a hash.
 SQL_SERVER_SPLITS = {
@@ -36,13 +37,32 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession, url: str) -> "Database":
-        """The database with the options that the session holds as ``spark.tillhouse.jdbc.*``."""
-        options = {
-            name.removeprefix(OPTION_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(OPTION_PREFIX)
-        }
-        return cls(url, options=options)
+        """The database as the session describes it.
+
+        ``spark.tillhouse.jdbc.*`` are the options. Below ``spark.tillhouse.database`` are
+        ``schema``, ``connections`` and ``splitBy.<table>``, where an empty text means no split.
+        Only SQL Server has splits by default.
+        """
+
+        def below(prefix: str) -> dict[str, str]:
+            settings = spark.conf.getAll.items()
+            return {key[len(prefix) :]: value for key, value in settings if key.startswith(prefix)}
+
+        chosen = below(SETTING_PREFIX)
+        usual = SQL_SERVER_SPLITS if url.startswith("jdbc:sqlserver:") else {}
+        splits = usual | below(f"{SETTING_PREFIX}splitBy.")
+        return cls(
+            url,
+            chosen.get("schema", cls.schema),
+            below(OPTION_PREFIX),
+            int(chosen.get("connections", cls.connections)),
+            {table: split for table, split in splits.items() if split},
+        )
+
+    def count_rows(self, spark: SparkSession, name: str) -> int:
+        """The database's own count, in one statement; some cannot ``COUNT`` beyond 32 bits."""
+        query = f"SELECT SUM(CAST(1 AS DECIMAL(19))) AS total FROM {self.schema}.{name}"
+        return int(self._reader(spark).option("query", query).load().first()[0] or 0)
 
     def read_sources(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The three source tables by name."""

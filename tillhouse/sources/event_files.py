@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions import named
+from tillhouse.functions.json_text import parse_json_object
 from tillhouse.functions.parsing import parse_time
-from tillhouse.sources.schemas import TABLES
+from tillhouse.operators.frames import derive
+from tillhouse.sources.schemas import TABLES, ddl
 
 # The scheduler's own field names. Those of the detail are in the order of the table's.
 _DELIVERED_SCHEMA = """
@@ -17,22 +18,38 @@ _DELIVERED_SCHEMA = """
     >
 """
 
+DOCUMENT_SCHEMA = f"file_name string, text string, event struct<{ddl(TABLES['job_events'])}>"
 
-def read_event_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The events in a folder, through ``spark.read`` or ``spark.readStream``.
+_EVENT_FIELDS = {
+    "event_id": "sent.id",
+    "event_version": "sent.version",
+    "detail_type": "sent.`detail-type`",
+    "event_source": "sent.source",
+    "account": "sent.account",
+    "event_time": parse_time("sent.time"),
+    "region": "sent.region",
+    "resources": "sent.resources",
+    "detail": f"CAST(sent.detail AS {TABLES['job_events']['detail']})",
+}
 
-    Files hold one event per line, unless the reader has the option ``multiLine``.
+
+def read_event_documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every document in a folder, through ``spark.read`` or ``spark.readStream``.
+
+    A document is one line, or several if it is indented; the content tells which. Its ``event`` is
+    null unless it is one complete JSON object. A brace at the start of a line always begins a new
+    document, so a broken one hides no other. Each file must fit in a task's memory.
     """
-    return reader.json(folder, schema=_DELIVERED_SCHEMA).select(
-        *named(
-            event_id="id",
-            event_version="version",
-            detail_type="`detail-type`",
-            event_source="source",
-            account="account",
-            event_time=parse_time("time"),
-            region="region",
-            resources="resources",
-            detail=f"CAST(detail AS {TABLES['job_events']['detail']})",
-        )
+    blocks = r"split(trim(LEADING '\uFEFF' FROM value), r'\n(?=\{)')"
+    is_whole = f"{parse_json_object('block', 'id string')} IS NOT NULL"
+    is_one = rf"NOT contains(block, '\n') OR block RLIKE r'\A\s*\{{[ \t\r]*\n' OR {is_whole}"
+    texts = rf"if({is_one}, array(block), split(block, '\n'))"
+    documents = (
+        reader.text(folder, wholetext=True)
+        .selectExpr("_metadata.file_name", f"explode({blocks}) AS block")
+        .selectExpr("file_name", f"explode({texts}) AS text")
+        .where(r"text RLIKE r'\S'")
     )
+    event = ", ".join(f"{value} AS {name}" for name, value in _EVENT_FIELDS.items())
+    parsed = derive(documents, sent=parse_json_object("text", _DELIVERED_SCHEMA))
+    return derive(parsed, event=f"if(sent IS NULL, NULL, struct({event}))").drop("sent")

@@ -75,13 +75,14 @@ class Lake:
         return files.join(self.table_path(layer, table), f"load_date={load_date}")
 
     def load_dates(self, layer: str, table: str) -> list[str]:
-        """The dates for which the table has a snapshot folder, oldest first."""
+        """The dates for which the table has a snapshot, oldest first."""
         names = files.children(self.spark, self.table_path(layer, table))
-        return [name.removeprefix("load_date=") for name in names if name.startswith("load_date=")]
+        days = (name.removeprefix("load_date=") for name in names if name.startswith("load_date="))
+        return [day for day in days if self.has(layer, table, day)]
 
     def has(self, layer: str, table: str, load_date: str) -> bool:
-        """Whether the snapshot exists."""
-        return files.exists(self.spark, self.snapshot_path(layer, table, load_date))
+        """Whether the snapshot exists. An empty folder is none: even no rows leave a file."""
+        return files.holds_data(self.spark, self.snapshot_path(layer, table, load_date))
 
     def read(
         self, layer: str, table: str, load_date: str, schema: StructType | str | None = None
@@ -91,6 +92,17 @@ class Lake:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.snapshot_path(layer, table, load_date))
 
+    def read_dates(
+        self, layer: str, table: str, load_dates: Sequence[str], schema: str | None = None
+    ) -> DataFrame:
+        """Several snapshots with their ``load_date``; without any date, the schema is needed."""
+        dated = f"{schema}, load_date date"
+        if not load_dates:
+            return no_rows(self.spark, dated)
+        reader = self.spark.read.schema(dated) if schema else self.spark.read
+        paths = [self.snapshot_path(layer, table, day) for day in load_dates]
+        return reader.option("basePath", self.table_path(layer, table)).parquet(*paths)
+
     def replace(self, layer: str, table: str, load_date: str, rows: DataFrame) -> DataFrame:
         """Overwrite one snapshot and return it. No rows clear it, but keep its schema readable."""
         path = self.snapshot_path(layer, table, load_date)

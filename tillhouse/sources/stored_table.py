@@ -1,99 +1,175 @@
-"""A Parquet table that jobs update in place, one version at a time."""
+"""Parquet tables that jobs update one version at a time, at a cost that follows the change."""
 
-from collections.abc import Callable, Collection, Mapping
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import derive, no_rows, stack
+from tillhouse.operators.guards import require
+from tillhouse.operators.joins import measured_lookup
 from tillhouse.storage import files
 from tillhouse.storage.scratch import observe
 
+ROWS_PER_BUCKET = 2**20
+KEPT_VERSIONS = 10
+
+Audit = Callable[[DataFrame], None]
+
+
+class _Segment(NamedTuple):
+    name: str
+    rows: int
+    buckets: int
+
 
 class StoredTable:
     """Gives plain Parquet the one thing that merges need: an update happens wholly or not at all.
 
-    Each partition has two folders. An update writes to the spare ones and then records, in one
-    small commit document, which are current. A job that dies before that has changed nothing
-    and can simply run again; one that finds its version committed skips it. Versions are text
-    that sorts in the order in which they are applied. There must be one writer at a time.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None
-    ):
-        """Open the table at its latest version.
+    An update writes only the changed keys, to a new folder, and then lists the current folders in
+    one small commit document. A job that dies before that has changed nothing. A folder is folded
+    into the one before it when it reaches half of its size, so there are few, and large ones are
+    rarely rewritten. These are laid out by a hash of the key, so a lookup opens only some files.
 
-        ``partition`` is an expression with a bounded number of values, such as the month.
-        """
-        self._spark, self._path, self._partition = spark, path, partition
-        self._empty = no_rows(spark, schema)
-        self._version, self._sides = self._last_commit()
+    Read a table with :func:`read_stored`. There must be one writer at a time. It takes away the
+    folders that it wrote itself once ``KEPT_VERSIONS`` commits have done without them.
+    """
 
-    def is_new(self) -> bool:
-        """Whether no version has been committed yet."""
-        return not self._version
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        """Open the table at its latest ``version``, which is -1 for a new one."""
+        self._spark, self._path, self._schema, self._key = spark, path, schema, list(key)
+        self._last_needed: dict[str, int] = {}
+        self._adopt(_last_commit(spark, path))
 
-    def has_applied(self, version: str) -> bool:
-        """Whether this version, or a later one, is committed."""
-        return self._version >= version
+    def rewind(self, version: int) -> None:
+        """Go back to before this version, in order to write it again."""
+        if self.version >= version:
+            self._adopt(_last_commit(self._spark, self._path, before=version))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._sides)
+        return self._visible(self._segments)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match one of ``keys`` in all its columns, which include the key."""
+        buckets = max((segment.buckets for segment in self._segments), default=1)
+        keys, seen = measured_lookup(keys, buckets=f"collect_set({self._bucket(buckets)})")
+        return self._visible(self._segments, seen["buckets"]).join(keys, keys.columns, "left_semi")
 
     def write(
-        self, rows: DataFrame, version: str, audit: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame, version: int, note: Any = None, audit: Audit | None = None
     ) -> None:
-        """Make the rows the table's content, unless ``audit`` raises on seeing them as written."""
-        written = self._write_spare(rows)
-        if audit:
-            audit(self._read(written))
-        self._commit(version, written)
-
-    def upsert(self, rows: DataFrame, keys: DataFrame, version: str) -> None:
-        """Replace all stored rows of the ``keys`` by the given ones; a key without rows is gone.
+        """Make the rows the whole content, unless ``audit`` raises on seeing them as written.
 
-        Only the partitions of these keys are read and rewritten.
+        The ``note`` is committed along with them.
         """
-        sides = self._sides
-        touched = self._partitions_of(keys) if sides else ()
-        stored = self._read({part: side for part, side in sides.items() if part in touched})
-        written = self._write_spare(stack([stored.join(keys, keys.columns, "left_anti"), rows]))
-        untouched = {part: side for part, side in sides.items() if part not in touched}
-        self._commit(version, untouched | written)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, part=f"string({self._partition or 0})")
-
-    def _partitions_of(self, keys: DataFrame) -> Collection[str]:
-        return {row.part for row in self._with_partition(keys).select("part").distinct().collect()}
-
-    def _read(self, sides: Mapping[str, str]) -> DataFrame:
-        paths = [files.join(self._path, "data", f"part={p}", f"side={s}") for p, s in sides.items()]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
-
-    def _write_spare(self, rows: DataFrame) -> dict[str, str]:
-        """Write each partition of the rows to its spare folder; return the sides that were used."""
-        on_side_a = [part for part, side in self._sides.items() if side == "a"]
-        placed = self._with_partition(rows.to(self._empty.schema))
-        if self._partition:
-            placed = placed.hint("rebalance", "part")
-        spare = F.when(F.col("part").isin(on_side_a), "b").otherwise("a")
-        placed, observation = observe(placed.withColumn("side", spare), parts="collect_set(part)")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(files.join(self._path, "data"), partitionBy=["part", "side"])
-        return {part: "b" if part in on_side_a else "a" for part in observation.get["parts"]}
-
-    def _commit(self, version: str, sides: Mapping[str, str]) -> None:
-        path = files.join(self._path, "commits", f"{version}.json")
-        files.write_json(self._spark, path, {"version": version, "sides": sides})
-        self._version, self._sides = version, sides
-
-    def _last_commit(self) -> tuple[str, Mapping[str, str]]:
-        folder = files.join(self._path, "commits")
-        names = reversed(files.children(self._spark, folder))
-        commits = (files.read_json(self._spark, files.join(folder, name)) for name in names)
-        latest = next(filter(None, commits), {"version": "", "sides": {}})
-        return latest["version"], latest["sides"]
+        self._extend([], rows, version, note, audit)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        version: int,
+        note: Any = None,
+        audit: Audit | None = None,
+    ) -> None:
+        """Like :meth:`write` for the ``keys`` alone; a key without rows is gone."""
+        marked = stack([rows, derive(keys, _is_mark="true")]) if self._segments else rows
+        self._extend(self._segments, marked, version, note, audit)
+
+    def _combined(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, self._key, "left_anti").unionByName(newer)
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self._key)}), {buckets})"
+
+    def _folder(self, name: str) -> str:
+        return files.join(self._path, "_segments", name)
+
+    def _stored(self, segments: Sequence[_Segment], buckets: list[int] | None = None) -> DataFrame:
+        """The rows and marks of some segments. All numbers of buckets are powers of two."""
+        schema, parts = f"{self._schema}, _is_mark boolean", []
+        for name, _, count in segments:
+            chosen = range(count) if buckets is None else {bucket % count for bucket in buckets}
+            present = set(files.children(self._spark, self._folder(name)))
+            wanted = sorted(present & {f"bucket={bucket}" for bucket in chosen})
+            if paths := [files.join(self._folder(name), bucket) for bucket in wanted]:
+                parts.append(self._spark.read.schema(schema).parquet(*paths))
+        if not parts:
+            return no_rows(self._spark, schema)
+        return reduce(self._combined, parts).select(parts[0].columns)
+
+    def _visible(self, segments: Sequence[_Segment], buckets: list[int] | None = None) -> DataFrame:
+        return self._stored(segments, buckets).where("_is_mark IS NULL").drop("_is_mark")
+
+    def _extend(
+        self, kept: list[_Segment], rows: DataFrame, version: int, note: Any, audit: Audit | None
+    ) -> None:
+        kept, folded = list(kept), [self._write_segment(rows, version, buckets=1)]
+        size = folded[0].rows
+        while kept and kept[-1].rows <= 2 * size:
+            folded.insert(0, kept.pop())
+            size += folded[0].rows
+        if len(folded) > 1 or size > ROWS_PER_BUCKET:
+            rows = self._stored(folded) if kept else self._visible(folded)
+            buckets = 2 ** ((size - 1) // ROWS_PER_BUCKET).bit_length()
+            folded = [self._write_segment(rows, version, buckets, regroup=True)]
+        segments = [segment for segment in kept + folded if segment.rows]
+        if audit:
+            audit(self._visible(segments))
+        self._commit({"version": version, "note": note, "segments": segments})
+
+    def _write_segment(
+        self, rows: DataFrame, version: int, buckets: int, regroup: bool = False
+    ) -> _Segment:
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        self._last_needed[name] = version
+        empty = self._stored([])
+        placed = derive(stack([empty, rows]).to(empty.schema), bucket=self._bucket(buckets))
+        if regroup:
+            placed = placed.hint("rebalance", "bucket")
+        placed, observation = observe(placed, size="count(*)")
+        placed.write.parquet(self._folder(name), partitionBy="bucket")
+        return _Segment(name, observation.get["size"], buckets)
+
+    def _commit(self, commit: dict[str, Any]) -> None:
+        path = files.join(self._path, "_commits", f"{commit['version']:012d}.json")
+        files.write_json(self._spark, path, commit | {"schema": self._schema, "key": self._key})
+        self._adopt(commit)
+        for name in self._last_needed.keys() & {segment.name for segment in self._segments}:
+            self._last_needed[name] = self.version
+        for name, version in list(self._last_needed.items()):
+            if version <= self.version - KEPT_VERSIONS:
+                files.remove_own_folder(self._spark, self._folder(name))
+                del self._last_needed[name]
+
+    def _adopt(self, commit: dict[str, Any]) -> None:
+        self.version, self.note = commit.get("version", -1), commit.get("note")
+        self._segments = [_Segment(*segment) for segment in commit.get("segments", ())]
+
+
+class Ledger(StoredTable):
+    """A stored table to which rows are only ever added."""
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add the rows, whatever their keys."""
+        self._extend(self._segments, rows, version, None, None)
+
+    def _combined(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.unionByName(newer)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored table in a folder. A plain Parquet read of it fails."""
+    commit = _last_commit(spark, path)
+    require(bool(commit), f"{path} holds no stored table")
+    return StoredTable(spark, path, commit["schema"], commit["key"]).read()
+
+
+def _last_commit(spark: SparkSession, path: str, before: float = float("inf")) -> dict[str, Any]:
+    folder = files.join(path, "_commits")
+    names = reversed(files.children(spark, folder))
+    commits = filter(None, (files.read_json(spark, files.join(folder, name)) for name in names))
+    return next((commit for commit in commits if commit["version"] < before), {})

@@ -1,35 +1,55 @@
-"""Reads a source folder, which holds each table as a file or folder named ``<table>.parquet``."""
+"""Reads a source folder, which holds each table as a file or folder named ``<table>.parquet``.
 
+The root of a lake can stand in for a source folder, and ``<root>@<load date>`` for the lake as of
+that date. Source tables then come from its Bronze, and reports start from its Gold.
+"""
+
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.concurrency import for_each
-from tillhouse.operators.guards import require_columns
+from tillhouse.operators.guards import require, require_columns
+from tillhouse.sources.control import finished_dates, latest_date, read_finished
+from tillhouse.sources.lake import BRONZE, GOLD, Lake
 from tillhouse.sources.schemas import SOURCE_TABLES, TABLES, ddl
 from tillhouse.storage import files
 
 FILES_PER_BATCH = 1000
 
 _SPLIT_BYTES = 128 * 2**20
+_PINNED = re.compile(r"(.*?)(?:@(\d{4}-\d\d-\d\d))?", re.DOTALL)
+
+
+def as_lake(spark: SparkSession, source_dir: str) -> tuple[Lake | None, str | None]:
+    """The lake and the load date that stand in for a source folder; ``None`` where none does."""
+    root, load_date = _PINNED.fullmatch(str(source_dir)).groups()
+    marks = (files.join(root, BRONZE, "order_items"), files.join(root, GOLD, "fact_order"))
+    is_lake = any(files.exists(spark, mark) for mark in marks)
+    return (Lake(spark, root), load_date) if is_lake else (None, None)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One table with its declared schema."""
+    """One table with its declared schema. An absent column stops the job; it is never null."""
+    lake, load_date = as_lake(spark, source_dir)
+    if lake:
+        return require_columns(_read_bronze(lake, name, load_date), TABLES[name], name)
+    require_columns(spark.read.parquet(_path(source_dir, name)), TABLES[name], name)
     return spark.read.schema(ddl(TABLES[name])).parquet(_path(source_dir, name))
 
 
-def read_checked_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but stop if a declared column is absent instead of reading nulls."""
-    require_columns(spark.read.parquet(_path(source_dir, name)), TABLES[name], name)
-    return read_table(spark, source_dir, name)
+def read_gold(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
+    """One date's files of a Gold table if the folder is a lake; otherwise ``None``."""
+    lake, load_date = as_lake(spark, source_dir)
+    return lake and read_finished(lake, GOLD, table, load_date or latest_date(lake, GOLD, [table]))
 
 
 def read_sources(
     spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES
 ) -> dict[str, DataFrame]:
-    """Several tables by name, each checked for its columns; by default the three source tables."""
-    return for_each(spark, names, lambda name: read_checked_table(spark, source_dir, name))
+    """Several tables by name; by default the three source tables."""
+    return for_each(spark, names, lambda name: read_table(spark, source_dir, name))
 
 
 def table_bytes(spark: SparkSession, source_dir: str, name: str) -> int:
@@ -52,6 +72,8 @@ def stream_table(
 ) -> DataFrame:
     """One table as a stream of its files; files added to its folder later are picked up."""
     path = _path(source_dir, name)
+    if files.holds_data(spark, path):
+        require_columns(spark.read.parquet(path), TABLES[name], name)
     if not files.is_folder(spark, path):
         # The file source wants a folder or a pattern, so a lone file is named by a pattern.
         path = files.join(source_dir, f"{{{name}}}.parquet")
@@ -61,3 +83,15 @@ def stream_table(
 
 def _path(source_dir: str, name: str) -> str:
     return files.join(source_dir, f"{name}.parquet")
+
+
+def _read_bronze(lake: Lake, name: str, load_date: str | None) -> DataFrame:
+    """A source table as it was on one date, or the order lines of all snapshots up to that date."""
+    if name in SOURCE_TABLES:
+        rows = read_finished(lake, BRONZE, name, load_date or latest_date(lake, BRONZE, [name]))
+        return rows.select([column for column in rows.columns if column in TABLES[name]])
+    require(name == "bronze_order_items", f"a lake holds no table {name}")
+    dates = finished_dates(lake, BRONZE, ["order_items"])
+    dates = [day for day in dates if day <= (load_date or day)]
+    require(bool(dates), f"{lake.root} holds no such Bronze snapshot")
+    return lake.read_dates(BRONZE, "order_items", dates)

@@ -40,13 +40,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = _locate(spark, folder)
+    listing = system.listStatus(location) if system.exists(location) else ()
+    names = (status.getPath().getName() for status in listing)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without Spark's hidden bookkeeping; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has anything in it besides hidden bookkeeping."""
+    return next(_visible_names(spark, folder), None) is not None
 
 
 def file_count(spark: SparkSession, folder: str) -> int:
@@ -76,7 +84,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system.delete(location, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Take away a folder that the caller made, under a new name, in this same run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
 
 
 def can_rename_folders(uri: str) -> bool:

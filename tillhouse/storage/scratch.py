@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from typing import Any
@@ -11,13 +13,17 @@ from tillhouse.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without one. It gets a new folder that ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -8,8 +8,6 @@ from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
 from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming.live_summary import LiveSummary
 
-CUSTOMER_BUCKETS = 16
-
 
 @job
 def daily_sales_stream(
@@ -24,7 +22,6 @@ def daily_sales_stream(
         spark,
         output_folder(spark, output_dir, "live-sales"),
         key={"order_date": "date", "restaurant_id": "string"},
-        partition="trunc(order_date, 'quarter')",
     )
     lines = stream_table(spark, source_dir, "order_items", files_per_batch)
     return sales.follow(lines, interval).selectExpr(
@@ -50,7 +47,6 @@ def customer_value_stream(
         spark,
         output_folder(spark, output_dir, "live-customers"),
         key={"user_id": "string"},
-        partition=f"pmod(xxhash64(user_id), {CUSTOMER_BUCKETS})",
         options=read_clean_options(spark, source_dir),
     )
     lines = stream_table(spark, source_dir, "order_items", files_per_batch)

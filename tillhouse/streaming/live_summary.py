@@ -1,27 +1,32 @@
 """Keeps a summary of the accepted order lines current while lines arrive in any order.
 
-A line counts only while its id is on no other row, so a later arrival can take it back. A ledger
-holds at most two entries per id: its first sighting, with a ``weight`` of 1 if it counted and 0 if
-not, and a reversal with a weight of -1. A batch's entries are added to the stored figures, so a
-busy group's history is not aggregated again. Only a group that loses its first or last time has
-to be computed anew.
+A line counts only while its id is on no other row, so a later arrival can take it back, which
+Spark's streaming aggregates cannot do. A ledger holds at most two entries per id: its first
+sighting, with a ``weight`` of 1 if it counted and 0 if not, and a reversal with a weight of -1.
+
+A batch looks up its own ids, orders and groups, each in a table that is laid out by these, and
+adds its effect to the stored figures. Only a group that loses its first or last time has its own
+history read again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import MONEY, PRICE, money_total, subtotal, total
 from tillhouse.gold.pricing import option_charges, price_lines
+from tillhouse.operators.concurrency import together
 from tillhouse.operators.frames import derive, labelled, stack
 from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.keys import is_complete, one_row_per_key
 from tillhouse.operators.rules import breaks_none
 from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
 from tillhouse.sources.schemas import Columns, ddl
-from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.stored_table import Ledger, StoredTable
 from tillhouse.storage import files
-from tillhouse.storage.scratch import checkpoint
-from tillhouse.streaming.running import Ledger, start_batches
+from tillhouse.storage.scratch import checkpoint, checkpoint_with_totals
+from tillhouse.streaming.running import start_batches
 
 _ENTRY = {
     "lineitem_id": "string",
@@ -29,7 +34,7 @@ _ENTRY = {
     "creation_time_utc": "timestamp_ntz",
     "item_quantity": "int",
     "line_revenue": PRICE,
-    "weight": "int",
+    "weight": "bigint",
 }
 
 _SUMS = {"line_count": "bigint", "order_count": "bigint", "units_sold": "bigint", "revenue": MONEY}
@@ -39,43 +44,55 @@ _TIMES = {"first_time": "timestamp_ntz", "last_time": "timestamp_ntz"}
 class LiveSummary:
     """A stored table of lines, orders, units, revenue and first and last time per ``key``.
 
-    Lines with a null in the key belong to no group. ``partition`` is an expression over the key
-    that lays out the table. Revenue includes the cleaned standing ``options``, if any are given.
+    Lines with a null in the key belong to no group. Revenue includes the cleaned standing
+    ``options``, if any are given.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Columns,
-        partition: str,
-        options: DataFrame | None = None,
+        self, spark: SparkSession, folder: str, key: Columns, options: DataFrame | None = None
     ):
+        def ledger(name: str, columns: Sequence[str], looked_up_by: Sequence[str]) -> Ledger:
+            schema = ddl({**key, **{column: _ENTRY[column] for column in columns}})
+            return Ledger(spark, files.join(folder, "ledgers", name), schema, looked_up_by)
+
         self._folder, self._key, self._options = folder, list(key), options
-        self._ledger = Ledger(spark, files.join(folder, "ledger"), ddl({**key, **_ENTRY}))
+        self._lines = ledger("lines", _ENTRY, ["lineitem_id"])
+        self._orders = ledger("orders", ["order_id", "weight"], ["order_id"])
+        self._times = ledger("times", ["creation_time_utc", "weight"], self._key)
         schema = ddl({**key, **_SUMS, **_TIMES})
-        self._table = StoredTable(spark, files.join(folder, "table"), schema, partition)
+        self._table = StoredTable(spark, files.join(folder, "table"), schema, self._key)
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> DataFrame:
         """Apply a stream of raw order lines until it ends, and return the table."""
         start_batches(lines, self._folder, interval, self._apply).awaitTermination()
         return self._table.read()
 
-    def _apply(self, batch: DataFrame, version: str) -> None:
-        if self._table.has_applied(version):
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        """The table is committed last; ledgers that got ahead of it before a crash go back."""
+        if number <= self._table.version:
             return
+        for ledger in (self._lines, self._orders, self._times):
+            ledger.rewind(number)
         valid = breaks_none(SINGLE_LINE_REASONS)
         arrivals = one_row_per_key(clean_lines(batch), ["lineitem_id"], valid, "counts")
-        if self._table.is_new():
-            entries = self._ledger.record(self._sightings(arrivals, self._options), version)
-            self._table.write(self._summarize(entries.where("weight = 1")), version)
-            return
-
-        earlier = self._ledger.before(version)
-        entries = self._ledger.record(self._new_entries(checkpoint(arrivals), earlier), version)
+        is_first = self._table.version < 0
+        entries = checkpoint(
+            self._sightings(arrivals, self._options) if is_first else self._new_entries(arrivals)
+        )
         changes = entries.where(f"weight <> 0 AND {is_complete(self._key)}")
         groups = changes.select(*self._key).distinct()
-        self._table.upsert(self._updated(groups, changes, earlier), groups, version)
+        updated = self._summarize(changes) if is_first else self._updated(groups, changes)
+
+        def weights_by(column: str) -> DataFrame:
+            return changes.groupBy(*self._key, column).agg(*named(weight="sum(weight)"))
+
+        together(
+            batch.sparkSession,
+            lambda: self._lines.append(entries, number),
+            lambda: self._orders.append(weights_by("order_id"), number),
+            lambda: self._times.append(weights_by("creation_time_utc"), number),
+        )
+        self._table.upsert(updated, groups, number)
 
     def _sightings(self, arrivals: DataFrame, options: DataFrame | None) -> DataFrame:
         """One ledger entry per line id, as if there had been no earlier batch."""
@@ -85,14 +102,16 @@ class LiveSummary:
             priced = price_lines(arrivals, option_charges(options))
         return derive(priced, weight="int(counts)").select(*self._key, *_ENTRY)
 
-    def _new_entries(self, arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _new_entries(self, arrivals: DataFrame) -> DataFrame:
         """The sightings of ids that are new, and a reversal for each counted line that recurs."""
+        arrivals = checkpoint(arrivals)
         ids = arrivals.select("lineitem_id")
-        known = checkpoint(rows_with_keys(earlier, ids))
+        known = checkpoint(self._lines.lookup(ids))
         options = None if self._options is None else rows_with_keys(self._options, ids)
         sightings = self._sightings(arrivals.join(known, "lineitem_id", "left_anti"), options)
-        reversals = derive(_still_counted(known), weight="-1")
-        return stack([sightings, reversals]).sortWithinPartitions("lineitem_id")
+        reversed_before = known.where("weight = -1")
+        counted = known.where("weight = 1").join(reversed_before, "lineitem_id", "left_anti")
+        return stack([sightings, derive(counted, weight="-1")])
 
     def _summarize(self, counted: DataFrame) -> DataFrame:
         figures = named(
@@ -103,26 +122,37 @@ class LiveSummary:
             first_time="min(creation_time_utc)",
             last_time="max(creation_time_utc)",
         )
-        return counted.where(is_complete(self._key)).groupBy(*self._key).agg(*figures)
+        return counted.groupBy(*self._key).agg(*figures)
 
-    def _updated(self, groups: DataFrame, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _updated(self, groups: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows of the groups after the changes; a group that is left empty has none."""
-        parts = stack([rows_with_keys(self._table.read(), groups), self._effects(changes, earlier)])
+        parts = stack([self._table.lookup(groups), self._effects(changes)])
         figures = named(
             **{name: f"sum({name})" for name in _SUMS},
             first_time="min(first_time)",
             last_time="max(last_time)",
             lost_an_end="min(first_lost) <= min(first_time) OR max(last_lost) >= max(last_time)",
         )
-        added_up = checkpoint(parts.groupBy(*self._key).agg(*figures).where("line_count > 0"))
-        unsettled = added_up.where("lost_an_end").select(*self._key)
-        histories = rows_with_keys(stack([earlier, changes]), unsettled)
-        settled = added_up.where("lost_an_end IS NOT TRUE")
-        return stack([settled, self._summarize(_still_counted(histories))])
+        added_up, seen = checkpoint_with_totals(
+            parts.groupBy(*self._key).agg(*figures).where("line_count > 0"),
+            unsettled="count_if(lost_an_end)",
+        )
+        if not seen["unsettled"]:
+            return added_up
+        unsettled = added_up.where("lost_an_end").drop(*_TIMES)
+        ends = (
+            stack([self._times.lookup(unsettled.select(*self._key)), changes])
+            .groupBy(*self._key, "creation_time_utc")
+            .agg(*named(lines="sum(weight)"))
+            .where("lines > 0")
+            .groupBy(*self._key)
+            .agg(*named(first_time="min(creation_time_utc)", last_time="max(creation_time_utc)"))
+        )
+        return stack([added_up.where("lost_an_end IS NOT TRUE"), unsettled.join(ends, self._key)])
 
-    def _effects(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _effects(self, changes: DataFrame) -> DataFrame:
         """What the changes add to their group, per order: it counts while any of its lines does."""
-        same_orders = rows_with_keys(earlier, changes.select("order_id", *self._key))
+        same_orders = self._orders.lookup(changes.select("order_id", *self._key))
         entries = stack([labelled(same_orders, is_new=False), labelled(changes, is_new=True)])
         gained, lost = (f"if(is_new AND weight = {w}, creation_time_utc, NULL)" for w in (1, -1))
         return entries.groupBy(*self._key, "order_id").agg(
@@ -130,15 +160,10 @@ class LiveSummary:
                 line_count=total("weight", "is_new"),
                 order_count=f"int(sum(weight) > 0) - int({total('weight', 'NOT is_new')} > 0)",
                 units_sold=total("weight * item_quantity", "is_new"),
-                revenue=subtotal("weight * line_revenue", "is_new"),
+                revenue=subtotal("int(sign(weight)) * line_revenue", "is_new"),
                 first_time=f"min({gained})",
                 last_time=f"max({gained})",
                 first_lost=f"min({lost})",
                 last_lost=f"max({lost})",
             )
         )
-
-
-def _still_counted(entries: DataFrame) -> DataFrame:
-    reversals = entries.where("weight = -1")
-    return entries.where("weight = 1").join(reversals, "lineitem_id", "left_anti")

@@ -1,11 +1,10 @@
-"""Starts streams, and remembers what earlier micro-batches have seen."""
+"""Starts streams that keep their progress below their output folder."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.operators.frames import no_rows
 from tillhouse.storage import files
 
 
@@ -17,33 +16,7 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 
 
 def start_batches(
-    rows: DataFrame, folder: str, interval: str | None, apply: Callable[[DataFrame, str], None]
+    rows: DataFrame, folder: str, interval: str | None, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start a stream that hands each micro-batch, with its number as a version, to ``apply``."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{number:012d}"))
-    return start(writer, folder, interval)
-
-
-class Ledger:
-    """An append-only Parquet log with one folder per micro-batch.
-
-    A repeat may come after any delay, so nothing can ever be forgotten. In Spark's state store
-    that memory would grow on the executors without end; here it lies on shared storage. A batch
-    that is replayed after a crash overwrites its own folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark, self._folder, self._schema = spark, folder, schema
-
-    def before(self, version: str) -> DataFrame:
-        """The entries of all earlier batches."""
-        if not files.exists(self._spark, self._folder):
-            return no_rows(self._spark, self._schema)
-        entries = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._folder)
-        return entries.where(entries.batch < int(version)).drop("batch")
-
-    def record(self, entries: DataFrame, version: str) -> DataFrame:
-        """Write one batch's entries and return them as stored."""
-        path = files.join(self._folder, f"batch={version}")
-        entries.write.mode("overwrite").parquet(path)
-        return self._spark.read.schema(self._schema).parquet(path)
+    """Start a stream that hands each batch of new or changed rows, and its number, to ``apply``."""
+    return start(rows.writeStream.outputMode("update").foreachBatch(apply), folder, interval)

@@ -1,58 +1,45 @@
 """Follows the scheduler's events: an alert for every failure, and daily counts of outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.monitoring.events import daily_outcomes, failure_alerts, job_outcomes
-from tillhouse.operators.frames import derive, literal_rows, stack
 from tillhouse.registry import job
-from tillhouse.sources.event_files import read_event_files
+from tillhouse.sources.schemas import ddl
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import FILES_PER_BATCH, stream_table
 from tillhouse.storage import files
-from tillhouse.storage.scratch import observe, output_folder
-from tillhouse.streaming.running import Ledger, start, start_batches
+from tillhouse.storage.scratch import checkpoint, output_folder
+from tillhouse.streaming.running import start, start_batches
 
-_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+_COUNT_KEY = ["event_date", "account", "job_name"]
 
 
 def write_alerts(events: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append a stream's failures to ``<folder>/alerts`` as JSON, each once; return all alerts."""
     alerts, path = failure_alerts(events), files.join(folder, "alerts")
-    writer = alerts.writeStream.format("json").options(**_JSON_TIMES, path=path)
+    writer = alerts.writeStream.format("json").options(**JSON_TIMES, path=path)
     start(writer, folder, interval).awaitTermination()
-    return events.sparkSession.read.options(**_JSON_TIMES).json(path, schema=alerts.schema)
-
+    return events.sparkSession.read.options(**JSON_TIMES).json(path, schema=alerts.schema)
 
-class LiveOutcomeCounts:
-    """Keeps the daily outcome counts of a stream of events in a stored table."""
 
-    def __init__(self, events: DataFrame, folder: str):
-        self._events, self._folder = events, folder
-        schema = daily_outcomes(job_outcomes(events)).schema
-        path, month = files.join(folder, "counts"), "trunc(event_date, 'month')"
-        self._table = StoredTable(events.sparkSession, path, schema, month)
+def keep_outcome_counts(events: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+    """Keep the daily outcome counts of a stream in ``<folder>/table``; return it when that ends.
 
-    def follow(self, interval: str | None = None) -> DataFrame:
-        """Apply the stream until it ends, and return the table."""
-        start_batches(self._events, self._folder, interval, self._apply).awaitTermination()
-        return self._table.read()
+    Spark's state store remembers the events and the counts, so a batch holds only those that it
+    changed. It is computed even if it is stored already, since that is what saves the state.
+    """
+    counts, path = daily_outcomes(job_outcomes(events)), files.join(folder, "table")
+    table = StoredTable(events.sparkSession, path, ddl(dict(counts.dtypes)), _COUNT_KEY)
 
-    def _apply(self, batch: DataFrame, version: str) -> None:
-        """Recount the dates of a batch. A redelivered event has the date of its first delivery."""
-        if self._table.has_applied(version):
-            return
-        spark = batch.sparkSession
-        outcomes = derive(job_outcomes(batch), event_date="date(event_time)")
-        outcomes, observation = observe(outcomes, dates="collect_set(event_date)")
-        ledger = Ledger(spark, files.join(self._folder, "ledger"), outcomes.schema.toDDL())
-        new = ledger.record(outcomes, version)
+    def apply(batch: DataFrame, number: int) -> None:
+        changed = checkpoint(batch)
+        if number > table.version:
+            table.upsert(changed, changed.select(_COUNT_KEY), number)
 
-        dates = observation.get["dates"]
-        earlier = ledger.before(version).where(F.col("event_date").isin(dates))
-        counts = daily_outcomes(stack([earlier, new]).distinct())
-        keys = literal_rows(spark, [{"event_date": day} for day in dates], "event_date date")
-        self._table.upsert(counts, keys, version)
+    start_batches(counts, folder, interval, apply).awaitTermination()
+    return table.read()
 
 
 @job
@@ -68,14 +55,6 @@ def failure_alert_stream(
     return write_alerts(events, output_folder(spark, output_dir, "failure-alerts"), interval)
 
 
-@job
-def watch_event_files(
-    spark: SparkSession, events_dir: str, output_dir: str, interval: str | None = None
-) -> DataFrame:
-    """Write the failure alerts straight from a folder into which the scheduler delivers JSON."""
-    return write_alerts(read_event_files(spark.readStream, events_dir), output_dir, interval)
-
-
 @job
 def job_failure_counts_stream(
     spark: SparkSession,
@@ -86,5 +65,4 @@ def job_failure_counts_stream(
 ) -> DataFrame:
     """Keep daily counts of job outcomes current, counting redelivered events once."""
     events = stream_table(spark, source_dir, "job_events", files_per_batch)
-    counts = LiveOutcomeCounts(events, output_folder(spark, output_dir, "job-outcomes"))
-    return counts.follow(interval)
+    return keep_outcome_counts(events, output_folder(spark, output_dir, "job-outcomes"), interval)
