@@ -137,9 +137,9 @@ def read_back(folder):
     return segments
 
 
-def test_odd_rows_survive_the_round_trip_through_several_shards(spark, tmp_path):
+def test_odd_rows_survive_the_round_trip_through_several_shards(spark, tmp_path, cluster_like):
     folder = tmp_path / "shards"
-    written = write_token_shards(documents(spark, ROWS), str(folder), capacity=64, shard_bytes=9000)
+    written = write_token_shards(documents(spark, ROWS), str(folder), capacity=64, pool_tokens=900)
     assert Counter(read_back(folder)) == Counter(
         (doc_id, number, ids)
         for doc_id, text in ROWS

@@ -1,13 +1,13 @@
 """Writes a corpus as packed matrices of token ids that a trainer can read as they are.
 
-The pieces are dealt out evenly to shards of bounded size, which is the only shuffle. Each shard
-is packed by best-fit decreasing with a segment tree over the free capacities; see Ding et al.,
-"Fewer Truncations Improve Language Modeling" (2024).
+The pieces are dealt out evenly to shards, which is the only shuffle and mixes the corpus. A shard
+is packed, a bounded number of tokens at a time, by best-fit decreasing with a segment tree over the
+free capacities; see Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain
+from itertools import batched, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.arrays import binary_column, bounds_of, enumerate_lists, list_column
-from tillhouse.llm.batches import Batches, Columns, map_batches, map_partitions
+from tillhouse.llm.batches import Batches, Columns, map_batches, map_partitions, whole_groups
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.pieces import PIECE_SCHEMA, SEQUENCE_LENGTH, cut_pieces
 from tillhouse.llm.texts import Texts
@@ -26,15 +26,14 @@ from tillhouse.storage.scratch import observe, output_folder
 
 MANIFEST = "_manifest.json"
 END_TOKEN = "<|endoftext|>"
-SHARD_BYTES = 16 * 2**20
+POOL_TOKENS = 2**24
 
 _SEQUENCE_SCHEMA = (
     "shard int, row int, n_tokens int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<bigint>, pieces array<int>"
 )
 
-# What a document weighs in a shard besides its text, so that tiny ones cannot overfill it.
-_BYTES_PER_DOCUMENT = 64
+_ROW_GROUP_BYTES = 16 * 2**20
 _ROWS_PER_BATCH = 128
 
 
@@ -52,9 +51,9 @@ def write_token_shards(
     tokenizer: str = BYTE_BPE,
     capacity: int = SEQUENCE_LENGTH,
     end_token: str = END_TOKEN,
-    shard_bytes: int = SHARD_BYTES,
+    pool_tokens: int = POOL_TOKENS,
 ) -> DataFrame:
-    """Write a new folder with a Parquet file per ``shard_bytes`` of text and a row per sequence.
+    """Write a new folder with a Parquet file per shard and a row per sequence.
 
     ``input_ids`` and ``position_ids`` hold ``capacity`` little-endian numbers each, so a file's
     column is a matrix; see :func:`as_matrix`. Positions start again at 0 in every segment.
@@ -64,9 +63,10 @@ def write_token_shards(
 
     A document is its ids and then the end token, which is all there is of a null or empty text.
     One longer than ``capacity`` is cut into pieces, and no id is lost. Every row is packed, also a
-    repeated one or one without an id; ties go by id. No other column is written.
+    repeated one or one without an id. No other column is written, whatever its name, and no
+    documents give a folder without rows. ``pool_tokens`` bounds a task's memory.
     """
-    require_positive(capacity=capacity, shard_bytes=shard_bytes)
+    require_positive(capacity=capacity, pool_tokens=pool_tokens)
     spark, texts = documents.sparkSession, documents.select("doc_id", "text")
     definition = share_tokenizer(spark, tokenizer)
     vocabulary = encoder_of(definition.value).tokenizer
@@ -76,13 +76,14 @@ def write_token_shards(
     id_type = "<u2" if max(vocabulary.get_vocab_size(), capacity) <= 2**16 else "<u4"
     layout = {"capacity": capacity, "end_id": end_id, "id_type": id_type}
 
-    weight = f"sum(coalesce(octet_length(text), 0L) + {_BYTES_PER_DOCUMENT})"
-    shards = (texts.selectExpr(weight).first()[0] or 0) // shard_bytes + 1
     with_ids = f"{PIECE_SCHEMA}, ids binary"
     pieces = map_batches(texts, cut_pieces, with_ids, definition, *layout.values())
-    packed = map_partitions(pieces.repartition(shards), _pack, _SEQUENCE_SCHEMA, *layout.values())
+    # The order is as good as random, but the same when a task is repeated.
+    shards = pieces.hint("rebalance").sortWithinPartitions("ids_crc32", "doc_id", "piece")
+    packed = map_partitions(shards, _pack, _SEQUENCE_SCHEMA, *layout.values(), pool_tokens)
     observed, totals = observe(packed, sequences="count(*)", tokens="coalesce(sum(n_tokens), 0)")
-    observed.write.option("parquet.block.size", shard_bytes).parquet(folder, compression="zstd")
+    writer = observed.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder, compression="zstd")
     files.write_json(spark, files.join(folder, MANIFEST), layout | totals.get)
     return spark.read.schema(_SEQUENCE_SCHEMA).parquet(folder)
 
@@ -137,30 +138,46 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]
     return sequences
 
 
-def _pack(batches: Batches, capacity: int, end_id: int, id_type: str) -> Iterator[Columns]:
-    """Pack one shard. It is sorted first, so a repeated task writes the same file."""
-    received = list(batches)
-    if not received:
-        return
-    order = [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")]
-    shard = pa.concat_batches(received).sort_by(order)
-    sequences = best_fit_decreasing(shard["length"].to_numpy().tolist(), capacity)
-    for number, rows in enumerate(batched(sequences, _ROWS_PER_BATCH)):
-        segments = shard.take(list(chain.from_iterable(rows)))
-        lengths, bounds = segments["length"].to_numpy(), bounds_of([len(row) for row in rows])
-        n_tokens = np.add.reduceat(lengths, bounds[:-1])
-        is_used = np.arange(capacity) < n_tokens[:, None]
-        ids, positions = np.full(is_used.shape, end_id, id_type), np.zeros(is_used.shape, id_type)
-        ids[is_used] = np.frombuffer(Texts.of(segments["ids"]).data, id_type)
-        positions[is_used] = enumerate_lists(lengths)[1]
-        row_bounds = np.arange(len(rows) + 1) * ids[0].nbytes
-        yield {
-            "shard": np.full(len(rows), TaskContext.get().partitionId()),
-            "row": np.arange(len(rows)) + number * _ROWS_PER_BATCH,
-            "n_tokens": n_tokens,
-            "input_ids": binary_column(ids, row_bounds),
-            "position_ids": binary_column(positions, row_bounds),
-            "cu_seqlens": [bounds_of(row).tolist() for row in np.split(lengths, bounds[1:-1])],
-            "doc_ids": list_column(segments["doc_id"], bounds),
-            "pieces": list_column(segments["piece"], bounds),
-        }
+def _pack(
+    batches: Batches, capacity: int, end_id: int, id_type: str, pool_tokens: int
+) -> Iterator[Columns]:
+    shard, numbers = TaskContext.get().partitionId(), count()
+    for pool in _pools(batches, pool_tokens):
+        sequences = best_fit_decreasing(pool["length"].to_numpy().tolist(), capacity)
+        for rows in batched(sequences, _ROWS_PER_BATCH):
+            places = {"shard": [shard] * len(rows), "row": list(islice(numbers, len(rows)))}
+            yield places | _matrices(pool, rows, capacity, end_id, id_type)
+
+
+def _pools(batches: Batches, pool_tokens: int) -> Batches:
+    """The pieces in order, so many tokens at a time."""
+
+    def numbered() -> Batches:
+        before = 0
+        for batch in batches:
+            starts = before + bounds_of(batch["length"].to_numpy())
+            before = starts[-1]
+            yield batch.append_column("pool", pa.array(starts[:-1] // pool_tokens))
+
+    return whole_groups(numbered(), "pool")
+
+
+def _matrices(
+    pool: pa.RecordBatch, rows: Sequence[list[int]], capacity: int, end_id: int, id_type: str
+) -> dict:
+    segments = pool.take(list(chain.from_iterable(rows)))
+    lengths, bounds = segments["length"].to_numpy(), bounds_of([len(row) for row in rows])
+    n_tokens = np.add.reduceat(lengths, bounds[:-1])
+    is_used = np.arange(capacity) < n_tokens[:, None]
+    ids, positions = np.full(is_used.shape, end_id, id_type), np.zeros(is_used.shape, id_type)
+    ids[is_used] = np.frombuffer(Texts.of(segments["ids"]).data, id_type)
+    positions[is_used] = enumerate_lists(lengths)[1]
+    row_bounds = np.arange(len(rows) + 1) * ids[0].nbytes
+    return {
+        "n_tokens": n_tokens,
+        "input_ids": binary_column(ids, row_bounds),
+        "position_ids": binary_column(positions, row_bounds),
+        "cu_seqlens": [bounds_of(row).tolist() for row in np.split(lengths, bounds[1:-1])],
+        "doc_ids": list_column(segments["doc_id"], bounds),
+        "pieces": list_column(segments["piece"], bounds),
+    }
