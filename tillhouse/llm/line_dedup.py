@@ -31,7 +31,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES
     consecutive lines that also begins earlier: in a document with a lower id, or further up in its
     own. Windows of nothing but white space never match, and a text with fewer lines than a window
     stays as it is. A null text stays null and has no lines. Repeated rows are one document, so all
-    of them get the same text; texts that share an id are ordered by their hash.
+    of them get the same text; texts that share an id are ordered by their hash. Texts of any
+    length are read whole, other columns stay unless they are named like a count, and no rows give
+    none.
     """
     return unwrapped(
         _cleaned(documents, window_lines),

@@ -78,7 +78,8 @@ def draw_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
     That is the whole part of the rate, and one more with the probability of its fraction. The
     draw is a hash of seed, id and text, so reruns and repeated rows agree. A source that has no
-    rate gets no copies.
+    rate gets no copies. The size counts all words, 0 for a null text. Other columns stay unless
+    they are named like a result, and no rows give none.
     """
     drawn = _drawn(documents, rates, seed)
     return unwrapped(drawn, **{name: name for name in ("size", "source_size", "target", "copies")})

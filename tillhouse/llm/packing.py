@@ -45,7 +45,7 @@ def pack_documents(
     A document is its token ids and then ``end_id``, which is all there is of a null or empty
     text. Only one longer than ``capacity`` is cut. Every row is packed, also a repeated one or one
     without an id, and pieces of one length are dealt out in the order of their ids. Of the
-    documents' columns, only ``doc_id`` is returned.
+    documents' columns, whatever their names, only ``doc_id`` is returned. No rows give no pieces.
     """
     require_positive(capacity=capacity)
     spark, texts = documents.sparkSession, documents.select("doc_id", "text")

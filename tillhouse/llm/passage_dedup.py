@@ -76,7 +76,9 @@ def remove_repeated_passages(
     All occurrences go, whether they overlap, share a document or stand in repeated rows. Adds
     ``n_bytes`` of the original, ``n_removed``, the maximal ``removed_spans`` and the
     ``kept_bytes``. ``text`` becomes those bytes, with U+FFFD where a cut left invalid UTF-8;
-    a null text stays null. ``sections_per_anchor`` bounds a task's memory, not the result.
+    a null text stays null and has no bytes. Texts of any length are read whole, other columns stay
+    unless they are named like a result, and no rows give none. ``sections_per_anchor`` bounds a
+    task's memory, not the result.
     """
     spark = documents.sparkSession
     with workspace(spark) as store:

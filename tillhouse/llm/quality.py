@@ -65,6 +65,7 @@ def assess_quality(
 
     With fewer than ``min_peers`` such rows, the last column of ``peers`` is dropped, and so on up
     to the whole corpus. If even that is too small, there is no distance and the base rules decide.
+    Texts of any length are read whole, and no rows give none.
     """
     verdicts = _verdicts(documents, peers, min_peers, support, false_alarm_rate)
     return verdicts.select("doc_id", *_COUNTS, "base_failed", "kept", "distance")

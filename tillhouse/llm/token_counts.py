@@ -37,8 +37,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` to every row, repeated or not; both are 0 without text.
 
-    No special token is added, and the string of one inside a text counts as that token. Pass an
-    earlier result of :func:`frequent_pre_tokens` to save the scan that finds them.
+    No text is truncated and no special token is added; the string of one inside a text counts as
+    that token. Other columns stay unless they have one of those two names, and no rows give none.
+    Pass an earlier result of :func:`frequent_pre_tokens` to save the scan that finds them.
     """
     spark = documents.sparkSession
     definition = share_tokenizer(spark, tokenizer)

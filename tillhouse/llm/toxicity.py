@@ -101,7 +101,9 @@ def score_toxicity(
     """Add a ``score`` from 0 to 1 and the toxic ``passages``; both depend on the text alone.
 
     A passage has a ``start`` and ``length`` in UTF-8 bytes, its ``log_odds`` and a ``p_value`` of
-    at most ``significance``. A null or empty text has none, and the lowest score.
+    at most ``significance``. A null or empty text has none, and the lowest score; one of any
+    length is read whole. Other columns stay unless they are named like a result, repeated rows
+    score alike, and no rows give none.
     """
     spark = documents.sparkSession
     passage = ", ".join(f"{name}: {kind}" for name, kind in _PASSAGE_FIELDS.items())
