@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import csv_rows, tuples
+from tests.compare import csv_rows, plan_of, tuples
 from tests.rows import day, line, option, write_source
 from tillhouse.bronze.ingest import bronze_snapshot_ingest, publish_bronze
 from tillhouse.cli import main
@@ -19,7 +19,9 @@ from tillhouse.plans.backfill import backfill_lake
 from tillhouse.plans.daily import DailyWorkflow, describe_lake, unfinished_stages
 from tillhouse.plans.recovery_drill import LakeWithOutage, Outage
 from tillhouse.registry import all_jobs
+from tillhouse.reports.dashboard import dashboard_panels
 from tillhouse.reports.export import BUSINESS_REPORTS, export_reports
+from tillhouse.reports.sales import condensed
 from tillhouse.silver.backfill import silver_backfill
 from tillhouse.silver.lines import LINE_REASONS
 from tillhouse.sources.control import (
@@ -135,6 +137,13 @@ def test_the_dashboard_shows_the_latest_snapshot_alone(spark, standing, tmp_path
     assert sorted(row.revenue or 0 for row in panels) == [0] * 2 + [16] * 8
 
 
+def test_the_panels_share_two_scans_of_the_orders(standing):
+    gold = read_snapshot(standing)
+    assert plan_of(condensed(gold["fact_order"])).count("FileScan") == 2
+    scanned = [path for panel in dashboard_panels(gold).values() for path in panel.inputFiles()]
+    assert not any("/fact_order/" in path for path in scanned)
+
+
 def test_a_crash_in_gold_hides_the_date_until_it_is_resumed(spark, lake, tmp_path):
     tables = source(tmp_path, line("a"))
     failing = LakeWithOutage(lake, GOLD, "daily_sales")
