@@ -89,7 +89,7 @@ def group_embeddings(
         )
         degrees = found.groupBy("node").agg(*named(links="sum(links)"))
         linked = nodes.drop("vector").join(degrees, "node", "left")
-        grouped = with_leader(linked, connected_components(found.select("node", "root")), store)
+        grouped = with_leader(linked, connected_components(found.select("node", "root")))
         links = "copies - 1 + coalesce(links, 0) AS links"
         findings = checkpoint(grouped.selectExpr(*key, links, "leader").where("links > 0"))
     leader = "bigint(if(links IS NULL, row.vec_id, leader))"

@@ -1,24 +1,35 @@
 """Turns links between numbered nodes into groups, without gathering a group anywhere."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.llm.workspace import Store
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import derive
 
 
 def numbered(rows: DataFrame, store: Store) -> DataFrame:
-    """Give each row a ``node`` number; storing it keeps the number fixed if executors are lost."""
-    return store(derive(rows, node="monotonically_increasing_id()"))
+    """Give the rows ``node`` numbers that rise with ``first``, nulls last.
+
+    Storing them keeps the numbers fixed if executors are lost.
+    """
+    ordered = rows.orderBy(F.asc_nulls_last("first"))
+    return store(derive(ordered, node="monotonically_increasing_id()"))
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each node's ``component``, which is the node itself unless another is listed."""
+    """Add each node's ``component``, which is the node itself unless a lesser one is listed."""
     return derive(nodes.join(components, "node", "left"), component="coalesce(component, node)")
 
 
-def with_leader(nodes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """Add as ``leader`` the least ``first`` among the nodes of each node's component."""
-    placed = store(with_component(nodes, components))
-    leaders = store(placed.groupBy("component").agg(*named(leader="min(first)")))
-    return placed.join(leaders, "component")
+def merged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components after some pairs of them are linked. Only those pairs are iterated over."""
+    mergers = connected_components(bridges)
+    moved = with_component(components.toDF("member", "node"), mergers)
+    return mergers.union(moved.select("member", "component"))
+
+
+def with_leader(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add as ``leader`` the ``first`` of the least node in each node's component."""
+    leaders = components.join(nodes.selectExpr("node AS component", "first AS leader"), "component")
+    return derive(nodes.join(leaders, "node", "left"), leader="coalesce(leader, first)")

@@ -1,8 +1,8 @@
 """Groups documents whose word shingles are nearly the same, and keeps one of each group.
 
 Documents with equal sets become one node first. Nodes that share a MinHash bucket are compared
-with the bucket's centre only, so a bucket costs as many comparisons as it has members. Every link
-is confirmed on the full sets.
+only with its centre, the one with the least id, so a bucket costs as many comparisons as it has
+members. Every link is confirmed on the full sets.
 
 A star can miss a link between two members that are both unlike its centre. So the members of any
 bucket that still spans several groups go through an exact prefix filter (Xiao et al., "Efficient
@@ -30,7 +30,7 @@ from tillhouse.llm.corpus import (
     read_corpus,
     unwrapped,
 )
-from tillhouse.llm.groups import numbered, with_component, with_leader
+from tillhouse.llm.groups import merged, numbered, with_component, with_leader
 from tillhouse.llm.minhash import SHINGLE_WORDS, band_buckets, shingle_sets, signatures
 from tillhouse.llm.texts import Texts
 from tillhouse.llm.workspace import Store, workspace
@@ -45,6 +45,9 @@ SIMILARITY = 0.8
 _MISS_PROBABILITY = 1e-5
 _BINS_PER_BAND = 7
 
+_CAN_LINK = "component <> other.component AND size <= other.reach AND other.size <= reach"
+_PAIR = ("node", "component", "other.node AS partner", "other.component AS side")
+
 
 def near_duplicates(spark: SparkSession, source_dir: str, similarity: float = 0.85) -> DataFrame:
     """Each document's group of near copies, and whether it is the one of them to keep."""
@@ -58,8 +61,8 @@ def near_duplicate_groups(
 
     Documents are linked if the Jaccard similarity of their shingle sets is ``similarity`` or more.
     ``component_id`` is the least id that links lead to, null only if all those ids are; a row is
-    ``kept`` if that is its own. A text without words is linked with nothing, and repeated rows get
-    the same answer.
+    ``kept`` if that is its own. A text that is null or has no words is linked with nothing, and one
+    of any length is read whole. Repeated rows get the same answer, and no rows give none.
     """
     return _with_leaders(documents, similarity, shingle_words).selectExpr(
         "doc_id", "n_shingles", "leader.doc_id AS component_id", "doc_id <=> leader.doc_id AS kept"
@@ -69,7 +72,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_groups`: one with its least id."""
+    """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`: its least id."""
     grouped = _with_leaders(documents, similarity, shingle_words)
     followers = grouped.where("id_key <> leader.id_key OR text_key <> leader.text_key")
     unwanted = followers.select(*KEY).distinct()
@@ -95,7 +98,7 @@ def _with_leaders(documents: DataFrame, similarity: float, shingle_words: int) -
         fetched = fetch_texts(wanted, texts).select("node", "text")
         sets = map_batches(fetched, _shingles, "node bigint, shingles array<bigint>", shingle_words)
         components = _Linker(store(sets), Fraction(str(similarity)), store).components(members)
-        leaders = with_leader(nodes.select("node", "digest", "first"), components, store)
+        leaders = with_leader(nodes.select("node", "digest", "first"), components)
         led = sketches.join(leaders.select("digest", "leader"), "digest", "left")
         return checkpoint(
             led.select(*KEY, "doc_id", "n_shingles", *named(leader=f"coalesce(leader, {itself})"))
@@ -130,14 +133,13 @@ class _Linker:
         for propose in (_pairs_with_hubs, _remaining_pairs):
             pairs = self.store(propose(self.store(with_component(prefixes, components))).distinct())
             if not pairs.isEmpty() and not (links := self._confirmed(pairs)).isEmpty():
-                components = connected_components(components.union(links))
+                components = self.store(merged(components, links.select("component", "side")))
         return components
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes whose full sets are similar enough."""
+        """Those pairs of a ``node`` and a ``partner`` whose full sets are similar enough."""
         loaded = pairs.join(self.sets.toDF("partner", "others"), "partner").join(self.sets, "node")
-        schema = "node bigint, partner bigint"
-        return self.store(map_batches(loaded, _similar_pairs, schema, self.threshold))
+        return self.store(map_batches(loaded, _similar_pairs, pairs.schema.toDDL(), self.threshold))
 
     def _prefixes(self, nodes: DataFrame) -> DataFrame:
         """The shingles of each node that can be the rarest one which it shares with a near copy.
@@ -158,9 +160,6 @@ class _Linker:
         return self.store(possible.selectExpr("shingle", "node", "size", reach))
 
 
-_CAN_LINK = "component <> other.component AND size <= other.reach AND other.size <= reach"
-
-
 def _as_smaller_partners(prefixes: DataFrame) -> DataFrame:
     """The smaller set of a pair must reach at least its own size, which few entries do."""
     other = "struct(reach - size AS slack, node, component, size, reach) AS other"
@@ -171,7 +170,7 @@ def _pairs_with_hubs(prefixes: DataFrame) -> DataFrame:
     """Stars again, now around the node of each shingle that has the least text of its own."""
     hubs = _as_smaller_partners(prefixes).groupBy("shingle").agg(*named(other="max(other)"))
     pairs = prefixes.join(hubs.hint("rebalance"), "shingle").where(_CAN_LINK)
-    return pairs.selectExpr("node", "other.node AS partner")
+    return pairs.selectExpr(*_PAIR)
 
 
 def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     sides = partners.groupBy("shingle", "side").agg(*named(other=best_case)).hint("rebalance")
     hopeful = prefixes.join(sides, "shingle").where(_CAN_LINK).drop("other")
     pairs = hopeful.join(partners, ["shingle", "side"]).where(_CAN_LINK)
-    return pairs.selectExpr("node", "other.node AS partner")
+    return pairs.selectExpr(*_PAIR)
 
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int, bands: int) -> Columns:
@@ -209,4 +208,4 @@ def _similar_pairs(batch: pa.RecordBatch, threshold: Fraction) -> Columns:
     for left, right in zip(sets(batch["shingles"]), sets(batch["others"])):
         shared = len(np.intersect1d(left, right, assume_unique=True))
         is_similar.append(shared * whole >= (len(left) + len(right) - shared) * part)
-    return taken(batch, np.flatnonzero(is_similar), "node", "partner")
+    return taken(batch, np.flatnonzero(is_similar), *batch.schema.names)
