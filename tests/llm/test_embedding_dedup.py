@@ -5,7 +5,10 @@ import pytest
 
 from tests.compare import tuples
 from tests.llm.samples import CLASHING, assert_carried, least_reachable, recomputed
-from tillhouse.llm.embedding_dedup import HashFamily, group_embeddings, near_duplicate_embeddings
+from tillhouse.llm import embedding_dedup
+from tillhouse.llm.batches import map_partitions
+from tillhouse.llm.embedding_dedup import group_embeddings, near_duplicate_embeddings
+from tillhouse.llm.vector_hashing import HashFamily
 
 
 def embeddings(spark, rows, kind="double"):
@@ -24,7 +27,7 @@ def results(frame):
 @pytest.mark.parametrize("block_size", [1024, 7])
 def test_links_are_those_of_comparing_all_pairs(spark, block_size):
     draw = np.random.default_rng(0)
-    crowd = units(draw.normal(size=24)) + 0.02 * draw.normal(size=(100, 24))
+    crowd = units(draw.normal(size=24)) + draw.random((100, 1)) / 12 * draw.normal(size=(100, 24))
     loose = np.repeat(units(draw.normal(size=(30, 24))), 6, 0) + 0.075 * draw.normal(size=(180, 24))
     vectors = np.vstack([crowd, loose, 3 * loose[:9], loose[:5], loose[:5]]).astype(np.float32)
     vectors = draw.permutation(vectors).astype(float)
@@ -38,6 +41,20 @@ def test_links_are_those_of_comparing_all_pairs(spark, block_size):
     ]
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counting(rows, *arguments):
+        if "tile" in rows.columns:
+            dealt.extend(row["count"] for row in rows.groupBy("table").count().collect())
+        return map_partitions(rows, *arguments)
+
+    dealt, draw = [], np.random.default_rng(0)
+    monkeypatch.setattr(embedding_dedup, "map_partitions", counting)
+    crowd = draw.normal(size=24) + 0.05 * draw.normal(size=(3000, 24))
+    grouped = group_embeddings(embeddings(spark, list(enumerate(crowd.tolist()))), 0.9, 0.01, 30)
+    assert {row[1:3] for row in results(grouped)} == {(2999, 0)}
+    assert set(dealt) == {3000}
+
+
 def test_odd_vectors_are_linked_with_nothing_and_repeated_rows_with_each_other(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [*enumerate(useless * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1e299])]

@@ -1,27 +1,30 @@
 """Groups embeddings that point in nearly the same direction, and keeps one of each group.
 
-Unit vectors are bucketed by quantised Gaussian projections in several tables; see Datar et al.,
-"Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004). Equal vectors become
-one node first, and a crowded bucket is cut into tiles of bounded size. A task checks a tile by
-exact cosines and returns at most a row per node, never the pairs.
+Unit vectors are bucketed by quantised Gaussian projections in several tables. A crowded bucket is
+cut into tiles of bounded size. A task checks a tile by exact cosines and returns at most a row per
+vector, never the pairs.
+
+Equal vectors become one node first. A large crowd of nearly equal ones becomes a clique: all within
+half the threshold angle of its centre are linked by the triangle inequality, so they are only
+compared with vectors outside of it.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.llm.arrays import list_column, run_starts, scrambled
+from tillhouse.llm.arrays import list_column, run_starts
 from tillhouse.llm.batches import Batches, Columns, map_partitions, taken, whole_groups
 from tillhouse.llm.corpus import read_corpus, unwrapped, wrapped
 from tillhouse.llm.groups import numbered, with_leader
-from tillhouse.llm.workspace import workspace
+from tillhouse.llm.vector_hashing import HashFamily, as_matrix, least_reachable, units
+from tillhouse.llm.workspace import Store, workspace
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import derive, stack
 from tillhouse.operators.guards import require_positive
@@ -31,16 +34,11 @@ from tillhouse.storage.scratch import checkpoint
 MIN_COSINE = 0.9
 BLOCK_SIZE = 1024
 
-# How many unrelated vectors a vector may expect in its bucket, and the cell width in radii.
-_STRANGERS = 256
-_WIDTH = 4.0
-_MIN_PROJECTIONS = 4
-
 # Each table is one copy of the vectors in the shuffle, so only some are searched at a time.
 _TABLES_PER_PASS = 12
 
-# Factors on this grid multiply and add without rounding, so all machines find the same cell.
-_GRID = 2.0**-20
+# So many of the largest crowds are tried as cliques; the others are compared tile by tile.
+_MAX_CLIQUES = 256
 
 _VECTOR_KEY = {"high": "xxhash64(1, embedding)", "low": "xxhash64(2, embedding)"}
 _HAS_DIRECTION = (
@@ -70,7 +68,8 @@ def group_embeddings(
     ``component_id`` is the least id that links lead to, null only if all those ids are; a row is
     ``kept`` if that is its own. Repeated rows are linked with each other. A vector that is null,
     empty or zero, or has a null or non-finite component, is linked with nothing, and neither are
-    vectors of different lengths. ``block_size`` bounds a task's memory, not the result.
+    vectors of different lengths. Other columns stay unless they are named like a result, and no
+    rows give none. ``block_size`` bounds a task's memory.
     """
     require_positive(block_size=block_size)
     if not (0 < min_cosine < 1 and 0 < miss_probability < 1):
@@ -82,11 +81,10 @@ def group_embeddings(
     with workspace(vectors.sparkSession) as store:
         nodes = numbered(equal_vectors.agg(*merged), store)
         family = HashFamily.tuned(nodes.count(), min_cosine, miss_probability)
-        tables = range(family.tables)
-        found = stack(
-            store(_search(nodes, family, tables[first : first + _TABLES_PER_PASS], block_size))
-            for first in tables[::_TABLES_PER_PASS]
-        )
+        points, tables = _with_cliques(nodes, family, block_size, store), range(family.tables)
+        passes = [tables[first : first + _TABLES_PER_PASS] for first in tables[::_TABLES_PER_PASS]]
+        searched = [store(_search(points, family, chosen, block_size)) for chosen in passes]
+        found = stack([_links_within_cliques(points), *searched])
         degrees = found.groupBy("node").agg(*named(links="sum(links)"))
         linked = nodes.drop("vector").join(degrees, "node", "left")
         grouped = with_leader(linked, connected_components(found.select("node", "root")))
@@ -101,60 +99,64 @@ def group_embeddings(
     )
 
 
-@dataclass(frozen=True)
-class HashFamily:
-    """So many tables, each keyed by the cells of so many projections."""
-
-    min_cosine: float
-    width: float
-    projections: int
-    tables: int
-
-    @classmethod
-    def tuned(cls, vectors: int, min_cosine: float, miss_probability: float) -> "HashFamily":
-        """Enough projections to keep the buckets small, and enough tables to make up for them."""
-        radius = math.sqrt(2 - 2 * min_cosine)
-        near, orthogonal = _same_cell(_WIDTH), _same_cell(_WIDTH * radius / math.sqrt(2))
-        needed = math.ceil(math.log(_STRANGERS / max(vectors, 1)) / math.log(orthogonal))
-        projections = max(needed, _MIN_PROJECTIONS)
-        tables = math.ceil(math.log(miss_probability) / math.log(1 - near**projections))
-        return cls(min_cosine, _WIDTH * radius, projections, tables)
-
-    def buckets(self, vectors: np.ndarray, tables: range) -> np.ndarray:
-        """Each vector's bucket in each of these tables."""
-        chosen = slice(tables.start * self.projections, tables.stop * self.projections)
-        directions, shifts, salts = (part[chosen] for part in _drawn(self, vectors.shape[1]))
-        units = np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) / _GRID) * _GRID
-        cells = np.floor(units @ directions.T / self.width + shifts).astype(np.int64)
-        hashes = scrambled(cells.view(np.uint64) + salts).view(np.int64)
-        return hashes.reshape(len(vectors), len(tables), self.projections).sum(axis=2)
-
-
-def _same_cell(ratio: float) -> float:
-    """The chance that two points share a cell which is ``ratio`` times their distance wide."""
-    spread = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-    return math.erf(ratio / math.sqrt(2)) - spread
-
-
-@lru_cache(maxsize=4)
-def _drawn(family: HashFamily, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The direction, shift and salt of every projection for vectors of one length."""
-    random, count = np.random.default_rng(length), family.tables * family.projections
-    directions = np.rint(random.standard_normal((count, length)) / _GRID) * _GRID
-    return directions, random.random(count), random.integers(2**64, size=count, dtype=np.uint64)
-
-
-def _search(nodes: DataFrame, family: HashFamily, tables: range, block_size: int) -> DataFrame:
-    """Per node and tile: the rows first linked with it there, and the least node they lead to."""
-    points = nodes.select("node", "copies", "vector")
-    schema = f"node bigint, copies bigint, vector {points.dtypes[2][1]}, buckets array<bigint>"
-    members = map_partitions(points, _hash_vectors, schema, family, tables).selectExpr(
-        *points.columns, "posexplode(buckets) AS (number, bucket)"
+def _with_cliques(nodes: DataFrame, family: HashFamily, block_size: int, store: Store) -> DataFrame:
+    """Add the ``clique``: a negative number in a crowd of the first table, or else the node."""
+    points = nodes.selectExpr("node", "copies", "vector", "node AS clique")
+    members = _bucket_members(points, family, range(1))
+    crowds = members.groupBy("bucket").count().where(f"count > {block_size}")
+    largest = crowds.orderBy(F.desc("count"), "bucket").take(_MAX_CLIQUES)
+    if not largest:
+        return points
+    scale = "array_max(transform(vector, x -> abs(x))) AS scale"
+    means = dict(
+        members.where(F.col("bucket").isin([row.bucket for row in largest]))
+        .selectExpr("bucket", "vector", scale)
+        .selectExpr("bucket", "scale", "posexplode(vector)")
+        .groupBy("bucket", "pos")
+        .agg(*named(mean="avg(col / scale)"))
+        .groupBy("bucket")
+        .agg(*named(centre="array_sort(collect_list(struct(pos, mean))).mean"))
+        .collect()
+    )
+    centres = [np.array(means[row.bucket]) for row in largest]
+    schema = points.schema.toDDL()
+    return store(map_partitions(points, _join_cliques, schema, centres, family.min_cosine))
+
+
+def _links_within_cliques(points: DataFrame) -> DataFrame:
+    members = points.where("clique < 0")
+    cliques = members.groupBy("clique").agg(*named(size="sum(copies)", root="min(node)"))
+    joined = members.join(F.broadcast(cliques), "clique")
+    return joined.selectExpr("node", "size - copies AS links", "root")
+
+
+def _bucket_members(points: DataFrame, family: HashFamily, tables: range) -> DataFrame:
+    schema = f"{points.schema.toDDL()}, buckets array<bigint>"
+    hashed = map_partitions(points, _hash_vectors, schema, family, tables)
+    return hashed.selectExpr(*points.columns, "posexplode(buckets) AS (number, bucket)")
+
+
+def _search(points: DataFrame, family: HashFamily, tables: range, block_size: int) -> DataFrame:
+    """Per node and tile: the rows first linked with it there, and the least node they lead to.
+
+    A tile is a pair of blocks. The blocks of a bucket's ``core``, its largest clique, come after
+    the ``loose`` ones and are paired with those alone.
+    """
+    members = _bucket_members(points, family, tables)
+    parts = members.groupBy("bucket", *named(part="if(clique < 0, clique, NULL)")).count()
+    in_clique = "if(part IS NULL, 0, count)"
+    layout = named(
+        core=f"max_by(part, {in_clique})",
+        core_blocks=f"ceil(max({in_clique}) / {block_size})",
+        loose=f"greatest(ceil((sum(count) - max({in_clique})) / {block_size}), 1)",
+    )
+    crowds = lookup_table(parts.groupBy("bucket").agg(*layout).where("loose + core_blocks > 1"))
+    blocked = derive(
+        members.join(crowds, "bucket", "left").fillna({"loose": 1, "core_blocks": 0}),
+        block="if(clique = core, loose + pmod(hash(node), core_blocks), pmod(hash(node), loose))",
+        partners="if(clique = core, loose, loose + core_blocks)",
     )
-    crowds = lookup_table(members.groupBy("bucket").count().where(f"count > {block_size}"))
-    blocks = f"coalesce(ceil(count / {block_size}), 1)"
-    blocked = derive(members.join(crowds, "bucket", "left"), block=f"pmod(hash(node), {blocks})")
-    tiled = derive(blocked, other=f"explode(sequence(0, {blocks} - 1))").select(
+    tiled = derive(blocked, other="explode(sequence(0, partners - 1))").select(
         *points.columns,
         *named(
             tile="xxhash64(bucket, least(block, other), greatest(block, other))",
@@ -166,66 +168,49 @@ def _search(nodes: DataFrame, family: HashFamily, tables: range, block_size: int
     return map_partitions(ordered, _check_tiles, "node bigint, links bigint, root bigint", family)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
-    vectors = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _hash_vectors(batches: Batches, family: HashFamily, tables: range) -> Iterator[Columns]:
+def _by_length(batches: Batches) -> Iterator[tuple[dict[str, pa.Array], np.ndarray]]:
+    """The columns and the matrix of the vectors of each length in each batch."""
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             points = taken(batch, np.flatnonzero(lengths == length), *batch.schema.names)
-            buckets = family.buckets(_matrix(points["vector"]), tables)
-            bounds = np.arange(len(buckets) + 1) * len(tables)
-            yield points | {"buckets": list_column(buckets.ravel(), bounds)}
+            yield points, as_matrix(points["vector"])
+
+
+def _hash_vectors(batches: Batches, family: HashFamily, tables: range) -> Iterator[Columns]:
+    for points, vectors in _by_length(batches):
+        bounds = np.arange(len(vectors) + 1) * len(tables)
+        yield points | {"buckets": list_column(family.buckets(vectors, tables).ravel(), bounds)}
+
+
+def _join_cliques(
+    batches: Batches, centres: Sequence[np.ndarray], min_cosine: float
+) -> Iterator[Columns]:
+    # The cosine of half the threshold angle, with a margin far above any rounding error.
+    within = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    for points, vectors in _by_length(batches):
+        cliques, directions = points["clique"].to_numpy().copy(), units(vectors)
+        for number, centre in enumerate(centres, start=1):
+            if len(centre) == vectors.shape[1]:
+                is_near = directions @ centre > within * np.linalg.norm(centre)
+                cliques[is_near & (cliques >= 0)] = -number
+        yield points | {"clique": cliques}
 
 
 def _check_tiles(batches: Batches, family: HashFamily) -> Iterator[Columns]:
     for batch in whole_groups(batches, "tile"):
-        nodes, copies, tiles, sides, tables = (
-            batch[name].to_numpy() for name in ("node", "copies", "tile", "side", "table")
+        nodes, copies, cliques, tiles, sides, tables = (
+            batch[name].to_numpy() for name in ("node", "copies", "clique", "tile", "side", "table")
         )
         links, roots = np.zeros(len(batch), np.int64), nodes.copy()
         for start, end in pairwise([*run_starts(tiles).tolist(), len(batch)]):
-            if end - start > 1:
-                tile = slice(start, end)
-                vectors = _matrix(batch["vector"][tile])
-                left, right = _new_links(vectors, sides[tile], family, int(tables[start]))
-                if len(left):
-                    left, right = np.append(left, right), np.append(right, left)
-                    np.add.at(links[tile], left, copies[tile][right])
-                    roots[tile] = _least_reachable(nodes[tile], left, right)
+            if end - start < 2:
+                continue
+            tile = slice(start, end)
+            vectors = as_matrix(batch["vector"][tile])
+            left, right = family.new_links(vectors, sides[tile], cliques[tile], int(tables[start]))
+            if len(left):
+                left, right = np.append(left, right), np.append(right, left)
+                np.add.at(links[tile], left, copies[tile][right])
+                roots[tile] = least_reachable(nodes[tile], left, right)
         yield {"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]}
-
-
-def _new_links(
-    vectors: np.ndarray, sides: np.ndarray, family: HashFamily, table: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The close pairs of a tile that met in no earlier table, so that each pair counts once.
-
-    A tile is two blocks on opposite sides, or one block that is on both.
-    """
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[left] @ vectors[right].T
-    cosines /= np.outer(norms[left], norms[right])
-    rows, columns = np.divmod(np.flatnonzero(cosines >= family.min_cosine), len(right))
-    is_pair = (rows < columns) | (sides[0] != 0)
-    left, right = left[rows[is_pair]], right[columns[is_pair]]
-    if len(left):
-        for earlier in family.buckets(vectors, range(table)).T:
-            is_new = earlier[left] != earlier[right]
-            left, right = left[is_new], right[is_new]
-    return left, right
-
-
-def _least_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each node of a tile, the least node that links, given in both directions, lead to."""
-    order = np.argsort(nodes)
-    ranks = np.argsort(order)
-    while (ranks[left] != ranks[right]).any():
-        np.minimum.at(ranks, left, ranks[right])
-        ranks = ranks[order[ranks]]
-    return nodes[order[ranks]]
