@@ -11,11 +11,11 @@ from tillhouse.deliveries import pieces
 from tillhouse.gold import pricing
 from tillhouse.operators import distinct
 from tillhouse.operators.frames import derive
-from tillhouse.operators.joins import CROWD
 from tillhouse.registry import source_folder_jobs
 from tillhouse.silver.lines import validate_lines
 
 JOBS = source_folder_jobs()
+CROWD = 10_000
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 

@@ -105,7 +105,8 @@ def test_a_customer_who_loses_their_latest_line_falls_back_to_the_one_before(spa
 
 def test_a_small_batch_opens_few_files_and_rewrites_no_other_customer(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "ROWS_PER_BUCKET", 50)
-    feed = Feed(spark, tmp_path, customer_value_stream)
+    options = [option(str(number)) for number in range(400)]
+    feed = Feed(spark, tmp_path, customer_value_stream, order_item_options=options)
     lines = [line(str(number), user_id=f"user-{number}") for number in range(400)]
     feed.deliver(lines[:200], lines[200:])
     feed.catch_up()
@@ -123,3 +124,13 @@ def test_a_small_batch_opens_few_files_and_rewrites_no_other_customer(spark, tmp
     assert opened and all(used == 1 and stored >= 8 for used, stored in opened)
     written = set((tmp_path / "output").rglob("*.parquet")) - history
     assert sum(pq.read_metadata(path).num_rows for path in written) == 5
+
+
+def test_a_restarted_stream_prices_new_lines_with_new_options(spark, tmp_path):
+    feed = Feed(spark, tmp_path, customer_value_stream, order_item_options=[option("b")])
+    feed.deliver([line("a")], [line("b")])
+    assert feed.catch_up()[0][:3] == ("ada", 2, 21)
+    options = [option("b"), option("c", "3.00")]
+    write_rows(tmp_path / "order_item_options.parquet", "order_item_options", options)
+    feed.deliver([line("c")])
+    assert feed.catch_up()[0][:3] == ("ada", 3, 34)

@@ -42,9 +42,7 @@ def position_of(column: str) -> str:
     return f"int(array_position(header, '{column}')) - 1"
 
 
-def spread_records(
-    parsed: DataFrame, columns: Iterable[str], condition: str, *keep: str
-) -> DataFrame:
+def spread_records(parsed: DataFrame, columns: Iterable[str], condition: str) -> DataFrame:
     """One row per record of the files that meet the condition, with columns matched by name.
 
     Empty fields, missing fields and absent columns are null. The condition is part of the
@@ -56,7 +54,7 @@ def spread_records(
     )
     values = {name: f"nullif(get(fields, _at_{name}), '')" for name in columns}
     numbered = named(record_no="records_before + _index + 1L", **values)
-    return records.select("file_name", *numbered, *keep)
+    return records.select("file_name", *numbered)
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

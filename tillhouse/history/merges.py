@@ -103,10 +103,12 @@ def update_customer_values(history: History, folder: str) -> DataFrame:
     dates = {day.isoformat(): day for day in history.load_dates[-2:]}
     merged = table.note or []
     require(merged[-1:] <= list(dates)[-1:], f"{folder} is newer than the latest snapshot")
-    for day in dates if merged != list(dates) else ():
-        if merged[-1:] != [day]:
-            merged = [*merged[-1:], day]
-            _merge_and_reconcile(table, history.accepted(dates[day]), merged)
+    pending = [] if merged == list(dates) else list(dates)
+    if pending[:1] == merged[-1:]:
+        pending = pending[1:]
+    for day in pending:
+        merged = [*merged[-1:], day]
+        _merge_and_reconcile(table, history.accepted(dates[day]), merged)
     change = f"if(version = {table.version}, change_type, 'UNCHANGED') AS change_type"
     return table.read().selectExpr(*columns, change)
 

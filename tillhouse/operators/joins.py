@@ -13,9 +13,6 @@ from tillhouse.storage.scratch import checkpoint_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 
-# A key counts as crowded from this many rows on.
-CROWD = 10_000
-
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 # What a cell takes in memory besides its text, and how far a file may expand when it is read.

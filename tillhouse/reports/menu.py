@@ -24,7 +24,10 @@ _LEVELS = {
     "location": "restaurant_id IS NOT NULL",
     "category": "item_category IS NOT NULL",
 }
-_CELL_NAME = "concat(length(restaurant_id), ':', restaurant_id, item_category)"
+
+# What the cube keeps track of: each order, each customer and each of its finest cells.
+_SUBJECTS = "order_id, user_id, concat(length(restaurant_id), ':', restaurant_id, item_category)"
+_IS_ORDER, _IS_CUSTOMER, _IS_CELL = (f"kind = {place}" for place in range(3))
 
 
 def category_mix(lines: DataFrame) -> DataFrame:
@@ -45,14 +48,13 @@ def location_category_cube(lines: DataFrame) -> DataFrame:
     """
     cell = "named_struct('restaurant_id', {}, 'item_category', {})".format
     sums = {"line_count": "1", "units_sold": "item_quantity", "cents": "bigint(line_revenue * 100)"}
-    subjects = f"posexplode(array(order_id, user_id, {_CELL_NAME})) AS (kind, subject)"
     touched = (
-        lines.selectExpr("*", subjects)
+        lines.selectExpr("*", f"posexplode(array({_SUBJECTS})) AS (kind, subject)")
         .where("subject IS NOT NULL")
         .groupBy("subject", "kind")
         .agg(
             *named(cells=f"collect_set({cell('restaurant_id', 'item_category')})"),
-            *named(**{name: f"sum(if(kind = 2, {value}, NULL))" for name, value in sums.items()}),
+            *named(**{name: f"sum(if({_IS_CELL}, {term}, NULL))" for name, term in sums.items()}),
         )
     )
     levels = product(("c.restaurant_id", "string(NULL)"), ("c.item_category", "string(NULL)"))
@@ -65,8 +67,8 @@ def location_category_cube(lines: DataFrame) -> DataFrame:
         "line_count": total("line_count"),
         "units_sold": total("units_sold"),
         "total_revenue": money_total("cents * 0.01"),
-        "order_count": "count_if(kind = 0)",
-        "customer_count": "count_if(kind = 1)",
+        "order_count": f"count_if({_IS_ORDER})",
+        "customer_count": f"count_if({_IS_CUSTOMER})",
     }
     cube = stack([counted, blank]).groupBy("restaurant_id", "item_category").agg(*named(**figures))
     level = f"{first_label(_LEVELS, 'total')} AS level"

@@ -9,7 +9,10 @@ adds its effect to the stored figures. Only a group that loses its first or last
 history read again.
 """
 
+import hashlib
 from collections.abc import Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +21,6 @@ from tillhouse.functions.numbers import MONEY, PRICE, money_total, subtotal, tot
 from tillhouse.gold.pricing import option_charges, price_lines
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.frames import derive, labelled, stack
-from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.keys import is_complete, one_row_per_key
 from tillhouse.operators.rules import breaks_none
 from tillhouse.silver.lines import ORDER_DATE, SINGLE_LINE_REASONS, clean_lines
@@ -37,6 +39,7 @@ _ENTRY = {
     "weight": "bigint",
 }
 
+_CHARGES = f"lineitem_id string, order_id string, option_revenue {PRICE}"
 _SUMS = {"line_count": "bigint", "order_count": "bigint", "units_sold": "bigint", "revenue": MONEY}
 _TIMES = {"first_time": "timestamp_ntz", "last_time": "timestamp_ntz"}
 
@@ -61,6 +64,7 @@ class LiveSummary:
         self._times = ledger("times", ["creation_time_utc", "weight"], self._key)
         schema = ddl({**key, **_SUMS, **_TIMES})
         self._table = StoredTable(spark, files.join(folder, "table"), schema, self._key)
+        self._charges = StoredTable(spark, files.join(folder, "charges"), _CHARGES, ["lineitem_id"])
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> DataFrame:
         """Apply a stream of raw order lines until it ends, and return the table."""
@@ -76,9 +80,7 @@ class LiveSummary:
         valid = breaks_none(SINGLE_LINE_REASONS)
         arrivals = one_row_per_key(clean_lines(batch), ["lineitem_id"], valid, "counts")
         is_first = self._table.version < 0
-        entries = checkpoint(
-            self._sightings(arrivals, self._options) if is_first else self._new_entries(arrivals)
-        )
+        entries = checkpoint(self._sightings(arrivals) if is_first else self._entries_of(arrivals))
         changes = entries.where(f"weight <> 0 AND {is_complete(self._key)}")
         groups = changes.select(*self._key).distinct()
         updated = self._summarize(changes) if is_first else self._updated(groups, changes)
@@ -94,21 +96,34 @@ class LiveSummary:
         )
         self._table.upsert(updated, groups, number)
 
-    def _sightings(self, arrivals: DataFrame, options: DataFrame | None) -> DataFrame:
-        """One ledger entry per line id, as if there had been no earlier batch."""
-        if options is None:
+    def _sightings(self, arrivals: DataFrame) -> DataFrame:
+        """One ledger entry per line id, as if it had never been seen."""
+        if self._options is None:
             priced = derive(arrivals, order_date=ORDER_DATE, line_revenue="item_price")
         else:
-            priced = price_lines(arrivals, option_charges(options))
+            priced = price_lines(arrivals, self._charges_of(arrivals))
         return derive(priced, weight="int(counts)").select(*self._key, *_ENTRY)
 
-    def _new_entries(self, arrivals: DataFrame) -> DataFrame:
+    def _charges_of(self, arrivals: DataFrame) -> DataFrame:
+        """After the first batch these come from a copy by line id, renewed with the options."""
+        if self._table.version < 0:
+            return option_charges(self._options)
+        if self._charges.note != self._options_edition:
+            version = self._charges.version + 1
+            self._charges.write(option_charges(self._options), version, self._options_edition)
+        return self._charges.lookup(arrivals.select("lineitem_id"))
+
+    @cached_property
+    def _options_edition(self) -> str:
+        spark, paths = self._options.sparkSession, sorted(self._options.inputFiles())
+        stamps = [(path, files.modified_at(spark, unquote(path))) for path in paths]
+        return hashlib.sha256(repr(stamps).encode()).hexdigest()
+
+    def _entries_of(self, arrivals: DataFrame) -> DataFrame:
         """The sightings of ids that are new, and a reversal for each counted line that recurs."""
         arrivals = checkpoint(arrivals)
-        ids = arrivals.select("lineitem_id")
-        known = checkpoint(self._lines.lookup(ids))
-        options = None if self._options is None else rows_with_keys(self._options, ids)
-        sightings = self._sightings(arrivals.join(known, "lineitem_id", "left_anti"), options)
+        known = checkpoint(self._lines.lookup(arrivals.select("lineitem_id")))
+        sightings = self._sightings(arrivals.join(known, "lineitem_id", "left_anti"))
         reversed_before = known.where("weight = -1")
         counted = known.where("weight = 1").join(reversed_before, "lineitem_id", "left_anti")
         return stack([sightings, derive(counted, weight="-1")])
