@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,8 @@ from tests.llm.samples import (
     library_ids,
     prose,
 )
-from tillhouse.llm.token_counts import LengthTable, count_tokens, frequent_pre_tokens, token_counts
+from tillhouse.llm.hash_table import ABSENT, HashTable
+from tillhouse.llm.token_counts import count_tokens, frequent_pre_tokens, token_counts
 from tillhouse.llm.tokenizer import BYTE_BPE, WORD_BPE, Encoder, share_tokenizer
 
 FRAGMENTS = [
@@ -35,12 +37,12 @@ def test_cut_texts_give_the_ids_of_whole_texts(tokenizer, texts):
 
 
 def test_the_cache_forgets_but_stays_right(monkeypatch):
-    monkeypatch.setattr("tillhouse.llm.tokenizer._CACHE_GENERATION", 20)
+    monkeypatch.setattr("tillhouse.llm.tokenizer._CACHED_PRE_TOKENS", 60)
     encoder = Encoder(library(BYTE_BPE))
     for seed in (1, 2, 1, 3, 4, 5, 1):
         ids, _ = encoder.encode(batch_of([prose(seed, 30)]))
         assert ids.tolist() == library_ids(BYTE_BPE, prose(seed, 30))
-    assert len(encoder._recent) + len(encoder._older) <= 60
+    assert len(encoder._bounds) <= 61
 
 
 def test_a_tokenizer_with_other_pre_tokens_is_refused(spark, tmp_path):
@@ -52,10 +54,10 @@ def test_a_tokenizer_with_other_pre_tokens_is_refused(spark, tmp_path):
 
 
 def test_the_table_knows_its_entries_and_no_others():
-    words = [f"w{number}".encode() for number in range(3000)]
-    table = LengthTable(words[:2000], [number % 9 for number in range(2000)])
-    found = table.lookup(batch_of(words).words().hashes())
-    assert found.tolist() == [number % 9 for number in range(2000)] + [LengthTable.ABSENT] * 1000
+    hashes, table = np.random.default_rng(0).integers(2**64, size=3000, dtype="u8"), HashTable(2048)
+    table.insert(hashes[:1000], np.arange(1000))
+    table.insert(hashes[1000:2048], np.arange(1000, 2048))
+    assert table.lookup(hashes).tolist() == [*range(2048)] + [ABSENT] * 952
 
 
 def test_frequent_pre_tokens_are_the_commonest(spark):

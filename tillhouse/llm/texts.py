@@ -75,6 +75,9 @@ class Spans:
     starts: np.ndarray
     ends: np.ndarray
 
+    def __getitem__(self, chosen: np.ndarray) -> "Spans":
+        return Spans(self.texts, self.starts[chosen], self.ends[chosen])
+
     @property
     def bounds(self) -> np.ndarray:
         """The spans of text ``i`` are those from ``bounds[i]`` up to ``bounds[i + 1]``."""

@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.arrays import bounds_of
+from tillhouse.llm.arrays import binary_column, bounds_of
 from tillhouse.llm.batches import Batches, Columns, batch_function, map_partitions
 from tillhouse.llm.corpus import read_corpus, unwrapped, wrapped
+from tillhouse.llm.hash_table import ABSENT, HashTable
 from tillhouse.llm.texts import Spans, Texts
-from tillhouse.llm.tokenizer import BYTE_BPE, LONGEST_CACHED, as_column, encoder_of, share_tokenizer
+from tillhouse.llm.tokenizer import BYTE_BPE, Encoder, encoder_of, share_tokenizer
 from tillhouse.operators.guards import require_positive
 
 TABLE_ENTRIES = 2**16
 
+_LONGEST_ENTRY = 64
+
 
 def token_counts(
     spark: SparkSession, source_dir: str, tokenizer: str = BYTE_BPE, limit: int = 1024
@@ -45,8 +48,7 @@ def count_tokens(
     definition = share_tokenizer(spark, tokenizer)
     if frequent is None:
         frequent = frequent_pre_tokens(documents, tokenizer)
-    lengths = [len(ids) // 4 for ids in encoder_of(definition.value).ids_of(frequent)]
-    table = spark.sparkContext.broadcast(LengthTable(frequent, lengths))
+    table = spark.sparkContext.broadcast(_length_table(frequent, Encoder.of(definition.value)))
     count = batch_function(spark, _count, "n_bytes bigint, n_tokens bigint", definition, table)
     counted = wrapped(documents).withColumn("sizes", count("row.text"))
     return unwrapped(counted, n_bytes="sizes.n_bytes", n_tokens="sizes.n_tokens")
@@ -68,32 +70,11 @@ def frequent_pre_tokens(
     return list(counts.treeAggregate({}, merge, merge, depth=3))
 
 
-class LengthTable:
-    """An open-addressing table from the 64-bit hash of a pre-token to its number of tokens."""
-
-    ABSENT = -1
-
-    def __init__(self, pre_tokens: Sequence[bytes], lengths: Sequence[int]) -> None:
-        self._mask = 2 ** (3 * len(pre_tokens)).bit_length() - 1
-        self._hashes = np.zeros(self._mask + 1, np.int64)
-        self._lengths = np.full(self._mask + 1, self.ABSENT, np.int16)
-        texts = Texts.of(pa.array(pre_tokens, pa.binary()))
-        hashes = Spans(texts, texts.bounds[:-1], texts.bounds[1:]).hashes().view(np.int64)
-        for key, length in zip(hashes.tolist(), lengths):
-            slot = key & self._mask
-            while self._lengths[slot] != self.ABSENT:
-                slot = (slot + 1) & self._mask
-            self._hashes[slot], self._lengths[slot] = key, length
-
-    def lookup(self, hashes: np.ndarray, probe: int = 0) -> np.ndarray:
-        """The number of tokens for each hash, or ``ABSENT``."""
-        hashes = hashes.view(np.int64)
-        slots = (hashes + probe) & self._mask
-        lengths = self._lengths[slots].astype(np.int64)
-        displaced = np.flatnonzero((self._hashes[slots] != hashes) & (lengths != self.ABSENT))
-        if len(displaced):
-            lengths[displaced] = self.lookup(hashes[displaced], probe + 1)
-        return lengths
+def _length_table(frequent: Sequence[bytes], encoder: Encoder) -> HashTable:
+    texts, table = Texts.of(pa.array(frequent, pa.binary())), HashTable(len(frequent))
+    pre_tokens = Spans(texts, texts.bounds[:-1], texts.bounds[1:])
+    table.insert(pre_tokens.hashes(), encoder.lengths(pre_tokens))
+    return table
 
 
 def _merged(first: dict[bytes, int], second: dict[bytes, int], entries: int) -> dict[bytes, int]:
@@ -105,9 +86,11 @@ def _merged(first: dict[bytes, int], second: dict[bytes, int], entries: int) ->
 def _summarize(batches: Batches, definition: Broadcast, entries: int) -> Iterator[Columns]:
     encoder, summary = encoder_of(definition.value), {}
     for batch in batches:
-        seen = as_column(encoder.pre_tokens(Texts.of(batch["text"]))).value_counts()
+        texts = Texts.of(batch["text"])
+        borders = np.append(0, encoder.pre_tokens(texts).ends)
+        seen = binary_column(texts.data, borders).value_counts()
         pre_tokens, counts = seen.field("values"), seen.field("counts").to_numpy()
-        recurs = (counts > 1) & (Texts.of(pre_tokens).sizes <= LONGEST_CACHED)
+        recurs = (counts > 1) & (Texts.of(pre_tokens).sizes <= _LONGEST_ENTRY)
         recurring = dict(zip(Texts.of(pre_tokens.filter(recurs)), counts[recurs].tolist()))
         summary = _merged(summary, recurring, entries)
     yield {"pre_tokens": [list(summary)], "counts": [list(summary.values())]}
@@ -116,10 +99,7 @@ def _summarize(batches: Batches, definition: Broadcast, entries: int) -> Iterato
 def _count(column: pa.Array, definition: Broadcast, table: Broadcast) -> Columns:
     encoder, texts = encoder_of(definition.value), Texts.of(column)
     pre_tokens = encoder.pre_tokens(texts)
-    hashes = pre_tokens.hashes()
-    lengths = table.value.lookup(hashes)
-    missed = np.flatnonzero(lengths == LengthTable.ABSENT)
-    _, firsts, kinds = np.unique(hashes[missed], return_index=True, return_inverse=True)
-    rare = texts.slices(pre_tokens.starts[missed[firsts]], pre_tokens.ends[missed[firsts]])
-    lengths[missed] = np.fromiter(map(len, encoder.ids_of(rare)), np.int64)[kinds] // 4
+    lengths = table.value.lookup(pre_tokens.hashes())
+    missed = np.flatnonzero(lengths == ABSENT)
+    lengths[missed] = encoder.lengths(pre_tokens[missed])
     return {"n_bytes": texts.sizes, "n_tokens": np.diff(bounds_of(lengths)[pre_tokens.bounds])}

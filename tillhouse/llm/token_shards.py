@@ -19,7 +19,7 @@ from tillhouse.llm.batches import Batches, Columns, map_batches, map_partitions,
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.pieces import PIECE_SCHEMA, SEQUENCE_LENGTH, cut_pieces
 from tillhouse.llm.texts import Texts
-from tillhouse.llm.tokenizer import BYTE_BPE, encoder_of, share_tokenizer
+from tillhouse.llm.tokenizer import BYTE_BPE, Encoder, share_tokenizer
 from tillhouse.operators.guards import require_positive
 from tillhouse.storage import files
 from tillhouse.storage.scratch import observe, output_folder
@@ -69,7 +69,7 @@ def write_token_shards(
     require_positive(capacity=capacity, pool_tokens=pool_tokens)
     spark, texts = documents.sparkSession, documents.select("doc_id", "text")
     definition = share_tokenizer(spark, tokenizer)
-    vocabulary = encoder_of(definition.value).tokenizer
+    vocabulary = Encoder.of(definition.value).tokenizer
     end_id = vocabulary.token_to_id(end_token)
     if end_id is None:
         raise ValueError(f"{tokenizer} has no token {end_token!r}")

@@ -12,6 +12,7 @@ import string
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,15 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import binary_column
+from tillhouse.llm.arrays import bounds_of
+from tillhouse.llm.hash_table import ABSENT, HashTable
 from tillhouse.llm.texts import WHITE_SPACE, Spans, Texts
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
-LONGEST_CACHED = 64
-_CACHE_GENERATION = 250_000
-_ENCODED_AT_ONCE = 2_000
+# A cache starts again when it reaches either size, at which it takes about 120 MB.
+_CACHED_PRE_TOKENS = 2**21
+_CACHED_IDS = 12 * 2**20
+
+_ENCODED_AT_ONCE = 500
 
 # ASCII bytes by kind, and the first bytes of those other characters that cannot be white space.
 _KINDS = {
@@ -65,16 +69,16 @@ def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     """
     path = Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
     definition = path.read_text("utf-8")
-    if not encoder_of(definition).agrees_with_library(_PROBE):
+    if not Encoder.of(definition).agrees_with_library(_PROBE):
         raise ValueError(f"{file} does not split text at changes between letters, digits and marks")
     return spark.sparkContext.broadcast(definition)
 
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> "Encoder":
-    """This process's encoder, whose cache serves all the tasks that the process runs."""
+    """This worker's encoder, whose cache serves all the tasks that it runs, one core at a time."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(Tokenizer.from_str(definition))
+    return Encoder.of(definition)
 
 
 def _pair_table(pairs: dict[str, Sequence[str]]) -> bytes:
@@ -98,8 +102,12 @@ class Encoder:
         self.tokenizer = tokenizer
         added = tokenizer.get_added_tokens_decoder().values()
         self._special_strings = [re.compile(re.escape(token.content.encode())) for token in added]
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._empty_cache(0)
+
+    @classmethod
+    def of(cls, definition: str) -> "Encoder":
+        """From the content of a ``tokenizers`` file."""
+        return cls(Tokenizer.from_str(definition))
 
     def pre_tokens(self, texts: Texts) -> Spans:
         """Cut the texts, without gaps, into parts that can be encoded on their own."""
@@ -115,41 +123,43 @@ class Encoder:
         borders = np.flatnonzero(is_border)
         return Spans(texts, borders[:-1], borders[1:])
 
-    def ids_of(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
-        """The 32-bit ids of each pre-token. Entries unused for a whole generation are dropped."""
-        if len(self._recent) >= _CACHE_GENERATION:
-            self._recent, self._older = {}, self._recent
-        ids = list(map(self._recent.get, pre_tokens))
-        missed = [place for place, known in enumerate(ids) if known is None]
-        for place in missed:
-            ids[place] = self._older.pop(pre_tokens[place], None)
-        unknown = [place for place in missed if ids[place] is None]
-        for first in range(0, len(unknown), _ENCODED_AT_ONCE):
-            places = unknown[first : first + _ENCODED_AT_ONCE]
-            parts = [pre_tokens[place].decode(errors="replace") for place in places]
-            encodings = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = array("I", encoding.ids).tobytes()
-        for place in missed:
-            if len(pre_tokens[place]) <= LONGEST_CACHED:
-                self._recent[pre_tokens[place]] = ids[place]
-        return ids
+    def lengths(self, pre_tokens: Spans) -> np.ndarray:
+        """The number of tokens in each pre-token."""
+        return self._cached(pre_tokens)[1]
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        spans = self.pre_tokens(texts)
-        coded = as_column(spans).dictionary_encode()
-        distinct = self.ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Texts.of(pa.array(distinct, pa.large_binary()).take(coded.indices))
-        return np.frombuffer(ids.data, np.uint32), ids.bounds[spans.bounds] // 4
+        pre_tokens = self.pre_tokens(texts)
+        starts, lengths = self._cached(pre_tokens)
+        bounds = bounds_of(lengths)
+        places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+        return np.frombuffer(self._ids, np.uint32)[places], bounds[pre_tokens.bounds]
 
     def agrees_with_library(self, text: str) -> bool:
         """Whether the parts of a text give the same ids as the whole."""
         ids, _ = self.encode(Texts.of(pa.array([text])))
         return ids.tolist() == self.tokenizer.encode(text, add_special_tokens=False).ids
 
-
-def as_column(pre_tokens: Spans) -> pa.Array:
-    """Pre-tokens as an Arrow column that shares the bytes of their texts."""
-    data = pre_tokens.texts.data
-    return binary_column(data, np.append(pre_tokens.starts, len(data)))
+    def _cached(self, pre_tokens: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the cache each pre-token's ids start, and how many they are."""
+        hashes = pre_tokens.hashes()
+        entries = self._entries.lookup(hashes)
+        missed = np.flatnonzero(entries == ABSENT)
+        new, firsts, kinds = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        if len(new) > self._entries.room or len(self._ids) > _CACHED_IDS:
+            self._empty_cache(max(_CACHED_PRE_TOKENS, len(np.unique(hashes))))
+            return self._cached(pre_tokens)
+
+        numbers = np.arange(len(new)) + len(self._bounds) - 1
+        entries[missed], unknown = numbers[kinds], pre_tokens[missed[firsts]]
+        for some in batched(unknown.texts.slices(unknown.starts, unknown.ends), _ENCODED_AT_ONCE):
+            parts = [part.decode(errors="replace") for part in some]
+            for encoding in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
+                self._ids.fromlist(encoding.ids)
+                self._bounds.append(len(self._ids))
+        self._entries.insert(new, numbers)
+        starts, ends = np.frombuffer(self._bounds, np.int64)[np.stack([entries, entries + 1])]
+        return starts, ends - starts
+
+    def _empty_cache(self, pre_tokens: int) -> None:
+        self._entries, self._ids, self._bounds = HashTable(pre_tokens), array("I"), array("q", [0])
