@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_column, bounds_of, enumerate_lists, list_column
 from tillhouse.llm.batches import Batches, Columns, map_batches, map_partitions, whole_groups
@@ -78,8 +79,9 @@ def write_token_shards(
 
     with_ids = f"{PIECE_SCHEMA}, ids binary"
     pieces = map_batches(texts, cut_pieces, with_ids, definition, *layout.values())
-    # The order is as good as random, but the same when a task is repeated.
-    shards = pieces.hint("rebalance").sortWithinPartitions("ids_crc32", "doc_id", "piece")
+    # As good as random, even for repeated rows, but the same when a task is repeated.
+    dealt = pieces.repartition("ids_crc32", "doc_id", F.spark_partition_id())
+    shards = dealt.sortWithinPartitions("ids_crc32", "doc_id", "piece")
     packed = map_partitions(shards, _pack, _SEQUENCE_SCHEMA, *layout.values(), pool_tokens)
     observed, totals = observe(packed, sequences="count(*)", tokens="coalesce(sum(n_tokens), 0)")
     writer = observed.write.option("parquet.block.size", _ROW_GROUP_BYTES)
