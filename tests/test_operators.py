@@ -142,6 +142,25 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert_same_rows(tuples(found), expected)
 
 
+@pytest.mark.parametrize(
+    ("edges", "expected"),
+    [
+        ([(3, 1), (3, 2)], [(2, 1), (3, 1)]),
+        ([(3, 2), (2, 1)], [(2, 1), (3, 1)]),
+        ([(1, 1), (2, None)], []),
+    ],
+)
+def test_components_of_the_smallest_graphs(spark, edges, expected):
+    found = connected_components(spark.createDataFrame(edges, "left int, right int"))
+    assert_same_rows(tuples(found), expected)
+
+
+def test_links_that_already_form_stars_need_no_pass(spark, monkeypatch):
+    monkeypatch.delattr("tillhouse.operators.components._large_star")
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 1), (5, 4)], "left int, right int")
+    assert_same_rows(tuples(connected_components(edges)), [(2, 1), (3, 1), (5, 4)])
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("1000", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, limit, is_broadcast):
     settings({"spark.tillhouse.broadcastLimitBytes": limit})

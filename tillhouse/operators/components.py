@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
 from tillhouse.storage import files
-from tillhouse.storage.scratch import checkpoint, observe, shared_folder, write_and_read
+from tillhouse.storage.scratch import checkpoint, shared_folder, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,20 +20,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves, and nodes linked only to themselves, get no row.
     """
     ends = ", ".join(edges.columns)
-    links = edges.select(*named(high=f"greatest({ends})", low=f"least({ends})", moved="true"))
+    pairs = edges.select(*named(high=f"greatest({ends})", low=f"least({ends})"))
     spark = edges.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        # Tables cut the lineage: a checkpoint's size estimate would grow with every join.
         paths = (files.join(folder, str(number)) for number in count())
-        links, moved = _stage(links.where("high <> low").distinct(), next(paths))
-        while moved:
-            links, moved = _stage(_small_star(_large_star(links)), next(paths))
+        links = write_and_read(pairs.where("high <> low").distinct(), next(paths))
+        while not _are_stars(links):
+            links = write_and_read(_small_star(_large_star(links)), next(paths))
         return checkpoint(links.selectExpr("high AS node", "low AS component"))
 
 
-def _stage(links: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Cut the lineage with a table: a checkpoint's size estimate would grow with every join."""
-    observed, observation = observe(links, moved="count_if(moved)")
-    return write_and_read(observed.drop("moved"), path), observation.get["moved"]
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link, so that no pass is needed."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(*named(is_unsettled="bool_or(is_high) AND count(*) > 1"))
+    return nodes.where("is_unsettled").isEmpty()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -44,12 +46,10 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach every link from its low end to the least neighbour of that end."""
     joined = links.join(_least_neighbours(links).toDF("low", "parent"), "low", "left")
-    return joined.select("high", *named(low="coalesce(parent, low)", moved="parent IS NOT NULL"))
+    return joined.select("high", *named(low="coalesce(parent, low)"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and all its smaller neighbours, to the least of these neighbours."""
-    attached = links.join(_least_neighbours(links), "high").select(
-        *named(high="if(low = parent, high, low)", low="parent", moved="moved OR low <> parent")
-    )
-    return attached.groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
+    joined = links.join(_least_neighbours(links), "high")
+    return joined.select(*named(high="if(low = parent, high, low)", low="parent")).distinct()
