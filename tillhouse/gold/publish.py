@@ -22,7 +22,7 @@ from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import flag_lines, read_accepted_lines
 from tillhouse.silver.options import accepted_options, check_parents, read_clean_options
 from tillhouse.sources.control import FAILED, SUCCEEDED, Document, StageRecord, read_finished
-from tillhouse.sources.lake import GOLD, SILVER, Lake, Run, open_run
+from tillhouse.sources.lake import CODECS, GOLD, SILVER, Lake, Run, open_run
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, ddl
 from tillhouse.storage import files
 from tillhouse.storage.scratch import write_and_read
@@ -56,11 +56,15 @@ def publish_gold(
         input_counts = for_each(spark, silver, lambda table: silver[table].count())
         require(all(map(input_counts.get, needed)), f"a Silver input has no rows: {input_counts}")
 
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            path = files.join(staging, name)
+            return write_and_read(rows.withColumns(stamps), path, codec=CODECS[GOLD])
+
         build = build_gold(
             price_lines(silver["order_items"], option_totals(silver["order_item_options"])),
             silver["date_dim"],
             settings,
-            lambda name, rows: write_and_read(rows.withColumns(stamps), files.join(staging, name)),
+            store,
         )
         figures = recount(build.tables, option_rows="sum(option_row_count)").first()
         checks = _reconcile(input_counts, figures)

@@ -12,9 +12,10 @@ from tillhouse.operators.frames import derive, stack
 from tillhouse.operators.guards import require
 from tillhouse.operators.rules import ACCEPTED, QUARANTINED, STATUS
 from tillhouse.sources.control import Document, StageRecord
-from tillhouse.sources.lake import QUARANTINE, SILVER, Lake, Run
+from tillhouse.sources.lake import CODECS, QUARANTINE, SILVER, Lake, Run
 from tillhouse.storage import files
 from tillhouse.storage.scratch import write_and_read
+from tillhouse.storage.tuning import stage_settings
 
 # The two outputs of a Silver stage, and the layer of the lake that holds each.
 AREAS = {"accepted": SILVER, "quarantine": QUARANTINE}
@@ -34,7 +35,9 @@ def write_draft(validated: DataFrame, run: Run, staging: str, *snapshot: str) ->
     stamped = validated.withColumns({name: F.lit(value) for name, value in stamps.items()})
     routed = derive(stamped, accepted=f"int({STATUS} = '{ACCEPTED}')")
     folder = files.join(staging, "validated")
-    return Draft(folder, write_and_read(routed, folder, *snapshot, "accepted").drop("accepted"))
+    with stage_settings(validated.sparkSession):
+        written = write_and_read(routed, folder, *snapshot, "accepted", codec=CODECS[SILVER])
+    return Draft(folder, written.drop("accepted"))
 
 
 def publish_draft(
