@@ -7,8 +7,11 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import plan_of, tuples
+from tests.compare import assert_same_rows, plan_of, recompute, tuples
 from tests.rows import day, line, option, write_source
+from tillhouse.cross_checks import cross_check
+from tillhouse.gold import publish
+from tillhouse.operators import gathering
 from tillhouse.plans.daily import daily_workflow_run
 from tillhouse.sources.control import StageRecord
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Run
@@ -71,3 +74,22 @@ def test_stored_rows_are_counted_without_being_sorted(spark, lake):
     described = lake.describe([(BRONZE, "numbers", TODAY)])
     assert "Sort" not in plan_of(described).rpartition("Exchange")[2]
     assert [row[-2:] for row in tuples(described)] == [(5, "1")]
+
+
+@pytest.mark.parametrize(("rows_per_bucket", "is_crowded"), [(40, False), (9, True)])
+def test_orders_are_rolled_up_where_they_lie_unless_one_is_crowded(
+    spark, lake, orders_dir, monkeypatch, rows_per_bucket, is_crowded
+):
+    plans, write = {}, publish.write_and_read
+
+    def noting(rows, path, **layout):
+        plans[Path(path).name] = plan_of(rows)
+        return write(rows, path, **layout)
+
+    monkeypatch.setattr(publish, "write_and_read", noting)
+    monkeypatch.setattr(gathering, "ROWS_PER_BUCKET", rows_per_bucket)
+    daily_workflow_run(spark, orders_dir, lake.root, TODAY)
+    assert ("hashpartitioning(lineitem_id" in plans["fact_order_line"]) == is_crowded
+    assert ("hashpartitioning(order_id" in plans["fact_order"]) == is_crowded
+    columns, expected = recompute(orders_dir, cross_check("gold_fact_order"))
+    assert_same_rows(tuples(lake.read(GOLD, "fact_order", TODAY).select(*dict(columns))), expected)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.functions.numbers import PRICE, subtotal
 from tillhouse.operators.frames import derive
+from tillhouse.operators.gathering import even_buckets, gathered
 from tillhouse.silver.lines import ORDER_DATE, read_accepted_lines
 from tillhouse.silver.options import LINE_KEY, OCCURRENCE, read_clean_options, valid_options
+from tillhouse.storage.buckets import Buckets
 
 
 def per_line(options: DataFrame, /, **totals: str) -> DataFrame:
@@ -57,6 +59,20 @@ def price_lines(lines: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def price_by_order(
+    lines: DataFrame, options: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Buckets | None]:
+    """Lines priced with a summary of their options, and the buckets of whole orders they fill.
+
+    Under ``stage_settings``, one shuffle of each table serves the totals, the join and the roll-up
+    to orders. With a crowded order there are no buckets, and its lines are spread by their ids.
+    """
+    buckets = even_buckets(["order_id"], lines, options)
+    # Judged by their compressed files, totals that fill a task's memory would be broadcast.
+    totals = summarize(gathered(options, buckets)).hint("merge")
+    return price_lines(gathered(lines, buckets), totals), buckets
+
+
 def read_priced_lines(
     spark: SparkSession,
     source_dir: str,

@@ -10,7 +10,7 @@ from tillhouse.functions import named
 from tillhouse.functions.numbers import MONEY, money_total
 from tillhouse.gold.customers import ProfileSettings
 from tillhouse.gold.facts import HAS_HEADER_CONFLICT, HEADER_CONFLICTS, roll_up_orders
-from tillhouse.gold.pricing import option_totals, price_lines
+from tillhouse.gold.pricing import option_totals, price_by_order
 from tillhouse.gold.reconciliation import recount, revenue_rows
 from tillhouse.gold.tables import GOLD_TABLES, build_gold, read_snapshot
 from tillhouse.operators.concurrency import for_each, together
@@ -25,6 +25,7 @@ from tillhouse.sources.control import FAILED, SUCCEEDED, Document, StageRecord,
 from tillhouse.sources.lake import CODECS, GOLD, SILVER, Lake, Run, open_run
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, ddl
 from tillhouse.storage import files
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import write_and_read
 
 _REQUIRED_COLUMNS = {
@@ -56,16 +57,14 @@ def publish_gold(
         input_counts = for_each(spark, silver, lambda table: silver[table].count())
         require(all(map(input_counts.get, needed)), f"a Silver input has no rows: {input_counts}")
 
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            path = files.join(staging, name)
-            return write_and_read(rows.withColumns(stamps), path, codec=CODECS[GOLD])
+        def store(name: str, rows: DataFrame, layout: Buckets | None) -> DataFrame:
+            stamped, path = rows.withColumns(stamps), files.join(staging, name)
+            return write_and_read(stamped, path, codec=CODECS[GOLD], buckets=layout)
 
-        build = build_gold(
-            price_lines(silver["order_items"], option_totals(silver["order_item_options"])),
-            silver["date_dim"],
-            settings,
-            store,
+        lines, buckets = price_by_order(
+            silver["order_items"], silver["order_item_options"], option_totals
         )
+        build = build_gold(lines, silver["date_dim"], settings, store, buckets=buckets)
         figures = recount(build.tables, option_rows="sum(option_row_count)").first()
         checks = _reconcile(input_counts, figures)
         require_all(checks, "Gold reconciliation")

@@ -21,6 +21,7 @@ from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.sources.control import latest_date, read_finished
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import observe
 
 # The Gold tables, each with the column that holds its revenue.
@@ -47,19 +48,21 @@ def build_gold(
     priced_lines: DataFrame,
     dates: DataFrame,
     settings: ProfileSettings,
-    store: Callable[[str, DataFrame], DataFrame],
+    store: Callable[[str, DataFrame, Buckets | None], DataFrame],
     strict: bool = True,
+    buckets: Buckets | None = None,
 ) -> GoldBuild:
     """Build each table from the stored one before it, so nothing is cached or computed twice.
 
     ``store`` writes a table and returns its written rows. A ``strict`` build stops at the orders
-    if the lines of any disagree on their header.
+    if the lines of any disagree on their header. Lines that lie in ``buckets`` of whole orders
+    are stored in them, and rolled up without a shuffle.
     """
     spark = priced_lines.sparkSession
     tables = {}
 
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        tables[name] = store(name, rows)
+    def keep(name: str, rows: DataFrame, layout: Buckets | None = None) -> DataFrame:
+        tables[name] = store(name, rows, layout)
         return tables[name]
 
     def orders_and_customers() -> date | None:
@@ -79,7 +82,7 @@ def build_gold(
         )
         return latest
 
-    lines = keep("fact_order_line", line_fact(priced_lines, dates))
+    lines = keep("fact_order_line", line_fact(priced_lines, dates), buckets)
     analysis_date, _ = together(
         spark, orders_and_customers, lambda: keep("daily_sales", daily_sales(lines, dates))
     )
@@ -92,7 +95,7 @@ def store_unchecked(lake: Lake, load_date: str, priced_lines: DataFrame, dates:
         priced_lines,
         dates,
         ProfileSettings(),
-        lambda name, rows: lake.replace(GOLD, name, load_date, rows),
+        lambda name, rows, layout: lake.replace(GOLD, name, load_date, rows, layout),
         strict=False,
     )
 

@@ -20,6 +20,7 @@ from tillhouse.operators.frames import derive, literal_rows, no_rows, stack
 from tillhouse.operators.guards import require
 from tillhouse.sources.schemas import ddl
 from tillhouse.storage import files
+from tillhouse.storage.buckets import Buckets, write_buckets
 from tillhouse.storage.scratch import output_folder
 
 BRONZE = "bronze"
@@ -107,9 +108,18 @@ class Lake:
         paths = [self.snapshot_path(layer, table, day) for day in load_dates]
         return reader.option("basePath", self.table_path(layer, table)).parquet(*paths)
 
-    def replace(self, layer: str, table: str, load_date: str, rows: DataFrame) -> DataFrame:
+    def replace(
+        self,
+        layer: str,
+        table: str,
+        load_date: str,
+        rows: DataFrame,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Overwrite one snapshot and return it. No rows clear it, but keep its schema readable."""
         path = self.snapshot_path(layer, table, load_date)
+        if buckets:
+            return write_buckets(rows, path, buckets, CODECS[layer], "overwrite")
         rows.write.mode("overwrite").parquet(path, compression=CODECS[layer])
         return self.read(layer, table, load_date, rows.schema)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.storage import files
+from tillhouse.storage.buckets import Buckets, write_buckets
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +48,18 @@ def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, d
 
 
 def write_and_read(
-    rows: DataFrame, path: str, *partition_by: str, codec: str = "snappy"
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    codec: str = "snappy",
+    buckets: Buckets | None = None,
 ) -> DataFrame:
-    """Write the rows to a new Parquet folder and return them as they are stored there."""
+    """Write the rows to a new Parquet folder and return them as they are stored there.
+
+    The folder is either partitioned, or keeps the ``buckets`` in which the rows lie.
+    """
+    if buckets and not partition_by:
+        return write_buckets(rows, path, buckets, codec)
     rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -14,6 +14,8 @@ _SETTINGS = {
     # Spark sizes tasks by compressed bytes, and order rows take many times as much in memory.
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Rows that were gathered by order are joined on order and line where they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 _lock = threading.Lock()
