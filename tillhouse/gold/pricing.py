@@ -81,3 +81,9 @@ def read_priced_lines(
     """The accepted lines of a source folder, priced with a summary of the cleaned options."""
     totals = summarize(read_clean_options(spark, source_dir))
     return price_lines(read_accepted_lines(spark, source_dir), totals)
+
+
+def read_priced_by_order(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Buckets | None]:
+    """The accepted lines of a source folder, as :func:`price_by_order` gives them."""
+    lines = read_accepted_lines(spark, source_dir)
+    return price_by_order(lines, read_clean_options(spark, source_dir), option_totals)

@@ -23,6 +23,7 @@ from tillhouse.sources.control import latest_date, read_finished
 from tillhouse.sources.lake import GOLD, TRIAL_LOAD_DATE, Lake
 from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import observe
+from tillhouse.storage.tuning import stage_settings
 
 # The Gold tables, each with the column that holds its revenue.
 GOLD_TABLES = {
@@ -89,15 +90,23 @@ def build_gold(
     return GoldBuild({name: tables[name] for name in GOLD_TABLES}, analysis_date)
 
 
-def store_unchecked(lake: Lake, load_date: str, priced_lines: DataFrame, dates: DataFrame) -> None:
+def store_unchecked(
+    lake: Lake,
+    load_date: str,
+    priced_lines: DataFrame,
+    dates: DataFrame,
+    buckets: Buckets | None = None,
+) -> None:
     """Write a Gold snapshot without the publishing checks, to analyse data that may fail them."""
-    build_gold(
-        priced_lines,
-        dates,
-        ProfileSettings(),
-        lambda name, rows, layout: lake.replace(GOLD, name, load_date, rows, layout),
-        strict=False,
-    )
+    with stage_settings(lake.spark):
+        build_gold(
+            priced_lines,
+            dates,
+            ProfileSettings(),
+            lambda name, rows, layout: lake.replace(GOLD, name, load_date, rows, layout),
+            strict=False,
+            buckets=buckets,
+        )
 
 
 def trial_gold_lake(spark: SparkSession, source_dir: str) -> Lake:
