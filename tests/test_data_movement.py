@@ -13,6 +13,7 @@ from tillhouse.cross_checks import cross_check
 from tillhouse.gold import publish
 from tillhouse.operators import gathering
 from tillhouse.plans.daily import daily_workflow_run
+from tillhouse.silver.lines import accepted_lines, read_accepted_lines, read_clean_lines
 from tillhouse.sources.control import StageRecord
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Run
 from tillhouse.storage import files
@@ -93,3 +94,13 @@ def test_orders_are_rolled_up_where_they_lie_unless_one_is_crowded(
     assert ("hashpartitioning(order_id" in plans["fact_order"]) == is_crowded
     columns, expected = recompute(orders_dir, cross_check("gold_fact_order"))
     assert_same_rows(tuples(lake.read(GOLD, "fact_order", TODAY).select(*dict(columns))), expected)
+
+
+@pytest.mark.parametrize(("limit", "is_shuffled"), [("33554432", False), ("1", True)])
+def test_lines_are_accepted_where_they_lie_if_few_ids_repeat(
+    spark, settings, awkward_dir, limit, is_shuffled
+):
+    settings({"spark.tillhouse.broadcastLimitBytes": limit})
+    lines = read_accepted_lines(spark, awkward_dir, in_place=True)
+    assert ("hashpartitioning" in plan_of(lines)) == is_shuffled
+    assert_same_rows(tuples(lines), tuples(accepted_lines(read_clean_lines(spark, awkward_dir))))

@@ -85,5 +85,5 @@ def read_priced_lines(
 
 def read_priced_by_order(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Buckets | None]:
     """The accepted lines of a source folder, as :func:`price_by_order` gives them."""
-    lines = read_accepted_lines(spark, source_dir)
+    lines = read_accepted_lines(spark, source_dir, in_place=True)
     return price_by_order(lines, read_clean_options(spark, source_dir), option_totals)

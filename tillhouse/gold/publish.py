@@ -27,6 +27,7 @@ from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, ddl
 from tillhouse.storage import files
 from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import write_and_read
+from tillhouse.storage.tuning import stage_settings
 
 _REQUIRED_COLUMNS = {
     "date_dim": ("date_key", "is_holiday", "holiday_name"),
@@ -100,7 +101,8 @@ def gold_business_metrics(
     """Try the Gold stage on a source folder's accepted rows and report on the five tables."""
     settings = ProfileSettings(rfm_lookback_days, spend_period_days, churn_threshold_days)
     lake, run = open_run(spark)
-    lines = _store_accepted_rows(lake, run.load_date, source_dir)
+    with stage_settings(spark):
+        lines = _store_accepted_rows(lake, run.load_date, source_dir)
     names = literal_rows(spark, [{"table_name": name} for name in GOLD_TABLES], "table_name string")
 
     if passes(lambda: publish_gold(lake, run, settings)):
@@ -141,7 +143,7 @@ def _store_accepted_rows(lake: Lake, load_date: str, source_dir: str) -> DataFra
     """Write only the part of Silver that Gold reads, and return the lines."""
     spark = lake.spark
     dates = read_accepted_dates(spark, source_dir)
-    flagged = flag_lines(read_accepted_lines(spark, source_dir), dates)
+    flagged = flag_lines(read_accepted_lines(spark, source_dir, in_place=True), dates)
     lines, _ = together(
         spark,
         lambda: lake.replace(SILVER, "order_items", load_date, flagged),

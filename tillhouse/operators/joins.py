@@ -56,7 +56,7 @@ def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 
 def measured_lookup(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`lookup_table`, with some aggregates of the rows from the same pass."""
+    """Like :func:`lookup_table`, with whether it ``is_small`` and aggregates from the same pass."""
     texts = (name for name, kind in rows.dtypes if kind == "string")
     lists = (name for name, kind in rows.dtypes if kind.startswith("array"))
     widths = [str(_BYTES_PER_CELL * len(rows.columns))]
@@ -64,7 +64,7 @@ def measured_lookup(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[
     widths += [f"coalesce(array_size({name}), 0) * {_BYTES_PER_CELL}" for name in lists]
     table, seen = checkpoint_with_totals(rows, bytes=total(" + ".join(widths)), **totals)
     is_small = seen["bytes"] <= _broadcast_limit(rows.sparkSession)
-    return F.broadcast(table) if is_small else table.hint("merge"), seen
+    return F.broadcast(table) if is_small else table.hint("merge"), {**seen, "is_small": is_small}
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

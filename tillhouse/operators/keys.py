@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.operators.joins import lookup_table, with_membership
+from tillhouse.operators.joins import lookup_table, measured_lookup, with_membership
 
 
 def is_complete(key: Sequence[str]) -> str:
@@ -19,12 +19,19 @@ def is_complete(key: Sequence[str]) -> str:
 
 def with_repeat_mark(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a boolean: whether the row's key is complete and also on another row."""
-    counts = rows.where(is_complete(key)).groupBy(*key).count()
-    return with_membership(rows, lookup_table(counts.where("count > 1").drop("count")), name)
+    return with_membership(rows, lookup_table(_repeated_keys(rows, key)), name)
 
 
-def sole_rows(rows: DataFrame, key: Sequence[str], valid: str) -> DataFrame:
-    """The valid rows whose key is complete and on no other row, valid or not."""
+def sole_rows(rows: DataFrame, key: Sequence[str], valid: str, in_place: bool = False) -> DataFrame:
+    """The valid rows whose key is complete and on no other row, valid or not.
+
+    They come partitioned by the key. Callers with no use for that ask for them ``in_place``: then
+    only the keys are shuffled, at once, unless the repeated ones are too many to broadcast.
+    """
+    if in_place:
+        repeated, seen = measured_lookup(_repeated_keys(rows, key))
+        if seen["is_small"]:
+            return rows.where(is_complete(key)).where(valid).join(repeated, list(key), "left_anti")
     return one_row_per_key(rows, key, valid, "_is_sole").where("_is_sole").drop("_is_sole")
 
 
@@ -46,3 +53,7 @@ def key_census(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> D
     return sightings.groupBy(*key).agg(
         *named(child_rows="count_if(NOT _is_parent)", has_parent="bool_or(_is_parent)")
     )
+
+
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.where(is_complete(key)).groupBy(*key).count().where("count > 1").drop("count")

@@ -65,9 +65,9 @@ def flag_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
     return flag(dated, LINE_FLAGS)
 
 
-def accepted_lines(lines: DataFrame, *snapshot: str) -> DataFrame:
+def accepted_lines(lines: DataFrame, *snapshot: str, in_place: bool = False) -> DataFrame:
     """The cleaned lines that :func:`validate_lines` accepts, without the codes and at less cost."""
-    return sole_rows(lines, ["lineitem_id", *snapshot], breaks_none(SINGLE_LINE_REASONS))
+    return sole_rows(lines, ["lineitem_id", *snapshot], breaks_none(SINGLE_LINE_REASONS), in_place)
 
 
 def read_clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,6 +75,6 @@ def read_clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_lines(read_table(spark, source_dir, "order_items"))
 
 
-def read_accepted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The accepted order lines of a source folder."""
-    return accepted_lines(read_clean_lines(spark, source_dir))
+def read_accepted_lines(spark: SparkSession, source_dir: str, in_place: bool = False) -> DataFrame:
+    """The accepted order lines of a source folder; ``in_place`` for jobs that store them whole."""
+    return accepted_lines(read_clean_lines(spark, source_dir), in_place=in_place)
