@@ -1,6 +1,7 @@
 """How often the stages sort, shuffle and write whole tables."""
 
 import os
+import re
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -11,11 +12,12 @@ from tests.compare import assert_same_rows, plan_of, recompute, tuples
 from tests.rows import day, line, option, write_source
 from tillhouse.cross_checks import cross_check
 from tillhouse.gold import publish
+from tillhouse.gold.tables import GOLD_TABLES, read_snapshot, trial_gold_lake
 from tillhouse.operators import gathering
 from tillhouse.plans.daily import daily_workflow_run
 from tillhouse.silver.lines import accepted_lines, read_accepted_lines, read_clean_lines
 from tillhouse.sources.control import StageRecord
-from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Run
+from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Lake, Run
 from tillhouse.storage import files
 
 TODAY = "2025-03-01"
@@ -35,6 +37,21 @@ def orders_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def stored_shuffles(monkeypatch):
+    """The keys by which each table that a lake stores was shuffled, besides the calendar's."""
+    shuffles, replace = {}, Lake.replace
+
+    def noting(lake, layer, table, load_date, rows, *layout):
+        plan = re.sub(r"#\d+L?", "", plan_of(rows))
+        shuffles[table] = re.findall(r"Exchange hashpartitioning\((?!date_key)(.*?), \d+\)", plan)
+        return replace(lake, layer, table, load_date, rows, *layout)
+
+    monkeypatch.setattr(Lake, "replace", noting)
+    monkeypatch.setattr(gathering, "FEWEST_ROWS_PER_BUCKET", 1)
+    return shuffles
+
+
 def paths_of(frame) -> list[Path]:
     return [Path(unquote(urlparse(uri).path)) for uri in frame.inputFiles()]
 
@@ -104,3 +121,18 @@ def test_lines_are_accepted_where_they_lie_if_few_ids_repeat(
     lines = read_accepted_lines(spark, awkward_dir, in_place=True)
     assert ("hashpartitioning" in plan_of(lines)) == is_shuffled
     assert_same_rows(tuples(lines), tuples(accepted_lines(read_clean_lines(spark, awkward_dir))))
+
+
+def test_a_trial_snapshot_shuffles_lines_and_options_once(spark, orders_dir, stored_shuffles):
+    trial_gold_lake(spark, orders_dir)
+    assert stored_shuffles["fact_order_line"] == ["order_id", "order_id"]
+    assert stored_shuffles["fact_order"] == []
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 40])
+def test_gold_has_the_same_rows_in_any_layout(spark, awkward_dir, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(gathering, "ROWS_PER_BUCKET", rows_per_bucket)
+    gold = read_snapshot(trial_gold_lake(spark, awkward_dir))
+    for table in GOLD_TABLES:
+        columns, expected = recompute(awkward_dir, cross_check(f"gold_{table}"))
+        assert_same_rows(tuples(gold[table].select(*dict(columns))), expected)

@@ -15,7 +15,7 @@ from tillhouse.gold.facts import (
     order_fact,
     order_totals,
 )
-from tillhouse.gold.pricing import option_totals, read_priced_lines
+from tillhouse.gold.pricing import read_priced_by_order
 from tillhouse.operators.concurrency import for_each, together
 from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates
@@ -112,8 +112,10 @@ def store_unchecked(
 def trial_gold_lake(spark: SparkSession, source_dir: str) -> Lake:
     """A new lake with one unchecked Gold snapshot, built straight from a source folder."""
     lake = Lake(spark)
-    lines = read_priced_lines(spark, source_dir, option_totals)
-    store_unchecked(lake, TRIAL_LOAD_DATE, lines, read_accepted_dates(spark, source_dir))
+    dates = read_accepted_dates(spark, source_dir)
+    with stage_settings(spark):
+        lines, buckets = read_priced_by_order(spark, source_dir)
+        store_unchecked(lake, TRIAL_LOAD_DATE, lines, dates, buckets)
     return lake
 
 
