@@ -136,3 +136,9 @@ def test_gold_has_the_same_rows_in_any_layout(spark, awkward_dir, monkeypatch, r
     for table in GOLD_TABLES:
         columns, expected = recompute(awkward_dir, cross_check(f"gold_{table}"))
         assert_same_rows(tuples(gold[table].select(*dict(columns))), expected)
+
+
+def test_each_daily_table_takes_one_shuffle(spark, orders_dir, stored_shuffles):
+    trial_gold_lake(spark, orders_dir)
+    assert stored_shuffles["customer_daily_clv"] == ["user_id"]
+    assert stored_shuffles["daily_sales"] == ["restaurant_id, order_date"]

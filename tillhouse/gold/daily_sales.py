@@ -7,6 +7,8 @@ from tillhouse.functions.numbers import money, subtotal
 from tillhouse.gold.facts import CALENDAR_COLUMNS, with_calendar
 from tillhouse.gold.pricing import option_totals, read_priced_lines
 from tillhouse.operators.distinct import Distinct, aggregate_small_groups
+from tillhouse.operators.frames import derive
+from tillhouse.operators.gathering import even_buckets, gathered
 from tillhouse.registry import job
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.silver.lines import ORDER_DATE, read_clean_lines
@@ -27,16 +29,26 @@ _MEASURES = {
 
 
 def daily_sales(
-    priced_lines: DataFrame, dates: DataFrame, all_lines: DataFrame | None = None
+    priced_lines: DataFrame,
+    dates: DataFrame,
+    all_lines: DataFrame | None = None,
+    by_order: bool = False,
 ) -> DataFrame:
     """The table ``daily_sales``.
 
     An order with several categories counts in each, so ``order_count`` and
     ``identified_customer_count`` must not be added up across rows. Crowded days are looked for
     first: in ``all_lines``, if the priced ones are a part of these that is costly to compute twice.
+    Lines that lie in buckets ``by_order`` count their orders there, so no order id is shuffled.
     """
     census = (all_lines or priced_lines).select("restaurant_id", *named(order_date=ORDER_DATE))
-    sales = aggregate_small_groups(priced_lines, _GRAIN, census, **_MEASURES)
+    lines, measures = priced_lines, _MEASURES
+    if by_order:
+        place = f"row_number() OVER (PARTITION BY order_id, {', '.join(_GRAIN)} ORDER BY order_id)"
+        marked = derive(lines, _is_first=f"{place} = 1")
+        lines = gathered(marked, even_buckets(census.columns, census))
+        measures = _MEASURES | {"order_count": "count_if(_is_first)"}
+    sales = aggregate_small_groups(lines, _GRAIN, census, **measures)
     return with_calendar(sales, dates).selectExpr(*_GRAIN, *CALENDAR_COLUMNS, *_MEASURES)
 
 

@@ -6,7 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.gold.customers import ProfileSettings, customer_days, customer_profile, daily_value
+from tillhouse.gold.customers import (
+    IS_CUSTOMER,
+    ProfileSettings,
+    customer_days,
+    customer_profile,
+    daily_value,
+)
 from tillhouse.gold.daily_sales import daily_sales
 from tillhouse.gold.facts import (
     HAS_HEADER_CONFLICT,
@@ -17,6 +23,7 @@ from tillhouse.gold.facts import (
 )
 from tillhouse.gold.pricing import read_priced_by_order
 from tillhouse.operators.concurrency import for_each, together
+from tillhouse.operators.gathering import even_buckets, gathered
 from tillhouse.operators.guards import require
 from tillhouse.silver.dates import read_accepted_dates
 from tillhouse.sources.control import latest_date, read_finished
@@ -66,6 +73,10 @@ def build_gold(
         tables[name] = store(name, rows, layout)
         return tables[name]
 
+    def purchase_days(orders: DataFrame) -> DataFrame:
+        purchases = orders.where(IS_CUSTOMER)
+        return customer_days(gathered(purchases, even_buckets(["user_id"], purchases)))
+
     def orders_and_customers() -> date | None:
         facts, observation = observe(
             order_fact(order_totals(lines, **HEADER_CONFLICTS), dates, *HEADER_CONFLICTS),
@@ -78,14 +89,16 @@ def build_gold(
             require(not conflicts, f"the lines of {conflicts} orders disagree on their header")
         together(
             spark,
-            lambda: keep("customer_daily_clv", daily_value(customer_days(orders), latest)),
+            lambda: keep("customer_daily_clv", daily_value(purchase_days(orders), latest)),
             lambda: keep("customer_profile", customer_profile(orders, latest, settings)),
         )
         return latest
 
     lines = keep("fact_order_line", line_fact(priced_lines, dates), buckets)
     analysis_date, _ = together(
-        spark, orders_and_customers, lambda: keep("daily_sales", daily_sales(lines, dates))
+        spark,
+        orders_and_customers,
+        lambda: keep("daily_sales", daily_sales(lines, dates, by_order=bool(buckets))),
     )
     return GoldBuild({name: tables[name] for name in GOLD_TABLES}, analysis_date)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
+from tillhouse.operators.gathering import slot_sizes
 from tillhouse.operators.joins import measured_lookup
 
 # The values of this many rows fit in a task's memory as sets.
@@ -33,9 +34,12 @@ def aggregate_small_groups(
         }
         return part.groupBy(*group).agg(*named(**formulas))
 
+    in_sets = "bigint(size(collect_set({})))"
+    most, _ = slot_sizes(census)
+    if most <= ROWS_PER_SET:
+        return aggregate(rows, in_sets)
     sizes = census.groupBy(*census.columns).count()
     crowded, seen = measured_lookup(sizes.where(f"count > {ROWS_PER_SET}"), groups="count(*)")
-    in_sets = "bigint(size(collect_set({})))"
     if not seen["groups"]:
         return aggregate(rows, in_sets)
     small, large = (rows.join(crowded, census.columns, how) for how in ("left_anti", "left_semi"))
