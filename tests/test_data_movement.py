@@ -10,12 +10,14 @@ import pytest
 
 from tests.compare import assert_same_rows, plan_of, recompute, tuples
 from tests.rows import day, line, option, write_source
+from tillhouse.bronze.ingest import Origin, with_lineage
 from tillhouse.cross_checks import cross_check
 from tillhouse.gold import publish
 from tillhouse.gold.tables import GOLD_TABLES, read_snapshot, trial_gold_lake
 from tillhouse.operators import gathering
 from tillhouse.plans.daily import daily_workflow_run
 from tillhouse.silver.lines import accepted_lines, read_accepted_lines, read_clean_lines
+from tillhouse.silver.options import check_parents, read_clean_options, validate_options
 from tillhouse.sources.control import StageRecord
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Lake, Run
 from tillhouse.storage import files
@@ -142,3 +144,13 @@ def test_each_daily_table_takes_one_shuffle(spark, orders_dir, stored_shuffles):
     trial_gold_lake(spark, orders_dir)
     assert stored_shuffles["customer_daily_clv"] == ["user_id"]
     assert stored_shuffles["daily_sales"] == ["restaurant_id, order_date"]
+
+
+def test_options_keep_their_lineage_without_being_grouped_by_it(spark, awkward_dir):
+    cleaned = read_clean_options(spark, awkward_dir)
+    options = with_lineage(cleaned, "order_item_options", Run(TODAY), Origin()).localCheckpoint()
+    parents = check_parents(options, read_accepted_lines(spark, awkward_dir))
+    validated = validate_options(options, parents)
+    assert not re.search(r"Aggregate\(keys=.*_run_id", plan_of(validated))
+    assert_same_rows(tuples(validated.select(*options.columns)), tuples(options))
+    assert validate_options(options.limit(0), parents).dtypes == validated.dtypes

@@ -6,8 +6,10 @@ kept, numbered and flagged. Identical rows are validated once, as a group.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.bronze.ingest import LINEAGE
 from tillhouse.functions import named
 from tillhouse.functions.numbers import PRICE, total
 from tillhouse.functions.text import cleaned
@@ -15,7 +17,7 @@ from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import lookup_table, with_membership
 from tillhouse.operators.keys import key_census
 from tillhouse.operators.repeats import count_copies, spell_out_copies
-from tillhouse.operators.rules import REASON_CODES, breaks_none, flag, validate, without
+from tillhouse.operators.rules import REASON_CODES, STATUS, breaks_none, flag, validate, without
 from tillhouse.sources.schemas import ORDER_ITEM_OPTIONS, text_columns
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import observe
@@ -83,12 +85,15 @@ def check_parents(options: DataFrame, accepted_lines: DataFrame) -> ParentCheck:
 def validate_option_groups(options: DataFrame, parents: ParentCheck) -> DataFrame:
     """One row per group of identical options, with its size, reason codes and status.
 
-    Columns beyond the six of the source must be constant, as the lineage of one snapshot is.
+    Columns beyond the six of the source must be constant, as the lineage of one snapshot is. That
+    is wider than the option itself, so it is taken off for the grouping and put back after it.
     """
-    groups = count_copies(options, GROUP_SIZE)
+    lineage = options.select([name for name in options.columns if name in LINEAGE])
+    groups = count_copies(options.drop(*LINEAGE), GROUP_SIZE)
     groups = with_membership(groups, parents.unknown_orders, "_order_is_unknown")
     groups = with_membership(groups, parents.unknown_lines, "_line_is_unknown")
-    return validate(groups, OPTION_REASONS).drop("_order_is_unknown", "_line_is_unknown")
+    validated = validate(groups, OPTION_REASONS).withColumns(_constants(lineage))
+    return validated.select(*options.columns, GROUP_SIZE, REASON_CODES, STATUS)
 
 
 def validate_options(options: DataFrame, parents: ParentCheck) -> DataFrame:
@@ -130,3 +135,8 @@ def repeat_and_orphan_counts(groups: DataFrame, parents: ParentCheck) -> DataFra
 def read_clean_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """All options of a source folder, cleaned."""
     return clean_options(read_table(spark, source_dir, "order_item_options"))
+
+
+def _constants(rows: DataFrame) -> dict[str, Column]:
+    first = rows.first() if rows.columns else None
+    return {name: F.lit(first and first[name]).cast(kind) for name, kind in rows.dtypes}
